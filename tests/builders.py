@@ -7,14 +7,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillhouse.schema import ARRIVED_AT, STAGING, TABLES, Feed, Table
+from tillhouse.schema import ARRIVED_AT, FEEDS, TABLES, Feed, Table
+from tillhouse.sources.archive import FEED_LINES
 
 EARLIER = datetime(2023, 12, 31, 2, 0)
 ARRIVAL = datetime(2024, 2, 1, 9, 0)
 RUN_TIME = datetime(2024, 2, 2, 3, 4, 5, 678901)
 
-FEED_LINES = Table.plain("feed_lines", STAGING, file_name="string", feed="string", line_no="bigint", line_text="string")
-
 _ARROW_TYPES = {
     "string": pa.string(),
     "smallint": pa.int16(),
@@ -149,6 +148,12 @@ def staged(feed: Feed, row: dict, **raw) -> dict:
     return {field.name: as_text(values[field.stored_name]) for field in feed.fields} | {ARRIVED_AT: ARRIVAL} | raw
 
 
+def staged_batch() -> dict[str, list[dict]]:
+    """Staging tables with one clean row each: a default sale and its dimensions."""
+    stored = dimensions() | {"fact_sales": [sale(1)]}
+    return {feed.staging.name: [staged(feed, row) for row in stored[feed.target.name]] for feed in FEEDS}
+
+
 def csv_text(feed: Feed, rows: list[dict]) -> str:
     """Staged rows as a plain CSV file."""
     lines = [feed.columns, *([row[name] or "" for name in feed.columns] for row in rows)]

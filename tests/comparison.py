@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,7 +25,7 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of a snapshot."""
     connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
+    for path in Path(folder.removeprefix("file:")).glob("*.parquet"):
         connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
@@ -40,3 +42,11 @@ def assert_matches_sql(frame: DataFrame, name: str, folder: str, unstated: Seque
         wanted, found = Counter(expected.fetchall()), Counter(map(tuple, frame.collect()))
     missing, surplus = (sorted(extra.elements(), key=repr)[:3] for extra in (wanted - found, found - wanted))
     assert missing == surplus == []
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]

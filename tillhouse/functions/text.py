@@ -2,6 +2,9 @@
 
 Spark's casts accept more than a feed may send (`1e2` as a decimal, `2024-01` as a date), so the form of a value is
 checked before it is cast. Nothing here depends on the session's ANSI mode.
+
+The reading rules are SQL text. They are repeated for dozens of columns, and text reaches the JVM in one call where
+the same `Column` takes hundreds.
 """
 
 from pyspark.sql import Column
@@ -22,30 +25,30 @@ def match_key(column: Column | str) -> Column:
     return F.upper(F.rtrim(column))
 
 
-def read_text(column: Column | str) -> Column:
-    """Text without trailing spaces, or null if nothing else is left."""
-    trimmed = F.rtrim(column)
-    return F.when(trimmed != "", trimmed)
-
-
-def read_flag(column: Column | str) -> Column:
-    """True for Y or y, false for anything else, null included."""
-    return match_key(column).eqNullSafe("Y")
-
+def read_sql(name: str, sql_type: str = "string") -> str:
+    """SQL that reads a text column as `sql_type`.
 
-def read_as(name: str, sql_type: str) -> Column:
-    """Read a text column as `sql_type`. Blank, malformed and overflowing values become null."""
+    Trailing spaces are dropped, and blank, malformed and overflowing values become null. A flag is never null: it is
+    true for Y or y and false for anything else.
+    """
     if sql_type == "string":
-        return read_text(name)
+        return f"if(rtrim(`{name}`) <> '', rtrim(`{name}`), NULL)"
     if sql_type == "boolean":
-        return read_flag(name)
-    text = F.col(name)
-    return F.when(text.rlike(rf"\A *{_FORMS[sql_type.partition('(')[0]]} *\z"), text.try_cast(sql_type))
+        return f"(upper(rtrim(`{name}`)) <=> 'Y')"
+    form = _FORMS[sql_type.partition("(")[0]]
+    return rf"if(`{name}` RLIKE r'\A *{form} *\z', try_cast(`{name}` AS {sql_type}), NULL)"
 
 
-def is_unreadable(name: str, sql_type: str) -> Column:
-    """Whether a value was sent but is no `sql_type`. For a flag, that is anything but Y or N."""
-    if sql_type == "string":
-        return F.lit(False)
-    misfit = ~match_key(name).isin("Y", "N") if sql_type == "boolean" else read_as(name, sql_type).isNull()
-    return read_text(name).isNotNull() & misfit
+def unreadable_sql(name: str, sql_type: str) -> str:
+    """SQL that tells whether a value was sent but is no `sql_type`. For a flag, that is anything but Y or N."""
+    misfit = f"upper(rtrim(`{name}`)) NOT IN ('Y', 'N')" if sql_type == "boolean" else f"{read_sql(name, sql_type)} IS NULL"
+    return f"({read_sql(name)} IS NOT NULL AND {misfit})"
+
+
+def read_as(name: str, sql_type: str = "string", strict: bool = False) -> Column:
+    """A text column read by the rules of `read_sql`. If `strict`, an unreadable value fails the query instead."""
+    value = F.expr(read_sql(name, sql_type))
+    if not strict:
+        return value
+    error = F.raise_error(F.format_string(f"Cannot read {name} as {sql_type}: %s", name))
+    return F.when(F.expr(unreadable_sql(name, sql_type)), error).otherwise(value)

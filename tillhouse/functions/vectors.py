@@ -1,20 +1,30 @@
 """Arrays as vectors."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_literal(values: Sequence, element_type: str) -> Column:
+def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array of any length. It reaches the JVM in one call, and new values need no new generated code."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def month_list(months: Iterable[tuple[int, int]]) -> Column:
+    """A constant array of `year` and `month` structs."""
+    return array_literal(({"year": year, "month": month} for year, month in months), "struct<year: short, month: short>")
+
+
 def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def squared_distance(a: Column | str, b: Column | str) -> Column:
     return array_sum(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)))
+
+
+def lower_median(values: str) -> Column:
+    """The middle element of an array, or the lower of the two."""
+    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))

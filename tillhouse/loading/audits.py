@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, small_percent, total
-from tillhouse.functions.text import is_unreadable, match_key, read_text
+from tillhouse.functions.text import match_key, read_sql, unreadable_sql
 from tillhouse.loading.reading import is_valid, latest_first, staged_id, staged_value, typed
 from tillhouse.loading.screening import ID, OUTCOME, screen
 from tillhouse.operators.constraints import stored_id
@@ -18,15 +18,16 @@ def cast_profile(staged: DataFrame, feed: Feed) -> DataFrame:
     """For each column of a feed, how many values are blank, unreadable or too long. One pass over the table."""
 
     def profile(field: Field) -> Column:
-        text = read_text(field.name)
-        too_long = F.length(text) > field.max_length if field.max_length else F.lit(False)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(text.isNull()).alias("blank_count"),
-            F.count_if(is_unreadable(field.name, field.type)).alias("unreadable_count"),
-            F.count_if(too_long).alias("too_long_count"),
-            F.max(F.length(field.name)).alias("max_length"),
+        too_long = f"length({read_sql(field.name)}) > {field.max_length}" if field.max_length else "false"
+        return F.expr(
+            f"""struct(
+                '{field.name}' AS column_name,
+                count(*) AS row_count,
+                count(*) - count({read_sql(field.name)}) AS blank_count,
+                count_if({unreadable_sql(field.name, field.type)}) AS unreadable_count,
+                count_if({too_long}) AS too_long_count,
+                max(length(`{field.name}`)) AS max_length
+            )"""
         )
 
     profiles = staged.agg(F.array(*map(profile, feed.fields)).alias("profiles"))

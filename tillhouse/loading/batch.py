@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import stamp
 from tillhouse.loading.reading import typed
 from tillhouse.loading.screening import ID, INSERTED, KEPT, OUTCOME, STORED_KEY, UPDATED, rejects, screen
-from tillhouse.operators.constraints import enforce
+from tillhouse.operators.constraints import refuse, repeated_keys
 from tillhouse.operators.labels import fold_labels, vocabulary
-from tillhouse.operators.merge import overwrite_columns
+from tillhouse.operators.merge import overwrite_columns, union_all
 from tillhouse.operators.numbering import highest_key, number_places, with_places
 from tillhouse.schema import DIM_DATE, INSERTED_AT, Feed
 from tillhouse.session import side_by_side
@@ -76,48 +77,58 @@ class Batch:
         return rejects(self._rows, self.feed)
 
     def load(self, at: datetime, quarantine: bool = True) -> Load:
-        """Apply the batch to its table and append the rejects to the feed's quarantine.
+        """Apply the batch to its table, and append the rejects to the feed's quarantine.
 
-        The new files must pass the table's constraints before the step makes them part of the table.
+        Screening has dealt with required columns and lengths. Keys are checked for repeats before anything is
+        written to the table, and raise `ConstraintViolation`.
         """
-        jobs = [lambda: self._append(at) if self.feed.target.parents else self._merge(at)]
+        target = self.feed.target
+        jobs = [partial(self._append if target.parents else self._merge, at)]
         if quarantine:
             jobs.append(lambda: self.step.append(self.feed.quarantine, self.rejects()))
         load = Load(self.feed, self.outcomes, side_by_side(self.step.spark, jobs)[0])
-        log.info("%s: %d inserted, %d updated, %d skipped", load.feed.target.name, load.inserted, load.updated, load.skipped)
+        log.info("%s: %d inserted, %d updated, %d skipped", target.name, load.inserted, load.updated, load.skipped)
         return load
 
     def _append(self, at: datetime) -> DataFrame:
-        target = self.feed.target
+        """The fact table only gains files. New keys lie above the stored ones, and screening excluded stored ids."""
+        nothing = self.step[self.feed.target.name].limit(0)
         if not self.outcomes[INSERTED]:
-            return self.step[target.name].limit(0)
-        written = self.step.append(target, self._new_rows(at))
-        enforce(written, target)
-        return written
+            return nothing
+        return self.step.append(self.feed.target, self._new_rows(at, unique_among=nothing))
 
     def _merge(self, at: datetime) -> DataFrame:
+        """A dimension is rewritten, unless the batch has nothing for it."""
         target = self.feed.target
-        merged = self.step[target.name].withColumn("action", F.lit(KEPT))
+        stored = self.step[target.name]
+        merged = stored.withColumn("action", F.lit(KEPT))
         if not (self.outcomes[INSERTED] or self.outcomes[UPDATED]):
             return merged
         if self.outcomes[UPDATED]:
-            changes = typed(self.rows(UPDATED), self.feed).withColumnRenamed(STORED_KEY, target.key)
-            merged = overwrite_columns(merged, changes, target.key, self.feed.overwrites, "_matched")
-            merged = merged.select(*target.columns, F.when(F.col("_matched"), UPDATED).otherwise(KEPT).alias("action"))
+            changes = typed(self.rows(UPDATED), self.feed).withColumnsRenamed({STORED_KEY: target.key, OUTCOME: "action"})
+            merged = overwrite_columns(merged, changes, target.key, [*self.feed.overwrites, "action"])
         if self.outcomes[INSERTED]:
-            merged = merged.unionByName(self._new_rows(at).withColumn("action", F.lit(INSERTED)))
-        written = self.step.replace(target, merged)
-        enforce(written, target)
-        return written
+            merged = merged.unionByName(self._new_rows(at, unique_among=stored).withColumn("action", F.lit(INSERTED)))
+        return self.step.replace(target, merged)
 
-    def _new_rows(self, at: datetime) -> DataFrame:
+    def _new_rows(self, at: datetime, unique_among: DataFrame) -> DataFrame:
+        """The rows to insert: typed, keyed, stamped and with their labels folded."""
         target = self.feed.target
-        rows = typed(self.rows(INSERTED), self.feed)
         stored = self.step[target.name]
-        words = self.step.scratch.store(vocabulary(stored, rows, target.labels))
-        if target.has_surrogate_key:
-            rows = number_places(rows, target.key, after=highest_key(stored, target.key))
-        return fold_labels(rows, words, target.labels).withColumn(INSERTED_AT, stamp(at)).select(target.columns)
+        inserted = typed(self.rows(INSERTED), self.feed)
+
+        def with_keys() -> DataFrame:
+            rows = inserted
+            if target.has_surrogate_key:
+                rows = number_places(rows, target.key, after=highest_key(stored, target.key))
+            refuse(repeated_keys(union_all([rows, unique_among], fill_missing=True), target), target)
+            return rows
+
+        def spellings() -> DataFrame:
+            return self.step.scratch.hold(vocabulary(stored, inserted, target.labels))
+
+        keyed, words = side_by_side(self.step.spark, [with_keys, spellings])
+        return fold_labels(keyed, words, target.labels).withColumn(INSERTED_AT, stamp(at)).select(target.columns)
 
 
 def load_staged(step: Step, feed: Feed, at: datetime) -> Load:

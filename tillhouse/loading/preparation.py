@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import read_text
+from tillhouse.functions.text import read_as
 from tillhouse.loading.reading import staged_id
 from tillhouse.loading.screening import ID
 from tillhouse.operators.constraints import stored_id
@@ -48,7 +48,7 @@ def assign_keys(staged: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
 def label_spellings(staged: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
     """Every spelling of a label in a staged batch, how often it occurs and what it folds into."""
     labels = feed.target.labels
-    offered = staged.select(*(read_text(name).alias(name) for name in labels))
+    offered = staged.select(*(read_as(name).alias(name) for name in labels))
     counts = spellings(offered, labels).groupBy("column_name", "spelling").agg(F.count("*").alias("staged_rows"))
     return (
         counts.withColumn("label_key", label_key("column_name", "spelling"))

@@ -20,7 +20,6 @@ from tillhouse.schema import (
     FEEDS,
     PRODUCT_FEED,
     SALES_FEED,
-    STAGING_TABLES,
     STORE_FEED,
     SUPPLIER_FEED,
     Feed,
@@ -37,15 +36,14 @@ def _null_cells(feed: Feed) -> Column:
 def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill the five staging tables from the delivery, and count their rows before and after."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.working_copy(STAGING_TABLES)
-    before = warehouse.current()
+    warehouse = snapshot.working_copy()
     staged = refresh_staging(warehouse, snapshot.unpack_delivery(FEEDS))
     return union_all(
         warehouse[feed.staging.name]
         .agg(F.count("*").alias("rows_after"), _null_cells(feed).alias("null_cells"))
         .select(
             F.lit(feed.staging.name).alias("table_name"),
-            before[feed.staging.name].agg(F.count("*")).scalar().alias("rows_before"),
+            snapshot[feed.staging.name].agg(F.count("*")).scalar().alias("rows_before"),
             F.lit(staged.file_counts[feed.name]).cast("bigint").alias("file_count"),
             "rows_after",
             "null_cells",
@@ -56,7 +54,7 @@ def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _staged_sales(spark: SparkSession, data_dir: str, binding: Binding) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.working_copy([])
+    warehouse = snapshot.working_copy()
     refresh_staging(warehouse, snapshot.unpack_delivery([SALES_FEED]), [SALES_FEED], binding)
     return warehouse["stg_sales"].drop(ARRIVED_AT)
 
@@ -74,7 +72,7 @@ def csv_ingest_positional(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_ingest_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the files whose headers fit their staging table, and report on every file."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.working_copy([])
+    warehouse = snapshot.working_copy()
     refresh_staging_checked(warehouse, snapshot.unpack_delivery(FEEDS))
     loaded = union_all(
         warehouse[feed.staging.name]
@@ -89,7 +87,7 @@ def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage sales and products with defaults for omitted columns, and count each file's resulting values."""
     feeds = [SALES_FEED, PRODUCT_FEED]
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.working_copy([])
+    warehouse = snapshot.working_copy()
     binding = partial(Delivery.by_declared_names, defaults=True)
     refresh_staging(warehouse, snapshot.unpack_delivery(feeds), feeds, binding)
     values = union_all(

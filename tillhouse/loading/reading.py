@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.logic import any_of
-from tillhouse.functions.text import read_as, read_text
-from tillhouse.operators.constraints import broken_by
+from tillhouse.functions.text import read_as, read_sql
+from tillhouse.operators.constraints import RowConstraint, row_constraints
 from tillhouse.schema import Feed
 
 
@@ -16,30 +15,30 @@ def staged_value(feed: Feed, name: str) -> Column:
 
 
 def staged_id(feed: Feed, name: str | None = None) -> Column:
-    """The row's own id, or the one in column `name`, in the form in which ids are compared; null if there is none."""
+    """The row's own id, or column `name`, in the form in which it is compared; null if blank or unreadable."""
     field = feed.field(name or feed.target.business_id)
-    return F.upper(read_text(field.name)) if field.type == "string" else read_as(field.name, field.type)
+    value = read_as(field.name, field.type)
+    return F.upper(value) if field.type == "string" else value
 
 
-def staged_violations(feed: Feed) -> dict[tuple[str, str], Column]:
-    """For each (constraint, column), whether a staged row breaks it. Flags always read, so they break nothing."""
-    limited = [field for field in feed.fields if field.type != "boolean" and (field.required or field.max_length)]
-    unchecked = {parent.business_id for parent in feed.target.parents if parent.has_surrogate_key}
-    return broken_by({field: read_as(field.name, field.type) for field in limited if field.name not in unchecked})
+def staged_constraints(feed: Feed) -> list[RowConstraint]:
+    """The target table's constraints, on staged rows. Ids that are only looked up have none, and flags always read."""
+    stored = [field for field in feed.fields if field.stored_name in feed.target.columns and field.type != "boolean"]
+    return row_constraints({field: read_sql(field.name, field.type) for field in stored})
 
 
 def is_valid(feed: Feed) -> Column:
-    """Whether every required column reads and no text is too long. Ids that are only looked up don't count."""
-    return ~any_of(staged_violations(feed).values())
+    """Whether every required column reads and no text is too long."""
+    return ~F.expr(" OR ".join(constraint.broken_if for constraint in staged_constraints(feed)))
 
 
 def typed(staged: DataFrame, feed: Feed) -> DataFrame:
     """Give the feed's columns their warehouse names and types, and keep any others as they are."""
     replaced = {*feed.columns, *(field.stored_name for field in feed.fields)}
-    others = [name for name in staged.columns if name not in replaced]
-    return staged.select(*(read_as(field.name, field.type).alias(field.stored_name) for field in feed.fields), *others)
+    values = [f"{read_sql(field.name, field.type)} AS {field.stored_name}" for field in feed.fields]
+    return staged.selectExpr(*values, *(f"`{name}`" for name in staged.columns if name not in replaced))
 
 
 def latest_first(feed: Feed) -> list[Column]:
     """The reverse of the feed's arrival order."""
-    return [F.desc_nulls_last(name) for name in feed.arrival_order]
+    return [F.desc(name) for name in feed.arrival_order]

@@ -1,6 +1,6 @@
-"""Scoring every sale by how far it lies from what is normal for its product and for its store at that time of year."""
+"""Scoring every sale by how far it lies from the norm of its product, and of its store at that time of year."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,82 +12,73 @@ from tillhouse.sources.scratch import Scratch
 
 SUSPECT_SCORE = 5.0
 
-# The variance of a group's peers counts as much as this many of its own sales.
+# The variance among a group's peers counts as much as this many of its own sales.
 PEER_WEIGHT = 10
 
 # Keeps a signal that hardly varies from making small changes look enormous.
 MIN_VARIANCE = 0.05**2
 
-# Amounts are compared on a scale that is logarithmic for large values but also takes zero and negative ones.
 PRODUCT_SIGNALS = {
-    "price": "asinh(unit_price_aud)",
-    "quantity": "asinh(quantity)",
-    "unit_cost": "asinh(double(cost_aud) / if(quantity = 0, 1, quantity))",
+    "price": "double(unit_price_aud)",
+    "quantity": "double(quantity)",
+    "unit_cost": "double(cost_aud) / if(quantity = 0, 1, quantity)",
 }
-STORE_SIGNALS = {"discount": "double(discount_pct) / 100", "basket": "asinh(revenue_aud)"}
+STORE_SIGNALS = {"discount": "double(discount_pct) / 100", "basket": "double(revenue_aud)"}
 
 
 def anomaly_scores(tables: Tables) -> DataFrame:
     """Each sale's deviation in five signals, their combined `anomaly_score`, and the `main_signal` behind it.
 
-    A deviation is in standard deviations from the group's other sales, so an outlier cannot hide by shifting its
-    own norm. Thin groups borrow the variance of their category or store type. Unknown keys are groups like any other.
+    Signals are compared on a logarithmic scale. A deviation is in standard deviations from the group's other sales,
+    so an outlier cannot hide by shifting its own norm. Thin groups borrow the variance of their category or store
+    type. Keys without a dimension row are groups like any other.
     """
-    signals = PRODUCT_SIGNALS | STORE_SIGNALS
-    sales = sales_with(tables, date=["month"], how="left").select(
-        "sale_key",
-        "sale_id",
-        "product_key",
-        "store_key",
-        F.struct("store_key", "month").alias("store_month"),
-        *(F.expr(value).alias(name) for name, value in signals.items()),
+    signals = {name: F.expr(value) for name, value in (PRODUCT_SIGNALS | STORE_SIGNALS).items()}
+    identity = ["sale_key", "sale_id", "product_key", "store_key"]
+    sales = sales_with(tables, date=["month"], store=["store_type"], how="left").select(
+        *identity,
+        F.struct("store_key", "store_type", "month").alias("store_month"),
+        *((F.signum(value) * F.log1p(F.abs(value))).alias(name) for name, value in signals.items()),
     )
-    scratch = Scratch(sales.sparkSession)
-    products = _moments(sales, ["product_key"], PRODUCT_SIGNALS).join(
-        tables["dim_product"].select("product_key", F.col("category").alias("peers")), "product_key", "left"
-    )
-    stores = _moments(sales, ["store_month", "store_key"], STORE_SIGNALS).join(
-        tables["dim_store"].select("store_key", F.col("store_type").alias("peers")), "store_key", "left"
-    )
-    scored = sales
-    for key, moments, names in (("store_month", stores.drop("store_key"), STORE_SIGNALS), ("product_key", products, PRODUCT_SIGNALS)):
-        norms = _with_peer_variances(scratch.store(moments), list(names))
-        deviations = {f"{name}_deviation": _deviation(name) for name in names}
-        scored = lookup(scored, norms, key, origin=sales).withColumns(deviations).drop("count")
-
-    strongest = F.greatest(*(F.struct(F.abs(f"{name}_deviation").alias("size"), F.lit(name).alias("name")) for name in signals))
-    score = F.sqrt(sum(F.col(f"{name}_deviation") ** 2 for name in signals))
+    categories = tables["dim_product"].select("product_key", F.col("category").alias("peers"))
+    of_products = _moments(sales, "product_key", PRODUCT_SIGNALS).join(categories, "product_key", "left")
+    of_stores = _moments(sales, "store_month", STORE_SIGNALS).withColumn("peers", F.col("store_month.store_type"))
+
+    scored = _with_deviations(sales, sales, of_stores, "store_month", STORE_SIGNALS)
+    scored = _with_deviations(scored, sales, of_products, "product_key", PRODUCT_SIGNALS)
+    deviations = {name: F.col(f"{name}_deviation") for name in signals}
+    strongest = F.greatest(*(F.struct(F.abs(value), F.lit(name).alias("name")) for name, value in deviations.items()))
     return scored.select(
-        "sale_key",
-        "sale_id",
-        "product_key",
-        "store_key",
-        *(f"{name}_deviation" for name in signals),
-        score.alias("anomaly_score"),
+        *identity,
+        *deviations.values(),
+        F.sqrt(sum(value * value for value in deviations.values())).alias("anomaly_score"),
         strongest["name"].alias("main_signal"),
-        (score > SUSPECT_SCORE).alias("is_suspect"),
-    )
+    ).withColumn("is_suspect", F.col("anomaly_score") > SUSPECT_SCORE)
 
 
-def _moments(sales: DataFrame, keys: Sequence[str], signals: Sequence[str]) -> DataFrame:
+def _moments(sales: DataFrame, key: str, signals: Collection[str]) -> DataFrame:
     """Each group's size, and each signal's mean and sum of squared distances from it."""
     means = [F.avg(name).alias(f"{name}_mean") for name in signals]
     squares = [(F.var_pop(name) * F.count("*")).alias(f"{name}_squares") for name in signals]
-    return sales.groupBy(*keys).agg(F.count("*").alias("count"), *means, *squares)
+    return sales.groupBy(key).agg(F.count("*").alias("size"), *means, *squares)
 
 
-def _with_peer_variances(moments: DataFrame, signals: Sequence[str]) -> DataFrame:
-    freedom = F.greatest(F.sum(F.col("count") - 1), F.lit(1))
-    groups = moments.fillna("", "peers")
-    pooled = groups.groupBy("peers").agg(*((F.sum(f"{name}_squares") / freedom).alias(f"{name}_peers") for name in signals))
-    return groups.join(pooled, "peers").drop("peers")
+def _with_deviations(
+    sales: DataFrame, origin: DataFrame, moments: DataFrame, key: str, signals: Collection[str]
+) -> DataFrame:
+    groups = Scratch(sales.sparkSession).store(moments.fillna("", "peers"))
+    freedom = F.greatest(F.sum(F.col("size") - 1), F.lit(1))
+    pooled = [(F.sum(f"{name}_squares") / freedom).alias(f"{name}_peer_variance") for name in signals]
+    norms = groups.join(groups.groupBy("peers").agg(*pooled), "peers")
+    deviations = {f"{name}_deviation": _deviation(name) for name in signals}
+    return lookup(sales, norms, key, origin=origin).withColumns(deviations).select(*sales.columns, *deviations)
 
 
 def _deviation(name: str) -> Column:
     """The distance from the mean of the group's other sales over its standard error; 0 if there are none."""
-    size = F.col("count")
+    size = F.col("size")
     distance = F.col(name) - F.col(f"{name}_mean")
     leverage = size / F.greatest(size - 1, F.lit(1))
     squares_of_others = F.greatest(F.col(f"{name}_squares") - leverage * distance * distance, F.lit(0.0))
-    variance = (squares_of_others + PEER_WEIGHT * F.col(f"{name}_peers")) / (size - 2 + PEER_WEIGHT)
+    variance = (squares_of_others + PEER_WEIGHT * F.col(f"{name}_peer_variance")) / (size - 2 + PEER_WEIGHT)
     return distance * F.sqrt(leverage / F.greatest(variance, F.lit(MIN_VARIANCE)))

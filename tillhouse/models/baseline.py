@@ -7,65 +7,76 @@ alternate rescaling would take thousands.
 """
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.vectors import array_literal, array_sum
+from tillhouse.functions.vectors import array_literal, array_sum, month_list
 from tillhouse.reports.star import sales_with
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import checkpoint
 
-TOLERANCE = 1e-6
+# Newton's method squares the error, so a last step this short leaves one of about 1e-10.
+TOLERANCE = 1e-5
 MAX_PASSES = 200
 
 
 def seasonal_baseline(tables: Tables) -> DataFrame:
     """Each store month's number of sales, the number expected of it, and their ratio."""
-    monthly = (
-        sales_with(tables, date=["year", "month"], store=["store_id"]).groupBy("store_id", "year", "month").count()
+    by_month = F.map_from_entries(F.collect_list(F.struct(F.struct("year", "month"), "count")))
+    stores = checkpoint(
+        sales_with(tables, date=["year", "month"], store=["store_id"])
+        .groupBy("store_id", "year", "month")
+        .count()
+        .groupBy("store_id")
+        .agg(by_month.alias("sales"), F.sum("count").alias("total"))
     )
-    sales = F.map_from_entries(F.collect_list(F.struct(F.struct("year", "month"), "count")))
-    stores = checkpoint(monthly.groupBy("store_id").agg(sales.alias("sales"), F.sum("count").alias("total")))
-    per_month = stores.select(F.explode("sales")).groupBy("key").agg(F.sum("value"), F.avg("value"))
-    months, actual, typical = zip(*sorted(per_month.collect()), strict=True) if stores.head() else ((), (), ())
-    calendar = array_literal([month.asDict() for month in months], "struct<year: smallint, month: smallint>")
-    series = stores.select("store_id", "total", F.transform(calendar, lambda month: F.col("sales")[month]).alias("sales"))
+    totals = sorted(stores.select(F.explode("sales")).groupBy("key").agg(F.sum("value"), F.avg("value")).collect())
+    months = month_list(month for month, _, _ in totals)
+    series = stores.withColumn("sales", F.transform(months, lambda month: F.col("sales")[month]))
+    factors = _fit(series, actual=np.array([row[1] for row in totals]), guess=np.array([row[2] for row in totals]))
 
-    log_factors = _fit(series, np.array(actual), np.log(typical)) if months else np.zeros(0)
-    cells = _with_shares(series, log_factors).select("*", F.posexplode("sales").alias("index", "transactions"))
-    expected = F.col("total") * F.col("shares")[F.col("index")]
-    return cells.where(F.col("transactions").isNotNull()).select(
+    month, transactions = months[F.col("index")], F.col("sales")[F.col("index")]
+    return _expectations(series, factors).select(
         "store_id",
-        calendar[F.col("index")]["year"].alias("year"),
-        calendar[F.col("index")]["month"].alias("month"),
-        "transactions",
-        expected.alias("expected_transactions"),
-        (F.col("transactions") / expected).alias("performance_ratio"),
+        month["year"].alias("year"),
+        month["month"].alias("month"),
+        transactions.alias("transactions"),
+        F.col("expected").alias("expected_transactions"),
+        (transactions / F.col("expected")).alias("performance_ratio"),
     )
 
 
-def _with_shares(series: DataFrame, log_factors: np.ndarray) -> DataFrame:
-    """Add the part of each store's total that the factors give to each month; none where it didn't trade."""
-    factors = array_literal(np.exp(log_factors).tolist(), "double")
-    weights = F.zip_with("sales", factors, lambda sales, factor: F.when(sales.isNotNull(), factor).otherwise(0.0))
+def _expectations(series: DataFrame, factors: np.ndarray) -> DataFrame:
+    """One row per store and trading month `index`, with its `expected` sales and the store's month `weights`."""
+    weights = F.zip_with(
+        "sales", array_literal(factors.tolist(), "double"), lambda sales, factor: F.nvl2(sales, factor, F.lit(0.0))
+    )
     return (
-        series.withColumn("shares", weights)
-        .withColumn("weight", array_sum("shares"))
-        .withColumn("shares", F.transform("shares", lambda share: share / F.col("weight")))
+        series.withColumn("weights", weights)
+        .withColumn("all_weight", array_sum("weights"))
+        .select("*", F.posexplode("weights").alias("index", "weight"))
+        .where(F.col("weight") > 0)
+        .withColumn("expected", F.col("total") * F.col("weight") / F.col("all_weight"))
     )
 
 
-def _fit(series: DataFrame, actual: np.ndarray, log_factors: np.ndarray) -> np.ndarray:
-    """Each pass sums one matrix of months by months over the stores. Its rows add up to the expected sales."""
-    overlaps = F.expr("array(" + ", ".join(f"sum(total * share * shares[{j}])" for j in range(len(actual))) + ")")
+def _fit(series: DataFrame, actual: np.ndarray, guess: np.ndarray) -> np.ndarray:
+    """The month factors. Each pass sums a matrix of months by months over the stores; its rows add up to `expected`."""
+    if guess.size == 0:
+        return guess
+    row_of_matrix = Summarizer.sum(array_to_vector(F.col("weights")), F.col("expected") / F.col("all_weight"))
+    factors = guess
     for _ in range(MAX_PASSES):
-        by_month = _with_shares(series, log_factors).select("total", "shares", F.posexplode("shares").alias("i", "share"))
-        overlap = np.array([row for _, row in sorted(by_month.groupBy("i").agg(overlaps).collect())])
+        rows = dict(_expectations(series, factors).groupBy("index").agg(row_of_matrix).collect())
+        overlap = np.array([rows[index].toArray() for index in range(len(actual))])
         expected = overlap.sum(axis=1)
-        step = np.linalg.lstsq(np.diag(expected * (1 + 1e-13)) - overlap, actual - expected, rcond=None)[0]
+        # Scaling all factors alike changes nothing, so the matrix needs a trace of ridge to be solvable.
+        step = np.linalg.solve(np.diag(expected * (1 + 1e-10)) - overlap, actual - expected)
         length = np.ptp(step)
         if length < TOLERANCE:
-            return log_factors + step
+            return factors * np.exp(step)
         # Shortening long steps this way makes the likelihood rise at every pass.
-        log_factors = log_factors + step * np.log1p(length) / length
+        factors = factors * np.exp(step * np.log1p(length) / length)
     raise ArithmeticError(f"The month factors did not converge in {MAX_PASSES} passes.")

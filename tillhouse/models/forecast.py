@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, quotient
 from tillhouse.functions.times import month_position
-from tillhouse.functions.vectors import array_literal
+from tillhouse.functions.vectors import month_list
 from tillhouse.reports.star import sales_with, summed
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import checkpoint
@@ -30,7 +30,7 @@ def backtest(tables: Tables, held_out: int = HELD_OUT_MONTHS) -> DataFrame:
     months = sorted(map(tuple, monthly.select("year", "month").distinct().collect()))
     past, future = months[:-held_out], months[-held_out:]
 
-    history = monthly.where(F.array_contains(_month_list(past), F.struct("year", "month")))
+    history = monthly.where(F.array_contains(month_list(past), F.struct("year", "month")))
     results = checkpoint(
         forecast(history, past, future)
         .join(monthly, _CELL, "left")
@@ -52,9 +52,9 @@ def forecast(history: DataFrame, past: list[tuple[int, int]], future: list[tuple
     end = past[-1][0] * 12 + past[-1][1] if past else 0
     years_on = F.ceil((month_position() - end) / 12)
     cells = (
-        categories.select("category", F.inline(_month_list(past + future)))
+        categories.select("category", F.inline(month_list(past + future)))
         .join(history, _CELL, "left")
-        .withColumn("is_past", F.array_contains(_month_list(past), F.struct("year", "month")))
+        .withColumn("is_past", F.array_contains(month_list(past), F.struct("year", "month")))
         .withColumns({"revenue": F.when(F.col("is_past"), F.zeroifnull("revenue")), "years_on": years_on})
         .repartition("category")
     )
@@ -69,7 +69,7 @@ def forecast(history: DataFrame, past: list[tuple[int, int]], future: list[tuple
         .withColumn("level", F.when(usual > 0, F.sum("revenue").over(year) / usual))
     )
 
-    def level_at(years: int):
+    def level_at(years: int) -> Column:
         return F.max(F.when(F.col("years_on") == years, F.col("level"))).over(category)
 
     long_run, latest = F.regr_slope("level", "years_on").over(category), level_at(0) - level_at(-1)
@@ -81,8 +81,3 @@ def forecast(history: DataFrame, past: list[tuple[int, int]], future: list[tuple
         .where(~F.col("is_past"))
         .select(*_CELL, "baseline_revenue", "forecast_revenue")
     )
-
-
-def _month_list(months: list[tuple[int, int]]):
-    entries = [{"year": year, "month": month} for year, month in months]
-    return array_literal(entries, "struct<year: smallint, month: smallint>")

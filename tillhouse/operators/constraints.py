@@ -1,11 +1,11 @@
 """Required columns, text lengths, unique keys and foreign keys, none of which Parquet enforces."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.logic import any_of
 from tillhouse.functions.text import match_key
 from tillhouse.operators.merge import union_all
 from tillhouse.schema import Field, Table, Tables
@@ -15,64 +15,75 @@ class ConstraintViolation(ValueError):
     """Rows break the constraints of the table they were meant for."""
 
 
+class RowConstraint(NamedTuple):
+    """A constraint that a single row can break. `broken_if` is a SQL condition that is never null."""
+
+    kind: str
+    column: str
+    broken_if: str
+
+
 def stored_id(table: Table) -> Column:
     """A table's business id in the form in which ids are compared."""
     is_text = table.field(table.business_id).type == "string"
     return match_key(table.business_id) if is_text else F.col(table.business_id)
 
 
-def broken_by(values: Mapping[Field, Column]) -> dict[tuple[str, str], Column]:
-    """For each (constraint, column) that a single row can break, whether `values` break it. Never null."""
-    broken = {}
+def row_constraints(values: Mapping[Field, str]) -> list[RowConstraint]:
+    """The constraints of some fields, given the SQL for each one's value."""
+    constraints = []
     for field, value in values.items():
         if field.required:
-            broken["not_null", field.name] = value.isNull()
+            constraints.append(RowConstraint("not_null", field.name, f"{value} IS NULL"))
         if field.max_length is not None:
-            broken["max_length", field.name] = (F.length(value) > field.max_length).eqNullSafe(True)
-    return broken
-
-
-def name_violations(rows: DataFrame, broken: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """Repeat each row once per constraint that it breaks, adding `constraint` and `column_name`."""
-    named = [
-        F.when(condition, F.struct(F.lit(constraint).alias("constraint"), F.lit(column).alias("column_name")))
-        for (constraint, column), condition in broken.items()
-    ]
-    offenders = rows.where(any_of(broken.values()))
-    return offenders.select("*", F.inline(F.array(*named))).where(F.col("constraint").isNotNull())
-
+            constraints.append(RowConstraint("max_length", field.name, f"(length({value}) > {field.max_length}) IS TRUE"))
+    return constraints
 
-def violations(rows: DataFrame, table: Table, parents: Tables | None = None) -> DataFrame:
-    """Count the rows behind each broken constraint. Foreign keys are checked if `parents` is given."""
-    broken = broken_by({field: F.col(field.name) for field in table.fields})
-    found = [name_violations(rows, broken).withColumn("count", F.lit(1)), _repeats(rows, table)]
-    if parents is not None:
-        found += [_orphans(rows, parents[parent.name], parent.key) for parent in table.parents]
-    counts = union_all(part.select("constraint", "column_name", "count") for part in found)
-    return counts.groupBy("constraint", "column_name").agg(F.sum("count").alias("row_count"))
 
+def offending_rows(rows: DataFrame, constraints: Sequence[RowConstraint]) -> DataFrame:
+    """Each row once per constraint that it breaks, with the `constraint` and its `column_name`."""
+    verdicts = ", ".join(f"'{kind}', '{column}', {broken_if}" for kind, column, broken_if in constraints)
+    return (
+        rows.where(" OR ".join(constraint.broken_if for constraint in constraints))
+        .selectExpr("*", f"stack({len(constraints)}, {verdicts}) AS (`constraint`, column_name, _broken)")
+        .where("_broken")
+        .drop("_broken")
+    )
 
-def enforce(rows: DataFrame, table: Table, parents: Tables | None = None) -> None:
-    """Raise `ConstraintViolation` unless `rows` satisfy the table's constraints."""
-    found = sorted(violations(rows, table, parents).collect())
-    if found:
-        details = "; ".join(f"{count} rows break {constraint} on {column}" for constraint, column, count in found)
-        raise ConstraintViolation(f"{table.name}: {details}")
 
-
-def _repeats(rows: DataFrame, table: Table) -> DataFrame:
-    """Repeated values of the primary key and of the business id, found in one shuffle."""
-    unique = {("primary_key", table.key): F.col(table.key)}
+def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Count the rows that share their primary key or their business id. One narrow shuffle serves both."""
+    cells = [F.lit("primary_key"), F.lit(table.key), F.col(table.key).cast("string")]
     if table.business_id not in (None, table.key):
-        unique["unique", table.business_id] = stored_id(table)
-    cells = [
-        F.struct(F.lit(kind).alias("constraint"), F.lit(name).alias("column_name"), value.cast("string").alias("value"))
-        for (kind, name), value in unique.items()
+        cells += [F.lit("unique"), F.lit(table.business_id), stored_id(table)]
+    return (
+        rows.select(F.stack(F.lit(len(cells) // 3), *cells).alias("constraint", "column_name", "value"))
+        .groupBy("value", "constraint", "column_name")
+        .count()
+        .where("value IS NOT NULL AND count > 1")
+        .groupBy("constraint", "column_name")
+        .agg(F.sum("count").alias("row_count"))
+    )
+
+
+def violations(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """The `row_count` behind each broken `constraint` and `column_name` of a table."""
+    constraints = row_constraints({field: f"`{field.name}`" for field in table.fields})
+    per_row = offending_rows(rows, constraints).groupBy("constraint", "column_name").agg(F.count("*").alias("row_count"))
+    foreign = [
+        rows.where(F.col(parent.key).isNotNull())
+        .groupBy(parent.key)
+        .count()
+        .join(parents[parent.name], parent.key, "left_anti")
+        .groupBy(F.lit("foreign_key").alias("constraint"), F.lit(parent.key).alias("column_name"))
+        .agg(F.sum("count").alias("row_count"))
+        for parent in table.parents
     ]
-    values = rows.select(F.inline(F.array(*cells))).where(F.col("value").isNotNull())
-    return values.groupBy("constraint", "column_name", "value").count().where(F.col("count") > 1)
+    return union_all([per_row, repeated_keys(rows, table), *foreign])
 
 
-def _orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    missing = rows.groupBy(key).count().join(parent.select(key), key, "left_anti").where(F.col(key).isNotNull())
-    return missing.withColumns({"constraint": F.lit("foreign_key"), "column_name": F.lit(key)})
+def refuse(found: DataFrame, table: Table) -> None:
+    """Raise `ConstraintViolation` if `violations` or `repeated_keys` found anything."""
+    if broken := sorted(found.collect()):
+        details = "; ".join(f"{count} rows break {constraint} on {column}" for constraint, column, count in broken)
+        raise ConstraintViolation(f"{table.name}: {details}")

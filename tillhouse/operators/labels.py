@@ -10,8 +10,9 @@ from tillhouse.operators.lookup import lookup
 
 
 def spellings(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One row of `column_name` and `spelling` for each non-null label value."""
-    return rows.unpivot([], list(labels), "column_name", "spelling").where(F.col("spelling").isNotNull())
+    """One row of `column_name` and `spelling` for each non-null label value, with the row's other columns."""
+    others = [name for name in rows.columns if name not in labels]
+    return rows.unpivot(others, list(labels), "column_name", "spelling").where("spelling IS NOT NULL")
 
 
 def label_key(column_name: Column | str, spelling: Column | str) -> Column:
@@ -20,24 +21,28 @@ def label_key(column_name: Column | str, spelling: Column | str) -> Column:
 
 
 def vocabulary(stored: DataFrame, incoming: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The `folded` spelling of each `label_key`: the smallest stored one (`is_known`), else the smallest incoming."""
-    known = spellings(stored, labels).withColumn("is_known", F.lit(True))
-    offered = spellings(incoming, labels).withColumn("is_known", F.lit(False))
-    smallest_known = F.min(F.when(F.col("is_known"), F.col("spelling")))
-    # A minimum over strings sorts its input, so repeats are hashed away first.
+    """The `folded` spelling of each incoming `label_key`: the smallest stored one if it `is_known`, else its own smallest."""
+    known = stored.select(*labels, F.lit(True).alias("is_known"))
+    offered = incoming.select(*labels, F.lit(False).alias("is_known"))
+    # Few combinations of labels occur, so it pays to drop the repeats before anything else touches the rows.
     return (
-        known.unionByName(offered)
-        .distinct()
+        spellings(known.union(offered).distinct(), labels)
         .groupBy(label_key("column_name", "spelling").alias("label_key"))
-        .agg(F.coalesce(smallest_known, F.min("spelling")).alias("folded"), F.max("is_known").alias("is_known"))
+        .agg(
+            F.expr("coalesce(min(spelling) FILTER (WHERE is_known), min(spelling)) AS folded"),
+            F.expr("bool_or(is_known) AS is_known"),
+            F.expr("bool_or(NOT is_known) AS is_offered"),
+        )
+        .where("is_offered")
+        .drop("is_offered")
     )
 
 
 def fold_labels(rows: DataFrame, words: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Respell the label columns by a `vocabulary`. Pass it stored, so that its size can be checked."""
-    origin = rows
+    """Respell the label columns by a `vocabulary`. Compute that first, so that its size can be checked."""
+    origin, folded = rows, words.select("label_key", "folded")
     for name in labels:
         key = label_key(F.lit(name), name).alias("label_key")
-        rows = lookup(rows.select("*", key), words.select("label_key", "folded"), "label_key", "left", origin.select(key))
-        rows = rows.withColumn(name, F.col("folded")).drop("label_key", "folded")
+        rows = lookup(rows.select("*", key), folded, "label_key", "left", origin.select(key))
+        rows = rows.drop("label_key", name).withColumnRenamed("folded", name)
     return rows

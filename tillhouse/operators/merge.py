@@ -21,14 +21,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_nth", place).where(F.col("_nth") == 1).drop("_nth")
 
 
-def overwrite_columns(
-    stored: DataFrame, changes: DataFrame, key: str, columns: Sequence[str], matched: str
-) -> DataFrame:
-    """Overwrite only `columns`, even with null, in rows that have a change; `matched` tells which did."""
+def overwrite_columns(stored: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """In the rows that have a change, overwrite `columns` and no others, even with null. Keys must be unique."""
     packed = changes.select(key, F.struct(*columns).alias("_change"))
-    found = F.col("_change").isNotNull()
-    values = {name: F.when(found, F.col(f"_change.{name}")).otherwise(F.col(name)) for name in columns}
-    return stored.join(packed, key, "left").withColumns({**values, matched: found}).drop("_change")
+    values = {name: F.expr(f"if(_change IS NULL, `{name}`, _change.`{name}`)") for name in columns}
+    return stored.join(packed, key, "left").withColumns(values).select(stored.columns)
 
 
 def add_totals(stored: DataFrame, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:

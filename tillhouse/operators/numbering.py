@@ -15,9 +15,9 @@ from tillhouse.sources.scratch import checkpoint
 _BLOCK, _PLACE = "_block", "_place"
 
 
-def highest_key(table: DataFrame, key: str) -> Column:
-    """The greatest key in `table` as a scalar subquery; 0 if the table is empty."""
-    return table.agg(F.zeroifnull(F.max(key))).scalar()
+def highest_key(table: DataFrame, key: str) -> int:
+    """The greatest key in `table`; 0 if it is empty."""
+    return table.agg(F.max(key)).first()[0] or 0
 
 
 def with_places(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -26,7 +26,7 @@ def with_places(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.sortWithinPartitions(*order).withColumns(stamps)
 
 
-def number_places(stored: DataFrame, name: str, after: Column) -> DataFrame:
+def number_places(stored: DataFrame, name: str, after: int) -> DataFrame:
     """Add consecutive numbers from `after` + 1 to stored rows of `with_places`.
 
     The rows may have been filtered on the first sort column, which leaves them adjacent. Two figures per partition
@@ -34,14 +34,14 @@ def number_places(stored: DataFrame, name: str, after: Column) -> DataFrame:
     """
     blocks = sorted(stored.groupBy(_BLOCK).agg(F.min(_PLACE), F.count("*")).collect())
     shifts = [0] * (blocks[-1][0] + 1 if blocks else 0)
-    numbered = 0
+    numbered = after
     for block, first_place, size in blocks:
         shifts[block] = numbered + 1 - first_place
         numbered += size
     shift = F.get(array_literal(shifts, "bigint"), F.col(_BLOCK))
-    return stored.withColumn(name, after + (F.col(_PLACE) + shift)).drop(_BLOCK, _PLACE)
+    return stored.withColumn(name, F.col(_PLACE) + shift).drop(_BLOCK, _PLACE)
 
 
-def number_in_order(rows: DataFrame, order: Sequence[str], name: str, after: Column) -> DataFrame:
+def number_in_order(rows: DataFrame, order: Sequence[str], name: str, after: int) -> DataFrame:
     """Add consecutive numbers from `after` + 1 in the order of columns that identify a row."""
     return number_places(checkpoint(with_places(rows.repartitionByRange(*order), order)), name, after)

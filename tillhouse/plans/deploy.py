@@ -20,7 +20,8 @@ def deploy(warehouse: Warehouse, reset: bool = False) -> None:
         warehouse.files.make_folder(f"{warehouse.root}/{layer}")
     with warehouse.step() as step:
         if reset:
-            step.drop_all()
+            step.tables.clear()
+            step.marks.clear()
         for table in TABLES.values():
             if table.name not in step:
                 step.create(table)

@@ -9,15 +9,16 @@ from tillhouse.plans.recovery import rehearse_restart, retry_quarantine
 from tillhouse.plans.strict import strict_load
 from tillhouse.plans.summary import MONTHLY_SUMMARY, refresh_summary, restatements
 from tillhouse.plans.transform import load_feeds, transform
-from tillhouse.schema import DATE_FEED, DQ_LOG, FEEDS, PRODUCT_FEED, SALES_FEED, STAR_TABLES, STORE_FEED
+from tillhouse.schema import DATE_FEED, FEEDS, PRODUCT_FEED, SALES_FEED, STORE_FEED
+from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.snapshot import Snapshot
+from tillhouse.sources.warehouse import Warehouse
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivery through staging, the loads and the quality checks to final row counts."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.working_copy([*STAR_TABLES, DQ_LOG])
-    return run_end_to_end(spark, snapshot.unpack_delivery(FEEDS), warehouse.root)
+    return run_end_to_end(spark, snapshot.unpack_delivery(FEEDS), snapshot.working_copy().root)
 
 
 def warehouse_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +28,7 @@ def warehouse_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy an empty warehouse and make its first load."""
-    snapshot = Snapshot(spark, data_dir)
-    return rebuild(snapshot.working_copy([]), snapshot)
+    return rebuild(Warehouse(spark, new_folder(spark, "warehouse")), Snapshot(spark, data_dir))
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,16 +58,16 @@ class _Stopped(Exception):
 
 
 def rehearse_restart(warehouse: Warehouse) -> DataFrame:
-    """Stop a load midway, resume it, repeat it, and return the `daily_integrity` of the outcome.
+    """Stop a load at the worst moment, resume it, repeat it, and return the `daily_integrity` of the outcome.
 
-    The stop comes when the dimensions are published and the sales are screened but not yet appended.
+    The stop comes when the dimensions are published and the new sales are written but not yet published.
     """
     before = warehouse.current()
     at = now(warehouse.spark)
     with warehouse.step() as step:
         load_feeds(step, DIMENSION_FEEDS, at)
     with suppress(_Stopped), warehouse.step() as step:
-        Batch(step, SALES_FEED, step[SALES_FEED.staging.name])
+        load_feeds(step, [SALES_FEED], at)
         raise _Stopped
     reopened = Warehouse(warehouse.spark, warehouse.root)
     transform(reopened, resume=True)

@@ -2,14 +2,15 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import now
-from tillhouse.loading.reading import is_valid, staged_id, staged_value, staged_violations
+from tillhouse.loading.reading import is_valid, staged_constraints, staged_id, staged_value
 from tillhouse.loading.screening import ID
-from tillhouse.operators.constraints import name_violations, stored_id
+from tillhouse.operators.constraints import RowConstraint, offending_rows, stored_id
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import union_all
 from tillhouse.plans.deploy import row_counts
@@ -34,7 +35,7 @@ def strict_load(warehouse: Warehouse, at: datetime | None = None) -> DataFrame:
     spark = warehouse.spark
     at = at or now(spark)
     with warehouse.step() as step:
-        findings = side_by_side(spark, [lambda feed=feed: _inspect(step, feed) for feed in FEEDS])
+        findings = side_by_side(spark, [partial(_inspect, step, feed) for feed in FEEDS])
         refused = [name for name, _, invalid, repeated in findings if invalid or repeated]
         if refused:
             log.error("The staged batch breaks constraints of %s; nothing was loaded", ", ".join(refused))
@@ -62,8 +63,8 @@ def _inspect(step: Step, feed: Feed) -> tuple[str, int, int, int]:
     rows, invalid, repeated = candidates.agg(F.sum("copies"), F.sum("invalid"), F.count_if(is_repeated)).first()
 
     at_fault = lookup(offered, candidates.where(is_repeated | (F.col("invalid") > 0)), ID)
-    broken = staged_violations(feed) | {("unique", feed.columns[0]): is_repeated}
-    offenders = name_violations(at_fault, broken).select("constraint", "column_name", *feed.staging.columns)
+    constraints = [*staged_constraints(feed), RowConstraint("unique", feed.columns[0], "copies > 1")]
+    offenders = offending_rows(at_fault, constraints).select("constraint", "column_name", *feed.staging.columns)
     table = Table.shaped_like(offenders, f"violations_{feed.name}", STAGING)
     if invalid or repeated:
         step.replace(table, offenders)

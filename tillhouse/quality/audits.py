@@ -11,6 +11,7 @@ from tillhouse.loading.reading import typed
 from tillhouse.operators.constraints import violations
 from tillhouse.operators.merge import union_all
 from tillhouse.quality.checks import NO_MARGIN, SALES_CHECKS, evaluate
+from tillhouse.reports.star import sales_with, summed, with_supplier
 from tillhouse.schema import FACT_SALES, SALES_FEED, STAR_TABLES, Tables
 
 
@@ -55,35 +56,42 @@ def measure_mismatches(sales: DataFrame) -> DataFrame:
 
 
 def orphans(tables: Tables) -> DataFrame:
-    """Each value that a table uses and its parent lacks, on all four links of the star, with the revenue it touches.
-
-    Sales are summed by key before they meet the parent, so the joins see each key once.
-    """
-
-    def usage(key: str) -> DataFrame:
-        return tables["fact_sales"].groupBy(key).agg(F.count("*").alias("child_rows"), total("revenue_aud").alias("revenue_aud"))
-
-    of_sales = [
-        usage(parent.key)
-        .join(tables[parent.name], parent.key, "left_anti")
-        .select(
-            F.lit(parent.name.replace("dim_", "sale_")).alias("link"),
-            F.col(parent.key).cast("string").alias("missing_value"),
+    """Each value that a table uses and its parent lacks, on all four links of the star, with the revenue it touches."""
+    rows = F.count("*").alias("child_rows")
+    sales = sales_with(tables, date=["full_date"], store=["store_id"], how="left")
+    by_day_and_store = (
+        sales.where("full_date IS NULL OR store_id IS NULL")
+        .groupBy("date_key", "full_date", "store_key", "store_id")
+        .agg(rows, summed("revenue_aud"))
+        .selectExpr(
+            "stack(2, 'sale_date', date_key, full_date IS NULL, 'sale_store', store_key, store_id IS NULL)"
+            " AS (link, missing_key, is_missing)",
             "child_rows",
             "revenue_aud",
         )
-        for parent in FACT_SALES.parents
-    ]
-    supplier = match_key("supplier_id").alias("missing_value")
-    of_products = (
-        tables["dim_product"]
-        .select("product_key", supplier)
-        .join(tables["dim_supplier"].select(supplier), "missing_value", "left_anti")
-        .join(usage("product_key"), "product_key", "left")
-        .groupBy(F.lit("product_supplier").alias("link"), "missing_value")
-        .agg(F.count("*").alias("child_rows"), total("revenue_aud").alias("revenue_aud"))
+        .where("is_missing")
+        .selectExpr("link", "string(missing_key) AS missing_value", "child_rows", "revenue_aud")
+    )
+    # Sales are summed by product before they meet the catalogue, and one join serves both of its links.
+    is_unknown = F.col("product_id").isNull()
+    by_product = (
+        tables["fact_sales"]
+        .groupBy("product_key")
+        .agg(rows, summed("revenue_aud"))
+        .join(with_supplier(tables["dim_product"], tables, ["supplier_key"]), "product_key", "full")
+        .where("supplier_key IS NULL")
+        .select(
+            F.when(is_unknown, "sale_product").otherwise("product_supplier").alias("link"),
+            F.when(is_unknown, F.col("product_key").cast("string")).otherwise(match_key("supplier_id")),
+            F.when(is_unknown, F.col("child_rows")).otherwise(1),
+            "revenue_aud",
+        )
+    )
+    return (
+        by_day_and_store.union(by_product)
+        .groupBy("link", "missing_value")
+        .agg(summed("child_rows"), total("revenue_aud").alias("revenue_aud"))
     )
-    return union_all([*of_sales, of_products])
 
 
 def calendar_gaps(tables: Tables) -> DataFrame:

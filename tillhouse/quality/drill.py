@@ -12,8 +12,7 @@ from tillhouse.quality.checks import STANDARD_CHECKS, Check, evaluate
 from tillhouse.quality.history import latest_results
 from tillhouse.quality.suite import run_checks
 from tillhouse.schema import DQ_LOG, FACT_SALES, Table
-from tillhouse.sources.scratch import new_folder
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Version
 
 
 @dataclass(frozen=True)
@@ -47,14 +46,13 @@ def faulty_clones(rows: DataFrame, table: Table, faults: Sequence[Fault]) -> Dat
 
 
 def fault_drill(
-    warehouse: Warehouse, faults: Sequence[Fault] = STANDARD_FAULTS, checks: Sequence[Check] = STANDARD_CHECKS
+    tables: Version, faults: Sequence[Fault] = STANDARD_FAULTS, checks: Sequence[Check] = STANDARD_CHECKS
 ) -> DataFrame:
-    """Each check's logged result with the faults planted, beside its failures without. The warehouse is untouched."""
-    before = evaluate(warehouse.current(), checks).select("check_name", F.col("records_failed").alias("failed_before"))
-    copy = warehouse.working_copy(new_folder(warehouse.spark, "drill"))
+    """Each check's logged result with the faults planted, beside its failures without. `tables` stay untouched."""
+    before = evaluate(tables, checks).select("check_name", F.col("records_failed").alias("failed_before"))
+    copy = tables.working_copy()
     with copy.step() as step:
         step.append(FACT_SALES, faulty_clones(step[FACT_SALES.name], FACT_SALES, faults))
-        step.create(DQ_LOG)
     run_checks(copy, checks)
     return (
         latest_results(copy[DQ_LOG.name])

@@ -17,7 +17,7 @@ def dq_run_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant known bad sales in a copy of the fact table, and show that the checks count them."""
-    return fault_drill(Snapshot(spark, data_dir).working_copy())
+    return fault_drill(Snapshot(spark, data_dir))
 
 
 def dq_staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:

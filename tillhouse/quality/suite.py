@@ -38,4 +38,4 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check] = STANDARD_CHECKS,
         step.append(DQ_LOG, literal_table(spark, entries, DQ_LOG.ddl).coalesce(1))
     statuses = Counter(result.status for result in results)
     log.info("Quality run %d: %d PASS, %d FAIL, %d WARN", run_id, statuses[PASS], statuses[FAIL], statuses[WARN])
-    return literal_table(spark, results, evaluation.schema.simpleString())
+    return literal_table(spark, results, evaluation.schema)

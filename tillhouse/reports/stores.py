@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, growth_percent, quotient, total
 from tillhouse.functions.times import financial_year_start
+from tillhouse.functions.vectors import lower_median
 from tillhouse.operators.periods import prior_year
 from tillhouse.reports.star import gross_margin, mean, sales_with, summed, transactions
 from tillhouse.schema import Tables
@@ -105,31 +106,23 @@ def like_for_like_growth(tables: Tables) -> DataFrame:
 
 
 def store_day_outliers(tables: Tables, deviations: int = OUTLIER_DEVIATIONS) -> DataFrame:
-    """Days on which a store's takings lie more than `deviations` median deviations from its median for the year."""
-    daily = (
+    """Days on which a store's takings lie more than `deviations` median deviations from its median for the year.
+
+    A store's year has at most 366 days, so they are sorted as an array. Spark's percentiles would go through doubles.
+    """
+    median, spread = F.col("median_revenue"), F.col("median_deviation")
+    years = (
         sales_with(tables, date=["full_date"], store=["store_id"])
         .groupBy("store_id", "full_date")
         .agg(summed("revenue_aud"))
-        .withColumn("year", F.year("full_date"))
+        .groupBy("store_id", F.year("full_date"))
+        .agg(F.collect_list(F.struct("full_date", "revenue_aud")).alias("days"))
+        .withColumn("median_revenue", lower_median("days.revenue_aud"))
+        .withColumn("distances", F.transform("days.revenue_aud", lambda revenue: F.abs(revenue - median)))
+        .withColumn("median_deviation", lower_median("distances").cast(MONEY))
     )
-    centred = _with_lower_median(daily, "revenue_aud", "median_revenue")
-    distances = centred.withColumn("distance", F.abs(F.col("revenue_aud") - F.col("median_revenue")).cast(MONEY))
-    spread = F.col("median_deviation")
-    direction = F.when(F.col("revenue_aud") > F.col("median_revenue"), "high").otherwise("low")
     return (
-        _with_lower_median(distances, "distance", "median_deviation")
-        .where((spread > 0) & (F.col("distance") > deviations * spread))
-        .select("store_id", "full_date", "revenue_aud", "median_revenue", spread, direction.alias("direction"))
-    )
-
-
-def _with_lower_median(days: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the exact median over a store's year, at most 366 rows. Spark's percentiles would go through doubles."""
-    whole_year = (
-        Window.partitionBy("store_id", "year")
-        .orderBy(value)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        years.select("store_id", F.inline("days"), median, spread)
+        .where(F.abs(F.col("revenue_aud") - median) > deviations * F.nullifzero(spread))
+        .withColumn("direction", F.when(F.col("revenue_aud") > median, "high").otherwise("low"))
     )
-    nth = F.row_number().over(Window.partitionBy("store_id", "year").orderBy(value))
-    lower_half = days.withColumn(name, F.when(2 * nth <= F.count("*").over(whole_year) + 1, F.col(value)))
-    return lower_half.withColumn(name, F.max(name).over(whole_year))

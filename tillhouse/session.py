@@ -37,8 +37,8 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     return [future.result() for future in futures]
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """Turn a handful of figures into a DataFrame without starting Python workers."""
-    schema = StructType.fromDDL(ddl)
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """Turn a few rows into a DataFrame without starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ARCHIVE_SCHEMA = "file_name string, feed string, line_no bigint, line_text string"
+from tillhouse.schema import STAGING, Table
+
+FEED_LINES = Table.plain("feed_lines", STAGING, file_name="string", feed="string", line_no="bigint", line_text="string")
 LINES_PER_PART = 200_000
 
 _FILE = ["feed", "file_name"]

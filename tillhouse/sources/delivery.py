@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.text import match_key
+from tillhouse.functions.vectors import array_literal
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import union_all
 from tillhouse.schema import Feed
@@ -53,7 +54,7 @@ class Delivery:
     def __init__(self, lines: DataFrame, scratch: Scratch):
         # Only the order of a scan tells a header from a record, and two scans may cut the files differently.
         self._lines = scratch.store(lines.withColumn("place", F.monotonically_increasing_id()))
-        self._headers = scratch.store(
+        self._headers = scratch.hold(
             self._lines.where("in_first_split")
             .groupBy("feed", "path")
             .agg(F.min("place").alias("header_place"), F.min_by("line", "place").alias("header"))
@@ -117,29 +118,28 @@ class Delivery:
         """Take the fields in the feed's declared order, whatever the header says. Quotes have no meaning."""
         pattern = separator if separator in ",;\t" else rf"\Q{separator}\E"
         records = self._records(feed, self._headers.select("path", "file_name", "header_place"))
-        values = [_field(F.lit(index)).alias(name) for index, name in enumerate(feed.columns)]
-        return records.withColumn("fields", F.split("line", pattern)).select("file_name", *values)
+        values = [f"{_field(str(index))} AS {name}" for index, name in enumerate(feed.columns)]
+        return records.withColumn("fields", F.split("line", pattern)).selectExpr("file_name", *values)
 
     def _bind(self, feed: Feed, layouts: DataFrame, defaults: bool) -> DataFrame:
         records = self._records(feed, layouts.select("path", "file_name", "header_place", "positions"))
         values, defaulted = [], []
         for index, field in enumerate(feed.fields):
-            position = F.col("positions")[index]
-            value = _field(position - 1)
+            value, is_absent = _field(f"positions[{index}] - 1"), f"positions[{index}] = 0"
             if defaults and field.default is not None:
-                value = F.when(position == 0, field.default).otherwise(value)
-                defaulted.append(F.when(position == 0, field.name))
-            values.append(value.alias(field.name))
+                value = f"if({is_absent}, '{field.default}', {value})"
+                defaulted.append(f"if({is_absent}, '{field.name}', NULL)")
+            values.append(f"{value} AS {field.name}")
         if defaulted:
-            values.append(F.array_compact(F.array(*defaulted)).alias("defaulted_columns"))
-        return self._with_fields(records, "line", feed).select("file_name", *values)
+            values.append(f"array_compact(array({', '.join(defaulted)})) AS defaulted_columns")
+        return self._with_fields(records, "line", feed).selectExpr("file_name", *values)
 
     def _records(self, feed: Feed, files: DataFrame) -> DataFrame:
         lines = self._lines.where((F.col("feed") == feed.name) & (F.col("line") != ""))
         return lookup(lines, files, "path").where(F.col("place") != F.col("header_place"))
 
     def _with_fields(self, rows: DataFrame, line: str, feed: Feed) -> DataFrame:
-        """Add `fields`. Only lines with a quote need the CSV parser; splitting the rest is several times faster."""
+        """Add `fields`. Only lines with a quote need the CSV parser; splitting the rest is faster."""
         width = self._shapes[feed.name][1] if feed.name in self._shapes else 1
         schema = ", ".join(f"f{index} string" for index in range(width))
         quoted = F.col(line).contains('"')
@@ -152,12 +152,11 @@ class Delivery:
 
 
 def _positions(wanted: list[str]) -> Column:
-    return F.transform(F.lit(wanted), lambda name: F.array_position("names", name).cast("int"))
+    return F.transform(array_literal(wanted, "string"), lambda name: F.array_position("names", name).cast("int"))
 
 
-def _field(index: Column) -> Column:
-    value = F.get("fields", index)
-    return F.when(value != "", value)
+def _field(index: str) -> str:
+    return f"if(get(fields, {index}) <> '', get(fields, {index}), NULL)"
 
 
 def _file_name(path: Column) -> Column:

@@ -6,8 +6,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import literal_table
 from tillhouse.sources.filesystem import FileSystem, escape_glob
 
+MAX_LOCAL_ROWS = 2_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset, and then gets a temporary one."""
@@ -50,6 +53,13 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
+    def hold(self, rows: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+        """Compute a table that is usually tiny. It is kept in the plan itself if it proves so, and stored if not."""
+        head = rows.limit(max_local_rows + 1).collect()
+        if len(head) > max_local_rows:
+            return self.store(rows)
+        return literal_table(self.spark, head, rows.schema)
+
     def __enter__(self) -> Self:
         return self
 

@@ -1,46 +1,43 @@
-"""A read-only folder with one Parquet dataset per table, named like `fact_sales.parquet`."""
+"""Read-only tables to run queries on."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tillhouse.schema import TABLES, Feed, Table
-from tillhouse.sources.archive import ARCHIVE_SCHEMA, unpack
-from tillhouse.sources.filesystem import FileSystem, escape_glob
+from tillhouse.schema import TABLES, Feed
+from tillhouse.sources.archive import FEED_LINES, unpack
+from tillhouse.sources.filesystem import escape_glob
 from tillhouse.sources.scratch import new_folder
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Version, Warehouse
 
 
-class Snapshot:
-    """Exported warehouse and staging tables, and in `feed_lines` the archive of a delivery not yet staged."""
+class Snapshot(Version):
+    """The current version of the warehouse in `folder`, or else the tables exported there.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
+    An export has one Parquet file or folder per table, named like `fact_sales.parquet`. It may also hold
+    `feed_lines.parquet`, the archive of a delivery that isn't staged yet.
+    """
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def __init__(self, spark: SparkSession, folder: str):
+        warehouse = Warehouse(spark, str(folder))
+        self.folder = warehouse.root
+        paths = {table: f"{self.folder}/{table.name}.parquet" for table in (*TABLES.values(), FEED_LINES)}
+        exported = {
+            table.name: {"schema": table.ddl, "folders": [path]}
+            for table, path in paths.items()
+            if warehouse.files.exists(path)
+        }
+        super().__init__(spark, warehouse.current().tables or exported, {})
 
     def pattern(self, name: str) -> str:
-        """A glob pattern for one table. A stream can read a single file only through a pattern."""
-        return f"{escape_glob(self.folder)}/{{{name}.parquet}}"
-
-    def __getitem__(self, name: str) -> DataFrame:
-        ddl = ARCHIVE_SCHEMA if name == "feed_lines" else TABLES[name].ddl
-        return self.spark.read.schema(ddl).parquet(escape_glob(self.path(name)))
-
-    def working_copy(self, tables: Iterable[Table] = TABLES.values(), root: str | None = None) -> Warehouse:
-        """A warehouse that starts out with these tables. It shares the snapshot's files, so no data is copied."""
-        warehouse = Warehouse(self.spark, root or new_folder(self.spark, "warehouse"))
-        files = FileSystem(self.spark, self.folder)
-        with warehouse.step() as step:
-            for table in tables:
-                step.create(table, [files.absolute(self.path(table.name))])
-        return warehouse
+        """A glob pattern for a staging table. A stream can read a single file, or none, only through a pattern."""
+        (path,) = self.folders(name) or [f"{self.folder}/{name}.parquet"]
+        parent, _, leaf = escape_glob(path).rpartition("/")
+        return f"{parent}/{{{leaf}}}"
 
     def unpack_delivery(self, feeds: Iterable[Feed]) -> str:
         """Restore the archived CSV files of `feeds` to a new folder, and return it."""
         folder = new_folder(self.spark, "delivery")
-        lines = self["feed_lines"]
+        lines = self[FEED_LINES.name]
         unpack(lines.where(lines.feed.isin([feed.name for feed in feeds])), folder)
         return folder

@@ -2,7 +2,7 @@
 
 A load reads the table it replaces, may touch several tables and can be killed at any point, none of which an
 in-place overwrite survives. So data always goes to a new folder, and a small numbered manifest says which folders
-make up each table. Publishing the next manifest is the only act that readers can see. There is one writer at a time.
+make up each table. Publishing the next manifest is the only act that readers can see.
 """
 
 import json
@@ -10,6 +10,7 @@ import re
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillhouse.schema import Table
 from tillhouse.session import literal_table
 from tillhouse.sources.filesystem import FileSystem, escape_glob
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, new_folder
 
 PERIOD = "period"
 
+_PUBLISHING = Lock()
+
+
+class ConflictingChange(RuntimeError):
+    """Another job changed a table while a step was working on it. The step was undone and can be repeated."""
+
 
 def _period_of(folder: str) -> str:
     return folder.rpartition(f"/{PERIOD}=")[2]
@@ -32,55 +39,54 @@ class Version:
     `marks` holds the progress notes of jobs, which are published together with the data they describe.
     """
 
-    def __init__(self, spark: SparkSession, manifest: dict):
+    def __init__(self, spark: SparkSession, tables: dict[str, dict], marks: dict):
         self.spark = spark
-        self.manifest = manifest
-        self.marks = manifest["marks"]
-        self._tables = manifest["tables"]
+        self.tables = tables
+        self.marks = marks
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(list(self._tables))
+        return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self._tables[name]["schema"], self.folders(name))
+        return self._read(name, self.folders(name))
 
     def folders(self, name: str) -> list[str]:
         """Where a table's files are, for tools that read Parquet themselves."""
-        return list(self._tables[name]["folders"]) if name in self else []
+        return list(self.tables[name]["folders"]) if name in self else []
 
     def periods(self, name: str, periods: Collection[str]) -> DataFrame:
         """Read only some periods of a table written by `Step.replace_by_period`."""
-        return self._read(self._tables[name]["schema"], [f for f in self.folders(name) if _period_of(f) in periods])
+        return self._read(name, [folder for folder in self.folders(name) if _period_of(folder) in periods])
+
+    def working_copy(self, root: str | None = None) -> "Warehouse":
+        """A warehouse that starts out with these tables. It shares their files, so no data is copied."""
+        copy = Warehouse(self.spark, root or new_folder(self.spark, "warehouse"))
+        with copy.step() as step:
+            step.tables.update(deepcopy(self.tables))
+        return copy
 
-    def _read(self, ddl: str, folders: Sequence[str]) -> DataFrame:
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = self.tables[name]["schema"]
         if not folders:
-            return literal_table(self.spark, [], ddl)
-        return self.spark.read.schema(ddl).option("recursiveFileLookup", True).parquet(*map(escape_glob, folders))
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(escape_glob, folders))
 
 
 class Step(Version):
     """Changes that are published together. A step reads its own writes; nobody else does until it ends."""
 
     def __init__(self, base: Version, root: str, scratch: Scratch):
-        super().__init__(base.spark, deepcopy(base.manifest))
+        super().__init__(base.spark, deepcopy(base.tables), deepcopy(base.marks))
         self.scratch = scratch
         self.written: list[str] = []
         self._root = root
 
     def create(self, table: Table, folders: Sequence[str] = ()) -> None:
         """Declare a table that is empty, or that consists of existing Parquet data, which is never modified."""
-        self._tables[table.name] = {"schema": table.ddl, "folders": list(folders)}
-
-    def drop_all(self) -> None:
-        """Forget every table and mark."""
-        self._tables.clear()
-        self.marks.clear()
+        self.tables[table.name] = {"schema": table.ddl, "folders": list(folders)}
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's content, and return them read back."""
+        """Make `rows` the table's content, and return them read back, with any columns that the table lacks."""
         return self._write(table, rows, kept=[])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -113,7 +119,11 @@ class Step(Version):
 
 
 class Warehouse:
-    """The tables kept under one folder. `warehouse[name]` reads a table as last published."""
+    """The tables kept under one folder. `warehouse[name]` reads a table as last published.
+
+    Jobs in one application may run at the same time if they write different tables. So may several applications,
+    on a file system whose rename never overwrites, such as HDFS.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -132,29 +142,38 @@ class Warehouse:
         """All tables as last published. Use one version throughout a report that must see a single load."""
         return self._version(self._newest())
 
-    def working_copy(self, root: str) -> "Warehouse":
-        """A warehouse at `root` that starts out with the current tables. It shares their files, so none is copied."""
-        copy = Warehouse(self.spark, root)
-        current = self.current()
-        with copy.step() as step:
-            step.manifest["tables"].update(current.manifest["tables"])
-        return copy
-
     @contextmanager
     def step(self) -> Iterator[Step]:
         """Publish everything done in the block, or on error nothing, removing the folders that the step made."""
-        number = self._newest()
-        base = self._version(number)
+        base = self.current()
         with Scratch(self.spark) as scratch:
             step = Step(base, self.root, scratch)
             try:
                 yield step
             except BaseException:
-                for folder in step.written:
-                    self.files.remove(folder)
+                self._discard(step)
                 raise
-            if step.manifest != base.manifest:
-                self.files.publish_text(self._manifest_path(number + 1), json.dumps(step.manifest, indent=1))
+            if (step.tables, step.marks) != (base.tables, base.marks):
+                self._publish(base, step)
+
+    def _publish(self, base: Version, step: Step) -> None:
+        """Apply what the step changed to the newest manifest, which other jobs may have moved on since `base`."""
+        with _PUBLISHING:
+            number = self._newest()
+            newest = self._version(number)
+            for before, ours, merged in ((base.tables, step.tables, newest.tables), (base.marks, step.marks, newest.marks)):
+                for name in {name for name in before | ours if ours.get(name) != before.get(name)}:
+                    if merged.pop(name, None) != before.get(name):
+                        self._discard(step)
+                        raise ConflictingChange(name)
+                    if name in ours:
+                        merged[name] = ours[name]
+            manifest = json.dumps({"tables": newest.tables, "marks": newest.marks}, indent=1, sort_keys=True)
+            self.files.publish_text(self._manifest_path(number + 1), manifest)
+
+    def _discard(self, step: Step) -> None:
+        for folder in step.written:
+            self.files.remove(folder)
 
     def _newest(self) -> int:
         number = self._number
@@ -165,8 +184,8 @@ class Warehouse:
 
     def _version(self, number: int) -> Version:
         if number == 0:
-            return Version(self.spark, {"tables": {}, "marks": {}})
-        return Version(self.spark, json.loads(self.files.read_text(self._manifest_path(number))))
+            return Version(self.spark, {}, {})
+        return Version(self.spark, **json.loads(self.files.read_text(self._manifest_path(number))))
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/manifests/{number:010d}.json"

@@ -10,6 +10,7 @@ from tillhouse.loading.reading import is_valid, staged_id, typed
 from tillhouse.loading.screening import ID, STORED_KEY, UPDATED
 from tillhouse.operators.labels import fold_labels, vocabulary
 from tillhouse.operators.merge import overwrite_columns
+from tillhouse.operators.numbering import highest_key
 from tillhouse.schema import ARRIVED_AT, DIM_PRODUCT, FACT_SALES, PRODUCT_FEED, SALES_FEED, STAGING, Feed, Field, Table
 from tillhouse.sources.delivery import Delivery, read_lines
 from tillhouse.sources.filesystem import escape_glob
@@ -65,7 +66,7 @@ def upsert_products(warehouse: Warehouse, staged: DataFrame, every: str | None =
 
     def upsert(step: Step, batch: DataFrame) -> None:
         if _PRODUCT_VERSIONS not in step.marks:
-            step.marks[_PRODUCT_VERSIONS] = step[DIM_PRODUCT.name].agg(F.zeroifnull(F.max("product_key"))).first()[0]
+            step.marks[_PRODUCT_VERSIONS] = highest_key(step[DIM_PRODUCT.name], DIM_PRODUCT.key)
         versions = _update_versions(step, batch.where(is_valid(feed))).where("is_touched")
         merged_rows = versions.select(
             *(f"last.{name}" if name in feed.overwrites else f"first.{name}" for name in feed.staging.columns),
@@ -102,7 +103,6 @@ def _revise(step: Step, earlier_rows: DataFrame) -> None:
         return
     products = step[DIM_PRODUCT.name]
     changes = typed(earlier_rows, PRODUCT_FEED).withColumnRenamed(STORED_KEY, DIM_PRODUCT.key)
-    words = step.scratch.store(vocabulary(products, changes, DIM_PRODUCT.labels))
+    words = step.scratch.hold(vocabulary(products, changes, DIM_PRODUCT.labels))
     changes = fold_labels(changes, words, DIM_PRODUCT.labels)
-    revised = overwrite_columns(products, changes, DIM_PRODUCT.key, PRODUCT_FEED.columns[1:], "_matched")
-    step.replace(DIM_PRODUCT, revised.select(DIM_PRODUCT.columns))
+    step.replace(DIM_PRODUCT, overwrite_columns(products, changes, DIM_PRODUCT.key, PRODUCT_FEED.columns[1:]))
