@@ -12,8 +12,9 @@ from tillhouse.schema import ARRIVED_AT, DATE_FEED, PRODUCT_FEED, SALES_FEED, ST
 START = datetime(2024, 10, 6, 1, 30)
 
 AMOUNTS = ["0.00", "0.01", "-0.05", "10.00", "10.00", "10.01", "-10.00", "33.35", "999.99", "99999999.99"]
-JUNK = [None, "", "  ", "x", "1e2", "1,5", ".", "-", "5.", ".5", "+7", " 8 ", "0.005", "2024-02-30", "NULL", "y ", "Yes"]
-JUNK += ["99999999999", "32768", "٣", "\t1", "é" * 21, "𝒳" * 20, 'say "hi", twice', "back\\slash", "x" * 201]
+JUNK = [None, "", "  ", "x", "1e2", "1,5", ".", "-", "5.", ".5", "+7", " 8 ", "0.005", "2024-02-30"]
+JUNK += ["NULL", "y ", "Yes", "99999999999", "32768", "٣", "\t1"]
+JUNK += ["é" * 21, "𝒳" * 20, 'say "hi", twice', "back\\slash", "x" * 201]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -86,12 +87,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         return staged(feed, row, **damage, **{ARRIVED_AT: START + delay})
 
     def batches() -> dict[Feed, list[dict]]:
+        sale_keys = (pick([1000, rng.randrange(800, 1300), rng.randrange(800, 1300)]) for _ in range(900))
         rows = {
             DATE_FEED: [any_day(pick(days)) for _ in range(250)],
             SUPPLIER_FEED: [any_supplier(rng.randrange(14)) for _ in range(30)],
             PRODUCT_FEED: [any_product(rng.randrange(50)) for _ in range(120)],
             STORE_FEED: [any_store(rng.randrange(11)) for _ in range(30)],
-            SALES_FEED: [any_sale(pick([1000, rng.randrange(800, 1300), rng.randrange(800, 1300)])) for _ in range(900)],
+            SALES_FEED: [any_sale(key) for key in sale_keys],
         }
         raw = {feed: [sent(feed, row) for row in batch] for feed, batch in rows.items()}
         return {feed: batch + rng.choices(batch, k=len(batch) // 10) for feed, batch in raw.items()}
@@ -104,7 +106,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             status=spelt("Pass", "Pass", "Fail", "Warn", "Skipped", " PASS"),
             records_checked=pick([None, 0, -3, 1, 3, 800]),
             records_failed=pick([None, 0, -1, 1, 10, 5000]),
-            run_datetime=START + timedelta(seconds=key // 6 * 5 + 1750, microseconds=pick([0, 0, 1]), days=key // 100 * 40),
+            run_datetime=START + timedelta(key // 100 * 40, key // 6 * 5 + 1750, microseconds=pick([0, 0, 1])),
         )
 
     return {

@@ -135,7 +135,12 @@ def log_entry(key: int, **changes) -> dict:
 
 def dimensions() -> dict[str, list[dict]]:
     """The rows that a default sale needs."""
-    return {"dim_date": [day(20240101)], "dim_supplier": [supplier(1)], "dim_product": [product(1)], "dim_store": [store(1)]}
+    return {
+        "dim_date": [day(20240101)],
+        "dim_supplier": [supplier(1)],
+        "dim_product": [product(1)],
+        "dim_store": [store(1)],
+    }
 
 
 def staged(feed: Feed, row: dict, **raw) -> dict:

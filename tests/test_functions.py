@@ -65,7 +65,7 @@ cents = st.integers(-(10**15), 10**15) | st.integers(-300, 300)
 
 @settings(max_examples=25, deadline=None, database=None)
 @given(st.lists(st.tuples(cents, cents), min_size=20))
-@example([(1, 200), (-1, 200), (1, -200), (1, 201), (5, 0), (5 * 10**18 - 1, 10**21)])
+@example([(1, 200), (-1, 200), (1, -200), (1, 201), (5, 0), (5 * 10**18 - 1, 10**21), (10**20, 3)])
 def test_quotients_round_once_with_halves_away_from_zero(spark, pairs):
     def exact(dividend: int, divisor: int) -> Decimal | None:
         if divisor == 0:

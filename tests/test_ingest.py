@@ -31,7 +31,7 @@ def warehouse(warehouse_of):
 def test_each_file_is_read_by_its_own_header(warehouse, deliver):
     folder = deliver(
         {
-            "fact_sales.csv": "﻿sale_id,channel\r\nA,Web\r\n\r\nB\r\nC,App,surplus",
+            "fact_sales.csv": "\ufeffsale_id,channel\r\nA,Web\r\n\r\nB\r\nC,App,surplus",
             "sales_2.csv": 'till,"channel",sale_id\n1,"a ""b"", c\\",D\n2,"", E \n',
             "sales/late.csv.gz": "sale_id,Channel\nNULL,Web\n \nsale_id,Channel\n",
             "sales_notes.txt": "sale_id\nnot a feed file\n",
@@ -73,8 +73,9 @@ def test_positions_ignore_headers_and_quotes(warehouse, deliver):
 
 
 def test_checked_headers_refuse_unknown_and_repeated_columns(warehouse, deliver):
-    files = {"sales_a.csv": "SALE_ID \nA\n", "sales_b.csv": "sale_id,till\nB,1\n", "sales_c.csv": "sale_id,Sale_Id\nC,C\n"}
-    folder = deliver(files)
+    folder = deliver(
+        {"sales_a.csv": "SALE_ID \nA\n", "sales_b.csv": "sale_id,till\nB,1\n", "sales_c.csv": "sale_id,Sale_Id\nC,C\n"}
+    )
     result = refresh_staging_checked(warehouse, folder, [STORE_FEED, SALES_FEED])
     assert rows(warehouse["stg_sales"], "sale_id") == [("A",)]
     assert rows(warehouse["header_checks"].drop("feed")) == [
@@ -82,7 +83,10 @@ def test_checked_headers_refuse_unknown_and_repeated_columns(warehouse, deliver)
         ("sales_b.csv", False, 1, 13),
         ("sales_c.csv", False, 0, 13),
     ]
-    assert result.errors == (f"No file of feed store in {folder}", "Refused 2 file(s) of feed sales, such as sales_b.csv")
+    assert result.errors == (
+        f"No file of feed store in {folder}",
+        "Refused 2 file(s) of feed sales, such as sales_b.csv",
+    )
 
 
 def test_defaults_fill_omitted_columns_but_not_empty_values(warehouse, deliver):

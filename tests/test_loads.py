@@ -20,7 +20,8 @@ def load(warehouse: Warehouse, feed: Feed) -> Load:
 
 def test_a_known_product_takes_a_new_price_but_keeps_its_category_key_and_stamp(warehouse_of):
     resent = staged(PRODUCT_FEED, product(7), product_id="p7 ", unit_price_aud="12", category="Games", is_active=None)
-    warehouse = warehouse_of(dim_product=[product(3), product(7)], stg_product=[resent, staged(PRODUCT_FEED, product(1))])
+    new = staged(PRODUCT_FEED, product(1))
+    warehouse = warehouse_of(dim_product=[product(3), product(7)], stg_product=[resent, new])
     result = load(warehouse, PRODUCT_FEED)
     columns = ["product_key", "product_id", "unit_price_aud", "category", "is_active", "dw_insert_datetime"]
     assert rows(warehouse["dim_product"], *columns) == [
@@ -77,7 +78,8 @@ def test_each_sale_is_inserted_or_quarantined_for_the_first_reason_that_applies(
     bad = {reason: staged(SALES_FEED, sale(6), **raw) for reason, raw in faults.items()}
     warehouse = warehouse_of(**dimensions(), fact_sales=[sale(5)], stg_sales=[*bad.values(), good])
     written = load(warehouse, SALES_FEED).written
-    assert rows(written, "sale_key", "sale_id", "product_key", "channel", "revenue_aud") == [(6, "T6", 1, "Counter", "-1.01")]
+    columns = ["sale_key", "sale_id", "product_key", "channel", "revenue_aud"]
+    assert rows(written, *columns) == [(6, "T6", 1, "Counter", "-1.01")]
     assert rows(warehouse["rejected_sales"]) == sorted((reason, *row.values()) for reason, row in bad.items())
     assert warehouse["fact_sales"].count() == 2
 

@@ -9,7 +9,7 @@ from tests.builders import dimensions, sale
 from tests.comparison import final_plan, rows
 from tillhouse.operators.constraints import ConstraintViolation, refuse, violations
 from tillhouse.operators.labels import fold_labels, vocabulary
-from tillhouse.operators.lookup import KeySpread, lookup, source_bytes
+from tillhouse.operators.lookup import KeySpread, lookup, mark_orphans
 from tillhouse.operators.merge import add_totals, first_per_key, overwrite_columns
 from tillhouse.operators.numbering import number_in_order
 from tillhouse.operators.periods import with_stretches
@@ -17,6 +17,7 @@ from tillhouse.operators.ranking import cumulative_from_top, dense_rank_by
 from tillhouse.schema import FACT_SALES
 from tillhouse.session import literal_table
 from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.size import source_bytes
 
 ROWS = 120_000
 
@@ -68,6 +69,13 @@ def test_lookup_of_a_small_batch_does_not_shuffle_the_large_table(spark, skewed,
     assert "Exchange hashpartitioning" not in final_plan(found)
 
 
+@pytest.mark.parametrize("threshold", [2**20, 50_000, -1])
+def test_orphans_are_the_same_whatever_is_broadcast(skewed, names, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    marked = mark_orphans(skewed, names, "key", "is_orphan", skewed)
+    assert rows(marked, "id", "is_orphan") == rows(skewed.selectExpr("id", "key IS NULL OR key >= 9000"))
+
+
 @pytest.mark.parametrize("keep", ["true", "key IS NULL OR key > 1", "key > 1"])
 def test_mark_first_picks_one_row_per_key_and_keeps_tasks_even(skewed, many_tasks, keep):
     table = skewed.where(keep)
@@ -135,12 +143,14 @@ def test_totals_keep_their_types_when_added_to(spark):
 
 def test_a_value_that_returns_starts_a_new_stretch(spark):
     series = literal_table(spark, [(1, n, v) for n, v in enumerate("aabba")], "k int, n int, v string")
-    assert [stretch for _, stretch in rows(with_stretches(series, ["k"], ["n"], "v"), "n", "stretch")] == [1, 1, 2, 2, 3]
+    numbered = with_stretches(series, ["k"], ["n"], "v")
+    assert [stretch for _, stretch in rows(numbered, "n", "stretch")] == [1, 1, 2, 2, 3]
 
 
 def test_labels_fold_to_the_smallest_stored_spelling_else_the_smallest_incoming(spark):
     stored = literal_table(spark, [("web ", "APP"), ("Web ", None)], "a string, b string")
-    incoming = literal_table(spark, [(1, "WEB", "web"), (2, "app", None), (3, "App", "app")], "n int, a string, b string")
+    sent = [(1, "WEB", "web"), (2, "app", None), (3, "App", "app")]
+    incoming = literal_table(spark, sent, "n int, a string, b string")
     folded = fold_labels(incoming, vocabulary(stored, incoming, ["a", "b"]), ["a", "b"])
     assert rows(folded, "n", "a", "b") == [(1, "Web ", "web"), (2, "App", None), (3, "App", "APP")]
 

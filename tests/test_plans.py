@@ -84,8 +84,9 @@ def test_a_resumed_load_ends_like_an_unbroken_one(spark, warehouse_of, fail_afte
 
 
 def test_the_integrity_report_shows_doubled_and_orphaned_sales(snapshot_of):
-    before = snapshot_of(fact_sales=[sale(1, store_key=9)])
-    after = snapshot_of(**dimensions(), fact_sales=[sale(1, store_key=9), sale(2, sale_id="t1"), sale(2, product_key=9)])
+    old_orphan = sale(1, store_key=9)
+    before = snapshot_of(fact_sales=[old_orphan])
+    after = snapshot_of(**dimensions(), fact_sales=[old_orphan, sale(2, sale_id="t1"), sale(2, product_key=9)])
     assert rows(daily_integrity(before, after)) == [(20240101, 3, 2, 2, 2, "30.00", 1)]
 
 
@@ -158,7 +159,8 @@ def test_the_summary_rewrites_only_the_months_that_gain_sales(warehouse_of):
     transform(warehouse)
     refresh_summary(warehouse)
     after = warehouse.current()
-    assert rows(restatements(before["monthly_summary"], after["monthly_summary"]).drop("year", "store_id", "category")) == [
+    changes = restatements(before["monthly_summary"], after["monthly_summary"])
+    assert rows(changes.drop("year", "store_id", "category")) == [
         (1, 1, "10.00", 0, "10.00", False),
         (2, 2, "20.00", 1, "10.00", True),
         (3, 1, "10.00", 1, None, False),

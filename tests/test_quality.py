@@ -84,8 +84,10 @@ def test_the_drill_fails_exactly_the_planted_rows_and_leaves_the_tables_alone(wa
 
 
 def test_clones_of_a_short_table_get_fresh_ids_and_keys(snapshot_of):
-    clones = faulty_clones(snapshot_of(fact_sales=[sale(9, quantity=4), sale(5)])["fact_sales"], FACT_SALES, STANDARD_FAULTS)
-    assert rows(clones, "sale_id", "quantity") == [("BAD1", 1), ("BAD2", 4), ("DSC1", 1), ("DSC2", 4), ("ZQT1", 0), ("ZQT2", 0)]
+    tables = snapshot_of(fact_sales=[sale(9, quantity=4), sale(5)])
+    clones = faulty_clones(tables["fact_sales"], FACT_SALES, STANDARD_FAULTS)
+    quantities = dict(rows(clones, "sale_id", "quantity"))
+    assert quantities == {"BAD1": 1, "BAD2": 4, "DSC1": 1, "DSC2": 4, "ZQT1": 0, "ZQT2": 0}
     keys = {key for (key,) in rows(clones, "sale_key")}
     assert len(keys) == 6 and min(keys) > 9
 
@@ -93,7 +95,10 @@ def test_clones_of_a_short_table_get_fresh_ids_and_keys(snapshot_of):
 def test_a_recent_span_includes_both_of_its_ends(snapshot_of):
     end = datetime(2024, 1, 1, 0, 0, 20)
     offsets = [(1, -10_000_001), (1, -10_000_000), (2, -1), (1, 0), (2, 1)]
-    log = [log_entry(n, run_id=run, run_datetime=end + timedelta(microseconds=at)) for n, (run, at) in enumerate(offsets)]
+    log = [
+        log_entry(n, run_id=run, run_datetime=end + timedelta(microseconds=offset))
+        for n, (run, offset) in enumerate(offsets)
+    ]
     summary = recent_summary(snapshot_of(dq_log=log)["dq_log"])
     assert rows(summary, "run_id", "pass_count", "foreign_rows", "missed_rows") == [(1, 3, 1, 1), (2, 3, 1, 0)]
 

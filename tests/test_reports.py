@@ -21,7 +21,8 @@ def takings(snapshot_of):
 
 def test_the_mean_price_is_unweighted_and_rounds_half_up(snapshot_of):
     tables = snapshot_of(**dimensions(), fact_sales=[sale(1), sale(2, quantity=9, net_unit_price="10.01")])
-    assert rows(sales.sales_monthly(tables), "transaction_count", "units_sold", "avg_selling_price") == [(2, 10, "10.01")]
+    report = sales.sales_monthly(tables)
+    assert rows(report, "transaction_count", "units_sold", "avg_selling_price") == [(2, 10, "10.01")]
 
 
 def test_an_older_year_never_stands_in_and_a_negative_prior_flips_growth(takings):
@@ -37,23 +38,25 @@ def test_one_rolling_mean_spans_rows_and_the_other_months(takings):
     tables = takings({20240105: 10, 20240106: 20, 20240201: 30, 20240501: 70})
     by_rows = rows(trends.seasonality(tables), "month", "is_weekend", "rolling_3m_avg_revenue")
     assert [mean for _, _, mean in by_rows] == ["10.00", "15.00", "20.00", "40.00"]
-    assert rows(trends.rolling_months(tables), "month", "rolling_3m_avg_revenue") == [(1, "30.00"), (2, "30.00"), (5, "70.00")]
+    by_months = rows(trends.rolling_months(tables), "month", "rolling_3m_avg_revenue")
+    assert by_months == [(1, "30.00"), (2, "30.00"), (5, "70.00")]
 
 
 def test_thirty_days_reach_back_twenty_nine(takings):
     report = trends.rolling_days(takings({20231215: 1, 20240113: 10, 20240114: 100}))
-    assert rows(report, "revenue_aud", "rolling_30d_revenue") == [("1.00", "1.00"), ("10.00", "11.00"), ("100.00", "110.00")]
+    assert [revenue for _, revenue in rows(report, "full_date", "rolling_30d_revenue")] == ["1.00", "11.00", "110.00"]
 
 
 def test_the_prior_year_to_date_counts_even_if_its_last_month_was_idle(takings):
     report = stores.financial_year_to_date(takings({20220701: 1, 20221001: 2, 20230630: 4, 20230901: 8}))
-    assert rows(report, "revenue_aud", "ytd_revenue", "prior_ytd_revenue")[2:] == [("4.00", "7.00", None), ("8.00", "8.00", "1.00")]
+    assert rows(report, "ytd_revenue", "prior_ytd_revenue")[2:] == [("7.00", None), ("8.00", "1.00")]
 
 
 def test_tied_products_share_rank_and_class_and_unsold_ones_come_last(snapshot_of):
     sold = [sale(key, product_key=key, revenue_aud=revenue) for key, revenue in enumerate([40, 40, 15, 5])]
     tables = snapshot_of(dim_product=[product(key) for key in range(5)], fact_sales=sold)
-    assert [rank for _, rank in rows(products.product_performance(tables), "product_id", "revenue_rank")] == [1, 1, 2, 3, 4]
+    ranks = rows(products.product_performance(tables), "product_id", "revenue_rank")
+    assert [rank for _, rank in ranks] == [1, 1, 2, 3, 4]
     assert rows(products.revenue_pareto(tables), "product_id", "cumulative_pct", "abc_class") == [
         ("P0", "80.00", "A"),
         ("P1", "80.00", "A"),
@@ -62,9 +65,29 @@ def test_tied_products_share_rank_and_class_and_unsold_ones_come_last(snapshot_o
     ]
 
 
+def test_the_bridge_leads_from_last_years_revenue_to_this_years(snapshot_of):
+    sold = [
+        sale(1, date_key=20230101, quantity=10, revenue_aud=100),
+        sale(2, quantity=12, revenue_aud=132),
+        sale(3, date_key=20230101, product_key=2, revenue_aud=7),
+        sale(4, product_key=3, revenue_aud=2),
+    ]
+    catalogue = [product(key) for key in (1, 2, 3)]
+    tables = snapshot_of(dim_date=[day(20230101), day(20240101)], dim_product=catalogue, fact_sales=sold)
+    assert rows(products.revenue_bridge(tables)) == [(2024, "Toys", "107.00", "12.00", "20.00", "-5.00", "134.00")]
+
+
+def test_steady_demand_needs_no_safety_stock_but_idle_days_do(takings):
+    tables = takings({20240101: 10, 20240102: 10})
+    figures = ["units_per_day", "safety_stock", "reorder_point"]
+    assert rows(suppliers.reorder_points(tables, recent_days=2), *figures) == [("1.00", 0, 20)]
+    assert rows(suppliers.reorder_points(tables, recent_days=4), *figures) == [("0.50", 4, 14)]
+
+
 def test_stores_without_area_or_sales_still_have_a_row(snapshot_of):
-    tables = snapshot_of(dim_date=[day(20240101)], dim_store=[store(1, floor_area_sqm=0), store(2)], fact_sales=[sale(1)])
-    assert rows(stores.store_performance(tables), "store_id", "financial_year", "total_transactions", "revenue_per_sqm") == [
+    listed = [store(1, floor_area_sqm=0), store(2)]
+    report = stores.store_performance(snapshot_of(dim_date=[day(20240101)], dim_store=listed, fact_sales=[sale(1)]))
+    assert rows(report, "store_id", "financial_year", "total_transactions", "revenue_per_sqm") == [
         ("S1", "FY2023/24", 1, None),
         ("S2", None, 0, None),
     ]
@@ -73,8 +96,8 @@ def test_stores_without_area_or_sales_still_have_a_row(snapshot_of):
 def test_supplier_bands_include_their_limits_and_null_is_worst(snapshot_of):
     cases = zip(["0.95", "0.94", "0.85", "0.84", None], [14, 15, 30, 31, None])
     listed = [supplier(n, reliability_score=score, lead_time_days=days) for n, (score, days) in enumerate(cases)]
-    report = rows(suppliers.supplier_analysis(snapshot_of(dim_supplier=listed)), "supplier_id", "risk_category", "lead_time_band")
-    assert [(risk.split()[0], band.split()[0]) for _, risk, band in report] == [
+    report = rows(suppliers.supplier_analysis(snapshot_of(dim_supplier=listed)))
+    assert [(risk.split()[0], band.split()[0]) for *_, risk, band in report] == [
         ("Low", "Fast"),
         ("Medium", "Standard"),
         ("Medium", "Standard"),
@@ -98,7 +121,8 @@ def test_the_views_agree_on_revenue_and_read_nothing_but_the_tables(spark, takin
 def test_an_export_has_a_folder_per_month_and_replaces_the_one_before(warehouse_of):
     sold = [sale(n, date_key=key) for n, key in enumerate([20231231, 20240101, 7])]
     warehouse = warehouse_of(dim_date=[day(20231231), day(20240101)], fact_sales=sold)
-    assert [folder.rpartition("=")[2] for folder in publishing.export_sales(warehouse)] == ["2023-12", "2024-01", "undated"]
+    folders = publishing.export_sales(warehouse)
+    assert [folder.rpartition("=")[2] for folder in folders] == ["2023-12", "2024-01", "undated"]
     with warehouse.step() as step:
         step.create(DIM_DATE)
     assert len(publishing.export_sales(warehouse)) == 1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.builders import ARRIVAL, EARLIER, product, staged, write_table
+from tests.builders import EARLIER, product, staged, write_table
 from tests.comparison import assert_matches_sql, rows
 from tillhouse.functions.text import match_key
 from tillhouse.operators.numbering import highest_key
@@ -100,8 +100,8 @@ def test_products_end_as_if_merged_in_order_however_they_arrive(stream_in_waves,
 
 
 def test_a_late_first_row_revises_a_new_product_but_not_its_key(stream_in_waves, warehouse):
-    newer = staged(PRODUCT_FEED, product(700, product_name="Newer", category="Games"), load_datetime=ARRIVAL)
-    older = staged(PRODUCT_FEED, product(700, product_name="Older", category="GAMES", weight_kg=9), load_datetime=EARLIER)
+    newer = staged(PRODUCT_FEED, product(700, product_name="Newer", category="Games"))
+    older = newer | {"product_name": "Older", "category": "GAMES", "weight_kg": "9", "load_datetime": EARLIER}
     stream_in_waves(loads.upsert_products, PRODUCT_FEED, [[newer], [staged(PRODUCT_FEED, product(600)), older]])
     found = warehouse["dim_product"].where("product_id = 'P700'")
     assert rows(found, "product_key", "product_name", "category", "weight_kg") == [(50, "Newer", "Games", "9.00")]

@@ -165,7 +165,7 @@ def _parser() -> ArgumentParser:
     stream = command(_stream)
     stream.add_argument("job", choices=["raw-sales", *STREAMS])
     stream.add_argument("source", help="the folder to follow")
-    stream.add_argument("--every", help='keep running at this interval, such as "1 minute", rather than catch up and stop')
+    stream.add_argument("--every", help='keep running at an interval such as "1 minute"; else catch up and stop')
     return parser
 
 

@@ -17,10 +17,12 @@ def quotient(dividend: Column | str, divisor: Column | str, places: int = 2) ->
     """Divide and round to `places`; null when the divisor is zero or null.
 
     Spark's decimal division and `avg` round their result, so rounding that again can carry a digit that the true
-    value doesn't reach. Integer division cuts off instead, and one extra digit is enough to round exactly.
+    value doesn't reach. With the remainder taken off first, the division cuts off instead, and one extra digit is
+    enough to round exactly.
     """
     scaled = _column(dividend) * F.lit(Decimal(10 ** (places + 1)))
-    digits = F.call_function("div", scaled, F.nullifzero(divisor))
+    nonzero = F.nullifzero(divisor)
+    digits = (scaled - scaled % nonzero) / nonzero
     return (digits * F.lit(Decimal(1).scaleb(-places - 1))).cast(f"decimal(22,{places})")
 
 

@@ -41,8 +41,9 @@ def read_sql(name: str, sql_type: str = "string") -> str:
 
 def unreadable_sql(name: str, sql_type: str) -> str:
     """SQL that tells whether a value was sent but is no `sql_type`. For a flag, that is anything but Y or N."""
-    misfit = f"upper(rtrim(`{name}`)) NOT IN ('Y', 'N')" if sql_type == "boolean" else f"{read_sql(name, sql_type)} IS NULL"
-    return f"({read_sql(name)} IS NOT NULL AND {misfit})"
+    if sql_type == "boolean":
+        return f"(upper(rtrim(`{name}`)) NOT IN ('Y', 'N', '')) IS TRUE"
+    return f"({read_sql(name)} IS NOT NULL AND {read_sql(name, sql_type)} IS NULL)"
 
 
 def read_as(name: str, sql_type: str = "string", strict: bool = False) -> Column:

@@ -14,7 +14,8 @@ def array_literal(values: Iterable, element_type: str) -> Column:
 
 def month_list(months: Iterable[tuple[int, int]]) -> Column:
     """A constant array of `year` and `month` structs."""
-    return array_literal(({"year": year, "month": month} for year, month in months), "struct<year: short, month: short>")
+    entries = [{"year": year, "month": month} for year, month in months]
+    return array_literal(entries, "struct<year: short, month: short>")
 
 
 def array_sum(values: Column | str) -> Column:

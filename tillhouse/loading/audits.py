@@ -10,6 +10,7 @@ from tillhouse.functions.text import match_key, read_sql, unreadable_sql
 from tillhouse.loading.reading import is_valid, latest_first, staged_id, staged_value, typed
 from tillhouse.loading.screening import ID, OUTCOME, screen
 from tillhouse.operators.constraints import stored_id
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import first_per_key, union_all
 from tillhouse.schema import ARRIVED_AT, FEEDS, SALES_FEED, Feed, Field, Tables
 
@@ -62,10 +63,11 @@ def control_totals(tables: Tables) -> DataFrame:
 
 def _resent(tables: Tables, feed: Feed) -> DataFrame:
     """Pair each `stored` row with the last valid row `sent` for its id, as read."""
-    valid = tables[feed.staging.name].where(is_valid(feed)).withColumn(ID, staged_id(feed))
-    sent = typed(first_per_key(valid, [ID], latest_first(feed)), feed)
-    stored = tables[feed.target.name].withColumn(ID, stored_id(feed.target))
-    return stored.alias("stored").join(sent.alias("sent"), ID)
+    offered = tables[feed.staging.name].withColumn(ID, staged_id(feed))
+    valid = offered.where(is_valid(feed))
+    sent = typed(first_per_key(valid, [ID], latest_first(feed)), feed).select(ID, F.struct("*").alias("sent"))
+    stored = tables[feed.target.name].select(stored_id(feed.target).alias(ID), F.struct("*").alias("stored"))
+    return lookup(sent, stored, ID, origin=offered)
 
 
 def ignored_changes(tables: Tables, feed: Feed) -> DataFrame:
@@ -100,6 +102,6 @@ def ignored_corrections(tables: Tables) -> DataFrame:
         F.concat_ws(",", *differing).alias("changed_columns"),
         (F.col("sent.quantity").cast("bigint") - F.col("stored.quantity")).alias("quantity_change"),
         (F.col("sent.revenue_aud") - F.col("stored.revenue_aud")).cast(MONEY).alias("revenue_change"),
-        F.col(ARRIVED_AT).alias("resent_at"),
+        F.col(f"sent.{ARRIVED_AT}").alias("resent_at"),
     )
     return compared.where(F.col("changed_columns") != "")

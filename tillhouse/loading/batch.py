@@ -105,8 +105,8 @@ class Batch:
         if not (self.outcomes[INSERTED] or self.outcomes[UPDATED]):
             return merged
         if self.outcomes[UPDATED]:
-            changes = typed(self.rows(UPDATED), self.feed).withColumnsRenamed({STORED_KEY: target.key, OUTCOME: "action"})
-            merged = overwrite_columns(merged, changes, target.key, [*self.feed.overwrites, "action"])
+            changes = self.rows(UPDATED).withColumnsRenamed({STORED_KEY: target.key, OUTCOME: "action"})
+            merged = overwrite_columns(merged, typed(changes, self.feed), target.key, [*self.feed.overwrites, "action"])
         if self.outcomes[INSERTED]:
             merged = merged.unionByName(self._new_rows(at, unique_among=stored).withColumn("action", F.lit(INSERTED)))
         return self.step.replace(target, merged)

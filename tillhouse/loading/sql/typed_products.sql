@@ -1,6 +1,7 @@
 -- Staged products as read. `arrival` orders the rows, and `valid` tells whether they could be stored.
 SELECT *, upper(product_id) AS id,
-    coalesce(len(product_id) <= 20 AND len(product_name) <= 200 AND len(category) <= 100 AND len(subcategory) <= 100, false)
+    coalesce(len(product_id) <= 20 AND len(product_name) <= 200 AND len(category) <= 100 AND len(subcategory) <= 100,
+        false)
         AND unit_cost_aud + unit_price_aud IS NOT NULL AND greatest(len(supplier_id), 0) <= 20
         AND greatest(len(brand), len(country_of_origin), 0) <= 100 AS valid
 FROM (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.vectors import array_literal, array_sum, month_list
-from tillhouse.reports.star import sales_with
+from tillhouse.reports.star import sales_totals
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import checkpoint
 
@@ -24,13 +24,11 @@ MAX_PASSES = 200
 
 def seasonal_baseline(tables: Tables) -> DataFrame:
     """Each store month's number of sales, the number expected of it, and their ratio."""
-    by_month = F.map_from_entries(F.collect_list(F.struct(F.struct("year", "month"), "count")))
+    by_month = F.map_from_entries(F.collect_list(F.struct(F.struct("year", "month"), "transactions")))
     stores = checkpoint(
-        sales_with(tables, date=["year", "month"], store=["store_id"])
-        .groupBy("store_id", "year", "month")
-        .count()
+        sales_totals(tables, [], date=["year", "month"], store=["store_id"])
         .groupBy("store_id")
-        .agg(by_month.alias("sales"), F.sum("count").alias("total"))
+        .agg(by_month.alias("sales"), F.sum("transactions").alias("total"))
     )
     totals = sorted(stores.select(F.explode("sales")).groupBy("key").agg(F.sum("value"), F.avg("value")).collect())
     months = month_list(month for month, _, _ in totals)

@@ -1,11 +1,13 @@
 """Demand in units: next month's for every product, and its response to discounts."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.reports.star import sales_with, summed, transactions
+from tillhouse.reports.star import sales_totals, sales_with
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import checkpoint
 
@@ -18,19 +20,18 @@ def smoothed_demand(tables: Tables) -> DataFrame:
     A series runs from the product's first sale to the last month in which anything sold, with 0 where it didn't.
     """
     month = (F.col("year").cast("bigint") * 2**16 + F.col("month")).alias("period")
-    sales = sales_with(tables, date=[month], sales=tables["fact_sales"].where(F.col("quantity") > 0))
+    sales = tables["fact_sales"].where(F.col("quantity") > 0)
     series = checkpoint(
-        sales.groupBy("product_key", "period")
-        .agg(summed("quantity", "units"))
+        sales_totals(tables, ["quantity"], date=[month], by=["product_key"], sales=sales)
         .groupBy("product_key")
-        .agg(F.collect_list(F.struct("period", "units")).alias("sold"))
+        .agg(F.collect_list(F.struct("period", "quantity")).alias("sold"))
         .join(tables["dim_product"].select("product_key", "product_id"), "product_key")
     )
     periods = sorted(period for (period,) in series.select(F.explode("sold.period")).distinct().collect())
     return series.select("product_id", _smoother(periods, ALPHAS)("sold").alias("fit")).select("product_id", "fit.*")
 
 
-def _smoother(periods: list[int], alphas: tuple[float, ...]):
+def _smoother(periods: list[int], alphas: tuple[float, ...]) -> Callable[[str], Column]:
     """A function that fits a batch of products under all alphas at once, stepping through the months together."""
 
     @F.arrow_udf("month_count int, alpha double, mean_squared_error double, forecast_units double")
@@ -38,7 +39,7 @@ def _smoother(periods: list[int], alphas: tuple[float, ...]):
         entries, products = sold.flatten(), np.arange(len(sold))
         units = np.zeros((len(periods), len(sold)))
         months = np.searchsorted(periods, entries.field("period").to_numpy())
-        units[months, np.repeat(products, sold.value_lengths().to_numpy())] = entries.field("units").to_numpy()
+        units[months, np.repeat(products, sold.value_lengths().to_numpy())] = entries.field("quantity").to_numpy()
 
         start = (units > 0).argmax(axis=0)
         weights = np.array(alphas)
@@ -50,8 +51,9 @@ def _smoother(periods: list[int], alphas: tuple[float, ...]):
             level += weights[:, None] * error
 
         best, length = squared_errors.argmin(axis=0), len(periods) - start
+        mean_squared_error = squared_errors[best, products] / np.maximum(length - 1, 1)
         return pa.StructArray.from_arrays(
-            [length.astype("int32"), weights[best], squared_errors[best, products] / np.maximum(length - 1, 1), level[best, products]],
+            [length.astype("int32"), weights[best], mean_squared_error, level[best, products]],
             names=["month_count", "alpha", "mean_squared_error", "forecast_units"],
         )
 
@@ -69,7 +71,7 @@ def discount_response(tables: Tables) -> DataFrame:
         sales_with(tables, product=["category", "subcategory"], sales=plausible)
         .groupBy("category", "subcategory")
         .agg(
-            transactions(),
+            F.count("*").alias("transactions"),
             F.when(discounts_vary, F.regr_intercept("quantity", "discount_pct")).alias("intercept"),
             F.when(discounts_vary, F.regr_slope("quantity", "discount_pct")).alias("slope"),
             F.when(discounts_vary & quantities_vary, F.regr_r2("quantity", "discount_pct")).alias("r_squared"),

@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY, quotient
+from tillhouse.functions.money import quotient
 from tillhouse.functions.times import month_position
 from tillhouse.functions.vectors import month_list
-from tillhouse.reports.star import sales_with, summed
+from tillhouse.reports.star import sales_totals
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import checkpoint
 
@@ -25,8 +25,8 @@ def backtest(tables: Tables, held_out: int = HELD_OUT_MONTHS) -> DataFrame:
 
     The total absolute errors of the forecast and of the baseline are logged.
     """
-    sales = sales_with(tables, date=["year", "month"], product=["category"])
-    monthly = checkpoint(sales.groupBy(*_CELL).agg(summed("revenue_aud", "revenue")))
+    sums = sales_totals(tables, date=["year", "month"], product=["category"])
+    monthly = checkpoint(sums.select(*_CELL, F.col("revenue_aud").alias("revenue")))
     months = sorted(map(tuple, monthly.select("year", "month").distinct().collect()))
     past, future = months[:-held_out], months[-held_out:]
 
@@ -60,7 +60,7 @@ def forecast(history: DataFrame, past: list[tuple[int, int]], future: list[tuple
     )
     category = Window.partitionBy("category")
     year = Window.partitionBy("category", "years_on")
-    baseline = quotient(F.sum("revenue").over(category), F.lit(len(past))).cast(MONEY)
+    baseline = quotient(F.sum("revenue").over(category), F.lit(len(past)))
     season = F.avg(F.col("revenue").cast("double")).over(Window.partitionBy("category", "month"))
     usual = F.sum(F.when(F.col("is_past"), F.col("season"))).over(year)
     levels = (

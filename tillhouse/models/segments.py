@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.vectors import array_literal, squared_distance
-from tillhouse.reports.star import sales_with
+from tillhouse.reports.star import sales_totals
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import checkpoint
 
@@ -40,11 +40,11 @@ def store_segments(tables: Tables, segments: int = 4) -> DataFrame:
 
 def _profiles(tables: Tables) -> DataFrame:
     """Each store's `profile`: the share of its sales in every category."""
-    counts = sales_with(tables, store=["store_id"], product=["category"]).groupBy("store_key", "store_id", "category").count()
+    counts = sales_totals(tables, [], store=["store_id"], product=["category"], by=["store_key"])
     stores = checkpoint(
         counts.groupBy("store_key", "store_id").agg(
-            F.sum("count").alias("transactions"),
-            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("sales"),
+            F.sum("transactions").alias("transactions"),
+            F.map_from_entries(F.collect_list(F.struct("category", "transactions"))).alias("sales"),
         )
     )
     categories = sorted(name for (name,) in stores.select(F.explode(F.map_keys("sales"))).distinct().collect())

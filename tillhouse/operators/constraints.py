@@ -36,7 +36,8 @@ def row_constraints(values: Mapping[Field, str]) -> list[RowConstraint]:
         if field.required:
             constraints.append(RowConstraint("not_null", field.name, f"{value} IS NULL"))
         if field.max_length is not None:
-            constraints.append(RowConstraint("max_length", field.name, f"(length({value}) > {field.max_length}) IS TRUE"))
+            too_long = f"(length({value}) > {field.max_length}) IS TRUE"
+            constraints.append(RowConstraint("max_length", field.name, too_long))
     return constraints
 
 
@@ -68,8 +69,8 @@ def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
 
 def violations(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     """The `row_count` behind each broken `constraint` and `column_name` of a table."""
-    constraints = row_constraints({field: f"`{field.name}`" for field in table.fields})
-    per_row = offending_rows(rows, constraints).groupBy("constraint", "column_name").agg(F.count("*").alias("row_count"))
+    offenders = offending_rows(rows, row_constraints({field: f"`{field.name}`" for field in table.fields}))
+    per_row = offenders.groupBy("constraint", "column_name").agg(F.count("*").alias("row_count"))
     foreign = [
         rows.where(F.col(parent.key).isNotNull())
         .groupBy(parent.key)

@@ -21,7 +21,7 @@ def label_key(column_name: Column | str, spelling: Column | str) -> Column:
 
 
 def vocabulary(stored: DataFrame, incoming: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The `folded` spelling of each incoming `label_key`: the smallest stored one if it `is_known`, else its own smallest."""
+    """Each incoming `label_key` and its `folded` spelling: the smallest stored if it `is_known`, else the smallest."""
     known = stored.select(*labels, F.lit(True).alias("is_known"))
     offered = incoming.select(*labels, F.lit(False).alias("is_known"))
     # Few combinations of labels occur, so it pays to drop the repeats before anything else touches the rows.

@@ -7,22 +7,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.size import is_small, source_bytes
+
 SAMPLE_FRACTION = 0.01
 MIN_SIGHTINGS = 20
 
 _SALT, _HOT_KEY, _WAYS = "_salt", "_hot_key", "_ways"
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """Size of everything that `rows` reads. Unlike the planner's estimate, no guess about filters shrinks it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 class KeySpread:
     """How a table's rows are spread over a key, and the operations that need to know.
 
@@ -37,15 +30,13 @@ class KeySpread:
     def __init__(self, origin: DataFrame, key: str):
         self._origin = origin
         self._key = key
-        self._bytes = source_bytes(origin)
-        self._limit = _broadcast_limit(origin)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Inner or left join to a table with one row per key. Any salt stays, for `mark_first` to share the shuffle."""
-        table_bytes = source_bytes(table)
-        if min(table_bytes, self._bytes) <= self._limit:
-            if self._bytes < table_bytes:
-                table = table.join(F.broadcast(self._origin.select(self._key)), self._key, "left_semi")
+        if is_small(self._origin) and source_bytes(self._origin) < source_bytes(table):
+            matches = table.join(F.broadcast(self._origin.select(self._key)), self._key, "left_semi")
+            return rows.join(F.broadcast(matches), self._key, how)
+        if is_small(table):
             return rows.join(F.broadcast(table), self._key, how)
         if self._hot_keys.num_rows == 0:
             return rows.join(table, self._key, how)
@@ -72,7 +63,7 @@ class KeySpread:
     @cached_property
     def _hot_keys(self) -> pa.Table:
         """Hot keys and the number of tasks for each. There are fewer than twice as many as shuffle partitions."""
-        if self._bytes <= self._limit:
+        if is_small(self._origin):
             return pa.table({_HOT_KEY: [], _WAYS: []})
         half_partitions = 2 * int(self._origin.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sample = self._origin.select(F.col(self._key).alias(_HOT_KEY)).sample(SAMPLE_FRACTION, seed=1)
@@ -107,6 +98,20 @@ def lookup(
     - for a small batch of rows, its keys pick the matching rows out of the table, which is scanned but not shuffled;
     - otherwise both sides are shuffled, with hot keys salted (see `KeySpread`, also for `origin`).
     """
-    if source_bytes(table) <= _broadcast_limit(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     return KeySpread(rows if origin is None else origin, key).join(rows, table, how).drop(_SALT)
+
+
+def mark_orphans(rows: DataFrame, parent: DataFrame, key: str, name: str, origin: DataFrame) -> DataFrame:
+    """Add `name`, which is true where a row's key is null or not in `parent`.
+
+    For a large parent the missing keys are found first, from the distinct keys. They are normally few, so the rows
+    themselves need no shuffle.
+    """
+    if is_small(parent):
+        known = parent.select(key, F.lit(False).alias(name))
+        return lookup(rows, known, key, "left").fillna(True, name)
+    missing = Scratch(rows.sparkSession).store(origin.select(key).distinct().join(parent, key, "left_anti"))
+    marked = lookup(rows, missing.withColumn(name, F.lit(True)), key, "left", origin)
+    return marked.withColumn(name, F.coalesce(name, F.col(key).isNull()))

@@ -30,5 +30,5 @@ def overwrite_columns(stored: DataFrame, changes: DataFrame, key: str, columns:
 
 def add_totals(stored: DataFrame, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `deltas` to a table of totals, in which every column but the keys is a sum."""
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in stored.schema if field.name not in keys]
+    sums = [F.sum(name).cast(sql_type).alias(name) for name, sql_type in stored.dtypes if name not in keys]
     return stored.unionByName(deltas).groupBy(*keys).agg(*sums)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY
 from tillhouse.operators.merge import union_all
-from tillhouse.plans.transform import transform
+from tillhouse.plans.transform import load_all
 from tillhouse.schema import DQ_LOG, FACT_SALES, LAYERS, STAGING_TABLES, STAR_TABLES, TABLES, Tables
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse
@@ -33,7 +33,7 @@ def rebuild(warehouse: Warehouse, staging: Tables) -> DataFrame:
     with warehouse.step() as step:
         fills = [partial(step.replace, table, staging[table.name].select(table.columns)) for table in STAGING_TABLES]
         side_by_side(warehouse.spark, fills)
-    transform(warehouse)
+    load_all(warehouse)
     loaded = warehouse.current()
     return union_all(
         loaded[table.name].agg(
@@ -49,4 +49,5 @@ def rebuild(warehouse: Warehouse, staging: Tables) -> DataFrame:
 
 def row_counts(tables: Tables, names: Iterable[str] = TABLES) -> DataFrame:
     """The number of rows in each table."""
-    return union_all(tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names)
+    count = F.count("*").alias("row_count")
+    return union_all(tables[name].agg(F.lit(name).alias("table_name"), count) for name in names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import now
 from tillhouse.loading.ingest import refresh_staging
 from tillhouse.plans.deploy import deploy, row_counts
-from tillhouse.plans.transform import transform
+from tillhouse.plans.transform import load_all
 from tillhouse.quality.checks import PASS
 from tillhouse.quality.suite import run_checks
 from tillhouse.schema import FEEDS
@@ -26,7 +26,7 @@ def run_end_to_end(spark: SparkSession, delivery: str, location: str, at: dateti
     warehouse = Warehouse(spark, location)
     deploy(warehouse)
     staged = refresh_staging(warehouse, delivery, at=at)
-    transform(warehouse, at)
+    load_all(warehouse, at)
     checks = (
         run_checks(warehouse, at=at)
         .groupBy(F.substring_index("table_name", ".", -1).alias("table_name"))

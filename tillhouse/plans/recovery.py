@@ -12,10 +12,10 @@ from tillhouse.functions.times import now
 from tillhouse.loading.batch import Batch
 from tillhouse.loading.reading import typed
 from tillhouse.loading.screening import INSERTED, unknown
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import mark_orphans
 from tillhouse.operators.merge import union_all
 from tillhouse.operators.numbering import highest_key
-from tillhouse.plans.transform import load_feeds, transform
+from tillhouse.plans.transform import load_all, load_feeds
 from tillhouse.schema import DIM_PRODUCT, DIM_STORE, DIMENSION_FEEDS, FACT_SALES, SALES_FEED, STAGING, Table, Tables
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse
@@ -70,8 +70,8 @@ def rehearse_restart(warehouse: Warehouse) -> DataFrame:
         load_feeds(step, [SALES_FEED], at)
         raise _Stopped
     reopened = Warehouse(warehouse.spark, warehouse.root)
-    transform(reopened, resume=True)
-    transform(reopened)
+    load_all(reopened, resume=True)
+    load_all(reopened)
     return daily_integrity(before, reopened.current())
 
 
@@ -80,8 +80,8 @@ def daily_integrity(before: Tables, after: Tables) -> DataFrame:
     sales = after[FACT_SALES.name]
     new = origin = sales.where(F.col("sale_key") > highest_key(before[FACT_SALES.name], "sale_key"))
     for parent in (DIM_STORE, DIM_PRODUCT):
-        new = lookup(new, after[parent.name].select(parent.key, parent.business_id), parent.key, "left", origin)
-    is_orphan = F.col("store_id").isNull() | F.col("product_id").isNull()
+        new = mark_orphans(new, after[parent.name], parent.key, f"not_in_{parent.name}", origin)
+    is_orphan = F.col("not_in_dim_store") | F.col("not_in_dim_product")
     # Separate aggregates shuffle one narrow column each; several distinct counts in one would triple every row.
     parts = [
         sales.groupBy("date_key").agg(F.count("*").alias("sale_count"), total("revenue_aud").alias("revenue_aud")),

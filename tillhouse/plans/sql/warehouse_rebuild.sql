@@ -3,7 +3,8 @@ products AS (SELECT DISTINCT id FROM ${typed_products} WHERE valid),
 stores AS (SELECT DISTINCT id FROM ${typed_stores} WHERE valid),
 sales AS (
     SELECT DISTINCT ON (id) revenue_aud FROM ${typed_sales}
-    WHERE valid AND date_key IN (FROM dates) AND upper(product_id) IN (FROM products) AND upper(store_id) IN (FROM stores)
+    WHERE valid AND date_key IN (FROM dates) AND upper(product_id) IN (FROM products)
+        AND upper(store_id) IN (FROM stores)
     ORDER BY arrival
 ),
 numbered(table_name, n, revenue) AS (

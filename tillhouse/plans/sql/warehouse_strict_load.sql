@@ -5,7 +5,8 @@ WITH candidates AS (
     GROUP BY ALL
 ),
 verdict AS (SELECT count(*) = 0 FROM candidates WHERE copies > 1 OR invalid > 0)
-SELECT table_name, coalesce(sum(copies), 0)::BIGINT AS candidate_rows, coalesce(sum(invalid), 0)::BIGINT AS invalid_rows,
+SELECT table_name, coalesce(sum(copies), 0)::BIGINT AS candidate_rows,
+    coalesce(sum(invalid), 0)::BIGINT AS invalid_rows,
     count(*) FILTER (copies > 1) AS repeated_ids, (FROM verdict) AS committed,
     if((FROM verdict), t.rows_after, rows_before) AS rows_after
 FROM ${warehouse_transform} t LEFT JOIN candidates USING (table_name)

@@ -12,7 +12,6 @@ from tillhouse.loading.reading import is_valid, staged_constraints, staged_id, s
 from tillhouse.loading.screening import ID
 from tillhouse.operators.constraints import RowConstraint, offending_rows, stored_id
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.merge import union_all
 from tillhouse.plans.deploy import row_counts
 from tillhouse.plans.transform import load_feeds
 from tillhouse.schema import DIMENSION_FEEDS, FEEDS, PRODUCT_FEED, SALES_FEED, STAGING, Feed, Table
@@ -51,7 +50,7 @@ def strict_load(warehouse: Warehouse, at: datetime | None = None) -> DataFrame:
 def _inspect(step: Step, feed: Feed) -> tuple[str, int, int, int]:
     """Count a feed's candidate rows, the invalid ones and the repeated ids, and keep the rows at fault."""
     target = feed.target
-    offered = step[feed.staging.name].select(*feed.staging.columns, staged_id(feed).alias(ID)).where(F.col(ID).isNotNull())
+    offered = step[feed.staging.name].withColumn(ID, staged_id(feed)).where(F.col(ID).isNotNull())
     for name in _PASSED_OVER_WITHOUT.get(feed.name, ()):
         offered = offered.where(staged_value(feed, name).isNotNull())
     per_id = offered.groupBy(ID).agg(F.count("*").alias("copies"), F.count_if(~is_valid(feed)).alias("invalid"))

@@ -5,11 +5,9 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.times import now
 from tillhouse.loading.batch import Load, is_loaded, load_staged
-from tillhouse.operators.merge import union_all
 from tillhouse.schema import DIMENSION_FEEDS, SALES_FEED, Feed
 from tillhouse.session import literal_table, side_by_side
 from tillhouse.sources.warehouse import Step, Warehouse
@@ -25,28 +23,29 @@ def load_feeds(step: Step, feeds: Sequence[Feed], at: datetime) -> list[Load]:
     return side_by_side(step.spark, [partial(load_staged, step, feed, at) for feed in feeds])
 
 
-def transform(warehouse: Warehouse, at: datetime | None = None, resume: bool = False) -> DataFrame:
-    """Load the four dimensions as one step and then the sales as another, and report the rows affected.
+def load_all(warehouse: Warehouse, at: datetime | None = None, resume: bool = False) -> list[Load]:
+    """Load the four dimensions as one step, and then the sales as another.
 
     A run that was stopped can simply be repeated: keys once published stay, and no sale loads twice. With `resume`,
     the loads that already finished on the current staging tables are left out.
     """
     at = at or now(warehouse.spark)
-    before = warehouse.current()
     loads: list[Load] = []
     for feeds in (DIMENSION_FEEDS, [SALES_FEED]):
         with warehouse.step() as step:
             loads += load_feeds(step, [feed for feed in feeds if not (resume and is_loaded(step, feed))], at)
+    return loads
+
+
+def transform(warehouse: Warehouse, at: datetime | None = None, resume: bool = False) -> DataFrame:
+    """Run `load_all`, and report the rows that each load affected beside its table's counted size."""
+    spark = warehouse.spark
+    before = warehouse.current()
+    loads = load_all(warehouse, at, resume)
     after = warehouse.current()
 
-    def figures(load: Load) -> DataFrame:
+    def figures(load: Load) -> tuple:
         name = load.feed.target.name
-        counts = {"staged_rows": load.staged, "inserted": load.inserted, "updated": load.updated, "skipped": load.skipped}
-        return after[name].agg(
-            F.lit(name).alias("table_name"),
-            before[name].agg(F.count("*")).scalar().alias("rows_before"),
-            *(F.lit(count).alias(column) for column, count in counts.items()),
-            F.count("*").alias("rows_after"),
-        )
-
-    return union_all([literal_table(warehouse.spark, [], _REPORT), *map(figures, loads)])
+        return name, before[name].count(), load.staged, load.inserted, load.updated, load.skipped, after[name].count()
+
+    return literal_table(spark, side_by_side(spark, [partial(figures, load) for load in loads]), _REPORT)

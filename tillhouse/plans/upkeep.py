@@ -5,7 +5,7 @@ from tillhouse.sources.warehouse import PERIOD, Warehouse
 
 
 def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table that many appends have left in small files. Each new file covers one range of its first column."""
+    """Rewrite a table that many appends have left in small files. Each new file covers one range of keys."""
     with warehouse.step() as step:
         step.replace(table, step[table.name].orderBy(table.key))
 

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.logic import any_of
-from tillhouse.functions.money import MONEY, catalogue_margin, derived_measures, total
+from tillhouse.functions.logic import any_of, first_match
+from tillhouse.functions.money import MONEY, catalogue_margin, derived_measures, percent, total
 from tillhouse.functions.text import match_key
 from tillhouse.functions.times import date_key
 from tillhouse.loading.reading import typed
 from tillhouse.operators.constraints import violations
 from tillhouse.operators.merge import union_all
 from tillhouse.quality.checks import NO_MARGIN, SALES_CHECKS, evaluate
-from tillhouse.reports.star import sales_with, summed, with_supplier
-from tillhouse.schema import FACT_SALES, SALES_FEED, STAR_TABLES, Tables
+from tillhouse.reports.star import sales_totals, sales_with, totals, with_supplier
+from tillhouse.schema import INSERTED_AT, SALES_FEED, STAR_TABLES, Tables
+
+# The most days from a sale to its load in each band of delay.
+DELAY_BANDS = {"next_day": 1, "within_week": 7, "within_month": 31}
 
 
 def check_staged_sales(tables: Tables) -> DataFrame:
@@ -57,47 +60,42 @@ def measure_mismatches(sales: DataFrame) -> DataFrame:
 
 def orphans(tables: Tables) -> DataFrame:
     """Each value that a table uses and its parent lacks, on all four links of the star, with the revenue it touches."""
-    rows = F.count("*").alias("child_rows")
     sales = sales_with(tables, date=["full_date"], store=["store_id"], how="left")
     by_day_and_store = (
-        sales.where("full_date IS NULL OR store_id IS NULL")
-        .groupBy("date_key", "full_date", "store_key", "store_id")
-        .agg(rows, summed("revenue_aud"))
+        totals(sales.where("full_date IS NULL OR store_id IS NULL"), ["date_key", "full_date", "store_key", "store_id"])
         .selectExpr(
+            "*",
             "stack(2, 'sale_date', date_key, full_date IS NULL, 'sale_store', store_key, store_id IS NULL)"
-            " AS (link, missing_key, is_missing)",
-            "child_rows",
-            "revenue_aud",
+            " AS (link, used_key, is_missing)",
         )
         .where("is_missing")
-        .selectExpr("link", "string(missing_key) AS missing_value", "child_rows", "revenue_aud")
+        .selectExpr("link", "string(used_key) AS missing_value", "transactions AS child_rows", "revenue_aud")
     )
     # Sales are summed by product before they meet the catalogue, and one join serves both of its links.
     is_unknown = F.col("product_id").isNull()
     by_product = (
-        tables["fact_sales"]
-        .groupBy("product_key")
-        .agg(rows, summed("revenue_aud"))
+        sales_totals(tables, by=["product_key"])
         .join(with_supplier(tables["dim_product"], tables, ["supplier_key"]), "product_key", "full")
         .where("supplier_key IS NULL")
         .select(
-            F.when(is_unknown, "sale_product").otherwise("product_supplier").alias("link"),
+            F.when(is_unknown, "sale_product").otherwise("product_supplier"),
             F.when(is_unknown, F.col("product_key").cast("string")).otherwise(match_key("supplier_id")),
-            F.when(is_unknown, F.col("child_rows")).otherwise(1),
+            F.when(is_unknown, F.col("transactions")).otherwise(1),
             "revenue_aud",
         )
     )
     return (
         by_day_and_store.union(by_product)
         .groupBy("link", "missing_value")
-        .agg(summed("child_rows"), total("revenue_aud").alias("revenue_aud"))
+        .agg(F.sum("child_rows").alias("child_rows"), total("revenue_aud").alias("revenue_aud"))
     )
 
 
 def calendar_gaps(tables: Tables) -> DataFrame:
     """Stretches of missing or repeated days in the calendar, with the sales keyed to them."""
     dates = tables["dim_date"].select("full_date")
-    every_day = dates.agg(F.sequence(F.min("full_date"), F.max("full_date")).alias("days")).select(F.explode("days"))
+    first, last = F.min("full_date"), F.max("full_date")
+    every_day = dates.agg(F.sequence(first, last).alias("days")).select(F.explode("days"))
     faulty_days = (
         dates.union(every_day)
         .groupBy("full_date")
@@ -109,38 +107,39 @@ def calendar_gaps(tables: Tables) -> DataFrame:
     stretches = (
         faulty_days.withColumn("stretch", F.unix_date("full_date") - nth)
         .groupBy("problem", "stretch")
-        .agg(F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date"), F.count("*").alias("day_count"))
+        .agg(first.alias("first_date"), last.alias("last_date"), F.count("*").alias("day_count"))
     )
     # Matching on the year as well turns the range condition into a hash join.
     by_year = stretches.withColumn("year", F.explode(F.sequence(F.year("first_date"), F.year("last_date"))))
-    daily = tables["fact_sales"].groupBy("date_key").agg(F.count("*").alias("sales"), F.sum("revenue_aud").alias("revenue"))
-    within = F.expr("date_key div 10000 = year") & F.col("date_key").between(date_key("first_date"), date_key("last_date"))
+    within = F.col("date_key").between(date_key("first_date"), date_key("last_date"))
     return (
-        by_year.join(daily, within, "left")
+        by_year.join(sales_totals(tables, by=["date_key"]), F.expr("date_key div 10000 = year") & within, "left")
         .groupBy("first_date", "last_date", "problem", "day_count")
-        .agg(F.zeroifnull(F.sum("sales")).alias("sale_count"), total("revenue").alias("revenue_aud"))
+        .agg(F.zeroifnull(F.sum("transactions")).alias("sale_count"), total("revenue_aud").alias("revenue_aud"))
     )
 
 
 def loss_making_products(tables: Tables) -> DataFrame:
     """Products that cost as much as they sell for or more, with what their sales really lost."""
-    products = tables["dim_product"].where(NO_MARGIN.fail_if)
     is_loss = (F.col("quantity") > 0) & (F.col("gross_profit_aud") < 0)
-    sales = (
-        tables["fact_sales"]
-        .groupBy("product_key")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_if(is_loss).alias("loss_sales"),
-            total("gross_profit_aud", where=is_loss).alias("loss_aud"),
-        )
-    )
-    return products.join(sales, "product_key", "left").select(
+    losses = {"loss_sales": is_loss.cast("int"), "loss_aud": F.when(is_loss, F.col("gross_profit_aud"))}
+    per_product = totals(tables["fact_sales"].withColumns(losses), ["product_key"], list(losses))
+    products = tables["dim_product"].where(NO_MARGIN.fail_if)
+    return products.join(per_product, "product_key", "left").select(
         "product_id",
         "product_name",
         "unit_cost_aud",
         "unit_price_aud",
         "is_active",
         catalogue_margin().alias("margin_pct"),
-        *(F.zeroifnull(name).alias(name) for name in ("transactions", "loss_sales", "loss_aud")),
+        *(F.zeroifnull(name).alias(name) for name in ("transactions", *losses)),
     )
+
+
+def load_delays(tables: Tables) -> DataFrame:
+    """Each month's sales by how long they took to be loaded, which shows how long its figures keep moving."""
+    delay = F.datediff(F.col(INSERTED_AT).cast("date"), "full_date")
+    band = first_match({name: delay <= days for name, days in DELAY_BANDS.items()}, default="later")
+    sales = sales_with(tables, date=["full_date", "year", "month"]).withColumn("delay", band)
+    of_month = F.sum("transactions").over(Window.partitionBy("year", "month"))
+    return totals(sales, ["year", "month", "delay"]).withColumn("share_of_month_pct", percent("transactions", of_month))

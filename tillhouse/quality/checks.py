@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.logic import any_of
 from tillhouse.functions.text import match_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import mark_orphans
 from tillhouse.operators.merge import union_all
 from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, Table, Tables
 
@@ -30,13 +31,9 @@ class Parent:
 
     table: Table
 
-    @property
-    def marker(self) -> str:
-        return f"_in_{self.table.name}"
-
     @property
     def fail_if(self) -> str:
-        return f"{self.marker} IS NULL"
+        return f"_not_in_{self.table.name}"
 
 
 @dataclass(frozen=True)
@@ -94,12 +91,12 @@ def evaluate(tables: Tables, checks: Sequence[Check] = STANDARD_CHECKS) -> DataF
     """One row per check, with its status and the numbers of records checked and failed."""
     results = []
     for table in dict.fromkeys(check.table for check in checks):
-        if per_row := row_checks(checks, table):
+        if per_row := _row_checks(checks, table):
             counts = [
                 _result(check, F.count("*"), F.count_if(F.expr(check.rule.fail_if)), F.lit(_describe(check.rule)))
                 for check in per_row
             ]
-            results.append(with_parent_markers(tables, table, per_row).agg(F.array(*counts).alias("results")))
+            results.append(_with_orphans_marked(tables, table, per_row).agg(F.array(*counts).alias("results")))
     for check in checks:
         if isinstance(check.rule, Unique):
             results.append(_repeated_ids(tables[check.table.name], check))
@@ -108,28 +105,28 @@ def evaluate(tables: Tables, checks: Sequence[Check] = STANDARD_CHECKS) -> DataF
     return union_all(results).select(F.inline("results"))
 
 
-def row_checks(checks: Sequence[Check], table: Table) -> list[Check]:
+def failed_rows(tables: Tables, table: Table, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
+    """The table's rows, once for each check that they fail, with its `check_no`."""
+    per_row = _row_checks(checks, table)
+    conditions = {check.number: F.expr(check.rule.fail_if) for check in per_row}
+    numbers = F.array(*(F.when(condition, number) for number, condition in conditions.items()))
+    failing = _with_orphans_marked(tables, table, per_row).where(any_of(conditions.values()))
+    return failing.select(*tables[table.name].columns, F.explode(numbers).alias("check_no")).dropna(subset="check_no")
+
+
+def _row_checks(checks: Sequence[Check], table: Table) -> list[Check]:
     """The checks that single rows of `table` can fail."""
     return [check for check in checks if check.table == table and isinstance(check.rule, Rows | Parent)]
 
 
-def with_parent_markers(tables: Tables, table: Table, checks: Sequence[Check]) -> DataFrame:
+def _with_orphans_marked(tables: Tables, table: Table, checks: Sequence[Check]) -> DataFrame:
     """The table with the columns that the `fail_if` of its parent checks read."""
     rows = origin = tables[table.name]
     for rule in dict.fromkeys(check.rule for check in checks if isinstance(check.rule, Parent)):
-        keys = tables[rule.table.name].select(rule.table.key, F.lit(True).alias(rule.marker))
-        rows = lookup(rows, keys, rule.table.key, "left", origin)
+        rows = mark_orphans(rows, tables[rule.table.name], rule.table.key, rule.fail_if, origin)
     return rows
 
 
-def failed_rows(tables: Tables, table: Table, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
-    """The table's rows, once for each check that they fail, with its `check_no`."""
-    per_row = row_checks(checks, table)
-    numbers = F.array(*(F.when(F.expr(check.rule.fail_if), check.number) for check in per_row))
-    failing = with_parent_markers(tables, table, per_row).where(" OR ".join(f"({c.rule.fail_if})" for c in per_row))
-    return failing.select(*tables[table.name].columns, F.explode(numbers).alias("check_no")).where("check_no IS NOT NULL")
-
-
 def _describe(rule: Rows | Parent) -> str:
     if isinstance(rule, Parent):
         return f"Fails where {rule.table.key} has no row in {rule.table.name}"

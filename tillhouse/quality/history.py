@@ -122,4 +122,6 @@ def failure_streaks(log: DataFrame) -> DataFrame:
             F.max_by("next_run", F.struct(*order)).alias("cleared_at"),
         )
     )
-    return streaks.select("first_log_id", *_CHECK, "started_at", "last_seen_at", "run_count", "peak_failed", "cleared_at")
+    return streaks.select(
+        "first_log_id", *_CHECK, "started_at", "last_seen_at", "run_count", "peak_failed", "cleared_at"
+    )

@@ -80,3 +80,8 @@ def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products behind the warning on cost and price."""
     return audits.loss_making_products(Snapshot(spark, data_dir))
+
+
+def sales_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each month's sales were loaded."""
+    return audits.load_delays(Snapshot(spark, data_dir))

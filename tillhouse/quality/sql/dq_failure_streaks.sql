@@ -5,7 +5,8 @@ SELECT first(log_id ORDER BY run_datetime, log_id) AS first_log_id, table_name,
     max(run_datetime) FILTER (passed) AS cleared_at
 FROM (
     SELECT *, upper(rtrim(status, ' ')) = 'PASS' AS passed,
-        sum(passed::INT) OVER (PARTITION BY table_name, check_name ORDER BY run_datetime, log_id) - passed::INT AS passes
+        sum(passed::INT) OVER (PARTITION BY table_name, check_name ORDER BY run_datetime, log_id) - passed::INT
+            AS passes
     FROM dq_log
 )
 GROUP BY table_name, check_name, passes

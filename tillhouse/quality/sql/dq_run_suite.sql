@@ -3,11 +3,13 @@ failures AS (SELECT check_no FROM ${dq_failed_rows}),
 calendar AS (SELECT max(full_date) - min(full_date) + 1 AS days, count(*) AS n FROM dim_date),
 results(check_no, check_name, table_name, check_type, records_checked, records_failed, details) AS (VALUES
     (1, 'NULL check on critical columns', 'fact_sales', 'NULL_CHECK', (FROM sales),
-        (SELECT count(*) - count(sale_id || date_key || product_key || store_key || revenue_aud || quantity) FROM fact_sales),
+        (SELECT count(*) - count(sale_id || date_key || product_key || store_key || revenue_aud || quantity)
+            FROM fact_sales),
         'Fails where sale_id IS NULL OR date_key IS NULL OR product_key IS NULL OR store_key IS NULL'
             || ' OR revenue_aud IS NULL OR quantity IS NULL'),
     (2, 'Duplicate sale_id check', 'fact_sales', 'DUPLICATE', (FROM sales),
-        (SELECT count(*) FILTER (n > 1) FROM (SELECT count(*) AS n FROM fact_sales GROUP BY upper(rtrim(sale_id, ' ')))),
+        (SELECT count(*) FILTER (n > 1) FROM (SELECT count(*) AS n
+            FROM fact_sales GROUP BY upper(rtrim(sale_id, ' ')))),
         'Counts the values of sale_id that occur more than once'),
     (3, 'Orphan date_key check', 'fact_sales', 'REF_INTEGRITY', (FROM sales),
         (SELECT count(*) FROM failures WHERE check_no = 3), 'Fails where date_key has no row in dim_date'),

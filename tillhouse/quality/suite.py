@@ -17,7 +17,9 @@ from tillhouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def run_checks(warehouse: Warehouse, checks: Sequence[Check] = STANDARD_CHECKS, at: datetime | None = None) -> DataFrame:
+def run_checks(
+    warehouse: Warehouse, checks: Sequence[Check] = STANDARD_CHECKS, at: datetime | None = None
+) -> DataFrame:
     """Evaluate the checks, append one row each to `dq_log`, and return the results. A failed check raises nothing.
 
     The rows share one new run id and one stamp. That stamp is later than any in the log even if the clock is not,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.reports.star import by_grain, sales_with, summed, transactions
+from tillhouse.reports.star import by_grain, sales_with
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import Scratch
 
@@ -29,12 +29,15 @@ def products_sold(tables: Tables) -> DataFrame:
     per_store = (
         sales_with(tables, date=["financial_year"], store=["store_id", "state"])
         .groupBy("financial_year", "store_id", "state")
-        .agg(transactions(), F.hll_sketch_agg("product_key", HLL_LOG_REGISTERS).alias("sketch"))
+        .agg(F.count("*").alias("transactions"), F.hll_sketch_agg("product_key", HLL_LOG_REGISTERS).alias("sketch"))
     )
     return (
         per_store.select("*", by_grain({"store": "store_id", "state": "state"}))
         .groupBy("financial_year", "grain", "member")
-        .agg(summed("transactions"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("products_sold"))
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("products_sold"),
+        )
     )
 
 
@@ -45,7 +48,7 @@ def basket_quantiles(tables: Tables) -> DataFrame:
         sales_with(tables, date=["financial_year"], product=["category"])
         .groupBy("financial_year", "category", "channel")
         .agg(
-            transactions(),
+            F.count("*").alias("transactions"),
             F.min("revenue_aud").alias("min_revenue"),
             *(quantiles[index].alias(f"{name}_revenue") for index, name in enumerate(["p50", "p90", "p99"])),
             F.max("revenue_aud").alias("max_revenue"),
@@ -58,17 +61,14 @@ def frequent_products(sales: DataFrame, share: float = 0.0045) -> DataFrame:
 
     The sketches are merged in two levels, so that no task receives one from every input partition.
     """
-    sketches = (
+    items = (
         sales.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
         .groupBy("channel", "group")
-        .agg(transactions(), F.expr(f"approx_top_k_accumulate(product_key, {TRACKED_ITEMS})").alias("sketch"))
+        .agg(F.count("*").alias("sales"), F.expr(f"approx_top_k_accumulate(product_key, {TRACKED_ITEMS}) AS sketch"))
         .groupBy("channel")
-        .agg(
-            summed("transactions", "channel_sales"),
-            F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch"),
-        )
+        .agg(F.sum("sales").alias("channel_sales"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"))
+        .selectExpr("channel", "channel_sales", f"inline(approx_top_k_estimate(sketch, {TRACKED_ITEMS}))")
     )
-    items = sketches.select("channel", "channel_sales", F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_ITEMS})")))
     return items.where(F.col("count") >= share * F.col("channel_sales")).select(
         "channel", F.col("item").alias("product_key"), F.col("count").alias("estimated_sales"), "channel_sales"
     )

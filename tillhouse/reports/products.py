@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import first_match
-from tillhouse.functions.money import MONEY, catalogue_margin, small_percent
+from tillhouse.functions.money import MONEY, catalogue_margin, quotient, small_percent, total
 from tillhouse.operators.periods import with_stretches
 from tillhouse.operators.ranking import cumulative_from_top, dense_rank_by
-from tillhouse.reports.star import gross_margin, mean, sales_with, summed, transactions, with_supplier
+from tillhouse.reports.star import gross_margin, per_sale, sales_totals, sales_with, with_supplier
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import checkpoint
 
@@ -28,19 +28,15 @@ def product_performance(tables: Tables, lazy: bool = False) -> DataFrame:
         tables["fact_sales"]
         .groupBy("product_key")
         .agg(
-            transactions(),
-            summed("quantity", "total_units_sold"),
-            summed("revenue_aud", "total_revenue_aud"),
-            summed("gross_profit_aud", "total_gross_profit_aud"),
-            gross_margin("actual_margin_pct"),
-            mean("discount_pct", "avg_discount_pct"),
+            F.count("*").alias("transactions"),
+            *(F.sum(name).alias(name) for name in ("quantity", "revenue_aud", "gross_profit_aud", "discount_pct")),
             F.min("net_unit_price").alias("min_selling_price"),
             F.max("net_unit_price").alias("max_selling_price"),
         )
     )
     product = ["product_id", "product_name", "category", "subcategory", "brand", "unit_cost_aud", "unit_price_aud"]
     supplier = ["supplier_name", "country", "lead_time_days", "reliability_score"]
-    totals = (
+    figures = (
         with_supplier(tables["dim_product"], tables, supplier)
         .join(sales, "product_key", "left")
         .select(
@@ -49,11 +45,17 @@ def product_performance(tables: Tables, lazy: bool = False) -> DataFrame:
             "country_of_origin",
             *supplier,
             F.zeroifnull("transactions").alias("total_transactions"),
-            *sales.columns[2:],
+            F.col("quantity").alias("total_units_sold"),
+            F.col("revenue_aud").alias("total_revenue_aud"),
+            F.col("gross_profit_aud").alias("total_gross_profit_aud"),
+            gross_margin().alias("actual_margin_pct"),
+            per_sale("discount_pct").alias("avg_discount_pct"),
+            "min_selling_price",
+            "max_selling_price",
         )
         .withColumnRenamed("country", "supplier_country")
     )
-    return dense_rank_by(totals if lazy else checkpoint(totals), "total_revenue_aud", "revenue_rank")
+    return dense_rank_by(figures if lazy else checkpoint(figures), "total_revenue_aud", "revenue_rank")
 
 
 def top_bottom_products(tables: Tables, ranks: int = 10) -> DataFrame:
@@ -61,28 +63,23 @@ def top_bottom_products(tables: Tables, ranks: int = 10) -> DataFrame:
 
     Spark applies the limit on the rank within each partition before it shuffles, so a category never meets whole.
     """
-    yearly = (
-        sales_with(tables, date=["financial_year"])
-        .groupBy("product_key", "financial_year")
-        .agg(summed("quantity", "units_sold"), summed("revenue_aud"))
-        .join(tables["dim_product"], "product_key")
-        .withColumn("side", F.explode(F.lit(["top", "bottom"])))
-    )
-    from_own_end = F.when(F.col("side") == "top", -F.col("revenue_aud")).otherwise(F.col("revenue_aud"))
     contest = ["financial_year", "category", "side"]
+    from_own_end = F.when(F.col("side") == "top", -F.col("revenue_aud")).otherwise(F.col("revenue_aud"))
     return (
-        yearly.withColumn("revenue_rank", F.dense_rank().over(Window.partitionBy(*contest).orderBy(from_own_end)))
+        sales_totals(tables, ["quantity", "revenue_aud"], date=["financial_year"], by=["product_key"])
+        .join(tables["dim_product"], "product_key")
+        .withColumn("side", F.explode(F.lit(["top", "bottom"])))
+        .withColumn("revenue_rank", F.dense_rank().over(Window.partitionBy(*contest).orderBy(from_own_end)))
         .where(F.col("revenue_rank") <= ranks)
-        .select(*contest, "revenue_rank", "product_id", "product_name", "units_sold", "revenue_aud")
+        .select(*contest, "revenue_rank", "product_id", "product_name", "quantity", "revenue_aud")
+        .withColumnRenamed("quantity", "units_sold")
     )
 
 
 def revenue_pareto(tables: Tables) -> DataFrame:
     """Class every product with positive revenue A, B or C by the cumulative share of revenue down to it."""
     revenues = (
-        tables["fact_sales"]
-        .groupBy("product_key")
-        .agg(summed("revenue_aud"))
+        sales_totals(tables, by=["product_key"])
         .where(F.col("revenue_aud") > 0)
         .join(tables["dim_product"], "product_key")
         .select("product_id", "category", "revenue_aud")
@@ -96,12 +93,50 @@ def revenue_pareto(tables: Tables) -> DataFrame:
     )
 
 
+def revenue_bridge(tables: Tables) -> DataFrame:
+    """Split each category's change in revenue from the year before into price, volume and range effects.
+
+    For a product with positive units in both years, the change in units at last year's mean price is volume, and the
+    rest is price. Any other product's change is range: it was launched or dropped. The three add up exactly. A row
+    needs sales in both years.
+    """
+    this_year = F.col("shift") == 0
+    # Entering every year again as the next one's prior also gives dropped products a row.
+    paired = (
+        sales_totals(tables, ["quantity", "revenue_aud"], date=["year"], by=["product_key"])
+        .join(tables["dim_product"].select("product_key", "category"), "product_key")
+        .withColumn("shift", F.explode(F.lit([0, 1])))
+        .groupBy("product_key", "category", (F.col("year") + F.col("shift")).alias("year"))
+        .agg(
+            F.sum(F.when(this_year, F.col("quantity"))).alias("units"),
+            F.sum(F.when(~this_year, F.col("quantity"))).alias("prior_units"),
+            total("revenue_aud", where=this_year).alias("revenue"),
+            total("revenue_aud", where=~this_year).alias("prior"),
+        )
+    )
+    continued = F.least(F.zeroifnull("units"), F.zeroifnull("prior_units")) > 0
+    change = F.col("revenue") - F.col("prior")
+    volume = quotient((F.col("units") - F.col("prior_units")) * F.col("prior"), "prior_units")
+    return (
+        paired.groupBy("year", "category")
+        .agg(
+            total("prior").alias("prior_year_revenue"),
+            total(change - volume, where=continued).alias("price_effect_aud"),
+            total(volume, where=continued).alias("volume_effect_aud"),
+            total(change, where=~continued).alias("range_effect_aud"),
+            total("revenue").alias("revenue_aud"),
+            (F.least(F.count("units"), F.count("prior_units")) > 0).alias("sold_in_both"),
+        )
+        .where("sold_in_both")
+        .drop("sold_in_both")
+        .withColumn("year", F.col("year").cast("smallint"))
+    )
+
+
 def dormant_products(tables: Tables, recent_days: int = 90) -> DataFrame:
     """Products whose active flag disagrees with their trade in the `recent_days` up to the latest sale."""
-    sales = sales_with(tables, date=["full_date"], sales=tables["fact_sales"].where(F.col("quantity") > 0))
-    latest_day = sales.agg(F.max("full_date")).scalar()
     trade = (
-        sales.withColumn("age", F.datediff(latest_day, "full_date"))
+        aged_sales(tables)
         .groupBy("product_key")
         .agg(
             F.max("full_date").alias("last_sold"),
@@ -124,23 +159,28 @@ def dormant_products(tables: Tables, recent_days: int = 90) -> DataFrame:
     )
 
 
+def aged_sales(tables: Tables) -> DataFrame:
+    """The dated sales of a positive quantity, with their `age` in days before the latest of them."""
+    sales = sales_with(tables, date=["full_date"], sales=tables["fact_sales"].where(F.col("quantity") > 0))
+    return sales.withColumn("age", F.datediff(sales.agg(F.max("full_date")).scalar(), "full_date"))
+
+
 def price_history(tables: Tables) -> DataFrame:
     """The stretches of selling days on which a product's most common price stayed the same.
 
     After the first count a product has one row per day and price, and one more shuffle serves all that follows.
     """
+    transactions = F.sum("transactions").alias("transactions")
     daily = (
-        sales_with(tables, date=["full_date"])
-        .groupBy("product_key", "full_date", "unit_price_aud")
-        .count()
+        sales_totals(tables, [], date=["full_date"], by=["product_key", "unit_price_aud"])
         .repartition("product_key")
         .groupBy("product_key", "full_date")
-        .agg(F.max_by("unit_price_aud", F.struct("count", "unit_price_aud")).alias("price"), summed("count"))
+        .agg(F.max_by("unit_price_aud", F.struct("transactions", "unit_price_aud")).alias("price"), transactions)
     )
     stretches = (
         with_stretches(daily, ["product_key"], ["full_date"], "price")
         .groupBy("product_key", "stretch", "price")
-        .agg(F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date"), summed("count"))
+        .agg(F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date"), transactions)
     )
     in_order = Window.partitionBy("product_key").orderBy("first_date")
     return stretches.join(tables["dim_product"].select("product_key", "product_id"), "product_key").select(
@@ -149,6 +189,6 @@ def price_history(tables: Tables) -> DataFrame:
         "last_date",
         F.col("price").alias("unit_price_aud"),
         F.lag("price").over(in_order).alias("previous_price_aud"),
-        F.col("count").alias("transactions"),
+        "transactions",
         F.lead("price").over(in_order).isNull().alias("is_current"),
     )

@@ -101,6 +101,11 @@ def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.revenue_pareto(Snapshot(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into price, volume and range effects."""
+    return products.revenue_bridge(Snapshot(spark, data_dir))
+
+
 def dormant_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are active but not selling, or inactive but selling."""
     return products.dormant_products(Snapshot(spark, data_dir))
@@ -126,6 +131,11 @@ def supplier_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.supplier_risk_score(Snapshot(spark, data_dir))
 
 
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock at which to reorder each selling product, given its demand and its supplier's lead time."""
+    return suppliers.reorder_points(Snapshot(spark, data_dir))
+
+
 def approx_products_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different products sold per store, per state and in all."""
     return estimates.products_sold(Snapshot(spark, data_dir))

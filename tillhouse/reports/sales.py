@@ -4,55 +4,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import first_match
-from tillhouse.functions.money import MONEY, derived_measures, growth_percent, percent, quotient, total
+from tillhouse.functions.money import MONEY, derived_measures, growth_percent, percent, total
 from tillhouse.operators.periods import prior_year
-from tillhouse.reports.star import by_grain, gross_margin, mean, sales_with, summed, transactions
+from tillhouse.reports.star import by_grain, gross_margin, per_sale, sales_totals, sales_with, totals
 from tillhouse.schema import Tables
 
+_PROFIT = ["revenue_aud", "gross_profit_aud"]
+
 
 def sales_monthly(tables: Tables) -> DataFrame:
     """Volumes, amounts and margin by month, place, product line, channel and payment method."""
     date = ["year", "month", "month_name", "financial_year", "quarter", "season"]
     store = ["state", "city", "store_type"]
     product = ["category", "subcategory", "brand"]
-    return (
-        sales_with(tables, date, store, product)
-        .groupBy(*date, *store, *product, "channel", "payment_method")
-        .agg(
-            transactions("transaction_count"),
-            summed("quantity", "units_sold"),
-            summed("revenue_aud", "total_revenue_aud"),
-            summed("cost_aud", "total_cost_aud"),
-            summed("gross_profit_aud", "total_gross_profit_aud"),
-            total("gst_aud").alias("total_gst_aud"),
-            mean("discount_pct", "avg_discount_pct"),
-            mean("net_unit_price", "avg_selling_price"),
-            gross_margin(),
-        )
+    sale = ["channel", "payment_method"]
+    money = ["revenue_aud", "cost_aud", "gross_profit_aud", "gst_aud"]
+    amounts = ["quantity", *money, "discount_pct", "net_unit_price"]
+    return sales_totals(tables, amounts, date=date, store=store, product=product, by=sale).select(
+        *date,
+        *store,
+        *product,
+        *sale,
+        F.col("transactions").alias("transaction_count"),
+        F.col("quantity").alias("units_sold"),
+        *(F.col(name).alias(f"total_{name}") for name in money),
+        per_sale("discount_pct").alias("avg_discount_pct"),
+        per_sale("net_unit_price").alias("avg_selling_price"),
+        gross_margin().alias("gross_margin_pct"),
     )
 
 
 def sales_yoy(tables: Tables) -> DataFrame:
     """Each month's revenue by category and state against the same month a year earlier."""
-    keys = ["year", "month", "month_name", "category", "state"]
-    monthly = (
-        sales_with(tables, date=keys[:3], store=["state"], product=["category"])
-        .groupBy(*keys)
-        .agg(
-            summed("revenue_aud", "current_revenue"),
-            summed("gross_profit_aud", "current_gp"),
-            transactions("current_transactions"),
-        )
-        .withColumn("prior_year_revenue", prior_year("current_revenue", ["month", "category", "state"]))
-    )
-    return monthly.select(
-        *keys,
-        "current_revenue",
-        "prior_year_revenue",
-        (F.col("current_revenue") - F.col("prior_year_revenue")).cast(MONEY).alias("revenue_variance"),
-        growth_percent("current_revenue", "prior_year_revenue").alias("revenue_growth_pct"),
-        "current_gp",
-        "current_transactions",
+    date = ["year", "month", "month_name"]
+    monthly = sales_totals(tables, _PROFIT, date=date, store=["state"], product=["category"])
+    return monthly.withColumn("prior", prior_year("revenue_aud", ["month", "category", "state"])).select(
+        *date,
+        "category",
+        "state",
+        F.col("revenue_aud").alias("current_revenue"),
+        F.col("prior").alias("prior_year_revenue"),
+        (F.col("revenue_aud") - F.col("prior")).cast(MONEY).alias("revenue_variance"),
+        growth_percent("revenue_aud", "prior").alias("revenue_growth_pct"),
+        F.col("gross_profit_aud").alias("current_gp"),
+        F.col("transactions").alias("current_transactions"),
     )
 
 
@@ -61,39 +56,34 @@ def sales_kpis(tables: Tables) -> DataFrame:
 
     Sales are summed once to the finest grain, and only those sums are spread over the five grains.
     """
-    grains = {"month": "month_name", "category": "category", "state": "state", "channel": "channel"}
-    cells = (
-        sales_with(tables, date=["year", "month_name"], store=["state"], product=["category"])
-        .groupBy("year", *grains.values())
-        .agg(transactions(), summed("revenue_aud"), summed("gross_profit_aud"))
+    cells = sales_totals(
+        tables, _PROFIT, date=["year", "month_name"], store=["state"], product=["category"], by=["channel"]
     )
-    figures = (
-        cells.select("*", by_grain(grains))
-        .groupBy("year", "grain", "member")
-        .agg(summed("transactions"), total("revenue_aud").alias("revenue_aud"), gross_margin())
+    grains = by_grain({"month": "month_name", "category": "category", "state": "state", "channel": "channel"})
+    keys = ["year", "grain", "member"]
+    figures = totals(cells.select("*", grains), keys, _PROFIT)
+    return figures.withColumn("prior_year_revenue", prior_year("revenue_aud", ["grain", "member"])).select(
+        *keys,
+        "transactions",
+        "revenue_aud",
+        gross_margin().alias("gross_margin_pct"),
+        per_sale("revenue_aud").alias("avg_basket_size"),
+        "prior_year_revenue",
+        growth_percent("revenue_aud", "prior_year_revenue").alias("revenue_growth_pct"),
     )
-    return figures.withColumns(
-        {
-            "avg_basket_size": quotient("revenue_aud", "transactions"),
-            "prior_year_revenue": prior_year("revenue_aud", ["grain", "member"]),
-        }
-    ).withColumn("revenue_growth_pct", growth_percent("revenue_aud", "prior_year_revenue"))
 
 
 def channel_payment_mix(tables: Tables) -> DataFrame:
     """How each financial year's revenue splits over channels, and each channel's over payment methods."""
-    mix = (
-        sales_with(tables, date=["financial_year"])
-        .groupBy("financial_year", "channel", "payment_method")
-        .agg(transactions(), summed("revenue_aud"), mean("revenue_aud", "avg_basket_size"))
-        .withColumn("of_year", F.sum("revenue_aud").over(Window.partitionBy("financial_year")))
-        .withColumn("of_channel", F.sum("revenue_aud").over(Window.partitionBy("financial_year", "channel")))
+    of_year = F.sum("revenue_aud").over(Window.partitionBy("financial_year"))
+    of_channel = F.sum("revenue_aud").over(Window.partitionBy("financial_year", "channel"))
+    return sales_totals(tables, date=["financial_year"], by=["channel", "payment_method"]).withColumns(
+        {
+            "avg_basket_size": per_sale("revenue_aud"),
+            "share_of_channel_pct": percent("revenue_aud", of_channel),
+            "channel_share_pct": percent(of_channel, of_year),
+        }
     )
-    shares = {
-        "share_of_channel_pct": percent("revenue_aud", "of_channel"),
-        "channel_share_pct": percent("of_channel", "of_year"),
-    }
-    return mix.withColumns(shares).drop("of_year", "of_channel")
 
 
 def discount_band_margin(tables: Tables) -> DataFrame:
@@ -103,17 +93,18 @@ def discount_band_margin(tables: Tables) -> DataFrame:
         {"invalid": ~discount.between(0, 100), "none": discount == 0, "low": discount <= 10, "medium": discount <= 25},
         default="deep",
     )
-    return (
-        sales_with(tables, product=["category"])
-        .groupBy("category", band.alias("band"))
-        .agg(
-            transactions(),
-            summed("quantity", "units_sold"),
-            summed("revenue_aud"),
-            total(F.col("quantity") * (F.col("unit_price_aud") - F.col("net_unit_price"))).alias("discount_given_aud"),
-            mean("quantity", "units_per_sale"),
-            gross_margin(),
-        )
+    given = F.col("quantity") * (F.col("unit_price_aud") - F.col("net_unit_price"))
+    sales = tables["fact_sales"].withColumns({"band": band, "discount_given_aud": given})
+    amounts = ["quantity", "discount_given_aud", *_PROFIT]
+    return sales_totals(tables, amounts, product=["category"], by=["band"], sales=sales).select(
+        "category",
+        "band",
+        "transactions",
+        F.col("quantity").alias("units_sold"),
+        "revenue_aud",
+        "discount_given_aud",
+        per_sale("quantity").alias("units_per_sale"),
+        gross_margin().alias("gross_margin_pct"),
     )
 
 
@@ -122,14 +113,14 @@ def gst_by_quarter(tables: Tables) -> DataFrame:
     gst = F.col("gst_aud")
     return (
         sales_with(tables, date=["year", "quarter"], store=["state"], how="left")
-        .withColumn("expected", derived_measures()["gst_aud"].cast("decimal(12,2)"))
+        .withColumn("expected", derived_measures()["gst_aud"])
         .groupBy("year", "quarter", "state")
         .agg(
-            summed("revenue_aud"),
+            total("revenue_aud").alias("revenue_aud"),
             total(gst, where=gst > 0).alias("gst_collected"),
             total(gst, where=gst < 0).alias("gst_refunded"),
             total(gst).alias("gst_net"),
-            summed("expected", "gst_expected"),
+            total("expected").alias("gst_expected"),
             F.count_if(gst != F.col("expected")).alias("mismatched_sales"),
         )
     )

@@ -3,7 +3,8 @@ WITH months AS (
     FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_store USING (store_key)
     GROUP BY ALL
 )
-SELECT c.year, c.state, sum(c.revenue)::DECIMAL(22,2) AS total_revenue, count(DISTINCT p.store_key) AS comparable_stores,
+SELECT c.year, c.state, sum(c.revenue)::DECIMAL(22,2) AS total_revenue,
+    count(DISTINCT p.store_key) AS comparable_stores,
     sum(if(p.store_key IS NULL, 0, c.revenue))::DECIMAL(22,2) AS comparable_revenue,
     coalesce(sum(p.revenue), 0)::DECIMAL(22,2) AS prior_comparable_revenue,
     ${exact2: 100 * (comparable_revenue - prior_comparable_revenue) / prior_comparable_revenue} AS growth_pct

@@ -11,5 +11,6 @@ periods AS (
     GROUP BY ALL
 )
 SELECT p.*, ${exact2: p.revenue_aud / p.day_count} AS revenue_per_day,
-    ${exact2: 100 * (p.revenue_aud * o.day_count - o.revenue_aud * p.day_count) / o.revenue_aud * p.day_count} AS uplift_pct
+    ${exact2: 100 * (p.revenue_aud * o.day_count - o.revenue_aud * p.day_count) / o.revenue_aud * p.day_count}
+        AS uplift_pct
 FROM periods p LEFT JOIN periods o ON o.year = p.year AND o.category = p.category AND o.period = 'ordinary'

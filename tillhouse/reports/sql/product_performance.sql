@@ -1,5 +1,6 @@
 SELECT product_id, product_name, p.category, subcategory, brand, unit_cost_aud, unit_price_aud,
-    try_cast(${exact2: 100 * (unit_price_aud - unit_cost_aud) / unit_price_aud} AS DECIMAL(5,2)) AS catalogue_margin_pct,
+    try_cast(${exact2: 100 * (unit_price_aud - unit_cost_aud) / unit_price_aud} AS DECIMAL(5,2))
+        AS catalogue_margin_pct,
     country_of_origin, supplier_name, country AS supplier_country, lead_time_days, reliability_score,
     coalesce(sales, 0) AS total_transactions, units::BIGINT AS total_units_sold,
     revenue::DECIMAL(22,2) AS total_revenue_aud, profit::DECIMAL(22,2) AS total_gross_profit_aud,

@@ -1,6 +1,7 @@
 SELECT view_name, row_count, amount::DECIMAL(22,2) AS control_total
 FROM (
-    SELECT 'vw_sales_monthly' AS view_name, count(*) AS row_count, sum(total_revenue_aud) AS amount FROM ${sales_monthly}
+    SELECT 'vw_sales_monthly' AS view_name, count(*) AS row_count,
+        sum(total_revenue_aud) AS amount FROM ${sales_monthly}
     UNION ALL SELECT 'vw_sales_yoy', count(*), sum(current_revenue) FROM ${sales_yoy}
     UNION ALL SELECT 'vw_product_performance', count(*), sum(total_revenue_aud) FROM ${product_performance}
     UNION ALL SELECT 'vw_store_performance', count(*), sum(total_revenue_aud) FROM ${store_performance}

@@ -6,7 +6,8 @@ WITH yearly AS (
 )
 SELECT financial_year, category, side, place::INT AS revenue_rank, product_id, product_name, units_sold, revenue_aud
 FROM (
-    SELECT *, 'top' AS side, dense_rank() OVER (PARTITION BY financial_year, category ORDER BY revenue_aud DESC) AS place
+    SELECT *, 'top' AS side, dense_rank() OVER (PARTITION BY financial_year, category ORDER BY revenue_aud DESC)
+        AS place
     FROM yearly
     UNION ALL
     SELECT *, 'bottom', dense_rank() OVER (PARTITION BY financial_year, category ORDER BY revenue_aud) FROM yearly

@@ -1,37 +1,69 @@
-"""What the reports share: the joins from sales to their dimensions, and the common measures."""
+"""What the reports share: the joins from sales to their dimensions, sums over them, and the common ratios."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import percent, quotient
+from tillhouse.functions.money import MONEY, percent, quotient
 from tillhouse.functions.text import match_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, Tables
+from tillhouse.sources.size import is_small
 
 Columns = Sequence[Column | str]
 
 
 def sales_with(
     tables: Tables,
-    date: Columns | None = None,
-    store: Columns | None = None,
-    product: Columns | None = None,
+    date: Columns = (),
+    store: Columns = (),
+    product: Columns = (),
     how: str = "inner",
     sales: DataFrame | None = None,
 ) -> DataFrame:
-    """The fact table, or the given `sales`, with the listed columns of each dimension that is asked for.
+    """The fact table, or the given `sales`, joined to each dimension of which columns are asked for.
 
     Products come last: they are the one dimension that outgrows a broadcast, and may cost a shuffle.
     """
     rows = origin = tables[FACT_SALES.name] if sales is None else sales
     for dimension, columns in ((DIM_DATE, date), (DIM_STORE, store), (DIM_PRODUCT, product)):
-        if columns is not None:
+        if columns:
             rows = lookup(rows, tables[dimension.name].select(dimension.key, *columns), dimension.key, how, origin)
     return rows
 
 
+def sales_totals(
+    tables: Tables,
+    amounts: Sequence[str] = ("revenue_aud",),
+    *,
+    date: Columns = (),
+    store: Sequence[str] = (),
+    product: Sequence[str] = (),
+    by: Sequence[str] = (),
+    sales: DataFrame | None = None,
+) -> DataFrame:
+    """The number of `transactions` and the sums of `amounts`, by the listed dimension columns and the sales' own `by`.
+
+    A catalogue that is too large to broadcast is joined only after the sales are summed per product. However much
+    one product sells, it then has one row per combination of the other keys.
+    """
+    other_keys = [*(tables[DIM_DATE.name].select(*date).columns if date else []), *store, *by]
+    if not product or is_small(tables[DIM_PRODUCT.name]):
+        return totals(sales_with(tables, date, store, product, sales=sales), [*other_keys, *product], amounts)
+    per_product = totals(sales_with(tables, date, store, sales=sales), [*other_keys, DIM_PRODUCT.key], amounts)
+    described = per_product.join(tables[DIM_PRODUCT.name].select(DIM_PRODUCT.key, *product), DIM_PRODUCT.key)
+    return totals(described, [*other_keys, *product], amounts)
+
+
+def totals(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ("revenue_aud",)) -> DataFrame:
+    """Sum sales, or earlier totals, by `keys` into `transactions` and `amounts`, which keep their names."""
+    types = dict(rows.dtypes)
+    count = F.sum("transactions") if "transactions" in types else F.count("*")
+    sums = [F.sum(name).cast(MONEY if "decimal" in types[name] else "bigint").alias(name) for name in amounts]
+    return rows.groupBy(*keys).agg(count.alias("transactions"), *sums)
+
+
 def with_supplier(rows: DataFrame, tables: Tables, columns: Columns, how: str = "left") -> DataFrame:
     """Add columns of the supplier that a row's `supplier_id` names. The link is by business id and isn't enforced."""
     supplier = match_key("supplier_id").alias("_supplier")
@@ -39,22 +71,14 @@ def with_supplier(rows: DataFrame, tables: Tables, columns: Columns, how: str =
     return lookup(rows.select("*", supplier), suppliers, "_supplier", how).drop("_supplier")
 
 
-def transactions(name: str = "transactions") -> Column:
-    return F.count("*").alias(name)
-
-
-def summed(column: str, name: str | None = None) -> Column:
-    return F.sum(column).alias(name or column)
-
-
-def mean(column: str, name: str) -> Column:
-    """The plain mean of a column that is never null, to two places."""
-    return quotient(F.sum(column), F.count("*")).alias(name)
+def per_sale(amount: str) -> Column:
+    """The mean of an amount, in a row of `totals`."""
+    return quotient(amount, "transactions")
 
 
-def gross_margin(name: str = "gross_margin_pct") -> Column:
-    """Summed gross profit as a percentage of summed revenue."""
-    return percent(F.sum("gross_profit_aud"), F.sum("revenue_aud")).alias(name)
+def gross_margin() -> Column:
+    """Gross profit as a percentage of revenue, in a row of `totals`."""
+    return percent("gross_profit_aud", "revenue_aud")
 
 
 def by_grain(members: Mapping[str, str]) -> Column:

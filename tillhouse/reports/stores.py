@@ -7,57 +7,47 @@ from tillhouse.functions.money import MONEY, growth_percent, quotient, total
 from tillhouse.functions.times import financial_year_start
 from tillhouse.functions.vectors import lower_median
 from tillhouse.operators.periods import prior_year
-from tillhouse.reports.star import gross_margin, mean, sales_with, summed, transactions
+from tillhouse.reports.star import gross_margin, per_sale, sales_totals, sales_with, totals
 from tillhouse.schema import Tables
 
-OUTLIER_DEVIATIONS = 5
-
 
 def store_performance(tables: Tables) -> DataFrame:
-    """Sales, margin and revenue per square metre by store and financial year. A store that never sold has one row."""
-    yearly = (
-        sales_with(tables, date=["financial_year"], how="left")
-        .groupBy("store_key", "financial_year")
-        .agg(
-            transactions(),
-            summed("quantity", "total_units_sold"),
-            summed("revenue_aud", "total_revenue_aud"),
-            summed("gross_profit_aud", "total_gross_profit_aud"),
-            mean("revenue_aud", "avg_transaction_value"),
-            gross_margin(),
-        )
-    )
+    """Sales, margin and revenue per square metre by store and financial year.
+
+    A store that never sold has one row. Its year is null, as is that of sales without a calendar row.
+    """
+    sales = sales_with(tables, date=["financial_year"], how="left")
+    yearly = totals(sales, ["store_key", "financial_year"], ["quantity", "revenue_aud", "gross_profit_aud"])
     store = ["store_id", "store_name", "city", "state", "store_type", "floor_area_sqm", "open_date"]
     every_store = tables["dim_store"].join(yearly, "store_key", "left")
     return every_store.select(
         *store,
         "financial_year",
         F.zeroifnull("transactions").alias("total_transactions"),
-        "total_units_sold",
-        "total_revenue_aud",
-        "total_gross_profit_aud",
-        quotient("total_revenue_aud", "floor_area_sqm").alias("revenue_per_sqm"),
-        "avg_transaction_value",
-        "gross_margin_pct",
+        F.col("quantity").alias("total_units_sold"),
+        F.col("revenue_aud").alias("total_revenue_aud"),
+        F.col("gross_profit_aud").alias("total_gross_profit_aud"),
+        quotient("revenue_aud", "floor_area_sqm").alias("revenue_per_sqm"),
+        per_sale("revenue_aud").alias("avg_transaction_value"),
+        gross_margin().alias("gross_margin_pct"),
     )
 
 
 def revenue_per_sqm(tables: Tables) -> DataFrame:
     """Revenue per square metre by state and store type. Stores without a known area are totalled apart."""
-    keys = ["financial_year", "state", "store_type"]
-    per_store = (
-        sales_with(tables, date=["financial_year"], store=["state", "store_type", "floor_area_sqm"])
-        .groupBy(*keys, "store_key", "floor_area_sqm")
-        .agg(summed("revenue_aud"))
-    )
+    store = ["state", "store_type", "floor_area_sqm"]
     measured = F.zeroifnull("floor_area_sqm") > 0
-    groups = per_store.groupBy(*keys).agg(
-        F.count_if(measured).alias("store_count"),
-        F.sum(F.when(measured, F.col("floor_area_sqm")).otherwise(0)).alias("floor_area_sqm"),
-        total("revenue_aud", where=measured).alias("revenue_aud"),
-        total("revenue_aud", where=~measured).alias("unmeasured_revenue_aud"),
+    return (
+        sales_totals(tables, date=["financial_year"], store=store, by=["store_key"])
+        .groupBy("financial_year", "state", "store_type")
+        .agg(
+            F.count_if(measured).alias("store_count"),
+            F.sum(F.when(measured, F.col("floor_area_sqm")).otherwise(0)).alias("floor_area_sqm"),
+            total("revenue_aud", where=measured).alias("revenue_aud"),
+            total("revenue_aud", where=~measured).alias("unmeasured_revenue_aud"),
+        )
+        .withColumn("revenue_per_sqm", quotient("revenue_aud", "floor_area_sqm"))
     )
-    return groups.withColumn("revenue_per_sqm", quotient("revenue_aud", "floor_area_sqm"))
 
 
 def financial_year_to_date(tables: Tables) -> DataFrame:
@@ -66,15 +56,13 @@ def financial_year_to_date(tables: Tables) -> DataFrame:
     Every month is entered a second time a year later, so the prior stretch is complete even where only one of the
     two years has sales in a month.
     """
-    monthly = (
-        sales_with(tables, date=[F.trunc("full_date", "month").alias("month_start")], store=["store_id"])
-        .groupBy("store_id", "month_start")
-        .agg(summed("revenue_aud"))
-    )
-    entries = monthly.withColumn("shift", F.explode(F.lit([0, 12]))).withColumn(
-        "month_start", F.add_months("month_start", "shift")
+    entries = (
+        sales_totals(tables, date=[F.trunc("full_date", "month").alias("month_start")], store=["store_id"])
+        .withColumn("shift", F.explode(F.lit([0, 12])))
+        .select("store_id", F.add_months("month_start", "shift").alias("month_start"), "revenue_aud", "shift")
+        .withColumn("opening_year", financial_year_start("month_start"))
     )
-    to_date = Window.partitionBy("store_id", financial_year_start("month_start")).orderBy("month_start")
+    to_date = Window.partitionBy("store_id", "opening_year").orderBy("month_start")
     running = {
         name: F.sum(F.when(F.col("shift") == shift, F.col("revenue_aud"))).over(to_date).cast(MONEY)
         for name, shift in (("ytd_revenue", 0), ("prior_ytd_revenue", 12))
@@ -82,39 +70,36 @@ def financial_year_to_date(tables: Tables) -> DataFrame:
     return (
         entries.withColumns(running)
         .where(F.col("shift") == 0)
-        .drop("shift")
+        .drop("shift", "opening_year")
         .withColumn("ytd_growth_pct", growth_percent("ytd_revenue", "prior_ytd_revenue"))
     )
 
 
 def like_for_like_growth(tables: Tables) -> DataFrame:
     """Yearly growth by state over only the store months that also traded a year earlier."""
-    monthly = (
-        sales_with(tables, date=["year", "month"], store=["state"])
-        .groupBy("year", "month", "state", "store_key")
-        .agg(summed("revenue_aud"))
-        .withColumn("prior", prior_year("revenue_aud", ["store_key", "month"]))
-    )
     comparable = F.col("prior").isNotNull()
-    yearly = monthly.groupBy("year", "state").agg(
-        total("revenue_aud").alias("total_revenue"),
-        F.count_distinct(F.when(comparable, F.col("store_key"))).alias("comparable_stores"),
-        total("revenue_aud", where=comparable).alias("comparable_revenue"),
-        total("prior").alias("prior_comparable_revenue"),
+    return (
+        sales_totals(tables, date=["year", "month"], store=["state"], by=["store_key"])
+        .withColumn("prior", prior_year("revenue_aud", ["store_key", "month"]))
+        .groupBy("year", "state")
+        .agg(
+            total("revenue_aud").alias("total_revenue"),
+            F.count_distinct(F.when(comparable, F.col("store_key"))).alias("comparable_stores"),
+            total("revenue_aud", where=comparable).alias("comparable_revenue"),
+            total("prior").alias("prior_comparable_revenue"),
+        )
+        .withColumn("growth_pct", growth_percent("comparable_revenue", "prior_comparable_revenue"))
     )
-    return yearly.withColumn("growth_pct", growth_percent("comparable_revenue", "prior_comparable_revenue"))
 
 
-def store_day_outliers(tables: Tables, deviations: int = OUTLIER_DEVIATIONS) -> DataFrame:
+def store_day_outliers(tables: Tables, deviations: int = 5) -> DataFrame:
     """Days on which a store's takings lie more than `deviations` median deviations from its median for the year.
 
     A store's year has at most 366 days, so they are sorted as an array. Spark's percentiles would go through doubles.
     """
     median, spread = F.col("median_revenue"), F.col("median_deviation")
     years = (
-        sales_with(tables, date=["full_date"], store=["store_id"])
-        .groupBy("store_id", "full_date")
-        .agg(summed("revenue_aud"))
+        sales_totals(tables, date=["full_date"], store=["store_id"])
         .groupBy("store_id", F.year("full_date"))
         .agg(F.collect_list(F.struct("full_date", "revenue_aud")).alias("days"))
         .withColumn("median_revenue", lower_median("days.revenue_aud"))

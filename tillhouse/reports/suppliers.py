@@ -1,4 +1,4 @@
-"""Suppliers: volume, margin and risk."""
+"""Suppliers: volume, margin, risk and the stock that their lead times call for."""
 
 from decimal import Decimal
 
@@ -7,30 +7,29 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import first_match
 from tillhouse.functions.money import MONEY, percent, quotient, total
-from tillhouse.functions.text import match_key
-from tillhouse.reports.star import gross_margin, sales_with, summed, with_supplier
+from tillhouse.reports.products import aged_sales
+from tillhouse.reports.star import gross_margin, sales_totals, with_supplier
 from tillhouse.schema import Tables
 
 # The lowest reliability score of each risk category, and the longest lead time of each band in days.
 # Anything else, null included, falls into the worst.
-RISK_FLOORS, WORST_RISK = {"Low Risk": Decimal("0.95"), "Medium Risk": Decimal("0.85")}, "High Risk"
-LEAD_TIME_CEILINGS, WORST_LEAD_TIME = {"Fast (<= 14 days)": 14, "Standard (15-30 days)": 30}, "Long Lead (> 30 days)"
+RISK_FLOORS = {"Low Risk": Decimal("0.95"), "Medium Risk": Decimal("0.85")}
+WORST_RISK = "High Risk"
+LEAD_TIME_CEILINGS = {"Fast (<= 14 days)": 14, "Standard (15-30 days)": 30}
+WORST_LEAD_TIME = "Long Lead (> 30 days)"
+
+# Standard deviations of safety stock that cover demand in 19 of 20 lead times.
+SERVICE_FACTOR = 1.645
 
 
 def supplier_analysis(tables: Tables) -> DataFrame:
     """Volume, margin, risk category and lead-time band of every supplier, with products or without."""
     amounts = ["quantity", "cost_aud", "gross_profit_aud", "revenue_aud"]
-    per_product = tables["fact_sales"].groupBy("product_key").agg(*map(summed, amounts))
     per_supplier = (
         with_supplier(tables["dim_product"], tables, ["supplier_key"], "inner")
-        .join(per_product, "product_key", "left")
+        .join(sales_totals(tables, amounts, by=["product_key"]), "product_key", "left")
         .groupBy("supplier_key")
-        .agg(
-            F.count("*").alias("product_count"),
-            summed("quantity", "total_units_ordered"),
-            F.sum("cost_aud").cast(MONEY).alias("total_cost_aud"),
-            gross_margin("avg_margin_pct"),
-        )
+        .agg(F.count("*").alias("product_count"), *(F.sum(name).alias(name) for name in amounts))
     )
     risks = {name: F.col("reliability_score") >= floor for name, floor in RISK_FLOORS.items()}
     bands = {name: F.col("lead_time_days") <= ceiling for name, ceiling in LEAD_TIME_CEILINGS.items()}
@@ -45,9 +44,9 @@ def supplier_analysis(tables: Tables) -> DataFrame:
         "payment_terms_days",
         "is_preferred",
         F.zeroifnull("product_count").alias("product_count"),
-        "total_units_ordered",
-        "total_cost_aud",
-        "avg_margin_pct",
+        F.col("quantity").alias("total_units_ordered"),
+        F.col("cost_aud").cast(MONEY).alias("total_cost_aud"),
+        gross_margin().alias("avg_margin_pct"),
         first_match(risks, WORST_RISK).alias("risk_category"),
         first_match(bands, WORST_LEAD_TIME).alias("lead_time_band"),
     )
@@ -61,7 +60,7 @@ def supply_risk_matrix(tables: Tables) -> DataFrame:
         .agg(
             F.count("*").alias("supplier_count"),
             F.count_if("is_preferred").alias("preferred_count"),
-            summed("product_count"),
+            F.sum("product_count").alias("product_count"),
             total("total_cost_aud").alias("total_cost_aud"),
             quotient(F.sum("lead_time_days"), F.count("lead_time_days")).alias("avg_lead_time_days"),
         )
@@ -72,21 +71,45 @@ def supply_risk_matrix(tables: Tables) -> DataFrame:
 
 def supplier_risk_score(tables: Tables) -> DataFrame:
     """The mean unreliability of each category's suppliers by financial year, weighted by the cost of sales."""
-    per_supplier = (
-        sales_with(tables, date=["financial_year"], product=["category", "supplier_id"])
-        .groupBy("financial_year", "category", "supplier_id")
-        .agg(summed("cost_aud"))
-    )
-    scores = tables["dim_supplier"].select(match_key("supplier_id").alias("supplier"), "reliability_score")
+    costs = sales_totals(tables, ["cost_aud"], date=["financial_year"], product=["category", "supplier_id"])
     scored = F.col("reliability_score").isNotNull()
     cost_at_risk = F.sum(F.col("cost_aud") * (1 - F.col("reliability_score")))
     return (
-        per_supplier.join(scores, match_key("supplier_id") == F.col("supplier"), "left")
+        with_supplier(costs, tables, ["supplier_key", "reliability_score"])
         .groupBy("financial_year", "category")
         .agg(
-            F.count_distinct(F.when(scored, F.col("supplier"))).alias("supplier_count"),
+            F.count_distinct(F.when(scored, F.col("supplier_key"))).alias("supplier_count"),
             total("cost_aud", where=scored).alias("scored_cost_aud"),
             total("cost_aud", where=~scored).alias("unscored_cost_aud"),
             quotient(cost_at_risk, total("cost_aud", where=scored), places=4).alias("risk_score"),
         )
     )
+
+
+def reorder_points(tables: Tables, recent_days: int = 90) -> DataFrame:
+    """The stock at which to reorder each active product that sold in the `recent_days` up to the latest sale.
+
+    It is the mean demand over the supplier's lead time, plus safety stock for the spread of daily demand, idle days
+    included. Without a known lead time of zero or more, both are null.
+    """
+    demand = (
+        aged_sales(tables)
+        .where(F.col("age") < recent_days)
+        .groupBy("product_key", "age")
+        .agg(F.sum("quantity").cast("decimal(18,0)").alias("units"))
+        .groupBy("product_key")
+        .agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("units")).alias("squares"))
+    )
+    units = F.col("units")
+    variance = (F.col("squares") * recent_days - units * units).cast("double") / recent_days**2
+    lead_time = F.when(F.col("lead_time_days") >= 0, F.col("lead_time_days"))
+    safety_stock = F.ceil(SERVICE_FACTOR * F.sqrt(variance * lead_time))
+    products = with_supplier(tables["dim_product"].where("is_active"), tables, ["supplier_name", "lead_time_days"])
+    return products.join(demand, "product_key").select(
+        "product_id",
+        "supplier_name",
+        "lead_time_days",
+        quotient(units, F.lit(recent_days)).alias("units_per_day"),
+        safety_stock.alias("safety_stock"),
+        (F.ceil(units * lead_time / recent_days).cast("bigint") + safety_stock).alias("reorder_point"),
+    )

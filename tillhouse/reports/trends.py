@@ -7,7 +7,7 @@ from tillhouse.functions.logic import first_match
 from tillhouse.functions.money import MONEY, growth_percent, quotient
 from tillhouse.functions.times import month_position
 from tillhouse.operators.periods import prior_year, trailing
-from tillhouse.reports.star import mean, sales_with, summed, transactions
+from tillhouse.reports.star import per_sale, sales_totals
 from tillhouse.schema import Tables
 
 
@@ -16,70 +16,63 @@ def seasonality(tables: Tables) -> DataFrame:
 
     The rolling mean spans three report rows, of which a month has up to four; see `rolling_months` for true months.
     """
-    date = ["year", "month", "month_name", "season", "is_public_holiday", "is_weekend", "is_eofy_month"]
-    cells = (
-        sales_with(tables, date=date, product=["category"])
-        .groupBy(*date, "category", "channel")
-        .agg(
-            transactions(),
-            summed("revenue_aud"),
-            mean("revenue_aud", "avg_basket_size"),
-            summed("quantity", "units_sold"),
-        )
-    )
-    last_three = (
-        Window.partitionBy("category", "channel")
-        .orderBy("year", "month", "is_public_holiday", "is_weekend", "is_eofy_month", "month_name", "season")
-        .rowsBetween(-2, 0)
+    flags = ["is_public_holiday", "is_weekend", "is_eofy_month"]
+    date = ["year", "month", "month_name", "season", *flags]
+    in_order = Window.partitionBy("category", "channel").orderBy("year", "month", *flags, "month_name", "season")
+    last_three = in_order.rowsBetween(-2, 0)
+    return sales_totals(tables, ["revenue_aud", "quantity"], date=date, product=["category"], by=["channel"]).select(
+        *date,
+        "category",
+        "channel",
+        "transactions",
+        "revenue_aud",
+        per_sale("revenue_aud").alias("avg_basket_size"),
+        F.col("quantity").alias("units_sold"),
+        quotient(F.sum("revenue_aud").over(last_three), F.count("*").over(last_three)).alias("rolling_3m_avg_revenue"),
     )
-    rolling_mean = quotient(F.sum("revenue_aud").over(last_three), F.count("*").over(last_three))
-    return cells.withColumn("rolling_3m_avg_revenue", rolling_mean)
 
 
 def rolling_months(tables: Tables) -> DataFrame:
     """Mean monthly revenue over three calendar months by category and channel. Months without sales are skipped."""
-    monthly = (
-        sales_with(tables, date=["year", "month"], product=["category"])
-        .groupBy("category", "channel", "year", "month")
-        .agg(summed("revenue_aud"))
-    )
     span = trailing(["category", "channel"], month_position(), 3)
     months = F.count("*").over(span)
-    return monthly.withColumns(
-        {"months_present": months.cast("int"), "rolling_3m_avg_revenue": quotient(F.sum("revenue_aud").over(span), months)}
+    return sales_totals(tables, date=["year", "month"], product=["category"], by=["channel"]).select(
+        "category",
+        "channel",
+        "year",
+        "month",
+        "revenue_aud",
+        months.cast("int").alias("months_present"),
+        quotient(F.sum("revenue_aud").over(span), months).alias("rolling_3m_avg_revenue"),
     )
 
 
 def rolling_days(tables: Tables) -> DataFrame:
     """Revenue of each store and category on each selling day, and over the 30 days that end on it."""
-    daily = (
-        sales_with(tables, date=["full_date"], store=["store_id"], product=["category"])
-        .groupBy("store_id", "category", "full_date")
-        .agg(summed("revenue_aud"))
-    )
     span = trailing(["store_id", "category"], F.unix_date("full_date"), 30)
-    return daily.withColumns(
-        {
-            "rolling_30d_revenue": F.sum("revenue_aud").over(span).cast(MONEY),
-            "trading_days": F.count("*").over(span).cast("int"),
-        }
+    return sales_totals(tables, date=["full_date"], store=["store_id"], product=["category"]).select(
+        "store_id",
+        "category",
+        "full_date",
+        "revenue_aud",
+        F.sum("revenue_aud").over(span).cast(MONEY).alias("rolling_30d_revenue"),
+        F.count("*").over(span).cast("int").alias("trading_days"),
     )
 
 
 def eofy_vs_prior_year(tables: Tables) -> DataFrame:
     """Revenue in the financial year's closing month against the year before, by category and state."""
-    closing = (
-        sales_with(tables, date=["year", "is_eofy_month"], store=["state"], product=["category"])
-        .where("is_eofy_month")
-        .groupBy("year", "category", "state")
-        .agg(transactions(), summed("revenue_aud", "eofy_revenue"))
-        .withColumn("prior_eofy_revenue", prior_year("eofy_revenue", ["category", "state"]))
-    )
-    return closing.withColumns(
-        {
-            "revenue_variance": (F.col("eofy_revenue") - F.col("prior_eofy_revenue")).cast(MONEY),
-            "revenue_growth_pct": growth_percent("eofy_revenue", "prior_eofy_revenue"),
-        }
+    yearly = sales_totals(tables, date=["year", "is_eofy_month"], store=["state"], product=["category"])
+    closing = yearly.where("is_eofy_month").withColumn("prior", prior_year("revenue_aud", ["category", "state"]))
+    return closing.select(
+        "year",
+        "category",
+        "state",
+        "transactions",
+        F.col("revenue_aud").alias("eofy_revenue"),
+        F.col("prior").alias("prior_eofy_revenue"),
+        (F.col("revenue_aud") - F.col("prior")).cast(MONEY).alias("revenue_variance"),
+        growth_percent("revenue_aud", "prior").alias("revenue_growth_pct"),
     )
 
 
@@ -96,9 +89,7 @@ def peak_trading_uplift(tables: Tables) -> DataFrame:
     days = tables["dim_date"].groupBy("year", period).agg(F.count("*").alias("day_count"))
     figures = F.when(F.col("period") == "ordinary", F.struct("revenue_aud", "day_count"))
     periods = (
-        sales_with(tables, date=["year", period], product=["category"])
-        .groupBy("year", "category", "period")
-        .agg(summed("revenue_aud"))
+        sales_totals(tables, date=["year", period], product=["category"])
         .join(days, ["year", "period"])
         .withColumn("ordinary", F.max(figures).over(Window.partitionBy("year", "category")))
     )

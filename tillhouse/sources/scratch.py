@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import literal_table
 from tillhouse.sources.filesystem import FileSystem, escape_glob
+from tillhouse.sources.size import is_small
 
 MAX_LOCAL_ROWS = 2_000
 
@@ -54,11 +55,12 @@ class Scratch:
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
     def hold(self, rows: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
-        """Compute a table that is usually tiny. It is kept in the plan itself if it proves so, and stored if not."""
-        head = rows.limit(max_local_rows + 1).collect()
-        if len(head) > max_local_rows:
-            return self.store(rows)
-        return literal_table(self.spark, head, rows.schema)
+        """Like `store`, but a tiny result of a small input is kept in the plan itself, which saves writing files."""
+        if is_small(rows):
+            head = rows.limit(max_local_rows + 1).collect()
+            if len(head) <= max_local_rows:
+                return literal_table(self.spark, head, rows.schema)
+        return self.store(rows)
 
     def __enter__(self) -> Self:
         return self

@@ -33,6 +33,15 @@ def _period_of(folder: str) -> str:
     return folder.rpartition(f"/{PERIOD}=")[2]
 
 
+def _rebased(base: dict, ours: dict, theirs: dict) -> dict:
+    """`theirs` with the entries that `ours` has added, changed or dropped since their common `base`."""
+    changed = {name for name in base | ours if ours.get(name) != base.get(name)}
+    if clashes := sorted(name for name in changed if theirs.get(name) != base.get(name)):
+        raise ConflictingChange(", ".join(clashes))
+    untouched = {name: entry for name, entry in theirs.items() if name not in changed}
+    return untouched | {name: entry for name, entry in ours.items() if name in changed}
+
+
 class Version:
     """The tables as one manifest lists them. Later loads don't change what it reads.
 
@@ -161,14 +170,13 @@ class Warehouse:
         with _PUBLISHING:
             number = self._newest()
             newest = self._version(number)
-            for before, ours, merged in ((base.tables, step.tables, newest.tables), (base.marks, step.marks, newest.marks)):
-                for name in {name for name in before | ours if ours.get(name) != before.get(name)}:
-                    if merged.pop(name, None) != before.get(name):
-                        self._discard(step)
-                        raise ConflictingChange(name)
-                    if name in ours:
-                        merged[name] = ours[name]
-            manifest = json.dumps({"tables": newest.tables, "marks": newest.marks}, indent=1, sort_keys=True)
+            try:
+                tables = _rebased(base.tables, step.tables, newest.tables)
+                marks = _rebased(base.marks, step.marks, newest.marks)
+            except ConflictingChange:
+                self._discard(step)
+                raise
+            manifest = json.dumps({"tables": tables, "marks": marks}, indent=1, sort_keys=True)
             self.files.publish_text(self._manifest_path(number + 1), manifest)
 
     def _discard(self, step: Step) -> None:

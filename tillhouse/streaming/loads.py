@@ -84,9 +84,9 @@ def upsert_products(warehouse: Warehouse, staged: DataFrame, every: str | None =
 def _update_versions(step: Step, valid: DataFrame) -> DataFrame:
     """Fold valid rows into each id's `first` and `last`, and tell which ids they touched and gave a new first row."""
     row = F.struct(*PRODUCT_FEED.arrival_order)
-    offers = valid.select(staged_id(PRODUCT_FEED).alias(ID), row.alias("first"), row.alias("last"), F.lit(True).alias("is_new"))
+    offers = valid.select(staged_id(PRODUCT_FEED), row, row, F.lit(True)).toDF(ID, "first", "last", "is_new")
     if _PRODUCT_VERSIONS in step:
-        offers = step[_PRODUCT_VERSIONS].select(ID, "first", "last", F.lit(False).alias("is_new")).unionByName(offers)
+        offers = offers.union(step[_PRODUCT_VERSIONS].select(ID, "first", "last", F.lit(False)))
     earliest = F.min(F.struct("first", "is_new"))
     versions = offers.groupBy(ID).agg(
         earliest["first"].alias("first"),

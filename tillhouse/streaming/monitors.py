@@ -84,7 +84,11 @@ def upload_sessions(warehouse: Warehouse, staged: DataFrame, every: str | None =
         staged.select(staged_id(SALES_FEED, "store_id").alias("store_id"), ARRIVED_AT)
         .where(F.col("store_id").isNotNull())
         .groupBy("store_id", F.session_window(ARRIVED_AT, SESSION_GAP))
-        .agg(F.min(ARRIVED_AT).alias("started_at"), F.max(ARRIVED_AT).alias("ended_at"), F.count("*").alias("row_count"))
+        .agg(
+            F.min(ARRIVED_AT).alias("started_at"),
+            F.max(ARRIVED_AT).alias("ended_at"),
+            F.count("*").alias("row_count"),
+        )
     )
 
     def publish(step: Step, complete: DataFrame) -> None:

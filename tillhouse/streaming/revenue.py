@@ -17,7 +17,13 @@ from tillhouse.streaming.runner import maintain
 SPAN_DAYS = 30
 
 DAILY_STORE_REVENUE = Table.plain(
-    "daily_store_revenue", REPORT, store_id="string", date_key="bigint", entries="bigint", units_sold="bigint", revenue_aud=MONEY
+    "daily_store_revenue",
+    REPORT,
+    store_id="string",
+    date_key="bigint",
+    entries="bigint",
+    units_sold="bigint",
+    revenue_aud=MONEY,
 )
 ROLLING_STATE_REVENUE = Table.plain(
     "rolling_state_revenue", REPORT, state="string", end_date="date", entries="bigint", rolling_30d_revenue=MONEY

@@ -25,7 +25,9 @@ STREAM_SETTINGS = {
 }
 
 
-def read_staged(spark: SparkSession, feed: Feed, pattern: str, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
+def read_staged(
+    spark: SparkSession, feed: Feed, pattern: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+) -> DataFrame:
     """Stream the Parquet files of staged rows that appear in a folder or match a glob pattern."""
     reader = spark.readStream.schema(feed.staging.ddl).option("recursiveFileLookup", True)
     return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(pattern)

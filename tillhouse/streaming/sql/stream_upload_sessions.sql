@@ -6,6 +6,7 @@ WITH stamps AS (
     GROUP BY store, stamp
 )
 SELECT store AS store_id, min(stamp) AS started_at, max(stamp) AS ended_at, sum(n)::BIGINT AS row_count,
-    (epoch_us(started_at) - epoch_us(lag(ended_at) OVER (PARTITION BY store ORDER BY gaps))) // 1000000 AS silence_seconds
+    (epoch_us(started_at) - epoch_us(lag(ended_at) OVER (PARTITION BY store ORDER BY gaps))) // 1000000
+        AS silence_seconds
 FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY store ORDER BY stamp) AS gaps FROM stamps)
 GROUP BY store, gaps
