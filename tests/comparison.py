@@ -41,7 +41,7 @@ def assert_matches_sql(frame: DataFrame, name: str, folder: str, unstated: Seque
         assert frame.dtypes == [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in zip(expected.columns, types)]
         wanted, found = Counter(expected.fetchall()), Counter(map(tuple, frame.collect()))
     missing, surplus = (sorted(extra.elements(), key=repr)[:3] for extra in (wanted - found, found - wanted))
-    assert missing == surplus == []
+    assert missing == surplus == [], folder
 
 
 def final_plan(frame: DataFrame) -> str:

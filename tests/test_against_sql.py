@@ -1,10 +1,14 @@
 """Every query with an exact result against its SQL statement: on sample data, on awkward rows and on no rows."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.comparison import assert_matches_sql
 from tillhouse import crosscheck
 from tillhouse.catalog import QUERIES
+from tillhouse.session import side_by_side
 
 # Queries whose new keys and stamps SQL can't predict: the statement for the other columns, and the ones left out.
 PARTLY_STATED = {
@@ -18,9 +22,17 @@ PARTLY_STATED = {
 STATED = {name: (name, []) for name in QUERIES if name in crosscheck.names()} | PARTLY_STATED
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def sessions(spark, sample_dir, awkward_dir, empty_dir) -> dict[str, SparkSession]:
+    """A session for each snapshot, so that they can run at once without sharing views."""
+    return {folder: spark.newSession() for folder in (sample_dir, awkward_dir, empty_dir)}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, data):
-    folder = request.getfixturevalue(data)
+def test_query_matches_its_sql(spark, sessions, name):
     sql, unstated = STATED[name]
-    assert_matches_sql(QUERIES[name](spark, folder), sql, folder, unstated)
+
+    def compare(folder: str) -> None:
+        assert_matches_sql(QUERIES[name](sessions[folder], folder), sql, folder, unstated)
+
+    side_by_side(spark, [partial(compare, folder) for folder in sessions])

@@ -1,4 +1,7 @@
+import csv
 import gzip
+import io
+import random
 from functools import partial
 
 import pytest
@@ -52,6 +55,17 @@ def test_each_file_is_read_by_its_own_header(warehouse, deliver):
     assert (result.file_counts, result.row_counts) == ({"sales": 3}, {"sales": 8})
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_whatever_a_csv_writer_writes_is_read_back(warehouse, deliver, quoting):
+    # Made-up fields of the characters that trouble CSV parsers.
+    rng = random.Random(5)
+    records = [["".join(rng.choices('aé"",\\ #\t\0', k=rng.randrange(5))) for _ in range(3)] for _ in range(5_000)]
+    text = io.StringIO()
+    csv.writer(text, quoting=quoting).writerows([SALES_FEED.columns[:3], *records])
+    refresh_staging(warehouse, deliver({"sales.csv": text.getvalue()}), [SALES_FEED])
+    assert rows(warehouse["stg_sales"].fillna(""), *SALES_FEED.columns[:3]) == sorted(map(tuple, records))
+
+
 def test_a_large_file_is_read_by_many_tasks(warehouse, deliver, configure):
     configure("spark.sql.files.maxPartitionBytes", 4096)
     folder = deliver({"sales.csv": "quantity,sale_id\n" + "".join(f"{n},T{n}\n" for n in range(3_000))})

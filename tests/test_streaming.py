@@ -1,5 +1,6 @@
 """Each stream gets awkward rows in several waves and is killed twice on the way, yet must end like one batch."""
 
+import os
 import random
 from pathlib import Path
 
@@ -120,10 +121,11 @@ def test_each_sale_loads_once_and_every_other_row_is_quarantined(stream_in_waves
     assert appended.count() + warehouse["rejected_sales"].count() == len(sent)
 
 
-def test_each_file_lands_once_by_its_own_header(warehouse, inbox, run_with_failures):
+def test_each_file_lands_once_by_its_own_header_however_old(warehouse, inbox, run_with_failures):
     (inbox / "sales_1.csv").write_text("sale_id,channel\nA,Web\nA,Web\n")
     loads.land_files(warehouse, str(inbox)).awaitTermination()
     (inbox / "sales_2.csv").write_text("channel,sale_id\nApp,B\n")
+    os.utime(inbox / "sales_2.csv", (0, 0))
     (inbox / "product_1.csv").write_text("sale_id\nC\n")
     run_with_failures(lambda: loads.land_files(warehouse, str(inbox)))
     assert rows(warehouse["raw_sales"], "file_name", "sale_id", "channel") == [

@@ -14,16 +14,15 @@ def _column(value: Column | str) -> Column:
 
 
 def quotient(dividend: Column | str, divisor: Column | str, places: int = 2) -> Column:
-    """Divide and round to `places`; null when the divisor is zero or null.
+    """Divide decimals or integers and round to `places`, at most six; null when the divisor is zero or null.
 
     Spark's decimal division and `avg` round their result, so rounding that again can carry a digit that the true
-    value doesn't reach. With the remainder taken off first, the division cuts off instead, and one extra digit is
-    enough to round exactly.
+    value doesn't reach. A quotient of the widest decimals always gets six places. Shifting the divisor so that these
+    end at the wanted place makes that rounding the only one.
     """
-    scaled = _column(dividend) * F.lit(Decimal(10 ** (places + 1)))
-    nonzero = F.nullifzero(divisor)
-    digits = (scaled - scaled % nonzero) / nonzero
-    return (digits * F.lit(Decimal(1).scaleb(-places - 1))).cast(f"decimal(22,{places})")
+    shift = F.lit(Decimal(10 ** (6 - places)))
+    shifted = F.try_divide(_column(dividend).cast("decimal(38,6)"), _column(divisor) * shift)
+    return (shifted * shift).cast(f"decimal(22,{places})")
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

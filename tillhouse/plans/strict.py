@@ -14,7 +14,7 @@ from tillhouse.operators.constraints import RowConstraint, offending_rows, store
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.deploy import row_counts
 from tillhouse.plans.transform import load_feeds
-from tillhouse.schema import DIMENSION_FEEDS, FEEDS, PRODUCT_FEED, SALES_FEED, STAGING, Feed, Table
+from tillhouse.schema import DIMENSION_FEEDS, FEEDS, PRODUCT_FEED, SALES_FEED, Feed
 from tillhouse.session import literal_table, side_by_side
 from tillhouse.sources.warehouse import Step, Warehouse
 
@@ -61,12 +61,10 @@ def _inspect(step: Step, feed: Feed) -> tuple[str, int, int, int]:
     is_repeated = F.col("copies") > 1
     rows, invalid, repeated = candidates.agg(F.sum("copies"), F.sum("invalid"), F.count_if(is_repeated)).first()
 
-    at_fault = lookup(offered, candidates.where(is_repeated | (F.col("invalid") > 0)), ID)
-    constraints = [*staged_constraints(feed), RowConstraint("unique", feed.columns[0], "copies > 1")]
-    offenders = offending_rows(at_fault, constraints).select("constraint", "column_name", *feed.staging.columns)
-    table = Table.shaped_like(offenders, f"violations_{feed.name}", STAGING)
     if invalid or repeated:
-        step.replace(table, offenders)
+        at_fault = lookup(offered, candidates.where(is_repeated | (F.col("invalid") > 0)), ID)
+        constraints = [*staged_constraints(feed), RowConstraint("unique", feed.columns[0], "copies > 1")]
+        step.replace(feed.violations, offending_rows(at_fault, constraints).select(feed.violations.columns))
     else:
-        step.create(table)
+        step.create(feed.violations)
     return target.name, rows or 0, invalid or 0, repeated

@@ -109,12 +109,20 @@ class Feed:
 
     @property
     def staging(self) -> Table:
+        """The latest delivery's records, as raw text."""
         raw = [Field(name, "string") for name in self.columns]
         return Table(f"stg_{self.name}", STAGING, (*raw, stamp(ARRIVED_AT)))
 
     @property
     def quarantine(self) -> Table:
-        return Table(f"rejected_{self.name}", STAGING, (Field("reason", "string", True), *self.staging.fields))
+        """The staged rows that loads have left out."""
+        return Table(f"rejected_{self.name}", STAGING, (Field("reason", "string"), *self.staging.fields))
+
+    @property
+    def violations(self) -> Table:
+        """The staged rows for which the latest strict load refused its batch."""
+        broken = (Field("constraint", "string"), Field("column_name", "string"))
+        return Table(f"violations_{self.name}", STAGING, (*broken, *self.staging.fields))
 
     def field(self, name: str) -> Field:
         """Find a column by its name in the feed or in the warehouse."""

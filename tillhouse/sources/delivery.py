@@ -27,6 +27,9 @@ from tillhouse.sources.scratch import Scratch
 
 _LINES_SCHEMA = "feed string, path string, in_first_split boolean, line string"
 
+# A quote is escaped by doubling it. Left unset, the second option would give NUL a meaning; no line holds a line feed.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
+
 
 def file_pattern(folder: str, feed: Feed) -> str:
     """The glob pattern for a feed's files in a delivery folder."""
@@ -145,7 +148,7 @@ class Delivery:
         quoted = F.col(line).contains('"')
         parsed = F.expr("array(" + ", ".join(f"parsed.f{index}" for index in range(width)) + ")")
         return (
-            rows.withColumn("parsed", F.from_csv(F.when(quoted, F.col(line)), schema, {"escape": '"'}))
+            rows.withColumn("parsed", F.from_csv(F.when(quoted, F.col(line)), schema, _CSV_OPTIONS))
             .withColumn("fields", F.when(quoted, parsed).otherwise(F.split(line, ",")))
             .drop("parsed")
         )

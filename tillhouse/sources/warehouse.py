@@ -52,6 +52,7 @@ class Version:
         self.spark = spark
         self.tables = tables
         self.marks = marks
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -75,10 +76,15 @@ class Version:
         return copy
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """A folder never changes once it is written, so its files are listed only once."""
         schema = self.tables[name]["schema"]
         if not folders:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(escape_glob, folders))
+        key = (schema, *folders)
+        if key not in self._opened:
+            reader = self.spark.read.schema(schema)
+            self._opened[key] = reader.parquet(*map(escape_glob, folders), recursiveFileLookup=True)
+        return self._opened[key]
 
 
 class Step(Version):

@@ -15,7 +15,7 @@ from tillhouse.schema import ARRIVED_AT, DIM_PRODUCT, FACT_SALES, PRODUCT_FEED,
 from tillhouse.sources.delivery import Delivery, read_lines
 from tillhouse.sources.filesystem import escape_glob
 from tillhouse.sources.warehouse import Step, Warehouse
-from tillhouse.streaming.runner import BYTES_PER_BATCH, deliver_in_order, maintain, read_staged
+from tillhouse.streaming.runner import deliver_in_order, file_reader, maintain, read_staged
 
 _PRODUCT_VERSIONS = "product_versions"
 
@@ -33,8 +33,7 @@ def land_files(warehouse: Warehouse, folder: str, feed: Feed = SALES_FEED, every
         records = Delivery(lines, step.scratch).by_declared_names(feed)
         step.append(table, records.withColumn(ARRIVED_AT, stamp(now(step.spark))))
 
-    reader = warehouse.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return maintain(warehouse, table, read_lines(reader, folder, feed), land, every=every)
+    return maintain(warehouse, table, read_lines(file_reader(warehouse.spark), folder, feed), land, every=every)
 
 
 def load_sales(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:

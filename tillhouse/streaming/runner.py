@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.functions.times import stamp
 from tillhouse.schema import ARRIVED_AT, Feed, Table
@@ -14,6 +14,9 @@ from tillhouse.sources.warehouse import Step, Warehouse
 
 BYTES_PER_BATCH = 64 * 2**30
 
+# Spark would otherwise pass over a new file whose modification time is a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
+
 # Used for a stream unless the session sets them: state that never expires belongs off the heap, and sessions are
 # merged before the shuffle so that a busy store sends few rows.
 STREAM_SETTINGS = {
@@ -25,12 +28,17 @@ STREAM_SETTINGS = {
 }
 
 
+def file_reader(spark: SparkSession, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every file once, in micro-batches of bounded size."""
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
+
+
 def read_staged(
     spark: SparkSession, feed: Feed, pattern: str, bytes_per_batch: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files of staged rows that appear in a folder or match a glob pattern."""
-    reader = spark.readStream.schema(feed.staging.ddl).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(pattern)
+    return file_reader(spark, bytes_per_batch).schema(feed.staging.ddl).parquet(pattern, recursiveFileLookup=True)
 
 
 def maintain(
