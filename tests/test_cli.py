@@ -17,6 +17,8 @@ def test_from_csv_files_to_sql_on_the_views(spark, tmp_path, capsys):
     assert main(["summarise", root]) == main(["export", root]) == main(["compact", root, "fact_sales"]) == 0
     assert main(["sql", root, "SELECT year, current_revenue FROM vw_sales_yoy JOIN monthly_summary USING (year)"]) == 0
     assert "|2024|10.00" in capsys.readouterr().out
+    assert main(["sql", root, "SELECT margin_pct FROM dim_product"]) == 0
+    assert "|40.00" in capsys.readouterr().out
     assert main(["query", root, "stream_daily_store_revenue", "--output", output]) == 0
     assert rows(spark.read.parquet(output)) == [("S1", 20240101, 1, 1, "10.00")]
 

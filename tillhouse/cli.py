@@ -17,7 +17,7 @@ from tillhouse.plans.summary import refresh_summary
 from tillhouse.plans.transform import transform
 from tillhouse.plans.upkeep import compact, superseded_folders
 from tillhouse.quality.suite import run_checks
-from tillhouse.reports.publishing import export_sales, publish_views
+from tillhouse.reports.publishing import export_sales, publish_tables, publish_views
 from tillhouse.schema import PRODUCT_FEED, SALES_FEED, STAGING_TABLES, TABLES
 from tillhouse.session import build_session, literal_table
 from tillhouse.sources.delivery import Delivery
@@ -112,8 +112,7 @@ def _compact(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run Spark SQL on the tables and the report views."""
     tables = Snapshot(warehouse.spark, warehouse.root)
-    for name in tables.tables:
-        tables[name].createOrReplaceTempView(name)
+    publish_tables(tables)
     publish_views(tables)
     return warehouse.spark.sql(args.statement)
 

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import catalogue_margin
 from tillhouse.functions.times import now
 from tillhouse.loading import audits, preparation
 from tillhouse.loading.batch import load_staged
@@ -14,16 +13,8 @@ from tillhouse.loading.ingest import HEADER_CHECKS, Binding, refresh_staging, re
 from tillhouse.loading.reading import staged_value
 from tillhouse.loading.screening import ID, rejects, screen
 from tillhouse.operators.merge import union_all
-from tillhouse.schema import (
-    ARRIVED_AT,
-    DATE_FEED,
-    FEEDS,
-    PRODUCT_FEED,
-    SALES_FEED,
-    STORE_FEED,
-    SUPPLIER_FEED,
-    Feed,
-)
+from tillhouse.reports.products import catalogue
+from tillhouse.schema import ARRIVED_AT, DATE_FEED, FEEDS, PRODUCT_FEED, SALES_FEED, STORE_FEED, SUPPLIER_FEED, Feed
 from tillhouse.sources.delivery import Delivery
 from tillhouse.sources.snapshot import Snapshot
 
@@ -122,10 +113,7 @@ def load_dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged products, and return the whole dimension with its catalogue margins."""
-    products = _load(spark, data_dir, PRODUCT_FEED)
-    columns: list[Column | str] = list(products.columns)
-    columns.insert(columns.index("unit_price_aud") + 1, catalogue_margin().alias("margin_pct"))
-    return products.select(*columns)
+    return catalogue(_load(spark, data_dir, PRODUCT_FEED))
 
 
 def load_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import failure_percent, small_percent
 from tillhouse.functions.text import match_key
 from tillhouse.functions.times import MICROS_PER_SECOND, micros_between, stamp
-from tillhouse.operators.periods import with_stretches
 from tillhouse.quality.checks import FAIL, PASS, WARN
 
 _STATUS_COUNTS = {"pass_count": PASS, "fail_count": FAIL, "warn_count": WARN}
@@ -101,27 +100,28 @@ def pass_rate(log: DataFrame) -> DataFrame:
 
 
 def failure_streaks(log: DataFrame) -> DataFrame:
-    """Incidents: unbroken stretches in which a check did not pass, and when each one cleared."""
-    order = ["run_datetime", "log_id"]
-    entries = log.withColumns(
-        {
-            "passed": _has_status(PASS),
-            "next_run": F.lead("run_datetime").over(Window.partitionBy(*_CHECK).orderBy(*order)),
-        }
-    )
-    streaks = (
-        with_stretches(entries, _CHECK, order, "passed")
-        .where(~F.col("passed"))
-        .groupBy(*_CHECK, "stretch")
+    """Incidents: unbroken stretches in which a check did not pass, and when each one cleared.
+
+    A streak and the pass that ends it have the same number of passes before them. That number is counted within each
+    day and carried over the daily totals, so no task holds a check's whole history.
+    """
+    passed, at, day = _has_status(PASS), F.col("run_datetime"), [*_CHECK, "day"]
+    entries = log.withColumn("day", at.cast("date"))
+    earlier_days = F.sum("passes").over(Window.partitionBy(*_CHECK).orderBy("day")) - F.col("passes")
+    carried = entries.groupBy(*day).agg(F.count_if(passed).alias("passes")).select(*day, earlier_days.alias("carried"))
+    earlier_that_day = F.count_if(passed).over(Window.partitionBy(*day).orderBy(at, "log_id")) - passed.cast("int")
+    return (
+        entries.join(carried, day)
+        .withColumn("passes_before", F.col("carried") + earlier_that_day)
+        .groupBy(*_CHECK, "passes_before")
         .agg(
-            F.min_by("log_id", F.struct(*order)).alias("first_log_id"),
-            F.min("run_datetime").alias("started_at"),
-            F.max("run_datetime").alias("last_seen_at"),
-            F.count("*").alias("run_count"),
-            F.max("records_failed").alias("peak_failed"),
-            F.max_by("next_run", F.struct(*order)).alias("cleared_at"),
+            F.min_by("log_id", F.struct(at, "log_id")).alias("first_log_id"),
+            F.min(at).alias("started_at"),
+            F.max(F.when(~passed, at)).alias("last_seen_at"),
+            F.count_if(~passed).alias("run_count"),
+            F.max(F.when(~passed, F.col("records_failed"))).alias("peak_failed"),
+            F.max(F.when(passed, at)).alias("cleared_at"),
         )
-    )
-    return streaks.select(
-        "first_log_id", *_CHECK, "started_at", "last_seen_at", "run_count", "peak_failed", "cleared_at"
+        .where(F.col("run_count") > 0)
+        .select("first_log_id", *_CHECK, "started_at", "last_seen_at", "run_count", "peak_failed", "cleared_at")
     )

@@ -19,6 +19,13 @@ from tillhouse.sources.scratch import checkpoint
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
+def catalogue(products: DataFrame) -> DataFrame:
+    """The product dimension with `margin_pct` after the price. It is computed on reading, so it is never stale."""
+    after_price = products.columns.index("unit_price_aud") + 1
+    margin = catalogue_margin().alias("margin_pct")
+    return products.select(*products.columns[:after_price], margin, *products.columns[after_price:])
+
+
 def product_performance(tables: Tables, lazy: bool = False) -> DataFrame:
     """Lifetime sales, margins, supplier and revenue rank of every product. Unsold products share the last rank.
 
@@ -168,12 +175,11 @@ def aged_sales(tables: Tables) -> DataFrame:
 def price_history(tables: Tables) -> DataFrame:
     """The stretches of selling days on which a product's most common price stayed the same.
 
-    After the first count a product has one row per day and price, and one more shuffle serves all that follows.
+    Two aggregations leave a product one row per day, and only then do its rows meet in one task.
     """
     transactions = F.sum("transactions").alias("transactions")
     daily = (
         sales_totals(tables, [], date=["full_date"], by=["product_key", "unit_price_aud"])
-        .repartition("product_key")
         .groupBy("product_key", "full_date")
         .agg(F.max_by("unit_price_aud", F.struct("transactions", "unit_price_aud")).alias("price"), transactions)
     )

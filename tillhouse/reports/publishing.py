@@ -12,14 +12,14 @@ from tillhouse.functions.times import year_month
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import union_all
 from tillhouse.quality.history import latest_results
-from tillhouse.reports.products import product_performance
+from tillhouse.reports.products import catalogue, product_performance
 from tillhouse.reports.sales import sales_monthly, sales_yoy
 from tillhouse.reports.star import sales_with, with_supplier
 from tillhouse.reports.stores import store_performance
 from tillhouse.reports.suppliers import supplier_analysis
 from tillhouse.reports.trends import seasonality
 from tillhouse.schema import REPORT, Table, Tables
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Version, Warehouse
 
 EXTRACT = "sales_extract"
 
@@ -42,6 +42,12 @@ VIEWS = {
 }
 
 
+def publish_tables(version: Version) -> None:
+    """Make every table of a warehouse available to the session's SQL under its own name."""
+    for name in version.tables:
+        (catalogue(version[name]) if name == "dim_product" else version[name]).createOrReplaceTempView(name)
+
+
 def publish_views(tables: Tables) -> None:
     """Create or replace the session's seven report views.
 

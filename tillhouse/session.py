@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The sketches have several hundred groups. Beyond the default of 128, Spark sorts the input instead of hashing.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A full load generates a few hundred classes, which the default cache would compile again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -12,7 +12,7 @@ from tillhouse.operators.labels import fold_labels, vocabulary
 from tillhouse.operators.merge import overwrite_columns
 from tillhouse.operators.numbering import highest_key
 from tillhouse.schema import ARRIVED_AT, DIM_PRODUCT, FACT_SALES, PRODUCT_FEED, SALES_FEED, STAGING, Feed, Field, Table
-from tillhouse.sources.delivery import Delivery, read_lines
+from tillhouse.sources.delivery import Delivery, file_pattern, read_lines
 from tillhouse.sources.filesystem import escape_glob
 from tillhouse.sources.warehouse import Step, Warehouse
 from tillhouse.streaming.runner import deliver_in_order, file_reader, maintain, read_staged
@@ -29,11 +29,12 @@ def land_files(warehouse: Warehouse, folder: str, feed: Feed = SALES_FEED, every
     """Append the records of each CSV file that appears in `folder` to the feed's raw table. Files must appear whole."""
     table = raw_table(feed)
 
-    def land(step: Step, lines: DataFrame) -> None:
-        records = Delivery(lines, step.scratch).by_declared_names(feed)
+    def land(step: Step, batch: DataFrame) -> None:
+        records = Delivery(batch, step.scratch).by_declared_names(feed)
         step.append(table, records.withColumn(ARRIVED_AT, stamp(now(step.spark))))
 
-    return maintain(warehouse, table, read_lines(file_reader(warehouse.spark), folder, feed), land, every=every)
+    lines = read_lines(file_reader(warehouse.spark), file_pattern(folder, feed), feed)
+    return maintain(warehouse, table, lines, land, every=every)
 
 
 def load_sales(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
