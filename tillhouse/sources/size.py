@@ -1,6 +1,6 @@
 """Telling whether a table is small enough to broadcast, without reading it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -9,6 +9,11 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that `rows` reads is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return source_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether all that `rows` reads is within the broadcast limit."""
+    return source_bytes(rows) <= broadcast_limit(rows.sparkSession)
