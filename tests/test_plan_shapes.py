@@ -62,5 +62,16 @@ def test_failed_rows_are_found_without_shuffling_the_sales(spark, sample_dir):
 
 
 def test_filters_reach_the_parquet_scans(spark, sample_dir):
-    assert "EqualTo(is_eofy_month,true)" in final_plan(QUERIES["eofy_vs_prior_year"](spark, sample_dir))
     assert "GreaterThan(quantity,0)" in final_plan(QUERIES["discount_response"](spark, sample_dir))
+
+
+@pytest.mark.parametrize("name", ["eofy_vs_prior_year", "reorder_points"])
+def test_a_report_on_some_days_hands_them_to_the_scan_of_the_sales(spark, sample_dir, name):
+    (scan,) = fact_scans(final_plan(QUERIES[name](spark, sample_dir)))
+    assert "In(date_key, [20" in scan.partition("PushedFilters")[2]
+
+
+def test_the_monthly_report_shuffles_no_calendar_or_store_labels_with_its_sums(spark, sample_dir):
+    plan = final_plan(QUERIES["sales_monthly"](spark, sample_dir))
+    groupings = re.findall(r"HashAggregate\(keys=\[([^\]]*)", plan)
+    assert groupings and not re.search("month_name|city", "".join(groupings))

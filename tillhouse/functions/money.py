@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(22,2)"
+CENT = Decimal("0.01")
 GST_RATE = Decimal("0.10")
 
 
@@ -51,6 +52,15 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.zeroifnull(F.sum(amounts)).cast(MONEY)
 
 
+def sum_in_cents(amount: Column | str) -> Column:
+    """Sum of a stored amount with two places, for passes over every sale; null when there is nothing to sum.
+
+    Whole cents add up faster than wide decimals and are a quarter of their size in a shuffle. The sum is exact, and
+    has room for 92 quadrillion dollars.
+    """
+    return (F.sum((_column(amount) * 100).cast("bigint")) * F.lit(CENT)).cast(MONEY)
+
+
 def catalogue_margin(price: str = "unit_price_aud", cost: str = "unit_cost_aud") -> Column:
     """Margin as a percentage of price; null at price 0, or when the cost is so high that it doesn't fit."""
     return small_percent(F.col(price) - F.col(cost), price)
@@ -59,7 +69,7 @@ def catalogue_margin(price: str = "unit_price_aud", cost: str = "unit_cost_aud")
 def derived_measures(tax_rate: Decimal = GST_RATE) -> dict[str, Column]:
     """What four of a sale's measures should be, each given its other stored values. Prices exclude tax."""
     exact = {
-        "net_unit_price": F.col("unit_price_aud") * (100 - F.col("discount_pct")) * F.lit(Decimal("0.01")),
+        "net_unit_price": F.col("unit_price_aud") * (100 - F.col("discount_pct")) * F.lit(CENT),
         "revenue_aud": F.col("net_unit_price") * F.col("quantity"),
         "gross_profit_aud": F.col("revenue_aud") - F.col("cost_aud"),
         "gst_aud": F.col("revenue_aud") * F.lit(tax_rate),

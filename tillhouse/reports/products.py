@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import first_match
-from tillhouse.functions.money import MONEY, catalogue_margin, quotient, small_percent, total
+from tillhouse.functions.money import MONEY, catalogue_margin, quotient, small_percent, sum_in_cents, total
 from tillhouse.operators.periods import with_stretches
 from tillhouse.operators.ranking import cumulative_from_top, dense_rank_by
-from tillhouse.reports.star import gross_margin, per_sale, sales_totals, sales_with, with_supplier
+from tillhouse.reports.star import gross_margin, per_sale, sales_on, sales_totals, sales_with, with_supplier
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import checkpoint
 
@@ -36,7 +36,8 @@ def product_performance(tables: Tables, lazy: bool = False) -> DataFrame:
         .groupBy("product_key")
         .agg(
             F.count("*").alias("transactions"),
-            *(F.sum(name).alias(name) for name in ("quantity", "revenue_aud", "gross_profit_aud", "discount_pct")),
+            F.sum("quantity").alias("quantity"),
+            *(sum_in_cents(name).alias(name) for name in ("revenue_aud", "gross_profit_aud", "discount_pct")),
             F.min("net_unit_price").alias("min_selling_price"),
             F.max("net_unit_price").alias("max_selling_price"),
         )
@@ -166,10 +167,18 @@ def dormant_products(tables: Tables, recent_days: int = 90) -> DataFrame:
     )
 
 
-def aged_sales(tables: Tables) -> DataFrame:
-    """The dated sales of a positive quantity, with their `age` in days before the latest of them."""
-    sales = sales_with(tables, date=["full_date"], sales=tables["fact_sales"].where(F.col("quantity") > 0))
-    return sales.withColumn("age", F.datediff(sales.agg(F.max("full_date")).scalar(), "full_date"))
+def aged_sales(tables: Tables, within_days: int | None = None) -> DataFrame:
+    """The dated sales of a positive quantity, with their `age` in days before the latest of them.
+
+    With `within_days`, only the sales of a lower age are read.
+    """
+
+    def dated(sales: DataFrame) -> DataFrame:
+        return sales_with(tables, date=["full_date"], sales=sales.where(F.col("quantity") > 0))
+
+    every_sale = dated(tables["fact_sales"])
+    age = F.lit(every_sale.agg(F.max(F.unix_date("full_date"))).first()[0]) - F.unix_date("full_date")
+    return (every_sale if within_days is None else dated(sales_on(tables, age < within_days))).withColumn("age", age)
 
 
 def price_history(tables: Tables) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.logic import first_match
 from tillhouse.functions.money import MONEY, derived_measures, growth_percent, percent, total
 from tillhouse.operators.periods import prior_year
-from tillhouse.reports.star import by_grain, gross_margin, per_sale, sales_totals, sales_with, totals
-from tillhouse.schema import Tables
+from tillhouse.reports.star import by_grain, coarsened, gross_margin, per_sale, sales_totals, sales_with, totals
+from tillhouse.schema import DIM_DATE, DIM_STORE, Tables
 
 _PROFIT = ["revenue_aud", "gross_profit_aud"]
 
@@ -20,7 +20,10 @@ def sales_monthly(tables: Tables) -> DataFrame:
     sale = ["channel", "payment_method"]
     money = ["revenue_aud", "cost_aud", "gross_profit_aud", "gst_aud"]
     amounts = ["quantity", *money, "discount_pct", "net_unit_price"]
-    return sales_totals(tables, amounts, date=date, store=store, product=product, by=sale).select(
+    sales = coarsened(coarsened(tables["fact_sales"], tables, DIM_DATE, date), tables, DIM_STORE, store)
+    cells = sales_totals(tables, amounts, product=product, by=["date_key", "store_key", *sale], sales=sales)
+    described = cells.join(tables["dim_date"], "date_key").join(tables["dim_store"], "store_key")
+    return described.select(
         *date,
         *store,
         *product,

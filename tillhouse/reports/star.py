@@ -2,17 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY, percent, quotient
+from tillhouse.functions.money import MONEY, percent, quotient, sum_in_cents
 from tillhouse.functions.text import match_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, Tables
+from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, Table, Tables
 from tillhouse.sources.size import is_small
 
 Columns = Sequence[Column | str]
 
+_STORED_TYPES = {field.type for field in FACT_SALES.fields}
+
+
+def sales_on(tables: Tables, days: Column | str) -> DataFrame:
+    """The sales on the calendar rows that satisfy the condition `days`.
+
+    The keys, one per day, are handed to the scan as constants, which lets Parquet skip the row groups of other days.
+    """
+    keys = tables[DIM_DATE.name].where(days).select(DIM_DATE.key).collect()
+    return tables[FACT_SALES.name].where(F.col(DIM_DATE.key).isin([key for (key,) in keys]))
+
 
 def sales_with(
     tables: Tables,
@@ -56,14 +67,31 @@ def sales_totals(
     return totals(described, [*other_keys, *product], amounts)
 
 
+def coarsened(sales: DataFrame, tables: Tables, dimension: Table, columns: Sequence[str]) -> DataFrame:
+    """Give one key to all sales whose rows of the calendar or the stores agree in `columns`: the lowest of their keys.
+
+    Grouping by that key and looking the columns up afterwards keeps a long list of labels out of the shuffle.
+    """
+    key = dimension.key
+    lowest = tables[dimension.name].select(key, F.min(key).over(Window.partitionBy(*columns)).alias("_lowest"))
+    return lookup(sales, lowest, key).drop(key).withColumnRenamed("_lowest", key)
+
+
 def totals(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ("revenue_aud",)) -> DataFrame:
     """Sum sales, or earlier totals, by `keys` into `transactions` and `amounts`, which keep their names."""
     types = dict(rows.dtypes)
     count = F.sum("transactions") if "transactions" in types else F.count("*")
-    sums = [F.sum(name).cast(MONEY if "decimal" in types[name] else "bigint").alias(name) for name in amounts]
+    sums = [_sum(name, types[name]).alias(name) for name in amounts]
     return rows.groupBy(*keys).agg(count.alias("transactions"), *sums)
 
 
+def _sum(name: str, sql_type: str) -> Column:
+    """Only what fits a stored column is summed in cents. Derived amounts and earlier totals may be far larger."""
+    if not sql_type.startswith("decimal"):
+        return F.sum(name)
+    return sum_in_cents(name) if sql_type in _STORED_TYPES else F.sum(name).cast(MONEY)
+
+
 def with_supplier(rows: DataFrame, tables: Tables, columns: Columns, how: str = "left") -> DataFrame:
     """Add columns of the supplier that a row's `supplier_id` names. The link is by business id and isn't enforced."""
     supplier = match_key("supplier_id").alias("_supplier")

@@ -93,8 +93,7 @@ def reorder_points(tables: Tables, recent_days: int = 90) -> DataFrame:
     included. Without a known lead time of zero or more, both are null.
     """
     demand = (
-        aged_sales(tables)
-        .where(F.col("age") < recent_days)
+        aged_sales(tables, recent_days)
         .groupBy("product_key", "age")
         .agg(F.sum("quantity").cast("decimal(18,0)").alias("units"))
         .groupBy("product_key")

@@ -7,7 +7,7 @@ from tillhouse.functions.logic import first_match
 from tillhouse.functions.money import MONEY, growth_percent, quotient
 from tillhouse.functions.times import month_position
 from tillhouse.operators.periods import prior_year, trailing
-from tillhouse.reports.star import per_sale, sales_totals
+from tillhouse.reports.star import per_sale, sales_on, sales_totals
 from tillhouse.schema import Tables
 
 
@@ -62,9 +62,9 @@ def rolling_days(tables: Tables) -> DataFrame:
 
 def eofy_vs_prior_year(tables: Tables) -> DataFrame:
     """Revenue in the financial year's closing month against the year before, by category and state."""
-    yearly = sales_totals(tables, date=["year", "is_eofy_month"], store=["state"], product=["category"])
-    closing = yearly.where("is_eofy_month").withColumn("prior", prior_year("revenue_aud", ["category", "state"]))
-    return closing.select(
+    closing = sales_on(tables, "is_eofy_month")
+    yearly = sales_totals(tables, date=["year"], store=["state"], product=["category"], sales=closing)
+    return yearly.withColumn("prior", prior_year("revenue_aud", ["category", "state"])).select(
         "year",
         "category",
         "state",

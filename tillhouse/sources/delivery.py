@@ -126,10 +126,12 @@ class Delivery:
         return records.withColumn("fields", F.split("line", pattern)).selectExpr("file_name", *values)
 
     def _bind(self, feed: Feed, layouts: DataFrame, defaults: bool) -> DataFrame:
-        records = self._records(feed, layouts.select("path", "file_name", "header_place", "positions"))
+        # Indexes are worked out per file. Per line, they make the generated code too long for the JVM to compile.
+        indexes = [f"positions[{index}] - 1 AS {name}_index" for index, name in enumerate(feed.columns)]
+        records = self._records(feed, layouts.selectExpr("path", "file_name", "header_place", *indexes))
         values, defaulted = [], []
-        for index, field in enumerate(feed.fields):
-            value, is_absent = _field(f"positions[{index}] - 1"), f"positions[{index}] = 0"
+        for field in feed.fields:
+            value, is_absent = _field(f"{field.name}_index"), f"{field.name}_index < 0"
             if defaults and field.default is not None:
                 value = f"if({is_absent}, '{field.default}', {value})"
                 defaulted.append(f"if({is_absent}, '{field.name}', NULL)")
@@ -143,16 +145,11 @@ class Delivery:
         return lookup(lines, files, "path").where(F.col("place") != F.col("header_place"))
 
     def _with_fields(self, rows: DataFrame, line: str, feed: Feed) -> DataFrame:
-        """Add `fields`. Only lines with a quote need the CSV parser; splitting the rest is faster."""
+        """Add the array `fields`, which is as long as the feed's widest header."""
         width = self._shapes[feed.name][1] if feed.name in self._shapes else 1
         schema = ", ".join(f"f{index} string" for index in range(width))
-        quoted = F.col(line).contains('"')
-        parsed = F.expr("array(" + ", ".join(f"parsed.f{index}" for index in range(width)) + ")")
-        return (
-            rows.withColumn("parsed", F.from_csv(F.when(quoted, F.col(line)), schema, _CSV_OPTIONS))
-            .withColumn("fields", F.when(quoted, parsed).otherwise(F.split(line, ",")))
-            .drop("parsed")
-        )
+        parsed = rows.withColumn("fields", F.from_csv(line, schema, _CSV_OPTIONS))
+        return parsed.withColumn("fields", F.array("fields.*"))
 
 
 def _positions(wanted: list[str]) -> Column:
