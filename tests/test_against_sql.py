@@ -10,7 +10,7 @@ from tillhouse import crosscheck
 from tillhouse.catalog import QUERIES
 from tillhouse.session import side_by_side
 
-# Queries whose new keys and stamps SQL can't predict: the statement for the other columns, and the ones left out.
+# Queries with new keys, stamps or declarations that SQL can't know: the statement for the rest, and those columns.
 PARTLY_STATED = {
     "load_dim_supplier": ("merged_suppliers", ["supplier_key", "dw_insert_datetime"]),
     "load_dim_product": ("merged_products", ["product_key", "dw_insert_datetime"]),
@@ -18,6 +18,7 @@ PARTLY_STATED = {
     "load_fact_sales": ("inserted_sales", ["sale_key", "dw_insert_datetime"]),
     "stream_load_fact_sales": ("streamed_sales", ["sale_key"]),
     "stream_product_upsert": ("upserted_products", ["product_key"]),
+    "data_dictionary": ("column_ranges", ["data_type", "role", "required", "max_length"]),
 }
 STATED = {name: (name, []) for name in QUERIES if name in crosscheck.names()} | PARTLY_STATED
 

@@ -23,6 +23,8 @@ ONE_PASS_REPORTS = [
     "selling_price_history",
     "revenue_bridge",
     "calendar_gaps",
+    "supplier_returns",
+    "store_trading_gaps",
 ]
 
 

@@ -1,14 +1,19 @@
 import logging
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from tests.builders import EARLIER, RUN_TIME, day, dimensions, log_entry, product, sale, supplier
+from tests.builders import EARLIER, RUN_TIME, day, dimensions, log_entry, product, sale, staged, supplier
 from tests.comparison import final_plan, rows
 from tillhouse.quality.audits import calendar_gaps
 from tillhouse.quality.checks import WARN, Check, Parent, Rows, evaluate, failed_rows
+from tillhouse.quality.coverage import trading_gaps, view_reconciliation
+from tillhouse.quality.dictionary import data_dictionary
+from tillhouse.quality.drift import sales_drift
 from tillhouse.quality.drill import STANDARD_FAULTS, fault_drill, faulty_clones
 from tillhouse.quality.history import failure_streaks, latest_results, recent_summary
 from tillhouse.quality.suite import run_checks
-from tillhouse.schema import DIM_STORE, FACT_SALES
+from tillhouse.reports.publishing import publish_views, tie_out
+from tillhouse.schema import DIM_STORE, FACT_SALES, SALES_FEED
+from tillhouse.sources.snapshot import Snapshot
 
 OUTCOME = ["check_no", "status", "records_checked", "records_failed"]
 
@@ -114,3 +119,37 @@ def test_a_gap_across_a_year_end_counts_every_key_in_its_range(snapshot_of):
     sales = [sale(n, date_key=key) for n, key in enumerate([20231230, 20231231, 20231340, 20240101])]
     gaps = calendar_gaps(snapshot_of(dim_date=[day(20231230), day(20240102)], fact_sales=sales))
     assert rows(gaps, "problem", "day_count", "sale_count", "revenue_aud") == [("missing", 2, 3, "30.00")]
+
+
+def test_the_reconciliation_arrives_at_the_totals_of_the_published_views(spark, awkward_dir):
+    tables = Snapshot(spark, awkward_dir)
+    publish_views(tables)
+    reconciled = view_reconciliation(tables).collect()
+    published = {view.view_name: view.control_total for view in tie_out(spark).collect()}
+    assert len(reconciled) == 5
+    for name, stored, reported, *dropped in reconciled:
+        assert reported == published[name] == stored - sum(dropped) != stored
+
+
+def test_only_an_unlikely_silence_is_a_trading_gap(snapshot_of):
+    days = [20240101, 20240103, 20240110]
+    sold = [sale(key, date_key=days[key % 3]) for key in range(10)]
+    tables = snapshot_of(**dimensions() | {"dim_date": [day(key) for key in days]}, fact_sales=sold)
+    assert rows(trading_gaps(tables)) == [("S1", date(2024, 1, 4), date(2024, 1, 9), 6, "6.00", "60.00")]
+
+
+def test_cents_sent_for_dollars_show_as_drift_but_a_new_spelling_does_not(snapshot_of):
+    sent = [sale(1, revenue_aud=1000), *(sale(key, channel="COUNTER ") for key in range(3))]
+    tables = snapshot_of(fact_sales=[sale(1), sale(2)], stg_sales=[staged(SALES_FEED, row) for row in sent])
+    drift = sales_drift(tables)
+    assert rows(drift.where("shift_pct > 0")) == [("revenue_aud", "25.00", "WARN", 1, "8", "100.00", "75.00")]
+    assert drift.where("status = 'PASS'").count() == 6
+
+
+def test_the_dictionary_gives_each_column_its_declared_role(snapshot_of):
+    entries = data_dictionary(snapshot_of(fact_sales=[sale(9), sale(10, payment_method=None)]), [FACT_SALES])
+    described = {entry[0]: entry[1:] for entry in rows(entries.drop("table_name"))}
+    assert described["sale_key"] == ("bigint", "primary_key", True, None, 2, 0, "9", "10")
+    assert described["sale_id"] == ("string", "business_id", True, 20, 2, 0, "T10", "T9")
+    assert described["payment_method"] == ("string", "label", False, 50, 2, 1, "Cash", "Cash")
+    assert [described[name][1] for name in ("store_key", "quantity")] == ["foreign_key", "value"]

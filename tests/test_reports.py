@@ -2,10 +2,10 @@
 
 import pytest
 
-from tests.builders import day, dimensions, product, sale, store, supplier
+from tests.builders import day, dimensions, product, sale, staged, store, supplier
 from tests.comparison import rows
-from tillhouse.reports import products, publishing, sales, stores, suppliers, trends
-from tillhouse.schema import DIM_DATE
+from tillhouse.reports import pricing, products, publishing, sales, stores, suppliers, trends
+from tillhouse.schema import DIM_DATE, PRODUCT_FEED
 
 
 @pytest.fixture
@@ -74,7 +74,7 @@ def test_the_bridge_leads_from_last_years_revenue_to_this_years(snapshot_of):
     ]
     catalogue = [product(key) for key in (1, 2, 3)]
     tables = snapshot_of(dim_date=[day(20230101), day(20240101)], dim_product=catalogue, fact_sales=sold)
-    assert rows(products.revenue_bridge(tables)) == [(2024, "Toys", "107.00", "12.00", "20.00", "-5.00", "134.00")]
+    assert rows(pricing.revenue_bridge(tables)) == [(2024, "Toys", "107.00", "12.00", "20.00", "-5.00", "134.00")]
 
 
 def test_steady_demand_needs_no_safety_stock_but_idle_days_do(takings):
@@ -127,3 +127,27 @@ def test_an_export_has_a_folder_per_month_and_replaces_the_one_before(warehouse_
         step.create(DIM_DATE)
     assert len(publishing.export_sales(warehouse)) == 1
     assert rows(warehouse["sales_extract"], "sale_key", "year") == [(0, None), (1, None), (2, None)]
+
+
+def test_a_price_change_is_valued_at_the_last_years_units(snapshot_of):
+    days = [20230101, 20230102, 20240101]
+    resent = [product(1, unit_price_aud="12", unit_cost_aud="6.50"), product(2), product(3, unit_cost_aud="11")]
+    tables = snapshot_of(
+        dim_date=[day(key) for key in days],
+        dim_product=[product(1), product(2), product(3)],
+        stg_product=[staged(PRODUCT_FEED, row) for row in (*resent, product(4))],
+        fact_sales=[*(sale(key, date_key=key, quantity=5) for key in days), sale(1, quantity=-1)],
+    )
+    columns = ["product_id", "new_margin_pct", "recent_units", "revenue_change_aud", "profit_change_aud"]
+    assert rows(pricing.price_change_impact(tables), *columns) == [
+        ("P1", "45.83", 10, "20.00", "15.00"),
+        ("P3", "-10.00", 0, "0.00", "0.00"),
+    ]
+
+
+def test_returns_reach_their_supplier_under_any_spelling_of_its_id(snapshot_of):
+    tables = snapshot_of(
+        **dimensions() | {"dim_product": [product(1), product(2, supplier_id="m1 "), product(3, supplier_id=None)]},
+        fact_sales=[sale(1, quantity=8), sale(2, product_key=2, quantity=-1, revenue_aud=-10), sale(3, product_key=3)],
+    )
+    assert rows(suppliers.supplier_returns(tables)) == [("M1", "Maker 1", "FY2023/24", 2, 8, 1, "10.00", "12.50")]

@@ -61,7 +61,7 @@ def control_totals(tables: Tables) -> DataFrame:
     return daily.withColumn("share_of_day_pct", small_percent("row_count", rows_of_day))
 
 
-def _resent(tables: Tables, feed: Feed) -> DataFrame:
+def resent_rows(tables: Tables, feed: Feed) -> DataFrame:
     """Pair each `stored` row with the last valid row `sent` for its id, as read."""
     offered = tables[feed.staging.name].withColumn(ID, staged_id(feed))
     valid = offered.where(is_valid(feed))
@@ -84,7 +84,7 @@ def ignored_changes(tables: Tables, feed: Feed) -> DataFrame:
         )
 
     fixed = [field for field in feed.fields[1:] if field.name not in feed.overwrites]
-    compared = _resent(tables, feed).select(
+    compared = resent_rows(tables, feed).select(
         F.lit(feed.target.name).alias("table_name"),
         F.col(f"stored.{feed.target.business_id}").alias("business_id"),
         F.inline(F.array(*map(comparison, fixed))),
@@ -96,7 +96,7 @@ def ignored_corrections(tables: Tables) -> DataFrame:
     """Stored sales that were sent again with another date or other amounts, which an append-only load ignores."""
     figures = [field.stored_name for field in SALES_FEED.fields if field.type != "string"]
     differing = [F.when(F.col(f"sent.{name}") != F.col(f"stored.{name}"), name) for name in figures]
-    compared = _resent(tables, SALES_FEED).select(
+    compared = resent_rows(tables, SALES_FEED).select(
         "stored.sale_key",
         "stored.sale_id",
         F.concat_ws(",", *differing).alias("changed_columns"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import audits, history
+from tillhouse.quality import audits, coverage, dictionary, drift, history
 from tillhouse.quality.checks import failed_rows
 from tillhouse.quality.drill import fault_drill
 from tillhouse.quality.suite import run_checks
@@ -25,6 +25,11 @@ def dq_staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.check_staged_sales(Snapshot(spark, data_dir))
 
 
+def staged_sales_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which columns the staged sales are distributed unlike the stored ones."""
+    return drift.sales_drift(Snapshot(spark, data_dir))
+
+
 def dq_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored sales behind each failed check."""
     return failed_rows(Snapshot(spark, data_dir), FACT_SALES).select(
@@ -85,3 +90,18 @@ def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late each month's sales were loaded."""
     return audits.load_delays(Snapshot(spark, data_dir))
+
+
+def store_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the unlikely stretches in which a store has no sales, which point to lost uploads."""
+    return coverage.trading_gaps(Snapshot(spark, data_dir))
+
+
+def view_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the stored revenue that each view leaves out."""
+    return coverage.view_reconciliation(Snapshot(spark, data_dir))
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe every warehouse column: its type, role and constraints, its nulls and its range."""
+    return dictionary.data_dictionary(Snapshot(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Products: lifetime sales, ranks, dormancy and prices.
+"""Products: lifetime sales, ranks and dormancy.
 
 The catalogue grows with the business and one product may carry a large share of all sales. So sales are summed by
 product before they are joined, and nothing sorts the whole catalogue in one task.
@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import first_match
-from tillhouse.functions.money import MONEY, catalogue_margin, quotient, small_percent, sum_in_cents, total
-from tillhouse.operators.periods import with_stretches
+from tillhouse.functions.money import MONEY, catalogue_margin, small_percent, sum_in_cents
 from tillhouse.operators.ranking import cumulative_from_top, dense_rank_by
-from tillhouse.reports.star import gross_margin, per_sale, sales_on, sales_totals, sales_with, with_supplier
+from tillhouse.reports.star import aged_sales, gross_margin, per_sale, sales_totals, with_supplier
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import checkpoint
 
@@ -101,46 +100,6 @@ def revenue_pareto(tables: Tables) -> DataFrame:
     )
 
 
-def revenue_bridge(tables: Tables) -> DataFrame:
-    """Split each category's change in revenue from the year before into price, volume and range effects.
-
-    For a product with positive units in both years, the change in units at last year's mean price is volume, and the
-    rest is price. Any other product's change is range: it was launched or dropped. The three add up exactly. A row
-    needs sales in both years.
-    """
-    this_year = F.col("shift") == 0
-    # Entering every year again as the next one's prior also gives dropped products a row.
-    paired = (
-        sales_totals(tables, ["quantity", "revenue_aud"], date=["year"], by=["product_key"])
-        .join(tables["dim_product"].select("product_key", "category"), "product_key")
-        .withColumn("shift", F.explode(F.lit([0, 1])))
-        .groupBy("product_key", "category", (F.col("year") + F.col("shift")).alias("year"))
-        .agg(
-            F.sum(F.when(this_year, F.col("quantity"))).alias("units"),
-            F.sum(F.when(~this_year, F.col("quantity"))).alias("prior_units"),
-            total("revenue_aud", where=this_year).alias("revenue"),
-            total("revenue_aud", where=~this_year).alias("prior"),
-        )
-    )
-    continued = F.least(F.zeroifnull("units"), F.zeroifnull("prior_units")) > 0
-    change = F.col("revenue") - F.col("prior")
-    volume = quotient((F.col("units") - F.col("prior_units")) * F.col("prior"), "prior_units")
-    return (
-        paired.groupBy("year", "category")
-        .agg(
-            total("prior").alias("prior_year_revenue"),
-            total(change - volume, where=continued).alias("price_effect_aud"),
-            total(volume, where=continued).alias("volume_effect_aud"),
-            total(change, where=~continued).alias("range_effect_aud"),
-            total("revenue").alias("revenue_aud"),
-            (F.least(F.count("units"), F.count("prior_units")) > 0).alias("sold_in_both"),
-        )
-        .where("sold_in_both")
-        .drop("sold_in_both")
-        .withColumn("year", F.col("year").cast("smallint"))
-    )
-
-
 def dormant_products(tables: Tables, recent_days: int = 90) -> DataFrame:
     """Products whose active flag disagrees with their trade in the `recent_days` up to the latest sale."""
     trade = (
@@ -165,45 +124,3 @@ def dormant_products(tables: Tables, recent_days: int = 90) -> DataFrame:
         .where(F.col("finding").isNotNull())
         .select("product_id", "category", "finding", "last_sold", "idle_days", "recent_sales")
     )
-
-
-def aged_sales(tables: Tables, within_days: int | None = None) -> DataFrame:
-    """The dated sales of a positive quantity, with their `age` in days before the latest of them.
-
-    With `within_days`, only the sales of a lower age are read.
-    """
-
-    def dated(sales: DataFrame) -> DataFrame:
-        return sales_with(tables, date=["full_date"], sales=sales.where(F.col("quantity") > 0))
-
-    every_sale = dated(tables["fact_sales"])
-    age = F.lit(every_sale.agg(F.max(F.unix_date("full_date"))).first()[0]) - F.unix_date("full_date")
-    return (every_sale if within_days is None else dated(sales_on(tables, age < within_days))).withColumn("age", age)
-
-
-def price_history(tables: Tables) -> DataFrame:
-    """The stretches of selling days on which a product's most common price stayed the same.
-
-    Two aggregations leave a product one row per day, and only then do its rows meet in one task.
-    """
-    transactions = F.sum("transactions").alias("transactions")
-    daily = (
-        sales_totals(tables, [], date=["full_date"], by=["product_key", "unit_price_aud"])
-        .groupBy("product_key", "full_date")
-        .agg(F.max_by("unit_price_aud", F.struct("transactions", "unit_price_aud")).alias("price"), transactions)
-    )
-    stretches = (
-        with_stretches(daily, ["product_key"], ["full_date"], "price")
-        .groupBy("product_key", "stretch", "price")
-        .agg(F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date"), transactions)
-    )
-    in_order = Window.partitionBy("product_key").orderBy("first_date")
-    return stretches.join(tables["dim_product"].select("product_key", "product_id"), "product_key").select(
-        "product_id",
-        "first_date",
-        "last_date",
-        F.col("price").alias("unit_price_aud"),
-        F.lag("price").over(in_order).alias("previous_price_aud"),
-        "transactions",
-        F.lead("price").over(in_order).isNull().alias("is_current"),
-    )

@@ -18,25 +18,26 @@ from tillhouse.reports.star import sales_with, with_supplier
 from tillhouse.reports.stores import store_performance
 from tillhouse.reports.suppliers import supplier_analysis
 from tillhouse.reports.trends import seasonality
-from tillhouse.schema import REPORT, Table, Tables
+from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, REPORT, Table, Tables
 from tillhouse.sources.warehouse import Version, Warehouse
 
 EXTRACT = "sales_extract"
 
 
 class View(NamedTuple):
-    """A report, and the column whose sum ties it out."""
+    """A report, the column whose sum ties it out, and for a revenue report the dimensions that a sale must be in."""
 
     report: Callable[[Tables], DataFrame]
     control_column: str
+    needs: tuple[Table, ...] = ()
 
 
 VIEWS = {
-    "vw_sales_monthly": View(sales_monthly, "total_revenue_aud"),
-    "vw_sales_yoy": View(sales_yoy, "current_revenue"),
-    "vw_product_performance": View(partial(product_performance, lazy=True), "total_revenue_aud"),
-    "vw_store_performance": View(store_performance, "total_revenue_aud"),
-    "vw_seasonality": View(seasonality, "revenue_aud"),
+    "vw_sales_monthly": View(sales_monthly, "total_revenue_aud", (DIM_DATE, DIM_PRODUCT, DIM_STORE)),
+    "vw_sales_yoy": View(sales_yoy, "current_revenue", (DIM_DATE, DIM_PRODUCT, DIM_STORE)),
+    "vw_product_performance": View(partial(product_performance, lazy=True), "total_revenue_aud", (DIM_PRODUCT,)),
+    "vw_store_performance": View(store_performance, "total_revenue_aud", (DIM_STORE,)),
+    "vw_seasonality": View(seasonality, "revenue_aud", (DIM_DATE, DIM_PRODUCT)),
     "vw_supplier_analysis": View(supplier_analysis, "total_cost_aud"),
     "vw_dq_latest_results": View(lambda tables: latest_results(tables["dq_log"]), "records_failed"),
 }

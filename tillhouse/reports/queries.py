@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.reports import estimates, products, publishing, sales, stores, suppliers, trends
+from tillhouse.reports import estimates, pricing, products, publishing, sales, stores, suppliers, trends
 from tillhouse.sources.snapshot import Snapshot
 
 
@@ -103,7 +103,7 @@ def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's yearly change in revenue, split into price, volume and range effects."""
-    return products.revenue_bridge(Snapshot(spark, data_dir))
+    return pricing.revenue_bridge(Snapshot(spark, data_dir))
 
 
 def dormant_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,12 @@ def dormant_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selling_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price history, recovered from its sales."""
-    return products.price_history(Snapshot(spark, data_dir))
+    return pricing.price_history(Snapshot(spark, data_dir))
+
+
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged changes of price and cost, valued at the last year's demand."""
+    return pricing.price_change_impact(Snapshot(spark, data_dir))
 
 
 def supplier_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +136,11 @@ def supplier_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.supplier_risk_score(Snapshot(spark, data_dir))
 
 
+def supplier_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units, refunds and return rate of each supplier by financial year."""
+    return suppliers.supplier_returns(Snapshot(spark, data_dir))
+
+
 def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock at which to reorder each selling product, given its demand and its supplier's lead time."""
     return suppliers.reorder_points(Snapshot(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Suppliers: volume, margin, risk and the stock that their lead times call for."""
+"""Suppliers: volume, margin, risk, returns and the stock that their lead times call for."""
 
 from decimal import Decimal
 
@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import first_match
 from tillhouse.functions.money import MONEY, percent, quotient, total
-from tillhouse.reports.products import aged_sales
-from tillhouse.reports.star import gross_margin, sales_totals, with_supplier
+from tillhouse.reports.star import aged_sales, gross_margin, sales_totals, totals, with_supplier
 from tillhouse.schema import Tables
 
 # The lowest reliability score of each risk category, and the longest lead time of each band in days.
@@ -86,6 +85,24 @@ def supplier_risk_score(tables: Tables) -> DataFrame:
     )
 
 
+def supplier_returns(tables: Tables) -> DataFrame:
+    """How much of each supplier's goods came back, by financial year. A return is a sale of a negative quantity."""
+    units = F.col("quantity").cast("bigint")
+    amounts = {
+        "units_sold": F.greatest(units, F.lit(0)),
+        "units_returned": F.greatest(-units, F.lit(0)),
+        "refunded_aud": F.when(units < 0, -F.col("revenue_aud")).otherwise(0),
+    }
+    sales = tables["fact_sales"].withColumns(amounts)
+    by_id = sales_totals(tables, list(amounts), date=["financial_year"], product=["supplier_id"], sales=sales)
+    matched = with_supplier(by_id, tables, [F.col("supplier_id").alias("stored_id"), "supplier_name"], "inner")
+    return (
+        totals(matched, ["stored_id", "supplier_name", "financial_year"], list(amounts))
+        .withColumnRenamed("stored_id", "supplier_id")
+        .withColumn("return_rate_pct", percent("units_returned", "units_sold"))
+    )
+
+
 def reorder_points(tables: Tables, recent_days: int = 90) -> DataFrame:
     """The stock at which to reorder each active product that sold in the `recent_days` up to the latest sale.
 
