@@ -3,7 +3,9 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.awkward import awkward_tables
 from tests.builders import write_snapshot
@@ -13,6 +15,8 @@ from tillhouse.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparison")
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -23,7 +27,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "20",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -49,6 +53,19 @@ def no_broadcast(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def dying_tasks(monkeypatch) -> None:
+    """Make every task that writes die once after handing over its rows, as if its executor were lost."""
+    writer = DataFrame.write
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: writer.fget(rows.mapInArrow(die_once, rows.schema))))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

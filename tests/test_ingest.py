@@ -66,6 +66,14 @@ def test_whatever_a_csv_writer_writes_is_read_back(warehouse, deliver, quoting):
     assert rows(warehouse["stg_sales"].fillna(""), *SALES_FEED.columns[:3]) == sorted(map(tuple, records))
 
 
+def test_a_runaway_line_loses_its_surplus_fields_and_nothing_else(warehouse, deliver):
+    commas = "," * 30_000
+    folder = deliver({"sales.csv": f'sale_id,channel\nA,Web{commas}\n"B""{commas}",App{commas}\n"C{commas}"\n'})
+    refresh_staging(warehouse, folder, [SALES_FEED])
+    expected = [("A", "Web"), (f'B"{commas}', "App"), (f"C{commas}", None)]
+    assert rows(warehouse["stg_sales"], "sale_id", "channel") == expected
+
+
 def test_a_large_file_is_read_by_many_tasks(warehouse, deliver, configure):
     configure("spark.sql.files.maxPartitionBytes", 4096)
     folder = deliver({"sales.csv": "quantity,sale_id\n" + "".join(f"{n},T{n}\n" for n in range(3_000))})

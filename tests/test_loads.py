@@ -7,7 +7,9 @@ from tests.comparison import assert_matches_sql, rows
 from tillhouse.loading.batch import Load, load_staged
 from tillhouse.loading.calendar import calendar
 from tillhouse.operators.constraints import ConstraintViolation
+from tillhouse.operators.numbering import highest_key
 from tillhouse.schema import DATE_FEED, PRODUCT_FEED, SALES_FEED, STORE_FEED, SUPPLIER_FEED, Feed
+from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.warehouse import Warehouse
 
 LATER = ARRIVAL + timedelta(seconds=1)
@@ -114,6 +116,15 @@ def test_a_flood_of_copies_on_one_product_loads_the_same_through_salted_shuffles
     assert rows(written, "sale_key") == [(key,) for key in range(101, 101 + written.count())]
 
 
+def test_tasks_that_die_while_writing_leave_no_gap_and_no_double(spark, awkward_dir, no_broadcast, dying_tasks):
+    warehouse = Snapshot(spark, awkward_dir).working_copy()
+    last_key = highest_key(warehouse["fact_sales"], "sale_key")
+    written = load(warehouse, SALES_FEED).written
+    assert_matches_sql(written, "inserted_sales", awkward_dir, ["sale_key", "dw_insert_datetime"])
+    assert_matches_sql(warehouse["rejected_sales"], "sales_load_rejects", awkward_dir)
+    assert rows(written, "sale_key") == [(last_key + 1 + n,) for n in range(written.count())]
+
+
 def test_the_calendar_agrees_with_python_across_year_ends(spark):
     derived = calendar(spark, date(1999, 6, 1), date(2001, 1, 31), holidays=[(4, 25)]).collect()
     assert len(derived) == 611

@@ -131,11 +131,11 @@ def test_the_reconciliation_arrives_at_the_totals_of_the_published_views(spark,
         assert reported == published[name] == stored - sum(dropped) != stored
 
 
-def test_only_an_unlikely_silence_is_a_trading_gap(snapshot_of):
-    days = [20240101, 20240103, 20240110]
-    sold = [sale(key, date_key=days[key % 3]) for key in range(10)]
-    tables = snapshot_of(**dimensions() | {"dim_date": [day(key) for key in days]}, fact_sales=sold)
-    assert rows(trading_gaps(tables)) == [("S1", date(2024, 1, 4), date(2024, 1, 9), 6, "6.00", "60.00")]
+def test_only_an_unlikely_silence_on_days_in_the_calendar_is_a_trading_gap(snapshot_of):
+    sold = [sale(key, date_key=[20240101, 20240103, 20240110][key % 3]) for key in range(10)]
+    calendar = [day(key) for key in range(20240101, 20240131) if key != 20240106]
+    tables = snapshot_of(**dimensions() | {"dim_date": calendar}, fact_sales=sold)
+    assert rows(trading_gaps(tables)) == [("S1", date(2024, 1, 4), date(2024, 1, 9), 5, "5.00", "50.00")]
 
 
 def test_cents_sent_for_dollars_show_as_drift_but_a_new_spelling_does_not(snapshot_of):

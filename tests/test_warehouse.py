@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -50,6 +51,20 @@ def test_overlapping_steps_on_different_tables_both_count(spark, warehouse):
     assert rows(warehouse["left"]) == [(0,), (1,)] and rows(warehouse["right"]) == [(0,)]
 
 
+def test_a_step_that_loses_the_race_for_a_manifest_takes_the_next(spark, warehouse, monkeypatch):
+    publish = warehouse.files.publish_text
+
+    def overtaken(path: str, text: str) -> None:
+        monkeypatch.undo()
+        publish(path, json.dumps({"tables": warehouse.current().tables, "marks": {"other_job": 1}}))
+        publish(path, text)
+
+    monkeypatch.setattr(warehouse.files, "publish_text", overtaken)
+    with warehouse.step() as step:
+        step.append(RIGHT, spark.range(1))
+    assert rows(warehouse["right"]) == [(0,)] and warehouse.current().marks == {"other_job": 1}
+
+
 def test_the_later_of_two_steps_on_one_table_is_refused(spark, warehouse):
     with pytest.raises(ConflictingChange, match="left"), warehouse.step() as slow:
         slow.append(LEFT, spark.range(1, 2))

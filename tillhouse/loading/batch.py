@@ -60,11 +60,9 @@ class Batch:
     def __init__(self, step: Step, feed: Feed, staged: DataFrame):
         self.step = step
         self.feed = feed
-        # Sales are sorted by date, so that a query on a date range can skip most row groups.
-        clustering = [DIM_DATE.key] if DIM_DATE in feed.target.parents else []
-        self._rows = step.scratch.store(with_places(screen(feed, staged, step), [OUTCOME, *clustering, ID]))
-        digest = F.sum(F.xxhash64(*feed.columns).cast("decimal(20,0)"))
-        tally = self._rows.groupBy(OUTCOME).agg(F.count("*"), digest).collect()
+        screened = with_places(screen(feed, staged, step), [OUTCOME, *feed.target.clustering, ID])
+        self._rows = step.scratch.store(screened.withColumn("_digest", F.xxhash64(*feed.columns)))
+        tally = self._rows.groupBy(OUTCOME).agg(F.count("*"), F.sum(F.col("_digest").cast("decimal(20,0)"))).collect()
         self.outcomes = Counter({outcome: count for outcome, count, _ in tally})
         self.fingerprint = f"{self.outcomes.total()}:{sum(int(part) for _, _, part in tally)}"
 

@@ -5,9 +5,9 @@ from tillhouse.sources.warehouse import PERIOD, Warehouse
 
 
 def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table that many appends have left in small files. Each new file covers one range of keys."""
+    """Rewrite a table that many appends have left in small files. Each new file covers one range of dates or keys."""
     with warehouse.step() as step:
-        step.replace(table, step[table.name].orderBy(table.key))
+        step.replace(table, step[table.name].orderBy(*table.clustering, table.key))
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:

@@ -35,21 +35,34 @@ def view_reconciliation(tables: Tables) -> DataFrame:
 
 
 def trading_gaps(tables: Tables, shortfall: int = UNLIKELY_SHORTFALL) -> DataFrame:
-    """Stretches of days on which a store has no dated sale, although its mean rate would give `shortfall` or more.
+    """Stretches of days on which a store has no sale, although its mean rate would give `shortfall` or more.
 
     They point to a lost upload or a closure. The rate is taken from the store's first sale to its last, and only
-    that time is searched. The windows run over daily sums, so the calendar bounds their size.
+    that time is searched. Days that the calendar lacks are no fault of a store, and don't count. The windows run
+    over daily sums, so the calendar bounds their size.
     """
     store = Window.partitionBy("store_id")
-    previous_day = F.lag("full_date").over(store.orderBy("full_date"))
-    idle_days = F.datediff("full_date", previous_day) - 1
-    lifetime = F.datediff(F.max("full_date").over(store), F.min("full_date").over(store)) + 1
-    gaps = sales_totals(tables, date=["full_date"], store=["store_id"]).select(
+    selling_days = sales_totals(tables, date=["full_date"], store=["store_id"]).select(
         "store_id",
-        F.date_add(previous_day, 1).alias("first_date"),
-        F.date_sub("full_date", 1).alias("last_date"),
-        idle_days.alias("day_count"),
-        quotient(F.sum("transactions").over(store) * idle_days, lifetime).alias("expected_sales"),
-        quotient(F.sum("revenue_aud").over(store) * idle_days, lifetime).alias("expected_revenue_aud"),
+        F.date_add(F.lag("full_date").over(store.orderBy("full_date")), 1).alias("idle_from"),
+        F.date_sub("full_date", 1).alias("idle_to"),
+        F.sum("transactions").over(store).alias("all_sales"),
+        F.sum("revenue_aud").over(store).alias("all_revenue"),
+        (F.datediff(F.max("full_date").over(store), F.min("full_date").over(store)) + 1).alias("all_days"),
+    )
+    day_count = F.count("*")
+    return (
+        selling_days.where("idle_from <= idle_to")
+        .withColumn("full_date", F.explode(F.sequence("idle_from", "idle_to")))
+        .join(tables["dim_date"], "full_date", "left_semi")
+        .groupBy(selling_days.columns)
+        .agg(
+            F.min("full_date").alias("first_date"),
+            F.max("full_date").alias("last_date"),
+            day_count.alias("day_count"),
+            quotient(F.col("all_sales") * day_count, "all_days").alias("expected_sales"),
+            quotient(F.col("all_revenue") * day_count, "all_days").alias("expected_revenue_aud"),
+        )
+        .where(F.col("expected_sales") >= shortfall)
+        .select("store_id", "first_date", "last_date", "day_count", "expected_sales", "expected_revenue_aud")
     )
-    return gaps.where((F.col("day_count") > 0) & (F.col("expected_sales") >= shortfall))

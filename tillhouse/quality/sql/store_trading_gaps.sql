@@ -1,16 +1,18 @@
 WITH sales AS (
     SELECT store_id, full_date, revenue_aud
     FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_store USING (store_key)
-), days AS (
-    SELECT store_id, count(*) AS sale_count, sum(revenue_aud) AS revenue, max(full_date) - min(full_date) + 1 AS span,
-        unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE AS full_date
+), stores AS (
+    SELECT store_id, count(*) AS sale_count, sum(revenue_aud) AS revenue, min(full_date) AS opened,
+        max(full_date) - opened + 1 AS span
     FROM sales
     GROUP BY store_id
+), days AS (
+    SELECT full_date, row_number() OVER (ORDER BY full_date) AS nth FROM dim_date GROUP BY full_date
 ), idle_days AS (
-    SELECT *, full_date - row_number() OVER (PARTITION BY store_id ORDER BY full_date)::INT AS stretch
-    FROM days ANTI JOIN sales USING (store_id, full_date)
+    SELECT *, nth - row_number() OVER (PARTITION BY store_id ORDER BY nth) AS stretch
+    FROM stores JOIN days ON full_date - opened BETWEEN 0 AND span - 1 ANTI JOIN sales USING (store_id, full_date)
 )
-SELECT store_id, min(full_date) AS first_date, max(full_date) AS last_date, count(*)::INT AS day_count,
+SELECT store_id, min(full_date) AS first_date, max(full_date) AS last_date, count(*) AS day_count,
     ${exact2: sale_count * day_count / span} AS expected_sales,
     ${exact2: revenue * day_count / span} AS expected_revenue_aud
 FROM idle_days

@@ -68,6 +68,11 @@ class Table:
     def labels(self) -> list[str]:
         return [field.name for field in self.fields if field.is_label]
 
+    @property
+    def clustering(self) -> list[str]:
+        """The columns by which files are sorted, so that a query on some days can skip most row groups."""
+        return [DIM_DATE.key] if DIM_DATE in self.parents else []
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

@@ -30,6 +30,10 @@ _LINES_SCHEMA = "feed string, path string, in_first_split boolean, line string"
 # A quote is escaped by doubling it. Left unset, the second option would give NUL a meaning; no line holds a line feed.
 _CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
 
+# The CSV parser fails the whole job on a line with more fields than this.
+_PARSER_MAX_FIELDS = 20_480
+_ONE_FIELD = '(?:(?:"[^"]*+")*+[^,]*+,?+)'
+
 
 def file_pattern(folder: str, feed: Feed) -> str:
     """The glob pattern for a feed's files in a delivery folder."""
@@ -148,7 +152,9 @@ class Delivery:
         """Add the array `fields`, which is as long as the feed's widest header."""
         width = self._shapes[feed.name][1] if feed.name in self._shapes else 1
         schema = ", ".join(f"f{index} string" for index in range(width))
-        parsed = rows.withColumn("fields", F.from_csv(line, schema, _CSV_OPTIONS))
+        without_surplus = F.regexp_extract(line, f"^{_ONE_FIELD}{{{width}}}", 0)
+        parsable = F.when(F.octet_length(line) < _PARSER_MAX_FIELDS, F.col(line)).otherwise(without_surplus)
+        parsed = rows.withColumn("fields", F.from_csv(parsable, schema, _CSV_OPTIONS))
         return parsed.withColumn("fields", F.array("fields.*"))
 
 

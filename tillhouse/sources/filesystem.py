@@ -15,7 +15,8 @@ class FileSystem:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -43,7 +44,7 @@ class FileSystem:
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -57,4 +58,4 @@ class FileSystem:
             stream.close()
         if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
             self.remove(draft)
-            raise FileExistsError(path)
+            raise FileExistsError(path) if self.exists(path) else OSError(f"Cannot rename {draft} to {path}")

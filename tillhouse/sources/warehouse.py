@@ -8,7 +8,7 @@ make up each table. Publishing the next manifest is the only act that readers ca
 import json
 import re
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from copy import deepcopy
 from threading import Lock
 from uuid import uuid4
@@ -172,8 +172,8 @@ class Warehouse:
                 self._publish(base, step)
 
     def _publish(self, base: Version, step: Step) -> None:
-        """Apply what the step changed to the newest manifest, which other jobs may have moved on since `base`."""
-        with _PUBLISHING:
+        """Apply what the step changed to the newest manifest, and start over if another job publishes first."""
+        while True:
             number = self._newest()
             newest = self._version(number)
             try:
@@ -183,7 +183,9 @@ class Warehouse:
                 self._discard(step)
                 raise
             manifest = json.dumps({"tables": tables, "marks": marks}, indent=1, sort_keys=True)
-            self.files.publish_text(self._manifest_path(number + 1), manifest)
+            with _PUBLISHING, suppress(FileExistsError):
+                self.files.publish_text(self._manifest_path(number + 1), manifest)
+                return
 
     def _discard(self, step: Step) -> None:
         for folder in step.written:
