@@ -36,3 +36,10 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path, tmp_path_factory):
     write_table(tmp_path / "1.parquet", SALES_FEED.staging, [staged(SALES_FEED, sale(1))])
     assert main(["stream", root, "upload-sessions", str(tmp_path)]) == 0
     assert rows(Warehouse(spark, root)["upload_sessions"], "store_id", "row_count") == [("S1", 1)]
+
+
+def test_files_land_in_a_new_warehouse_and_wait_for_their_dimensions(spark, tmp_path, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("warehouse"))
+    (tmp_path / "sales.csv").write_text(csv_text(SALES_FEED, [staged(SALES_FEED, sale(1))]))
+    assert main(["land", root, str(tmp_path), "--load"]) == 0
+    assert rows(Warehouse(spark, root)["rejected_sales"], "sale_id", "reason") == [("T1", "unknown_product")]

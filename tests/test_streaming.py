@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.builders import EARLIER, product, staged, write_table
+from tests.builders import EARLIER, csv_text, dimensions, product, sale, staged, write_table
 from tests.comparison import assert_matches_sql, rows
 from tillhouse.functions.text import match_key
 from tillhouse.operators.numbering import highest_key
@@ -135,6 +135,18 @@ def test_each_file_lands_once_by_its_own_header_however_old(warehouse, inbox, ru
     ]
 
 
+def test_landed_files_can_be_loaded_in_the_same_step(warehouse_of, inbox, run_with_failures):
+    warehouse = warehouse_of(**dimensions())
+    sent = [staged(SALES_FEED, sale(key)) for key in (1, 2, 3)]
+    (inbox / "sales_1.csv").write_text(csv_text(SALES_FEED, sent[:2]))
+    loads.land_files(warehouse, str(inbox), load=True).awaitTermination()
+    (inbox / "sales_2.csv").write_text(csv_text(SALES_FEED, sent[1:]))
+    run_with_failures(lambda: loads.land_files(warehouse, str(inbox), load=True))
+    assert rows(warehouse["fact_sales"], "sale_key", "sale_id") == [(1, "T1"), (2, "T2"), (3, "T3")]
+    assert rows(warehouse["rejected_sales"], "sale_id", "reason") == [("T2", "already_loaded")]
+    assert warehouse["raw_sales"].count() == 4
+
+
 def test_two_running_streams_share_one_warehouse(spark, warehouse, inbox, awkward_dir):
     jobs = (revenue.daily_store_revenue, monitors.hourly_quality)
     queries = [job(warehouse, read_staged(spark, SALES_FEED, str(inbox)), every="100 milliseconds") for job in jobs]

@@ -123,13 +123,15 @@ def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Follow a folder: of CSV files for raw-sales, and of staged Parquet files for the other jobs."""
-    if args.job == "raw-sales":
-        query = loads.land_files(warehouse, args.source, every=args.every)
-    else:
-        feed, start = STREAMS[args.job]
-        query = start(warehouse, read_staged(warehouse.spark, feed, args.source), args.every)
-    query.awaitTermination()
+    """Follow a folder of staged Parquet files, and keep one table current."""
+    feed, start = STREAMS[args.job]
+    start(warehouse, read_staged(warehouse.spark, feed, args.source), args.every).awaitTermination()
+
+
+def _land(warehouse: Warehouse, args: Namespace) -> None:
+    """Follow a folder of CSV sales files, and append each once to the table raw_sales."""
+    deploy(warehouse)
+    loads.land_files(warehouse, args.source, every=args.every, load=args.load).awaitTermination()
 
 
 def _parser() -> ArgumentParser:
@@ -161,10 +163,12 @@ def _parser() -> ArgumentParser:
     command(_compact).add_argument("table", choices=TABLES)
     command(_sql).add_argument("statement")
     command(_query).add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
-    stream = command(_stream)
-    stream.add_argument("job", choices=["raw-sales", *STREAMS])
-    stream.add_argument("source", help="the folder to follow")
-    stream.add_argument("--every", help='keep running at an interval such as "1 minute"; else catch up and stop')
+    stream, land = command(_stream), command(_land)
+    stream.add_argument("job", choices=STREAMS)
+    land.add_argument("--load", action="store_true", help="also load the records into the fact table")
+    for follower in (stream, land):
+        follower.add_argument("source", help="the folder to follow")
+        follower.add_argument("--every", help='keep running at an interval such as "1 minute"; else catch up and stop')
     return parser
 
 

@@ -24,7 +24,7 @@ def screen(feed: Feed, staged: DataFrame, tables: Tables) -> DataFrame:
     """Return every staged row with its `outcome`: inserted, updated, or the first reason to leave it out.
 
     Of the loadable rows of an id, an insert-only feed takes the first to arrive and an upsert the last; the others
-    are duplicates. Also added are the `match_id`, the `stored_key` of a known id and the keys of the row's parents.
+    are duplicates. Also added are the `match_id`, the keys of the row's parents and, for an upsert, the `stored_key`.
 
     The batch is shuffled once by id, which serves both the search for stored ids and the choice among repeats.
     """
@@ -36,8 +36,9 @@ def screen(feed: Feed, staged: DataFrame, tables: Tables) -> DataFrame:
         rows = lookup(rows, tables[parent.name].select(stored_id(parent).alias(name), parent.key), name, "left", origin)
 
     ids = KeySpread(origin, ID)
-    stored = tables[target.name].select(stored_id(target).alias(ID), F.col(target.key).alias(STORED_KEY))
-    is_stored = F.col(STORED_KEY).isNotNull()
+    stored_key = [F.col(target.key).alias(STORED_KEY)] if feed.overwrites else []
+    stored = tables[target.name].select(stored_id(target).alias(ID), F.lit(True).alias("_stored"), *stored_key)
+    is_stored = F.col("_stored").isNotNull()
     problem = first_match(
         {
             MISSING_ID: F.col(ID).isNull(),
@@ -50,7 +51,7 @@ def screen(feed: Feed, staged: DataFrame, tables: Tables) -> DataFrame:
     preference = latest_first(feed) if feed.overwrites else feed.arrival_order
     rows = ids.mark_first(rows, [F.asc_nulls_first("_problem"), *preference], "_chosen")
     outcome = F.coalesce("_problem", first_match({DUPLICATE: ~F.col("_chosen"), UPDATED: is_stored}, INSERTED))
-    return rows.withColumn(OUTCOME, outcome).drop("_valid", "_problem", "_chosen", *links)
+    return rows.withColumn(OUTCOME, outcome).drop("_valid", "_stored", "_problem", "_chosen", *links)
 
 
 def rejects(screened: DataFrame, feed: Feed) -> DataFrame:

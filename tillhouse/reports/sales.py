@@ -21,7 +21,9 @@ def sales_monthly(tables: Tables) -> DataFrame:
     money = ["revenue_aud", "cost_aud", "gross_profit_aud", "gst_aud"]
     amounts = ["quantity", *money, "discount_pct", "net_unit_price"]
     sales = coarsened(coarsened(tables["fact_sales"], tables, DIM_DATE, date), tables, DIM_STORE, store)
-    cells = sales_totals(tables, amounts, product=product, by=["date_key", "store_key", *sale], sales=sales)
+    # At so fine a grain, summing by product first as `sales_totals` does would only add a shuffle.
+    keys = ["date_key", "store_key", *product, *sale]
+    cells = totals(sales_with(tables, product=product, sales=sales), keys, amounts)
     described = cells.join(tables["dim_date"], "date_key").join(tables["dim_store"], "store_key")
     return described.select(
         *date,

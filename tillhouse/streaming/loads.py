@@ -25,13 +25,21 @@ def raw_table(feed: Feed) -> Table:
     return Table(f"raw_{feed.name}", STAGING, (Field("file_name", "string"), *feed.staging.fields))
 
 
-def land_files(warehouse: Warehouse, folder: str, feed: Feed = SALES_FEED, every: str | None = None) -> StreamingQuery:
-    """Append the records of each CSV file that appears in `folder` to the feed's raw table. Files must appear whole."""
+def land_files(
+    warehouse: Warehouse, folder: str, feed: Feed = SALES_FEED, every: str | None = None, load: bool = False
+) -> StreamingQuery:
+    """Append the records of each CSV file that appears in `folder` to the feed's raw table. Files must appear whole.
+
+    With `load`, the same step also loads them into the feed's warehouse table.
+    """
     table = raw_table(feed)
 
     def land(step: Step, batch: DataFrame) -> None:
+        at = now(step.spark)
         records = Delivery(batch, step.scratch).by_declared_names(feed)
-        step.append(table, records.withColumn(ARRIVED_AT, stamp(now(step.spark))))
+        landed = step.append(table, records.withColumn(ARRIVED_AT, stamp(at)))
+        if load:
+            Batch(step, feed, landed.select(feed.staging.columns)).load(at)
 
     lines = read_lines(file_reader(warehouse.spark), file_pattern(folder, feed), feed)
     return maintain(warehouse, table, lines, land, every=every)
