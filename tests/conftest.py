@@ -15,7 +15,8 @@ from tillhouse.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparison")
 
-TASK_ATTEMPTS = 2
+# All cores, and two attempts for each task.
+MASTER = "local[*,2]"
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +28,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "20",
     }
-    session = build_session(f"local[*,{TASK_ATTEMPTS}]", settings)
+    session = build_session(MASTER, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -54,8 +55,10 @@ def no_broadcast(configure) -> None:
 
 
 @pytest.fixture
-def dying_tasks(monkeypatch) -> None:
+def dying_tasks(spark, monkeypatch) -> None:
     """Make every task that writes die once after handing over its rows, as if its executor were lost."""
+    if spark.sparkContext.master != MASTER:
+        pytest.skip("Spark was started before these tests, and may not retry tasks")
     writer = DataFrame.write
 
     def die_once(batches):

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A full load generates a few hundred classes, which the default cache would compile again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM interprets longer methods, such as a very wide CSV layout gives. Split code is then faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
