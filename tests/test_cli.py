@@ -41,5 +41,5 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path, tmp_path_factory):
 def test_files_land_in_a_new_warehouse_and_wait_for_their_dimensions(spark, tmp_path, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("warehouse"))
     (tmp_path / "sales.csv").write_text(csv_text(SALES_FEED, [staged(SALES_FEED, sale(1))]))
-    assert main(["land", root, str(tmp_path), "--load"]) == 0
+    assert main(["land", root, str(tmp_path), "--load"]) == main(["compact", root, "rejected_sales"]) == 0
     assert rows(Warehouse(spark, root)["rejected_sales"], "sale_id", "reason") == [("T1", "unknown_product")]

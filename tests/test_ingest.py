@@ -3,16 +3,19 @@ import gzip
 import io
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from tests.builders import RUN_TIME, sale, staged
 from tests.comparison import rows
 from tillhouse.loading.ingest import refresh_staging, refresh_staging_checked
+from tillhouse.loading.queries import csv_ingest_declared
 from tillhouse.schema import SALES_FEED, STORE_FEED
 from tillhouse.session import literal_table
 from tillhouse.sources.archive import FEED_LINES, unpack
 from tillhouse.sources.delivery import Delivery
+from tillhouse.sources.snapshot import Snapshot
 
 
 @pytest.fixture
@@ -129,3 +132,14 @@ def test_an_archived_file_is_restored_in_parts_that_read_as_one(spark, warehouse
     result = refresh_staging(warehouse, str(tmp_path / "delivery"), [SALES_FEED])
     assert len(list(tmp_path.rglob("*.txt"))) == 3 and result.file_counts == {"sales": 1}
     assert rows(warehouse["stg_sales"], "file_name", "sale_id") == [("big 1%.csv", f"T{n}") for n in range(9)]
+
+
+def test_restored_files_are_removed_after_use_but_a_delivery_folder_is_not(spark, awkward_dir, deliver):
+    with Snapshot(spark, awkward_dir).delivery([SALES_FEED]) as folder:
+        restored = Path(folder.removeprefix("file:"))
+        assert any(restored.rglob("*.txt"))
+    assert not restored.exists()
+
+    export = deliver({"delivery/sales.csv": "sale_id\nA\n"})
+    assert rows(csv_ingest_declared(spark, export), "file_name", "sale_id") == [("sales.csv", "A")]
+    assert Path(export, "delivery/sales.csv").exists()

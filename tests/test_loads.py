@@ -94,6 +94,16 @@ def test_loading_the_same_sales_again_changes_nothing(warehouse_of):
     assert warehouse.current().tables == once
 
 
+@pytest.mark.parametrize(("area", "is_rewritten"), [("100", False), (None, True)])
+def test_a_dimension_is_rewritten_only_if_a_value_changes(warehouse_of, area, is_rewritten):
+    resent = staged(STORE_FEED, store(1), floor_area_sqm=area, city="Ignored")
+    warehouse = warehouse_of(dim_store=[store(1), store(2)], stg_store=[resent])
+    before = warehouse.current().folders("dim_store")
+    assert rows(load(warehouse, STORE_FEED).written, "store_key", "action") == [(1, "updated"), (2, "kept")]
+    assert (warehouse.current().folders("dim_store") != before) == is_rewritten
+    assert rows(warehouse["rejected_store"]) == []
+
+
 def test_a_dimension_with_repeated_ids_is_not_written(warehouse_of):
     warehouse = warehouse_of(dim_store=[store(1), store(2, store_id="s1")], stg_store=[staged(STORE_FEED, store(3))])
     before = warehouse.current().tables

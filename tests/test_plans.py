@@ -10,6 +10,7 @@ from tillhouse.plans.summary import refresh_summary, restatements
 from tillhouse.plans.transform import transform
 from tillhouse.plans.upkeep import superseded_folders
 from tillhouse.schema import FEEDS, PRODUCT_FEED, SALES_FEED, STAR_TABLES, STORE_FEED
+from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.warehouse import Step, Warehouse
 
 
@@ -83,6 +84,14 @@ def test_a_resumed_load_ends_like_an_unbroken_one(spark, warehouse_of, fail_afte
     assert star_rows(stopped) == star_rows(unbroken)
 
 
+def test_repeating_a_finished_load_touches_no_table(spark, awkward_dir):
+    warehouse = Snapshot(spark, awkward_dir).working_copy()
+    transform(warehouse)
+    finished = warehouse.current().tables
+    assert set(rows(transform(warehouse), "inserted")) == {(0,)}
+    assert warehouse.current().tables == finished
+
+
 def test_the_integrity_report_shows_doubled_and_orphaned_sales(snapshot_of):
     old_orphan = sale(1, store_key=9)
     before = snapshot_of(fact_sales=[old_orphan])

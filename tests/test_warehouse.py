@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows
 from tillhouse.plans.upkeep import compact, superseded_folders
-from tillhouse.schema import WAREHOUSE, Table
+from tillhouse.schema import STAGING, WAREHOUSE, Table
 from tillhouse.sources.scratch import Scratch, shared_folder
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.warehouse import ConflictingChange, Warehouse
@@ -92,11 +93,12 @@ def test_a_working_copy_shares_files_but_not_changes(spark, warehouse):
     assert rows(copy["left"]) == [] and rows(warehouse["left"]) == [(0,)]
 
 
-def test_compaction_keeps_the_rows_and_only_lists_the_old_folders(spark, warehouse):
+@pytest.mark.parametrize("layer", [WAREHOUSE, STAGING])
+def test_compaction_keeps_the_rows_and_only_lists_the_old_folders(spark, warehouse, layer):
     with warehouse.step() as step:
         step.append(LEFT, spark.range(1, 3))
     before = warehouse.current()
-    compact(warehouse, LEFT)
+    compact(warehouse, replace(LEFT, layer=layer))
     assert rows(warehouse["left"]) == rows(before["left"]) == [(0,), (1,), (2,)]
     assert len(warehouse["left"].inputFiles()) == 1
     assert superseded_folders(warehouse) == sorted(before.folders("left"))

@@ -18,7 +18,7 @@ from tillhouse.plans.transform import transform
 from tillhouse.plans.upkeep import compact, superseded_folders
 from tillhouse.quality.suite import run_checks
 from tillhouse.reports.publishing import export_sales, publish_tables, publish_views
-from tillhouse.schema import PRODUCT_FEED, SALES_FEED, STAGING_TABLES, TABLES
+from tillhouse.schema import FEEDS, PRODUCT_FEED, SALES_FEED, STAGING_TABLES, TABLES
 from tillhouse.session import build_session, literal_table
 from tillhouse.sources.delivery import Delivery
 from tillhouse.sources.snapshot import Snapshot
@@ -39,6 +39,7 @@ STREAMS = {
     "hourly-quality": (SALES_FEED, monitors.hourly_quality),
     "upload-sessions": (SALES_FEED, monitors.upload_sessions),
 }
+COMPACTABLE = TABLES | {table.name: table for feed in FEEDS for table in (feed.quarantine, loads.raw_table(feed))}
 
 
 class Refused(Exception):
@@ -105,7 +106,7 @@ def _export(warehouse: Warehouse, _: Namespace) -> DataFrame:
 
 def _compact(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Rewrite a table as few files, and list the folders that no table uses any more."""
-    compact(warehouse, TABLES[args.table])
+    compact(warehouse, COMPACTABLE[args.table])
     return literal_table(warehouse.spark, zip(superseded_folders(warehouse)), "superseded_folder string")
 
 
@@ -160,7 +161,7 @@ def _parser() -> ArgumentParser:
     command(_check)
     command(_summarise).add_argument("--rebuild", action="store_true", help="sum all sales again")
     command(_export)
-    command(_compact).add_argument("table", choices=TABLES)
+    command(_compact).add_argument("table", choices=COMPACTABLE)
     command(_sql).add_argument("statement")
     command(_query).add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
     stream, land = command(_stream), command(_land)

@@ -14,10 +14,11 @@ from tillhouse.loading.reading import typed
 from tillhouse.loading.screening import ID, INSERTED, KEPT, OUTCOME, STORED_KEY, UPDATED, rejects, screen
 from tillhouse.operators.constraints import refuse, repeated_keys
 from tillhouse.operators.labels import fold_labels, vocabulary
-from tillhouse.operators.merge import overwrite_columns, union_all
+from tillhouse.operators.merge import overwrite_columns, union_all, would_change
 from tillhouse.operators.numbering import highest_key, number_places, with_places
-from tillhouse.schema import DIM_DATE, INSERTED_AT, Feed
+from tillhouse.schema import INSERTED_AT, Feed
 from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.warehouse import Step
 
 log = logging.getLogger(__name__)
@@ -82,7 +83,8 @@ class Batch:
         """
         target = self.feed.target
         jobs = [partial(self._append if target.parents else self._merge, at)]
-        if quarantine:
+        has_rejects = bool(self.outcomes.keys() - {INSERTED, UPDATED})
+        if quarantine and (has_rejects or self.feed.quarantine.name not in self.step):
             jobs.append(lambda: self.step.append(self.feed.quarantine, self.rejects()))
         load = Load(self.feed, self.outcomes, side_by_side(self.step.spark, jobs)[0])
         log.info("%s: %d inserted, %d updated, %d skipped", target.name, load.inserted, load.updated, load.skipped)
@@ -96,15 +98,19 @@ class Batch:
         return self.step.append(self.feed.target, self._new_rows(at, unique_among=nothing))
 
     def _merge(self, at: datetime) -> DataFrame:
-        """A dimension is rewritten, unless the batch has nothing for it."""
+        """A dimension is rewritten, unless the batch holds nothing but the values that it already has."""
         target = self.feed.target
         stored = self.step[target.name]
         merged = stored.withColumn("action", F.lit(KEPT))
         if not (self.outcomes[INSERTED] or self.outcomes[UPDATED]):
             return merged
         if self.outcomes[UPDATED]:
-            changes = self.rows(UPDATED).withColumnsRenamed({STORED_KEY: target.key, OUTCOME: "action"})
-            merged = overwrite_columns(merged, typed(changes, self.feed), target.key, [*self.feed.overwrites, "action"])
+            key, columns = target.key, self.feed.overwrites
+            resent = typed(self.rows(UPDATED), self.feed).withColumnsRenamed({STORED_KEY: key, OUTCOME: "action"})
+            if not self.outcomes[INSERTED] and not would_change(stored, resent, key, columns):
+                # The result outlives the step, and with it the screened rows.
+                return overwrite_columns(merged, checkpoint(resent.select(key, "action")), key, ["action"])
+            merged = overwrite_columns(merged, resent, key, [*columns, "action"])
         if self.outcomes[INSERTED]:
             merged = merged.unionByName(self._new_rows(at, unique_among=stored).withColumn("action", F.lit(INSERTED)))
         return self.step.replace(target, merged)

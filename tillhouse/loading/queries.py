@@ -28,7 +28,8 @@ def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill the five staging tables from the delivery, and count their rows before and after."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy()
-    staged = refresh_staging(warehouse, snapshot.unpack_delivery(FEEDS))
+    with snapshot.delivery(FEEDS) as folder:
+        staged = refresh_staging(warehouse, folder)
     return union_all(
         warehouse[feed.staging.name]
         .agg(F.count("*").alias("rows_after"), _null_cells(feed).alias("null_cells"))
@@ -46,7 +47,8 @@ def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _staged_sales(spark: SparkSession, data_dir: str, binding: Binding) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy()
-    refresh_staging(warehouse, snapshot.unpack_delivery([SALES_FEED]), [SALES_FEED], binding)
+    with snapshot.delivery([SALES_FEED]) as folder:
+        refresh_staging(warehouse, folder, [SALES_FEED], binding)
     return warehouse["stg_sales"].drop(ARRIVED_AT)
 
 
@@ -64,7 +66,8 @@ def csv_ingest_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the files whose headers fit their staging table, and report on every file."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy()
-    refresh_staging_checked(warehouse, snapshot.unpack_delivery(FEEDS))
+    with snapshot.delivery(FEEDS) as folder:
+        refresh_staging_checked(warehouse, folder)
     loaded = union_all(
         warehouse[feed.staging.name]
         .groupBy(F.lit(feed.name).alias("feed"), "file_name")
@@ -79,8 +82,8 @@ def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = [SALES_FEED, PRODUCT_FEED]
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy()
-    binding = partial(Delivery.by_declared_names, defaults=True)
-    refresh_staging(warehouse, snapshot.unpack_delivery(feeds), feeds, binding)
+    with snapshot.delivery(feeds) as folder:
+        refresh_staging(warehouse, folder, feeds, partial(Delivery.by_declared_names, defaults=True))
     values = union_all(
         warehouse[feed.staging.name].select(
             F.lit(feed.name).alias("feed"),

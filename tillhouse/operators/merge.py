@@ -1,4 +1,4 @@
-"""Combining a stored table with changes. Each operator returns the new table and writes nothing."""
+"""Combining a stored table with changes. Nothing here writes."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -28,6 +28,11 @@ def overwrite_columns(stored: DataFrame, changes: DataFrame, key: str, columns:
     return stored.join(packed, key, "left").withColumns(values).select(stored.columns)
 
 
+def would_change(stored: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> bool:
+    """Whether any of the `changes` to stored rows differs from what is stored in `columns`."""
+    return not changes.select(key, *columns).subtract(stored.select(key, *columns)).isEmpty()
+
+
 def add_totals(stored: DataFrame, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `deltas` to a table of totals, in which every column but the keys is a sum."""
     sums = [F.sum(name).cast(sql_type).alias(name) for name, sql_type in stored.dtypes if name not in keys]

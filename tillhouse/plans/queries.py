@@ -18,7 +18,8 @@ from tillhouse.sources.warehouse import Warehouse
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivery through staging, the loads and the quality checks to final row counts."""
     snapshot = Snapshot(spark, data_dir)
-    return run_end_to_end(spark, snapshot.unpack_delivery(FEEDS), snapshot.working_copy().root)
+    with snapshot.delivery(FEEDS) as folder:
+        return run_end_to_end(spark, folder, snapshot.working_copy().root)
 
 
 def warehouse_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """Keeping a warehouse's folders in shape."""
 
-from tillhouse.schema import LAYERS, Table
+from tillhouse.schema import LAYERS, WAREHOUSE, Table
 from tillhouse.sources.warehouse import PERIOD, Warehouse
 
 
 def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table that many appends have left in small files. Each new file covers one range of dates or keys."""
+    """Rewrite a table that many appends have left in small files.
+
+    Each new file of a keyed table covers one range of dates or keys. Raw rows have no key, and are spread evenly.
+    """
     with warehouse.step() as step:
-        step.replace(table, step[table.name].orderBy(*table.clustering, table.key))
+        rows = step[table.name]
+        is_keyed = table.layer == WAREHOUSE
+        step.replace(table, rows.orderBy(*table.clustering, table.key) if is_keyed else rows.hint("rebalance"))
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:

@@ -48,9 +48,13 @@ class Scratch:
         self.spark = spark
         self._folder = new_folder(spark, "scratch")
 
+    def new_path(self) -> str:
+        """An unused location in the folder."""
+        return f"{self._folder}/{uuid4().hex}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and return them read back."""
-        path = f"{self._folder}/{uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 

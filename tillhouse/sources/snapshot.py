@@ -1,21 +1,22 @@
 """Read-only tables to run queries on."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from tillhouse.schema import TABLES, Feed
 from tillhouse.sources.archive import FEED_LINES, unpack
 from tillhouse.sources.filesystem import escape_glob
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Version, Warehouse
 
 
 class Snapshot(Version):
     """The current version of the warehouse in `folder`, or else the tables exported there.
 
-    An export has one Parquet file or folder per table, named like `fact_sales.parquet`. It may also hold
-    `feed_lines.parquet`, the archive of a delivery that isn't staged yet.
+    An export has one Parquet file or folder per table, named like `fact_sales.parquet`. A delivery that isn't staged
+    yet is the folder `delivery` beside the tables, or is archived as the table `feed_lines`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,9 +36,14 @@ class Snapshot(Version):
         parent, _, leaf = escape_glob(path).rpartition("/")
         return f"{parent}/{{{leaf}}}"
 
-    def unpack_delivery(self, feeds: Iterable[Feed]) -> str:
-        """Restore the archived CSV files of `feeds` to a new folder, and return it."""
-        folder = new_folder(self.spark, "delivery")
+    @contextmanager
+    def delivery(self, feeds: Iterable[Feed]) -> Iterator[str]:
+        """The folder of the delivery's CSV files. Those of an archive are restored for the length of the block."""
+        if FEED_LINES.name not in self:
+            yield f"{self.folder}/delivery"
+            return
         lines = self[FEED_LINES.name]
-        unpack(lines.where(lines.feed.isin([feed.name for feed in feeds])), folder)
-        return folder
+        with Scratch(self.spark) as scratch:
+            folder = scratch.new_path()
+            unpack(lines.where(lines.feed.isin([feed.name for feed in feeds])), folder)
+            yield folder

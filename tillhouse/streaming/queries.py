@@ -27,7 +27,8 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivery's sales files in the raw layer, and total what landed from each."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy()
-    loads.land_files(warehouse, snapshot.unpack_delivery([SALES_FEED])).awaitTermination()
+    with snapshot.delivery([SALES_FEED]) as folder:
+        loads.land_files(warehouse, folder).awaitTermination()
     return (
         warehouse[loads.raw_table(SALES_FEED).name]
         .groupBy("file_name")
