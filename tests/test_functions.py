@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import first_match
-from tillhouse.functions.money import catalogue_margin, failure_percent, quotient
+from tillhouse.functions.money import catalogue_margin, failure_percent, quotient, sum_in_cents
 from tillhouse.functions.text import match_key, read_as
 from tillhouse.functions.times import micros_between, stamp, year_month
 from tillhouse.session import literal_table
@@ -88,6 +88,16 @@ def test_failure_percent_is_zero_when_nothing_was_checked(spark):
     assert evaluate(spark, counts, "f long, c long", failure_percent("f", "c")) == [Decimal("33.33"), 0, 0, 0, None]
 
 
+def test_huge_counts_give_a_percentage_if_it_fits_and_null_if_not(spark):
+    counts = [(2**61, 2**62), (2**62, 1)]
+    assert evaluate(spark, counts, "f long, c long", failure_percent("f", "c")) == [50, None]
+
+
+def test_sums_in_cents_are_exact_where_doubles_are_not(spark):
+    amounts = spark.range(1_000_001).selectExpr("cast(if(id = 0, -0.01, 9999999999.99) AS decimal(12,2)) AS v")
+    assert amounts.agg(sum_in_cents("v")).first()[0] == Decimal("9999999999989999.99")
+
+
 def test_first_match_takes_the_default_for_null(spark):
     band = first_match({"low": F.col("v") <= 1, "high": F.col("v") <= 9}, default="other")
     assert evaluate(spark, zip([1, 2, 10, None]), "v int", band) == ["low", "high", "other", "other"]

@@ -28,5 +28,5 @@ def _exact_quotient(match: re.Match) -> str:
     dividend = f"(({match[2]})::DECIMAL(30,4) * {10 ** (places + 4)})::HUGEINT"
     divisor = f"(({match[3]})::DECIMAL(30,4) * 10000)::HUGEINT"
     size = f"(2 * abs({dividend}) + abs({divisor})) // nullif(2 * abs({divisor}), 0)"
-    steps = f"(sign({dividend}) * sign({divisor}) * ({size}))::DECIMAL(22,0)"
+    steps = f"try_cast(sign({dividend}) * sign({divisor}) * ({size}) AS DECIMAL(22,0))"
     return f"({steps} * {10**-places:.{places}f})::DECIMAL(22,{places})"

@@ -15,7 +15,7 @@ def _column(value: Column | str) -> Column:
 
 
 def quotient(dividend: Column | str, divisor: Column | str, places: int = 2) -> Column:
-    """Divide decimals or integers and round to `places`, at most six; null when the divisor is zero or null.
+    """Divide decimals or integers and round to `places`, at most six; null on a zero divisor or if it doesn't fit.
 
     Spark's decimal division and `avg` round their result, so rounding that again can carry a digit that the true
     value doesn't reach. A quotient of the widest decimals always gets six places. Shifting the divisor so that these
@@ -23,12 +23,12 @@ def quotient(dividend: Column | str, divisor: Column | str, places: int = 2) ->
     """
     shift = F.lit(Decimal(10 ** (6 - places)))
     shifted = F.try_divide(_column(dividend).cast("decimal(38,6)"), _column(divisor) * shift)
-    return (shifted * shift).cast(f"decimal(22,{places})")
+    return (shifted * shift).try_cast(f"decimal(22,{places})")
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """`part` as a percentage of `whole`, to two places."""
-    return quotient(_column(part) * 100, whole)
+    return quotient(_column(part) * F.lit(Decimal(100)), whole)
 
 
 def small_percent(part: Column | str, whole: Column | str) -> Column:

@@ -1,4 +1,4 @@
-SELECT *, if(records_checked > 0, ${exact2: 100 * records_failed / records_checked}, 0) AS failure_pct
+SELECT *, if(records_checked > 0, ${exact2: 100 * records_failed::HUGEINT / records_checked}, 0) AS failure_pct
 FROM (
     SELECT table_name, check_name, date_trunc('month', run_datetime)::DATE AS month_start, count(*) AS times_run,
         count(*) FILTER (upper(rtrim(status, ' ')) = 'PASS') AS times_passed,

@@ -64,7 +64,7 @@ def tie_out(spark: SparkSession) -> DataFrame:
         spark.table(name).agg(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),
-            F.sum(view.control_column).cast(MONEY).alias("control_total"),
+            F.sum(F.col(view.control_column).cast(MONEY)).cast(MONEY).alias("control_total"),
         )
         for name, view in VIEWS.items()
     )

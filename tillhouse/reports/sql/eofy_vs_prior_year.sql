@@ -4,4 +4,4 @@ WITH closing AS (
 )
 SELECT c.*, p.eofy_revenue AS prior_eofy_revenue, (c.eofy_revenue - p.eofy_revenue)::DECIMAL(22,2) AS revenue_variance,
     ${exact2: 100 * revenue_variance / p.eofy_revenue} AS revenue_growth_pct
-FROM closing c LEFT JOIN closing p ON p.year = c.year - 1 AND p.category = c.category AND p.state = c.state
+FROM closing c LEFT JOIN closing p ON p.year = c.year::INT - 1 AND p.category = c.category AND p.state = c.state

@@ -8,5 +8,5 @@ SELECT c.year, c.state, sum(c.revenue)::DECIMAL(22,2) AS total_revenue,
     sum(if(p.store_key IS NULL, 0, c.revenue))::DECIMAL(22,2) AS comparable_revenue,
     coalesce(sum(p.revenue), 0)::DECIMAL(22,2) AS prior_comparable_revenue,
     ${exact2: 100 * (comparable_revenue - prior_comparable_revenue) / prior_comparable_revenue} AS growth_pct
-FROM months c LEFT JOIN months p ON p.store_key = c.store_key AND p.month = c.month AND p.year = c.year - 1
+FROM months c LEFT JOIN months p ON p.store_key = c.store_key AND p.month = c.month AND p.year = c.year::INT - 1
 GROUP BY c.year, c.state

@@ -7,5 +7,5 @@ FROM (
     UNION ALL SELECT 'vw_store_performance', count(*), sum(total_revenue_aud) FROM ${store_performance}
     UNION ALL SELECT 'vw_seasonality', count(*), sum(revenue_aud) FROM ${seasonality}
     UNION ALL SELECT 'vw_supplier_analysis', count(*), sum(total_cost_aud) FROM ${supplier_analysis}
-    UNION ALL SELECT 'vw_dq_latest_results', count(*), sum(records_failed)::BIGINT FROM ${dq_latest_results}
+    UNION ALL SELECT 'vw_dq_latest_results', count(*), sum(records_failed)::DECIMAL(22,2) FROM ${dq_latest_results}
 )

@@ -11,4 +11,4 @@ WITH figures AS (
 )
 SELECT c.*, p.revenue_aud AS prior_year_revenue,
     ${exact2: 100 * (c.revenue_aud - p.revenue_aud) / p.revenue_aud} AS revenue_growth_pct
-FROM figures c LEFT JOIN figures p ON p.year = c.year - 1 AND p.grain = c.grain AND p.member = c.member
+FROM figures c LEFT JOIN figures p ON p.year = c.year::INT - 1 AND p.grain = c.grain AND p.member = c.member

@@ -5,7 +5,7 @@ SELECT year, month, month_name, category, state, sum(revenue_aud)::DECIMAL(22,2)
     sum(gross_profit_aud)::DECIMAL(22,2) AS current_gp, count(*) AS current_transactions
 FROM sales
 LEFT JOIN (
-    SELECT year + 1 AS year, month, category, state, sum(revenue_aud)::DECIMAL(22,2) AS prior_year_revenue
+    SELECT year::INT + 1 AS year, month, category, state, sum(revenue_aud)::DECIMAL(22,2) AS prior_year_revenue
     FROM sales GROUP BY ALL
 ) USING (year, month, category, state)
 GROUP BY year, month, month_name, category, state, prior_year_revenue
