@@ -41,9 +41,9 @@ def file_pattern(folder: str, feed: Feed) -> str:
     return escape_glob(folder) + "/{" + ",".join([*files, feed.name, f"feed={feed.name}"]) + "}"
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str], feed: Feed) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, pattern: str, feed: Feed) -> DataFrame:
     """The lines of a feed's files, as a batch or a stream, in the form that `Delivery` takes."""
-    return reader.text(paths, recursiveFileLookup=True).select(
+    return reader.text(pattern, recursiveFileLookup=True).select(
         F.lit(feed.name).alias("feed"),
         F.col("_metadata.file_path").alias("path"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
@@ -78,8 +78,8 @@ class Delivery:
         spark = scratch.spark
         files = FileSystem(spark, folder)
         reader = spark.read.option("lineSep", line_end) if line_end else spark.read
-        paths = {feed: files.glob(file_pattern(folder, feed)) for feed in feeds}
-        found = [read_lines(reader, list(map(escape_glob, own)), feed) for feed, own in paths.items() if own]
+        patterns = {feed: file_pattern(folder, feed) for feed in feeds}
+        found = [read_lines(reader, pattern, feed) for feed, pattern in patterns.items() if files.has_match(pattern)]
         return cls(union_all(found or [literal_table(spark, [], _LINES_SCHEMA)]), scratch)
 
     def file_count(self, feed: Feed) -> int:

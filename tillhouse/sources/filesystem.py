@@ -22,9 +22,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The files and folders that match a pattern."""
-        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or []]
+    def has_match(self, pattern: str) -> bool:
+        """Whether any file or folder matches a glob pattern. Spark refuses to read a pattern that none does."""
+        return bool(self._fs.globStatus(self._path(pattern)))
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
