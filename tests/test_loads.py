@@ -8,7 +8,8 @@ from tillhouse.loading.batch import Load, load_staged
 from tillhouse.loading.calendar import calendar
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.operators.numbering import highest_key
-from tillhouse.schema import DATE_FEED, PRODUCT_FEED, SALES_FEED, STORE_FEED, SUPPLIER_FEED, Feed
+from tillhouse.plans.upkeep import compact
+from tillhouse.schema import DATE_FEED, FACT_SALES, PRODUCT_FEED, SALES_FEED, STORE_FEED, SUPPLIER_FEED, Feed
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.warehouse import Warehouse
 
@@ -94,6 +95,18 @@ def test_loading_the_same_sales_again_changes_nothing(warehouse_of):
     assert warehouse.current().tables == once
 
 
+def test_later_loads_continue_the_keys_and_spellings_of_all_earlier_ones(warehouse_of, snapshot_of):
+    warehouse = warehouse_of(**dimensions(), fact_sales=[sale(7, channel="Web"), sale(3, payment_method=None)])
+    for number, channel in enumerate(["app", "WEB", "APP"], start=20):
+        sent = snapshot_of(stg_sales=[staged(SALES_FEED, sale(number, channel=channel))])
+        with warehouse.step() as step:
+            step.create(SALES_FEED.staging, sent.folders("stg_sales"))
+        load(warehouse, SALES_FEED)
+        compact(warehouse, FACT_SALES)
+    assert rows(warehouse["fact_sales"], "sale_key", "channel")[2:] == [(8, "app"), (9, "Web"), (10, "app")]
+    assert rows(warehouse["outline_fact_sales"]) == [("Counter", None, 3), ("Web", "Cash", 9), ("app", "Cash", 8)]
+
+
 @pytest.mark.parametrize(("area", "is_rewritten"), [("100", False), (None, True)])
 def test_a_dimension_is_rewritten_only_if_a_value_changes(warehouse_of, area, is_rewritten):
     resent = staged(STORE_FEED, store(1), floor_area_sqm=area, city="Ignored")

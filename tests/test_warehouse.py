@@ -93,6 +93,12 @@ def test_a_working_copy_shares_files_but_not_changes(spark, warehouse):
     assert rows(copy["left"]) == [] and rows(warehouse["left"]) == [(0,)]
 
 
+def test_a_working_copy_never_replaces_a_warehouse_that_holds_data(snapshot_of, warehouse):
+    with pytest.raises(FileExistsError):
+        snapshot_of().working_copy(warehouse.root)
+    assert list(warehouse.current().tables) == ["left"]
+
+
 @pytest.mark.parametrize("layer", [WAREHOUSE, STAGING])
 def test_compaction_keeps_the_rows_and_only_lists_the_old_folders(spark, warehouse, layer):
     with warehouse.step() as step:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import stamp
+from tillhouse.loading.outline import refresh_outline
 from tillhouse.loading.reading import typed
 from tillhouse.loading.screening import ID, INSERTED, KEPT, OUTCOME, STORED_KEY, UPDATED, rejects, screen
 from tillhouse.operators.constraints import refuse, repeated_keys
@@ -92,10 +93,11 @@ class Batch:
 
     def _append(self, at: datetime) -> DataFrame:
         """The fact table only gains files. New keys lie above the stored ones, and screening excluded stored ids."""
-        nothing = self.step[self.feed.target.name].limit(0)
+        target = self.feed.target
+        nothing = self.step[target.name].limit(0)
         if not self.outcomes[INSERTED]:
             return nothing
-        return self.step.append(self.feed.target, self._new_rows(at, unique_among=nothing))
+        return self.step.append(target, self._new_rows(at, refresh_outline(self.step, target), unique_among=nothing))
 
     def _merge(self, at: datetime) -> DataFrame:
         """A dimension is rewritten, unless the batch holds nothing but the values that it already has."""
@@ -112,13 +114,13 @@ class Batch:
                 return overwrite_columns(merged, checkpoint(resent.select(key, "action")), key, ["action"])
             merged = overwrite_columns(merged, resent, key, [*columns, "action"])
         if self.outcomes[INSERTED]:
-            merged = merged.unionByName(self._new_rows(at, unique_among=stored).withColumn("action", F.lit(INSERTED)))
+            new_rows = self._new_rows(at, stored, unique_among=stored)
+            merged = merged.unionByName(new_rows.withColumn("action", F.lit(INSERTED)))
         return self.step.replace(target, merged)
 
-    def _new_rows(self, at: datetime, unique_among: DataFrame) -> DataFrame:
-        """The rows to insert: typed, keyed, stamped and with their labels folded."""
+    def _new_rows(self, at: datetime, stored: DataFrame, unique_among: DataFrame) -> DataFrame:
+        """The rows to insert: typed, stamped, keyed above the `stored` rows and with their labels spelt as there."""
         target = self.feed.target
-        stored = self.step[target.name]
         inserted = typed(self.rows(INSERTED), self.feed)
 
         def with_keys() -> DataFrame:

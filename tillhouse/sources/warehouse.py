@@ -69,9 +69,14 @@ class Version:
         return self._read(name, [folder for folder in self.folders(name) if _period_of(folder) in periods])
 
     def working_copy(self, root: str | None = None) -> "Warehouse":
-        """A warehouse that starts out with these tables. It shares their files, so no data is copied."""
+        """A warehouse that starts out with these tables. It shares their files, so no data is copied.
+
+        A `root` that already holds data is refused, as its summaries and progress notes would describe other rows.
+        """
         copy = Warehouse(self.spark, root or new_folder(self.spark, "warehouse"))
         with copy.step() as step:
+            if any(map(step.folders, step.tables)):
+                raise FileExistsError(f"The warehouse {copy.root} already holds data")
             step.tables.update(deepcopy(self.tables))
         return copy
 
