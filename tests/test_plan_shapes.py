@@ -70,7 +70,7 @@ def test_filters_reach_the_parquet_scans(spark, sample_dir):
 @pytest.mark.parametrize("name", ["eofy_vs_prior_year", "reorder_points"])
 def test_a_report_on_some_days_hands_them_to_the_scan_of_the_sales(spark, sample_dir, name):
     (scan,) = fact_scans(final_plan(QUERIES[name](spark, sample_dir)))
-    assert "In(date_key, [20" in scan.partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(date_key,20" in scan.partition("PushedFilters")[2]
 
 
 def test_the_monthly_report_shuffles_no_calendar_or_store_labels_with_its_sums(spark, sample_dir):

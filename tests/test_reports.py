@@ -5,6 +5,7 @@ import pytest
 from tests.builders import day, dimensions, product, sale, staged, store, supplier
 from tests.comparison import rows
 from tillhouse.reports import pricing, products, publishing, sales, stores, suppliers, trends
+from tillhouse.reports.star import sales_on
 from tillhouse.schema import DIM_DATE, PRODUCT_FEED
 
 
@@ -151,3 +152,9 @@ def test_returns_reach_their_supplier_under_any_spelling_of_its_id(snapshot_of):
         fact_sales=[sale(1, quantity=8), sale(2, product_key=2, quantity=-1, revenue_aud=-10), sale(3, product_key=3)],
     )
     assert rows(suppliers.supplier_returns(tables)) == [("M1", "Maker 1", "FY2023/24", 2, 8, 1, "10.00", "12.50")]
+
+
+def test_the_sales_of_some_days_exclude_those_in_between(takings):
+    tables = takings(dict.fromkeys([20240130, 20240131, 20240201, 20240202, 20240203], 1))
+    assert rows(sales_on(tables, "day <> 2"), "date_key") == [(20240130,), (20240131,), (20240201,), (20240203,)]
+    assert rows(sales_on(tables, "year = 1999")) == []

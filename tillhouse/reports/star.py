@@ -19,10 +19,12 @@ _STORED_TYPES = {field.type for field in FACT_SALES.fields}
 def sales_on(tables: Tables, days: Column | str) -> DataFrame:
     """The sales on the calendar rows that satisfy the condition `days`.
 
-    The keys, one per day, are handed to the scan as constants, which lets Parquet skip the row groups of other days.
+    The keys, one per day, are handed to the scan as ranges. Unlike a list, these let Parquet skip the pages between.
     """
-    keys = tables[DIM_DATE.name].where(days).select(DIM_DATE.key).collect()
-    return tables[FACT_SALES.name].where(F.col(DIM_DATE.key).isin([key for (key,) in keys]))
+    keys = {key for (key,) in tables[DIM_DATE.name].where(days).select("date_key").collect()}
+    firsts, lasts = (sorted(key for key in keys if key + step not in keys) for step in (-1, 1))
+    ranges = [f"date_key >= {first} AND date_key <= {last}" for first, last in zip(firsts, lasts, strict=True)]
+    return tables[FACT_SALES.name].where(" OR ".join(ranges) or "false")
 
 
 def sales_with(
