@@ -12,7 +12,7 @@ from tests.builders import EARLIER, csv_text, dimensions, product, sale, staged,
 from tests.comparison import assert_matches_sql, rows
 from tillhouse.functions.text import match_key
 from tillhouse.operators.numbering import highest_key
-from tillhouse.schema import PRODUCT_FEED, SALES_FEED
+from tillhouse.schema import PRODUCT_FEED, SALES_FEED, TABLES
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import loads, monitors, revenue
@@ -87,6 +87,18 @@ def test_totals_do_not_depend_on_order_batching_or_failures(spark, stream_in_wav
     assert not any(spark.conf.get(name, None) for name in STREAM_SETTINGS)
 
 
+@pytest.mark.parametrize("empty", ["dim_date", "dim_store"])
+def test_entries_reach_the_state_even_if_an_empty_dimension_drops_them_all(spark, warehouse_of, inbox, empty):
+    warehouse = warehouse_of(**dimensions())
+    with warehouse.step() as step:
+        step.create(TABLES[empty])
+    write_table(inbox / "1.parquet", SALES_FEED.staging, [staged(SALES_FEED, sale(1))])
+    query = revenue.rolling_state_revenue(warehouse, read_staged(spark, SALES_FEED, str(inbox)))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert rows(warehouse["rolling_state_revenue"]) == []
+
+
 def test_products_end_as_if_merged_in_order_however_they_arrive(stream_in_waves, warehouse, awkward_dir):
     stored = warehouse["dim_product"]
     stream_in_waves(loads.upsert_products, PRODUCT_FEED, shuffled_waves(PRODUCT_FEED))

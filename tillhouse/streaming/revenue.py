@@ -48,9 +48,10 @@ def rolling_state_revenue(warehouse: Warehouse, staged: DataFrame, every: str |
 
     def deltas(step: Step, entries: DataFrame) -> DataFrame:
         calendar = step["dim_date"]
+        sums = [F.count("*").alias("entries"), F.sum("revenue_aud").alias("revenue")]
+        # Spark would skip a batch that is joined to an empty dimension, and so not save its state. Storing computes it.
         return (
-            entries.groupBy("store_id", "date_key")
-            .agg(F.count("*").alias("entries"), F.sum("revenue_aud").alias("revenue"))
+            step.scratch.store(entries.groupBy("store_id", "date_key").agg(*sums))
             .join(step[DIM_STORE.name].select(stored_id(DIM_STORE).alias("store_id"), "state"), "store_id")
             .join(calendar.select("date_key", "full_date"), "date_key")
             .groupBy("state", "full_date")
