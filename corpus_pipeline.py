@@ -12,7 +12,7 @@ from tillhouse.llm.compression import drop_low_quality
 from tillhouse.llm.jaccard import drop_near_duplicates
 from tillhouse.llm.personal_data import fit_span_model, redact_personal_data
 from tillhouse.llm.toxicity import drop_toxic
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, checkpoint
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,4 +59,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         for stage in cleaning:
             docs = scratch.store(stage(spark, docs, sf_dir))
-        return Scratch(spark).store(last(spark, docs, sf_dir))
+        return checkpoint(last(spark, docs, sf_dir))

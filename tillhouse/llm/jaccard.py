@@ -16,7 +16,7 @@ from tillhouse.llm.components import connected_components
 from tillhouse.llm.expressions import bind, running_totals
 from tillhouse.llm.overlap import BUCKET_SHINGLES, overlap_profiles
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, checkpoint
 
 # A larger group is split, and so is a longer list of the groups that share a token. This bounds the work on one key.
 GROUP_MEMBERS = 256
@@ -37,7 +37,7 @@ def duplicate_classes(
         further = scratch.store(join.links_across(roots))
         if not further.isEmpty():
             roots = connected_components(roots.union(further.select("doc_id", "other_id")), scratch)
-        return Scratch(docs.sparkSession).store(join.documents(roots).withColumnRenamed("root", "component_id"))
+        return checkpoint(join.documents(roots).withColumnRenamed("root", "component_id"))
 
 
 def similar_pairs(docs: DataFrame, percent: int = 80, width: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -50,9 +50,8 @@ def similar_pairs(docs: DataFrame, percent: int = 80, width: int = 5) -> tuple[D
     with Scratch(docs.sparkSession) as scratch:
         join = GroupedJoin(overlap_profiles(docs, width, scratch), percent, scratch)
         no_roots = docs.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
-        results = Scratch(docs.sparkSession)
         membership = join.documents(no_roots).withColumnRenamed("root", "class_id")
-        return results.store(join.links_across(no_roots)), results.store(membership)
+        return checkpoint(join.links_across(no_roots)), checkpoint(membership)
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
