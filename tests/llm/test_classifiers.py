@@ -59,6 +59,12 @@ def test_toxicity_is_learnt_from_a_few_confirmed_examples_and_no_clean_ones(spar
     assert kept.dtypes == docs.dtypes and rows(kept, "doc_id") == list(zip(range(len(clean))))
 
 
+def test_a_class_that_is_the_majority_is_learnt_by_the_terms_it_lacks(spark):
+    training = corpus(spark, [(n, prose(n) if n % 5 else abuse(n)) for n in range(600)])
+    model = fit_toxicity(training, spark.range(300).where("id % 5 > 0").toDF("doc_id"), prior=0.8)
+    assert rows(drop_toxic(corpus(spark, [(1, prose(1_000)), (2, abuse(1_001))]), model), "doc_id") == [(2,)]
+
+
 def test_the_prior_keeps_toxic_documents_among_the_unlabelled_from_counting_as_clean():
     def holding_one_term(holders: int, texts: int) -> SparseRows:
         return SparseRows(np.arange(holders), np.zeros(holders, int), np.ones(holders), (texts, 1))

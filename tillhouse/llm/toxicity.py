@@ -28,10 +28,11 @@ STEM_BYTES = (4, 5, 6, 7)
 # In texts of more words than this, an occurrence counts less, by the square root of the length.
 FULL_WEIGHT_WORDS = 200
 
-# To be a feature, a term needs this log-likelihood ratio for being more common in toxic text, and toxic documents
-# must make up this share of those that hold it.
+# To be a feature, a term needs this log-likelihood ratio for occurring at another rate in toxic text. The toxic share
+# of the documents that hold it must also lie this far from the prior. While toxic text is rare, every feature therefore
+# speaks for toxicity, and harmless words cannot offset abuse.
 MIN_EVIDENCE = 3.0
-MIN_PURITY = 0.4
+MIN_SHIFT = 0.3
 
 EPOCHS = 400
 LEARNING_RATE = 0.1
@@ -55,17 +56,20 @@ class SparseRows:
     def transposed_times(self, slopes: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * slopes[self.rows], self.shape[1])
 
+    def column_means(self) -> np.ndarray:
+        return np.bincount(self.columns, self.values, self.shape[1]) / self.shape[0]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over term fingerprints. No weight is negative, so harmless words cannot offset abuse."""
+    """A linear classifier over term fingerprints."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self) -> Column:
-        """How likely each `text` is to be toxic, from 0 to 1. An empty text gets the lowest score there is."""
+        """How likely each `text` is to be toxic, from 0 to 1. An empty text scores like any without a known term."""
 
         def scores(texts: pa.StringArray) -> pa.Array:
             return pa.array(sigmoid(_features(texts, self.vocabulary).times(self.weights) + self.bias))
@@ -107,21 +111,26 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def minimise_risk(positive: SparseRows, unlabelled: SparseRows, prior: float) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the non-negative risk under sigmoid loss, found by projected Adam steps."""
+    """The weights and bias that minimise the non-negative risk under sigmoid loss, found by projected Adam steps.
+
+    A weight keeps the sign of its feature's difference between the confirmed examples and the unlabelled text.
+    """
+    in_positive, in_unlabelled = (rows.column_means() for rows in (positive, unlabelled))
+    signs = np.sign(in_positive - in_unlabelled)
     per_positive, per_unlabelled = prior / positive.shape[0], 1 / unlabelled.shape[0]
     fitted = np.append(np.zeros(positive.shape[1]), _log_odds(prior))
-    momentum = spread = 0
+    penalty, momentum, spread = SPARSITY * per_positive * signs, 0, 0
     for _ in range(EPOCHS):
         on_positive, on_unlabelled = (sigmoid(rows.times(fitted) + fitted[-1]) for rows in (positive, unlabelled))
         clean_risk_counts = per_unlabelled * on_unlabelled.sum() > per_positive * on_positive.sum()
         pull = per_positive * on_positive * (1 - on_positive) * (1 + clean_risk_counts)
         push = per_unlabelled * on_unlabelled * (1 - on_unlabelled) * clean_risk_counts
-        by_weight = unlabelled.transposed_times(push) - positive.transposed_times(pull) + SPARSITY * per_positive
+        by_weight = unlabelled.transposed_times(push) - positive.transposed_times(pull) + penalty
         gradient = np.append(by_weight, push.sum() - pull.sum())
         momentum = 0.9 * momentum + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         fitted -= LEARNING_RATE * momentum / (np.sqrt(spread) + 1e-9)
-        fitted[:-1] = np.maximum(fitted[:-1], 0)
+        fitted[:-1] = signs * np.maximum(signs * fitted[:-1], 0)
     return fitted[:-1], float(fitted[-1])
 
 
@@ -147,7 +156,7 @@ def _features(texts: pa.StringArray, vocabulary: np.ndarray) -> SparseRows:
 
 
 def _telling_terms(sample: DataFrame, size_ratio: float, prior: float, max_terms: int) -> np.ndarray:
-    """The terms that confirmed examples hold most clearly more often than unlabelled documents do."""
+    """The terms whose rates differ most clearly between confirmed examples and unlabelled documents."""
 
     def term_lists(texts: pa.StringArray) -> pa.Array:
         owner, terms, _ = _terms(texts)
@@ -157,10 +166,10 @@ def _telling_terms(sample: DataFrame, size_ratio: float, prior: float, max_terms
     listed = sample.select("label", per_text(term_lists, "array<long>").alias("terms"))
     held = listed.select("label", F.explode(F.array_distinct("terms")).alias("term"))
     seen, expected = F.sum("label"), F.greatest(F.count_if(held.label == 0), F.lit(0.5)) * size_ratio
-    rated = held.groupBy("term").agg(
-        (prior * seen / expected).alias("purity"), (seen * F.log(seen / expected) - seen + expected).alias("evidence")
-    )
-    telling = rated.where((rated.purity >= MIN_PURITY) & (rated.evidence >= MIN_EVIDENCE))
+    shift = F.abs(F.least(prior * seen / expected, F.lit(1)) - prior)
+    evidence = F.zeroifnull(seen * F.log(seen / expected)) - seen + expected
+    rated = held.groupBy("term").agg(shift.alias("shift"), evidence.alias("evidence"))
+    telling = rated.where((rated.shift >= MIN_SHIFT) & (rated.evidence >= MIN_EVIDENCE))
     return np.array([row.term for row in telling.orderBy(F.desc("evidence"), "term").take(max_terms)], np.int64)
 
 
