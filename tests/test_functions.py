@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import first_match
-from tillhouse.functions.money import catalogue_margin, failure_percent, quotient, sum_in_cents
+from tillhouse.functions.money import catalogue_margin, exact_sum, failure_percent, quotient
 from tillhouse.functions.text import match_key, read_as
 from tillhouse.functions.times import micros_between, stamp, year_month
 from tillhouse.session import literal_table
@@ -93,9 +93,11 @@ def test_huge_counts_give_a_percentage_if_it_fits_and_null_if_not(spark):
     assert evaluate(spark, counts, "f long, c long", failure_percent("f", "c")) == [50, None]
 
 
-def test_sums_in_cents_are_exact_where_doubles_are_not(spark):
-    amounts = spark.range(1_000_001).selectExpr("cast(if(id = 0, -0.01, 9999999999.99) AS decimal(12,2)) AS v")
-    assert amounts.agg(sum_in_cents("v")).first()[0] == Decimal("9999999999989999.99")
+@pytest.mark.parametrize("ansi", [True, False])
+def test_sums_are_exact_beyond_64_bits_of_cents(spark, configure, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
+    amounts = spark.range(10_000_001).selectExpr("cast(if(id = 0, -0.01, 9999999999.99) AS decimal(12,2)) AS v")
+    assert amounts.agg(exact_sum("v")).first()[0] == Decimal("99999999999899999.99")
 
 
 def test_first_match_takes_the_default_for_null(spark):

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, final_plan
 from tillhouse.catalog import QUERIES
+from tillhouse.schema import DIM_PRODUCT
 from tillhouse.sources.size import source_bytes
 from tillhouse.sources.snapshot import Snapshot
 
@@ -50,8 +52,21 @@ def test_a_report_scans_few_columns_once_and_stays_parallel(spark, sample_dir, n
     assert_matches_sql(report, name, sample_dir)
 
 
-def test_sales_are_summed_before_they_meet_a_large_catalogue(spark, sample_dir):
-    plan = final_plan(QUERIES["sales_yoy"](spark, sample_dir))
+def test_a_hundredfold_catalogue_whose_keys_fit_a_broadcast_costs_no_shuffle_by_product(spark, sample_dir, configure):
+    warehouse = Snapshot(spark, sample_dir).working_copy()
+    with warehouse.step() as step:
+        copies = step["dim_product"].withColumn("copy", F.expr("explode(sequence(0, 99))"))
+        keyed = copies.withColumn("product_key", F.expr("product_key + 1000000 * copy"))
+        step.replace(DIM_PRODUCT, keyed.withColumn("product_name", F.expr("md5(string(product_key))")))
+    configure("spark.sql.autoBroadcastJoinThreshold", source_bytes(warehouse["dim_product"]) // 2)
+    for name in ("sales_monthly", "sales_yoy", "approx_basket_quantiles"):
+        assert not re.search(r"hashpartitioning\([^)]*product_key", final_plan(QUERIES[name](spark, warehouse.root)))
+
+
+@pytest.mark.parametrize("name", ["sales_monthly", "sales_yoy", "discount_response"])
+def test_sales_are_summed_before_they_meet_a_still_larger_catalogue(spark, sample_dir, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = final_plan(QUERIES[name](spark, sample_dir))
     assert re.search(r"(?s)Join \[product_key.*HashAggregate\(keys=\[[^\]]*product_key", plan)
 
 
@@ -67,7 +82,7 @@ def test_filters_reach_the_parquet_scans(spark, sample_dir):
     assert "GreaterThan(quantity,0)" in final_plan(QUERIES["discount_response"](spark, sample_dir))
 
 
-@pytest.mark.parametrize("name", ["eofy_vs_prior_year", "reorder_points"])
+@pytest.mark.parametrize("name", ["eofy_vs_prior_year", "reorder_points", "price_change_impact", "calendar_gaps"])
 def test_a_report_on_some_days_hands_them_to_the_scan_of_the_sales(spark, sample_dir, name):
     (scan,) = fact_scans(final_plan(QUERIES[name](spark, sample_dir)))
     assert "GreaterThanOrEqual(date_key,20" in scan.partition("PushedFilters")[2]

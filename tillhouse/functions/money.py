@@ -26,6 +26,16 @@ def quotient(dividend: Column | str, divisor: Column | str, places: int = 2) ->
     return (shifted * shift).try_cast(f"decimal(22,{places})")
 
 
+def quotient_sql(dividend: str, divisor: str) -> str:
+    """`quotient` to two places as SQL text, for views."""
+    return f"try_cast(try_divide(CAST({dividend} AS decimal(38,6)), ({divisor}) * 10000BD) * 10000BD AS {MONEY})"
+
+
+def percent_sql(part: str, whole: str) -> str:
+    """`percent` as SQL text, for views."""
+    return quotient_sql(f"({part}) * 100BD", whole)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """`part` as a percentage of `whole`, to two places."""
     return quotient(_column(part) * F.lit(Decimal(100)), whole)
@@ -49,16 +59,12 @@ def failure_percent(failed: Column | str, checked: Column | str) -> Column:
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Sum of money over the rows that satisfy `where`; 0 when there are none."""
     amounts = _column(amount) if where is None else F.when(where, _column(amount))
-    return F.zeroifnull(F.sum(amounts)).cast(MONEY)
-
+    return F.zeroifnull(exact_sum(amounts)).cast(MONEY)
 
-def sum_in_cents(amount: Column | str) -> Column:
-    """Sum of a stored amount with two places, for passes over every sale; null when there is nothing to sum.
 
-    Whole cents add up faster than wide decimals and are a quarter of their size in a shuffle. The sum is exact, and
-    has room for 92 quadrillion dollars.
-    """
-    return (F.sum((_column(amount) * 100).cast("bigint")) * F.lit(CENT)).cast(MONEY)
+def exact_sum(amount: Column | str) -> Column:
+    """Sum of money with room for any decimal(22,2), however narrow the amount's own type; null with nothing to sum."""
+    return F.sum(_column(amount).cast(MONEY)).cast(MONEY)
 
 
 def catalogue_margin(price: str = "unit_price_aud", cost: str = "unit_cost_aud") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.lookup import lookup
 from tillhouse.reports.star import sales_with
 from tillhouse.schema import Tables
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import settle
 
 SUSPECT_SCORE = 5.0
 
@@ -67,11 +67,10 @@ def _with_deviations(
     sales: DataFrame, origin: DataFrame, moments: DataFrame, key: str, signals: Collection[str]
 ) -> DataFrame:
     """Add each signal's deviation from the sale's group, given the `moments` of the groups and their `peers`."""
-    scratch = Scratch(sales.sparkSession)
-    groups = scratch.store(moments.fillna("", "peers"))
+    groups = settle(moments.fillna("", "peers"))
     freedom = F.greatest(F.sum(F.col("size") - 1), F.lit(1))
     pooled = [(F.sum(f"{name}_squares") / freedom).alias(f"{name}_peer_variance") for name in signals]
-    norms = lookup(groups, scratch.hold(groups.groupBy("peers").agg(*pooled)), "peers")
+    norms = lookup(groups, settle(groups.groupBy("peers").agg(*pooled)), "peers")
     deviations = {f"{name}_deviation": _deviation(name) for name in signals}
     return lookup(sales, norms, key, origin=origin).withColumns(deviations).select(*sales.columns, *deviations)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.reports.star import sales_totals, sales_with
+from tillhouse.reports.star import sales_totals
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import checkpoint
 
@@ -63,17 +63,34 @@ def _smoother(periods: list[int], alphas: tuple[float, ...]) -> Callable[[str],
 def discount_response(tables: Tables) -> DataFrame:
     """The least-squares line of quantity on discount in each subcategory; `slope` is the extra units per point.
 
-    There is no line where all discounts are equal, and no `r_squared` where all quantities are.
+    There is no line where all discounts are equal, and no `r_squared` where all quantities are. The line follows from
+    sums of products, which are exact and can be added up per product before they meet the catalogue.
     """
-    plausible = tables["fact_sales"].where((F.col("quantity") > 0) & F.col("discount_pct").between(0, 100))
-    discounts_vary, quantities_vary = (F.min(name) < F.max(name) for name in ("discount_pct", "quantity"))
-    return (
-        sales_with(tables, product=["category", "subcategory"], sales=plausible)
+    x, y = (F.col("discount_pct") * 100).cast("bigint"), F.col("quantity").cast("bigint")
+    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    sums = (
+        tables["fact_sales"]
+        .where((F.col("quantity") > 0) & F.col("discount_pct").between(0, 100))
+        .groupBy("product_key")
+        .agg(F.count("*").alias("n"), *(F.sum(term.cast("decimal(28,0)")).alias(name) for name, term in terms.items()))
+        .join(tables["dim_product"], "product_key")
         .groupBy("category", "subcategory")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.when(discounts_vary, F.regr_intercept("quantity", "discount_pct")).alias("intercept"),
-            F.when(discounts_vary, F.regr_slope("quantity", "discount_pct")).alias("slope"),
-            F.when(discounts_vary & quantities_vary, F.regr_r2("quantity", "discount_pct")).alias("r_squared"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("n", *terms)))
+    )
+    xx, xy, yy = (_co_moment(*pair) for pair in ("xx", "xy", "yy"))
+    slope = F.try_divide(xy, xx)
+    return sums.select(
+        "category",
+        "subcategory",
+        F.col("n").alias("transactions"),
+        ((F.col("y") - slope * F.col("x")) / F.col("n")).alias("intercept"),
+        (100 * slope).alias("slope"),
+        (slope * F.try_divide(xy, yy)).alias("r_squared"),
     )
+
+
+def _co_moment(a: str, b: str) -> Column:
+    """The covariance times the squared count. It is worked out exactly, unless that needs more than 38 digits."""
+    exact = F.try_multiply("n", a + b) - F.try_multiply(a, b)
+    rounded = F.col(a + b).cast("double") * F.col("n") - F.col(a).cast("double") * F.col(b)
+    return F.coalesce(exact.cast("double"), rounded)

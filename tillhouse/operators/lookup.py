@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import settle
 from tillhouse.sources.size import broadcast_limit, is_small, source_bytes
 
 SAMPLE_FRACTION = 0.01
@@ -18,7 +18,11 @@ MIN_SIGHTINGS = 20
 BITMAP_REACH = 50
 BITMAP_MIN_RATIO = 10
 
-_SALT, _HOT_KEY, _WAYS = "_salt", "_hot_key", "_ways"
+# A key and a group id take this many bytes. A table beyond so many times the broadcast limit has too many of them.
+KEY_AND_GROUP_BYTES = 16
+GROUPING_REACH = 50
+
+_SALT, _HOT_KEY, _WAYS, _GROUP = "_salt", "_hot_key", "_ways", "_group"
 
 
 class KeySpread:
@@ -121,6 +125,27 @@ def lookup(
     return KeySpread(rows if origin is None else origin, key).join(rows, table, how).drop(_SALT)
 
 
+def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame | None:
+    """Like `lookup`, but without shuffling `rows`; none if the table is too large for that.
+
+    A table's files say little about the few labels that a report takes from it. So a larger table is reduced to an
+    integer key and the id of its group of equal labels. That and the groups are measured, and broadcast if they fit.
+    """
+    limit, table_bytes = broadcast_limit(rows.sparkSession), source_bytes(table)
+    if table_bytes <= limit:
+        return rows.join(F.broadcast(table), key, how)
+    if table_bytes > GROUPING_REACH * limit:
+        return None
+    labels = [name for name in table.columns if name != key]
+    spelt = F.to_json(F.struct(*labels))
+    groups, group = table.groupBy(*labels).count(), F.xxhash64(spelt).alias(_GROUP)
+    sizes = groups.agg(KEY_AND_GROUP_BYTES * F.sum("count"), F.sum(F.octet_length(spelt))).first()
+    if any(size and size > limit for size in sizes):
+        return None
+    grouped = rows.join(F.broadcast(table.select(key, group)), key, how)
+    return grouped.join(F.broadcast(groups.select(group, *labels)), _GROUP, how).drop(_GROUP)
+
+
 def mark_orphans(rows: DataFrame, parent: DataFrame, key: str, name: str, origin: DataFrame) -> DataFrame:
     """Add `name`, which is true where a row's key is null or not in `parent`.
 
@@ -130,6 +155,6 @@ def mark_orphans(rows: DataFrame, parent: DataFrame, key: str, name: str, origin
     if is_small(parent):
         known = parent.select(key, F.lit(False).alias(name))
         return lookup(rows, known, key, "left").fillna(True, name)
-    missing = Scratch(rows.sparkSession).store(origin.select(key).distinct().join(parent, key, "left_anti"))
+    missing = settle(origin.select(key).distinct().join(parent, key, "left_anti"))
     marked = lookup(rows, missing.withColumn(name, F.lit(True)), key, "left", origin)
     return marked.withColumn(name, F.coalesce(name, F.col(key).isNull()))

@@ -14,14 +14,11 @@ _LEVEL, _WEIGHT, _BAND, _CARRIED = "_level", "_weight", "_band", "_carried"
 
 
 def _levels(rows: DataFrame, value: str, weight: Column) -> DataFrame:
-    """Each distinct value with its weight, the weight `above` it (nulls are lowest) and the `overall` weight."""
+    """Each distinct non-null value with its weight, the weight `above` it and the `overall` weight."""
     level = F.col(_LEVEL)
     band = (F.signum(level) * F.log1p(F.abs(level)) * BANDS_PER_LOG_UNIT).cast("int")
-    levels = (
-        rows.groupBy(F.col(value).alias(_LEVEL))
-        .agg(weight.alias(_WEIGHT))
-        .withColumn(_BAND, F.coalesce(band, F.lit(-(2**31))))
-    )
+    valued = rows.where(F.col(value).isNotNull())
+    levels = valued.groupBy(F.col(value).alias(_LEVEL)).agg(weight.alias(_WEIGHT)).withColumn(_BAND, band)
     from_top = Window.orderBy(F.desc(_BAND))
     bands = (
         levels.groupBy(_BAND)
@@ -42,16 +39,20 @@ def _levels(rows: DataFrame, value: str, weight: Column) -> DataFrame:
 
 def _attach(rows: DataFrame, value: str, levels: DataFrame) -> DataFrame:
     """A plain shuffled join of two shuffled sides, which adaptive execution splits where many rows tie."""
-    return rows.join(levels, F.col(value).eqNullSafe(F.col(_LEVEL))).drop(_LEVEL)
+    return rows.join(levels, F.col(value) == F.col(_LEVEL)).drop(_LEVEL)
 
 
 def dense_rank_by(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the rank of a number, from 1 for the highest. Ties share a rank, none is skipped and nulls come last."""
+    """Add the rank of a number, from 1 for the highest. Ties share a rank, none is skipped and nulls come last.
+
+    Nulls may be a large share of the rows, so they get their rank without passing through the join.
+    """
     ranks = _levels(rows, value, F.lit(1)).select(_LEVEL, (F.col("above") + 1).alias(name))
-    return _attach(rows, value, ranks)
+    last = rows.agg(F.count_distinct(value) + 1).scalar()
+    return _attach(rows, value, ranks).union(rows.where(F.col(value).isNull()).withColumn(name, last))
 
 
 def cumulative_from_top(rows: DataFrame, value: str) -> DataFrame:
-    """Add the sums of `value` over the rows `above` each row, `through` it and its ties, and `overall`."""
+    """The rows that have a `value`, with its sums over the rows `above`, `through` their ties, and `overall`."""
     sums = _levels(rows, value, F.sum(value)).withColumn("through", F.col("above") + F.col(_WEIGHT)).drop(_WEIGHT)
     return _attach(rows, value, sums)

@@ -11,8 +11,9 @@ from tillhouse.loading.reading import typed
 from tillhouse.operators.constraints import violations
 from tillhouse.operators.merge import union_all
 from tillhouse.quality.checks import NO_MARGIN, SALES_CHECKS, evaluate
-from tillhouse.reports.star import sales_totals, sales_with, totals, with_supplier
+from tillhouse.reports.star import sales_between, sales_totals, sales_with, totals, with_supplier
 from tillhouse.schema import INSERTED_AT, SALES_FEED, STAR_TABLES, Tables
+from tillhouse.sources.scratch import settle
 
 # The most days from a sale to its load in each band of delay.
 DELAY_BANDS = {"next_day": 1, "within_week": 7, "within_month": 31}
@@ -104,16 +105,17 @@ def calendar_gaps(tables: Tables) -> DataFrame:
         .select("full_date", F.when(F.col("rows") == 0, "missing").otherwise("repeated").alias("problem"))
     )
     nth = F.row_number().over(Window.partitionBy("problem").orderBy("full_date"))
-    stretches = (
+    stretches = settle(
         faulty_days.withColumn("stretch", F.unix_date("full_date") - nth)
         .groupBy("problem", "stretch")
         .agg(first.alias("first_date"), last.alias("last_date"), F.count("*").alias("day_count"))
     )
+    touched = sales_between(tables, stretches.select(date_key("first_date"), date_key("last_date")).collect())
     # Matching on the year as well turns the range condition into a hash join.
     by_year = stretches.withColumn("year", F.explode(F.sequence(F.year("first_date"), F.year("last_date"))))
     within = F.col("date_key").between(date_key("first_date"), date_key("last_date"))
     return (
-        by_year.join(sales_totals(tables, by=["date_key"]), F.expr("date_key div 10000 = year") & within, "left")
+        by_year.join(totals(touched, ["date_key"]), F.expr("date_key div 10000 = year") & within, "left")
         .groupBy("first_date", "last_date", "problem", "day_count")
         .agg(F.zeroifnull(F.sum("transactions")).alias("sale_count"), total("revenue_aud").alias("revenue_aud"))
     )

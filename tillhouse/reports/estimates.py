@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.lookup import lookup
 from tillhouse.reports.star import by_grain, sales_with
 from tillhouse.schema import Tables
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import settle
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -98,7 +98,7 @@ def audit_sample(sales: DataFrame, one_in: int = 100, seed: int = 0) -> DataFram
     )
     in_bucket = Window.partitionBy("store_key", "bucket").orderBy(draw, "sale_key")
     return (
-        lookup(drawn, Scratch(sales.sparkSession).store(cutoffs), "store_key")
+        lookup(drawn, settle(cutoffs), "store_key")
         .where(F.col("bucket") <= F.col("last_bucket"))
         .withColumn("nth", F.row_number().over(in_bucket))
         .where((F.col("bucket") < F.col("last_bucket")) | (F.col("nth") <= F.col("still_needed")))

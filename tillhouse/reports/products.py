@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import first_match
-from tillhouse.functions.money import MONEY, catalogue_margin, small_percent, sum_in_cents
+from tillhouse.functions.money import MONEY, catalogue_margin, exact_sum, small_percent
 from tillhouse.operators.ranking import cumulative_from_top, dense_rank_by
 from tillhouse.reports.star import aged_sales, gross_margin, per_sale, sales_totals, with_supplier
 from tillhouse.schema import Tables
@@ -36,7 +36,7 @@ def product_performance(tables: Tables, lazy: bool = False) -> DataFrame:
         .agg(
             F.count("*").alias("transactions"),
             F.sum("quantity").alias("quantity"),
-            *(sum_in_cents(name).alias(name) for name in ("revenue_aud", "gross_profit_aud", "discount_pct")),
+            *(exact_sum(name).alias(name) for name in ("revenue_aud", "gross_profit_aud", "discount_pct")),
             F.min("net_unit_price").alias("min_selling_price"),
             F.max("net_unit_price").alias("max_selling_price"),
         )

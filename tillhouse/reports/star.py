@@ -1,30 +1,35 @@
 """What the reports share: the joins from sales to their dimensions, sums over them, and the common ratios."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY, percent, quotient, sum_in_cents
+from tillhouse.functions.money import exact_sum, percent, quotient
 from tillhouse.functions.text import match_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, lookup_in_place
 from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, Table, Tables
-from tillhouse.sources.size import is_small
 
 Columns = Sequence[Column | str]
 
-_STORED_TYPES = {field.type for field in FACT_SALES.fields}
+# The search for the latest sale starts with so many days at the end of the calendar, and widens by this factor.
+FIRST_SEARCH_DAYS, SEARCH_GROWTH = 64, 3
+
+
+def sales_between(tables: Tables, ranges: Iterable[tuple[int, int]]) -> DataFrame:
+    """The sales whose date key lies in any of the ranges, ends included. Unlike lists, ranges let Parquet skip data."""
+    conditions = [f"date_key >= {first} AND date_key <= {last}" for first, last in ranges]
+    return tables[FACT_SALES.name].where(" OR ".join(conditions) or "false")
 
 
 def sales_on(tables: Tables, days: Column | str) -> DataFrame:
-    """The sales on the calendar rows that satisfy the condition `days`.
+    """The sales on the calendar rows that satisfy the condition `days`."""
+    keys = tables[DIM_DATE.name].where(days).select("date_key").collect()
+    return sales_between(tables, _runs({key for (key,) in keys}))
 
-    The keys, one per day, are handed to the scan as ranges. Unlike a list, these let Parquet skip the pages between.
-    """
-    keys = {key for (key,) in tables[DIM_DATE.name].where(days).select("date_key").collect()}
-    firsts, lasts = (sorted(key for key in keys if key + step not in keys) for step in (-1, 1))
-    ranges = [f"date_key >= {first} AND date_key <= {last}" for first, last in zip(firsts, lasts, strict=True)]
-    return tables[FACT_SALES.name].where(" OR ".join(ranges) or "false")
+
+def _runs(keys: Collection[int]) -> Iterable[tuple[int, int]]:
+    return zip(*(sorted(key for key in keys if key + step not in keys) for step in (-1, 1)), strict=True)
 
 
 def sales_with(
@@ -42,7 +47,9 @@ def sales_with(
     rows = origin = tables[FACT_SALES.name] if sales is None else sales
     for dimension, columns in ((DIM_DATE, date), (DIM_STORE, store), (DIM_PRODUCT, product)):
         if columns:
-            rows = lookup(rows, tables[dimension.name].select(dimension.key, *columns), dimension.key, how, origin)
+            labels = tables[dimension.name].select(dimension.key, *columns)
+            in_place = lookup_in_place(rows, labels, dimension.key, how)
+            rows = lookup(rows, labels, dimension.key, how, origin) if in_place is None else in_place
     return rows
 
 
@@ -51,13 +58,21 @@ def aged_sales(tables: Tables, within_days: int | None = None) -> DataFrame:
 
     With `within_days`, only the sales of a lower age are read.
     """
+    age = F.lit(_latest_selling_day(tables)) - F.unix_date("full_date")
+    sales = tables[FACT_SALES.name] if within_days is None else sales_on(tables, age < within_days)
+    return sales_with(tables, date=["full_date"], sales=sales.where(F.col("quantity") > 0)).withColumn("age", age)
 
-    def dated(sales: DataFrame) -> DataFrame:
-        return sales_with(tables, date=["full_date"], sales=sales.where(F.col("quantity") > 0))
 
-    every_sale = dated(tables["fact_sales"])
-    age = F.lit(every_sale.agg(F.max(F.unix_date("full_date"))).first()[0]) - F.unix_date("full_date")
-    return (every_sale if within_days is None else dated(sales_on(tables, age < within_days))).withColumn("age", age)
+def _latest_selling_day(tables: Tables) -> int | None:
+    """Search back from the end of the calendar, so that the sales of earlier years are not read."""
+    day_of = dict(tables[DIM_DATE.name].select("date_key", F.unix_date("full_date")).collect())
+    unsearched, span = sorted(day_of, key=day_of.get), FIRST_SEARCH_DAYS
+    while unsearched:
+        sales = sales_between(tables, _runs(set(unsearched[-span:]))).where(F.col("quantity") > 0)
+        if sold := sales.select("date_key").distinct().collect():
+            return max(day_of[key] for (key,) in sold)
+        unsearched, span = unsearched[:-span], span * SEARCH_GROWTH
+    return None
 
 
 def sales_totals(
@@ -76,10 +91,13 @@ def sales_totals(
     one product sells, it then has one row per combination of the other keys.
     """
     other_keys = [*(tables[DIM_DATE.name].select(*date).columns if date else []), *store, *by]
-    if not product or is_small(tables[DIM_PRODUCT.name]):
-        return totals(sales_with(tables, date, store, product, sales=sales), [*other_keys, *product], amounts)
-    per_product = totals(sales_with(tables, date, store, sales=sales), [*other_keys, DIM_PRODUCT.key], amounts)
-    described = per_product.join(tables[DIM_PRODUCT.name].select(DIM_PRODUCT.key, *product), DIM_PRODUCT.key)
+    rows = sales_with(tables, date, store, sales=sales)
+    if not product:
+        return totals(rows, other_keys, amounts)
+    labels = tables[DIM_PRODUCT.name].select(DIM_PRODUCT.key, *product)
+    described = lookup_in_place(rows, labels, DIM_PRODUCT.key)
+    if described is None:
+        described = totals(rows, [*other_keys, DIM_PRODUCT.key], amounts).join(labels, DIM_PRODUCT.key)
     return totals(described, [*other_keys, *product], amounts)
 
 
@@ -97,17 +115,10 @@ def totals(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ("reve
     """Sum sales, or earlier totals, by `keys` into `transactions` and `amounts`, which keep their names."""
     types = dict(rows.dtypes)
     count = F.sum("transactions") if "transactions" in types else F.count("*")
-    sums = [_sum(name, types[name]).alias(name) for name in amounts]
+    sums = [(exact_sum if types[name].startswith("decimal") else F.sum)(name).alias(name) for name in amounts]
     return rows.groupBy(*keys).agg(count.alias("transactions"), *sums)
 
 
-def _sum(name: str, sql_type: str) -> Column:
-    """Only what fits a stored column is summed in cents. Derived amounts and earlier totals may be far larger."""
-    if not sql_type.startswith("decimal"):
-        return F.sum(name)
-    return sum_in_cents(name) if sql_type in _STORED_TYPES else F.sum(name).cast(MONEY)
-
-
 def with_supplier(rows: DataFrame, tables: Tables, columns: Columns, how: str = "left") -> DataFrame:
     """Add columns of the supplier that a row's `supplier_id` names. The link is by business id and isn't enforced."""
     supplier = match_key("supplier_id").alias("_supplier")

@@ -11,6 +11,7 @@ from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.size import is_small
 
 MAX_LOCAL_ROWS = 2_000
+MAX_SETTLED_ROWS = 50_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +38,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle(rows: DataFrame, max_local_rows: int = MAX_SETTLED_ROWS) -> DataFrame:
+    """Compute `rows` for a lazy result to read, leaving no table behind.
+
+    A few rows are kept in the plan itself, where their size is known. More become a checkpoint.
+    """
+    head = rows.limit(max_local_rows + 1).toArrow()
+    return rows.sparkSession.createDataFrame(head, rows.schema) if len(head) <= max_local_rows else checkpoint(rows)
+
+
 class Scratch:
     """A folder of intermediate tables.
 

@@ -17,3 +17,11 @@ def broadcast_limit(spark: SparkSession) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether all that `rows` reads is within the broadcast limit."""
     return source_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def gathered(rows: DataFrame, share: float = 1.0) -> DataFrame:
+    """`rows` in one partition if all they read is within `share` of the broadcast limit, and otherwise as they are.
+
+    An aggregate or window over one partition needs no shuffle, which on so few rows costs more than the work.
+    """
+    return rows.coalesce(1) if source_bytes(rows) <= share * broadcast_limit(rows.sparkSession) else rows
