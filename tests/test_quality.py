@@ -1,7 +1,9 @@
 import logging
+import random
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
-from tests.builders import EARLIER, RUN_TIME, day, dimensions, log_entry, product, sale, staged, supplier
+from tests.builders import EARLIER, RUN_TIME, day, dimensions, log_entry, product, sale, staged, store, supplier
 from tests.comparison import final_plan, rows
 from tillhouse.quality.audits import calendar_gaps
 from tillhouse.quality.checks import WARN, Check, Parent, Rows, evaluate, failed_rows
@@ -13,6 +15,7 @@ from tillhouse.quality.history import failure_streaks, latest_results, recent_su
 from tillhouse.quality.suite import run_checks
 from tillhouse.reports.publishing import publish_views, tie_out
 from tillhouse.schema import DIM_STORE, FACT_SALES, SALES_FEED
+from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.snapshot import Snapshot
 
 OUTCOME = ["check_no", "status", "records_checked", "records_failed"]
@@ -132,10 +135,33 @@ def test_the_reconciliation_arrives_at_the_totals_of_the_published_views(spark,
 
 
 def test_only_an_unlikely_silence_on_days_in_the_calendar_is_a_trading_gap(snapshot_of):
-    sold = [sale(key, date_key=[20240101, 20240103, 20240110][key % 3]) for key in range(10)]
+    sold = [sale(key, date_key=[20240101, 20240103, 20240110][key % 3]) for key in range(9)]
     calendar = [day(key) for key in range(20240101, 20240131) if key != 20240106]
     tables = snapshot_of(**dimensions() | {"dim_date": calendar}, fact_sales=sold)
-    assert rows(trading_gaps(tables)) == [("S1", date(2024, 1, 4), date(2024, 1, 9), 5, "5.00", "50.00")]
+    assert rows(trading_gaps(tables)) == [("S1", date(2024, 1, 4), date(2024, 1, 9), 5, "5.00", "50.00", "0.020011")]
+
+
+def test_random_seasonal_sales_show_no_gaps_but_the_planted_outages(snapshot_of):
+    rng = random.Random(3)
+    days = [int(f"{date(2022, 1, 1) + timedelta(n):%Y%m%d}") for n in range(1_461)]
+    slow_winters = [0.05 if key // 100 % 100 == 7 else 1 for key in days]
+    outages = {(3, 202303), (11, 202410)}
+    drawn = ((rng.randint(1, 20), key) for key in rng.choices(days, slow_winters, k=50_000))
+    sold = [sale(n, store_key=at, date_key=on) for n, (at, on) in enumerate(drawn) if (at, on // 100) not in outages]
+    tables = snapshot_of(dim_date=list(map(day, days)), dim_store=list(map(store, range(1, 21))), fact_sales=sold)
+    gaps = rows(trading_gaps(tables))
+    assert [(name, f"{first + (last - first) / 2:%Y%m}") for name, first, last, *_ in gaps] == [
+        ("S11", "202410"),
+        ("S3", "202303"),
+    ]
+
+
+def test_a_quality_run_on_large_tables_leaves_no_scratch_data(spark, warehouse_of, no_broadcast):
+    warehouse = warehouse_of(**dimensions(), fact_sales=[sale(1, product_key=9)])
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("*/*"))
+    assert rows(run_checks(warehouse).where("status = 'FAIL'"), "check_no") == [(4,)]
+    assert set(shared.glob("*/*")) <= before
 
 
 def test_cents_sent_for_dollars_show_as_drift_but_a_new_spelling_does_not(snapshot_of):

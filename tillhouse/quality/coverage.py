@@ -10,8 +10,8 @@ from tillhouse.reports.publishing import VIEWS, View
 from tillhouse.reports.star import sales_totals, totals
 from tillhouse.schema import FACT_SALES, Tables
 
-# If sales come at random, a stretch that should hold this many stays empty less than once in a hundred times.
-UNLIKELY_SHORTFALL = 5
+# Without any lost upload, about one search in twenty reports a gap.
+MAX_CHANCE = 0.05
 
 
 def view_reconciliation(tables: Tables) -> DataFrame:
@@ -34,35 +34,47 @@ def view_reconciliation(tables: Tables) -> DataFrame:
     return totals(sales, gaps).agg(views.alias("views")).select(F.inline("views"))
 
 
-def trading_gaps(tables: Tables, shortfall: int = UNLIKELY_SHORTFALL) -> DataFrame:
-    """Stretches of days on which a store has no sale, although its mean rate would give `shortfall` or more.
+def trading_gaps(tables: Tables, max_chance: float = MAX_CHANCE) -> DataFrame:
+    """Stretches of days on which a store has no sale, and which chance hardly explains: a lost upload or a closure.
 
-    They point to a lost upload or a closure. The rate is taken from the store's first sale to its last, and only
-    that time is searched. Days that the calendar lacks are no fault of a store, and don't count. The windows run
-    over daily sums, so the calendar bounds their size.
+    A store is searched from its first sale to its last, on the days that the calendar has. Its sales are expected to
+    follow those of the other stores, plus one a day, which allows for seasons and holidays. A stretch that should
+    hold n sales stays empty once in e^n tries, and every selling day of every open store is a try. `chance` is the
+    probability that any of them would come out so empty. The windows run over daily sums, so the calendar and the
+    number of stores bound their size.
     """
-    store = Window.partitionBy("store_id")
-    selling_days = sales_totals(tables, date=["full_date"], store=["store_id"]).select(
-        "store_id",
-        F.date_add(F.lag("full_date").over(store.orderBy("full_date")), 1).alias("idle_from"),
-        F.date_sub("full_date", 1).alias("idle_to"),
-        F.sum("transactions").over(store).alias("all_sales"),
-        F.sum("revenue_aud").over(store).alias("all_revenue"),
-        (F.datediff(F.max("full_date").over(store), F.min("full_date").over(store)) + 1).alias("all_days"),
+    store, day = Window.partitionBy("store_id"), Window.partitionBy("full_date")
+    day_before_next_sale = F.coalesce(F.date_sub(F.lead("sold_on").over(store.orderBy("sold_on")), 1), "sold_on")
+    is_idle = F.col("full_date") > F.col("sold_on")
+    sold, revenue = (F.when(is_idle, 0).otherwise(F.col(name)) for name in ("transactions", "revenue_aud"))
+    days = (
+        sales_totals(tables, date=[F.col("full_date").alias("sold_on")], store=["store_id"])
+        .withColumn("until", day_before_next_sale)
+        .withColumn("full_date", F.explode(F.sequence("sold_on", "until")))
+        .join(tables["dim_date"], "full_date", "left_semi")
+        .withColumns({"weight": F.sum(sold).over(day) - sold + 1, "open_stores": F.count("*").over(day)})
     )
-    day_count = F.count("*")
+    of_store = {
+        "all_weight": F.sum("weight").over(store),
+        "all_sales": F.sum(sold).over(store).cast("decimal(19,0)"),
+        "all_revenue": F.sum(revenue).over(store),
+        "selling_days": F.count_if(~is_idle).over(store),
+    }
+    weight = F.sum("weight")
+    expected = F.col("all_sales").cast("double") * weight / F.col("all_weight")
+    tries = F.col("selling_days") * F.max("open_stores")
     return (
-        selling_days.where("idle_from <= idle_to")
-        .withColumn("full_date", F.explode(F.sequence("idle_from", "idle_to")))
-        .join(tables["dim_date"], "full_date", "left_semi")
-        .groupBy(selling_days.columns)
+        days.withColumns(of_store)
+        .where(is_idle)
+        .groupBy("store_id", "sold_on", *of_store)
         .agg(
             F.min("full_date").alias("first_date"),
             F.max("full_date").alias("last_date"),
-            day_count.alias("day_count"),
-            quotient(F.col("all_sales") * day_count, "all_days").alias("expected_sales"),
-            quotient(F.col("all_revenue") * day_count, "all_days").alias("expected_revenue_aud"),
+            F.count("*").alias("day_count"),
+            quotient(F.col("all_sales") * weight, "all_weight").alias("expected_sales"),
+            quotient(F.col("all_revenue") * weight, "all_weight").alias("expected_revenue_aud"),
+            (1 - F.exp(-tries * F.exp(-expected))).cast("decimal(7,6)").alias("chance"),
         )
-        .where(F.col("expected_sales") >= shortfall)
-        .select("store_id", "first_date", "last_date", "day_count", "expected_sales", "expected_revenue_aud")
+        .where(F.col("chance") <= max_chance)
+        .drop("sold_on", *of_store)
     )
