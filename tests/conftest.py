@@ -23,6 +23,7 @@ MASTER = "local[*,2]"
 def spark() -> Iterator[SparkSession]:
     # A zone with daylight saving shows up any code that lets it touch the zoneless stamps.
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.ui.showConsoleProgress": "false",
