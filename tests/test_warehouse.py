@@ -1,4 +1,3 @@
-import json
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +10,7 @@ from tillhouse.plans.upkeep import compact, superseded_folders
 from tillhouse.schema import STAGING, WAREHOUSE, Table
 from tillhouse.sources.scratch import Scratch, shared_folder
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.sources.warehouse import ConflictingChange, Warehouse
+from tillhouse.sources.warehouse import ConcurrentWrite, Warehouse
 
 LEFT, RIGHT = (Table.plain(name, WAREHOUSE, id="bigint") for name in ("left", "right"))
 
@@ -44,30 +43,8 @@ def test_a_failed_step_leaves_no_trace(spark, warehouse):
     assert warehouse.current().marks == {} and superseded_folders(warehouse) == []
 
 
-def test_overlapping_steps_on_different_tables_both_count(spark, warehouse):
-    with warehouse.step() as slow:
-        slow.append(LEFT, spark.range(1, 2))
-        with Warehouse(spark, warehouse.root).step() as quick:
-            quick.append(RIGHT, spark.range(1))
-    assert rows(warehouse["left"]) == [(0,), (1,)] and rows(warehouse["right"]) == [(0,)]
-
-
-def test_a_step_that_loses_the_race_for_a_manifest_takes_the_next(spark, warehouse, monkeypatch):
-    publish = warehouse.files.publish_text
-
-    def overtaken(path: str, text: str) -> None:
-        monkeypatch.undo()
-        publish(path, json.dumps({"tables": warehouse.current().tables, "marks": {"other_job": 1}}))
-        publish(path, text)
-
-    monkeypatch.setattr(warehouse.files, "publish_text", overtaken)
-    with warehouse.step() as step:
-        step.append(RIGHT, spark.range(1))
-    assert rows(warehouse["right"]) == [(0,)] and warehouse.current().marks == {"other_job": 1}
-
-
-def test_the_later_of_two_steps_on_one_table_is_refused(spark, warehouse):
-    with pytest.raises(ConflictingChange, match="left"), warehouse.step() as slow:
+def test_a_second_writer_fails_cleanly(spark, warehouse):
+    with pytest.raises(ConcurrentWrite), Warehouse(spark, warehouse.root).step() as slow:
         slow.append(LEFT, spark.range(1, 2))
         slow.append(RIGHT, spark.range(1))
         with warehouse.step() as quick:

@@ -12,6 +12,7 @@ from tillhouse.functions.times import year_month
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import union_all
 from tillhouse.quality.history import latest_results
+from tillhouse.reports import views
 from tillhouse.reports.products import catalogue, product_performance
 from tillhouse.reports.sales import sales_monthly, sales_yoy
 from tillhouse.reports.star import sales_with, with_supplier
@@ -19,30 +20,64 @@ from tillhouse.reports.stores import store_performance
 from tillhouse.reports.suppliers import supplier_analysis
 from tillhouse.reports.trends import seasonality
 from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, REPORT, Table, Tables
+from tillhouse.session import literal_table, side_by_side
+from tillhouse.sources.layers import SQL_NAMES, name_tables
+from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.warehouse import Version, Warehouse
 
 EXTRACT = "sales_extract"
 
 
 class View(NamedTuple):
-    """A report, the column whose sum ties it out, and for a revenue report the dimensions that a sale must be in."""
+    """A report as a function and as SQL, the column whose sum ties it out, and any dimensions that a sale `needs`."""
 
     report: Callable[[Tables], DataFrame]
+    definition: str
     control_column: str
     needs: tuple[Table, ...] = ()
 
 
+_ALL_THREE = (DIM_DATE, DIM_PRODUCT, DIM_STORE)
+
 VIEWS = {
-    "vw_sales_monthly": View(sales_monthly, "total_revenue_aud", (DIM_DATE, DIM_PRODUCT, DIM_STORE)),
-    "vw_sales_yoy": View(sales_yoy, "current_revenue", (DIM_DATE, DIM_PRODUCT, DIM_STORE)),
-    "vw_product_performance": View(partial(product_performance, lazy=True), "total_revenue_aud", (DIM_PRODUCT,)),
-    "vw_store_performance": View(store_performance, "total_revenue_aud", (DIM_STORE,)),
-    "vw_seasonality": View(seasonality, "revenue_aud", (DIM_DATE, DIM_PRODUCT)),
-    "vw_supplier_analysis": View(supplier_analysis, "total_cost_aud"),
-    "vw_dq_latest_results": View(lambda tables: latest_results(tables["dq_log"]), "records_failed"),
+    "vw_sales_monthly": View(sales_monthly, views.SALES_MONTHLY, "total_revenue_aud", _ALL_THREE),
+    "vw_sales_yoy": View(sales_yoy, views.SALES_YOY, "current_revenue", _ALL_THREE),
+    "vw_product_performance": View(
+        partial(product_performance, lazy=True), views.PRODUCT_PERFORMANCE, "total_revenue_aud", (DIM_PRODUCT,)
+    ),
+    "vw_store_performance": View(store_performance, views.STORE_PERFORMANCE, "total_revenue_aud", (DIM_STORE,)),
+    "vw_seasonality": View(seasonality, views.SEASONALITY, "revenue_aud", (DIM_DATE, DIM_PRODUCT)),
+    "vw_supplier_analysis": View(supplier_analysis, views.SUPPLIER_ANALYSIS, "total_cost_aud"),
+    "vw_dq_latest_results": View(
+        lambda tables: latest_results(tables["dq_log"]), views.DQ_LATEST_RESULTS, "records_failed"
+    ),
 }
 
 
+def publish_layers(spark: SparkSession, folder: str) -> None:
+    """Show a warehouse in the catalog: its tables under `staging` and `dw`, and the seven reports under `report`.
+
+    All are views without rows of their own. They show each later step of any job that uses the same catalog. A
+    catalog shows one warehouse at a time.
+    """
+    tables = Snapshot(spark, folder)
+    name_tables(spark, tables.folder, tables.folders)
+    for name, view in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {REPORT}.{name} AS {view.definition}")
+
+
+def layer_totals(spark: SparkSession) -> DataFrame:
+    """What SQL finds under each `sql_name` just now: its `rows`, and for the sales and the reports a `total`."""
+    summed = dict.fromkeys(SQL_NAMES, "NULL") | {"dw.fact_sales": "revenue_aud"}
+    summed |= {f"{REPORT}.{name}": view.control_column for name, view in VIEWS.items()}
+
+    def figures(name: str, column: str) -> tuple:
+        return name, *spark.sql(f"SELECT count(*), sum(CAST({column} AS {MONEY})) FROM {name}").first()
+
+    found = side_by_side(spark, [partial(figures, name, column) for name, column in summed.items()])
+    return literal_table(spark, found, f"sql_name string, rows bigint, total {MONEY}")
+
+
 def publish_tables(version: Version) -> None:
     """Make every table of a warehouse available to the session's SQL under its own name."""
     for name in version.tables:
@@ -50,9 +85,9 @@ def publish_tables(version: Version) -> None:
 
 
 def publish_views(tables: Tables) -> None:
-    """Create or replace the session's seven report views.
+    """Create or replace seven report views of this session alone, over any tables.
 
-    They store no rows, and read the tables' files as of this call: publish again after a load.
+    They store no rows, and keep reading the tables as of this call. See `publish_layers` for views that stay current.
     """
     for name, view in VIEWS.items():
         view.report(tables).createOrReplaceTempView(name)

@@ -14,6 +14,9 @@ STAGING, WAREHOUSE, REPORT = LAYERS = ("staging", "dw", "report")
 ARRIVED_AT = "load_datetime"
 INSERTED_AT = "dw_insert_datetime"
 
+# The columns that tell where a record of a delivery came from.
+SOURCE_LINE = ("file_name", "line_position")
+
 
 class Tables(Protocol):
     """Anything that hands out tables by name: a warehouse, a snapshot folder or a dict of DataFrames."""
@@ -123,6 +126,17 @@ class Feed:
         """The staged rows that loads have left out."""
         return Table(f"rejected_{self.name}", STAGING, (Field("reason", "string"), *self.staging.fields))
 
+    @property
+    def clean(self) -> Table:
+        """One valid staged row for each id, with the names and types of the warehouse."""
+        fields = [replace(field, name=field.stored_name, loads_into=None) for field in self.fields]
+        return Table(f"clean_{self.name}", STAGING, (*fields, stamp(ARRIVED_AT)))
+
+    @property
+    def discarded(self) -> Table:
+        """The staged rows that are not in the clean table."""
+        return replace(self.quarantine, name=f"discarded_{self.name}")
+
     @property
     def violations(self) -> Table:
         """The staged rows for which the latest strict load refused its batch."""

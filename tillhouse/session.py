@@ -1,7 +1,8 @@
 """Building a Spark session and running work on it."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A full load generates a few hundred classes, which the default cache would compile again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM interprets longer methods, such as a very wide CSV layout gives. Split code is then faster.
+    # The JVM interprets longer methods, such as reading a whole feed's columns gives. Split code is then faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
@@ -34,6 +35,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use those of `settings` that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once. Waits for all of them, then returns their results or raises."""
     with ThreadPoolExecutor() as pool:

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def sibling_patterns(paths: Iterable[str]) -> list[str]:
+    """Patterns that match exactly the given paths: one for each folder that holds any of them."""
+    names = defaultdict(list)
+    for path in paths:
+        parent, _, name = escape_glob(path).rpartition("/")
+        names[parent].append(name)
+    return [parent + "/{" + ",".join(siblings) + "}" for parent, siblings in names.items()]
+
+
 class FileSystem:
     """The Hadoop file system that holds `location`."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.schema import TABLES, Feed
 from tillhouse.sources.archive import FEED_LINES, unpack
-from tillhouse.sources.filesystem import escape_glob
+from tillhouse.sources.filesystem import sibling_patterns
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Version, Warehouse
 
@@ -28,13 +28,13 @@ class Snapshot(Version):
             for table, path in paths.items()
             if warehouse.files.exists(path)
         }
-        super().__init__(spark, warehouse.current().tables or exported, {})
+        current = warehouse.current()
+        super().__init__(spark, current.tables or exported, current.marks)
 
     def pattern(self, name: str) -> str:
         """A glob pattern for a staging table. A stream can read a single file, or none, only through a pattern."""
-        (path,) = self.folders(name) or [f"{self.folder}/{name}.parquet"]
-        parent, _, leaf = escape_glob(path).rpartition("/")
-        return f"{parent}/{{{leaf}}}"
+        (pattern,) = sibling_patterns(self.folders(name) or [f"{self.folder}/{name}.parquet"])
+        return pattern
 
     @contextmanager
     def delivery(self, feeds: Iterable[Feed]) -> Iterator[str]:

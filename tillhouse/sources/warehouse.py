@@ -7,41 +7,32 @@ make up each table. Publishing the next manifest is the only act that readers ca
 
 import json
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from copy import deepcopy
-from threading import Lock
+from threading import Lock, RLock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.schema import Table
 from tillhouse.session import literal_table
+from tillhouse.sources import buckets, layers
 from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.scratch import Scratch, new_folder
 
 PERIOD = "period"
 
-_PUBLISHING = Lock()
 
-
-class ConflictingChange(RuntimeError):
-    """Another job changed a table while a step was working on it. The step was undone and can be repeated."""
+class ConcurrentWrite(RuntimeError):
+    """Another writer published while a step was open. The step was undone and can be repeated."""
 
 
 def _period_of(folder: str) -> str:
     return folder.rpartition(f"/{PERIOD}=")[2]
 
 
-def _rebased(base: dict, ours: dict, theirs: dict) -> dict:
-    """`theirs` with the entries that `ours` has added, changed or dropped since their common `base`."""
-    changed = {name for name in base | ours if ours.get(name) != base.get(name)}
-    if clashes := sorted(name for name in changed if theirs.get(name) != base.get(name)):
-        raise ConflictingChange(", ".join(clashes))
-    untouched = {name: entry for name, entry in theirs.items() if name not in changed}
-    return untouched | {name: entry for name, entry in ours.items() if name in changed}
-
-
 class Version:
     """The tables as one manifest lists them. Later loads don't change what it reads.
 
@@ -64,10 +55,18 @@ class Version:
         """Where a table's files are, for tools that read Parquet themselves."""
         return list(self.tables[name]["folders"]) if name in self else []
 
+    def edition(self, name: str) -> str:
+        """A value that changes whenever the table is appended to or replaced."""
+        return "".join(self.folders(name)[-1:])
+
     def periods(self, name: str, periods: Collection[str]) -> DataFrame:
-        """Read only some periods of a table written by `Step.replace_by_period`."""
+        """Read only some periods of a table that is written by period."""
         return self._read(name, [folder for folder in self.folders(name) if _period_of(folder) in periods])
 
+    def folders_by_period(self, name: str) -> Counter[str]:
+        """How many folders each period has. A folder that was not written by period is a period of its own."""
+        return Counter(map(_period_of, self.folders(name)))
+
     def working_copy(self, root: str | None = None) -> "Warehouse":
         """A warehouse that starts out with these tables. It shares their files, so no data is copied.
 
@@ -93,11 +92,15 @@ class Version:
 
 
 class Step(Version):
-    """Changes that are published together. A step reads its own writes; nobody else does until it ends."""
+    """Changes that are published together. A step reads its own writes; nobody else does until it ends.
+
+    Its jobs may run side by side. Those that read a table in order to replace it take `lock` if they share that table.
+    """
 
     def __init__(self, base: Version, root: str, scratch: Scratch):
         super().__init__(base.spark, deepcopy(base.tables), deepcopy(base.marks))
         self.scratch = scratch
+        self.lock = Lock()
         self.written: list[str] = []
         self._root = root
 
@@ -107,31 +110,47 @@ class Step(Version):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, and return them read back, with any columns that the table lacks."""
-        return self._write(table, rows, kept=[])
+        return self._write(table, rows, keep=False)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, creating it if need be, and return them read back."""
-        return self._write(table, rows, kept=self.folders(table.name))
+        return self._write(table, rows, keep=True)
+
+    def append_bucketed(self, table: Table, rows: DataFrame, count: int) -> None:
+        """Add rows in `count` buckets of the table's key, for `buckets.read`."""
+        folder = self._new_folder(table)
+        buckets.write(rows, folder, table.key, count)
+        self._add(table, [folder])
+
+    def append_by_period(self, table: Table, rows: DataFrame, period: Column, replacing: Collection[str] = ()) -> None:
+        """Add a folder for each value of `period`, and drop the earlier folders of the periods in `replacing`."""
+        fresh = self._write_periods(table, rows.select(*table.columns, period.alias(PERIOD)))
+        self.create(table, [path for path in self.folders(table.name) if _period_of(path) not in replacing] + fresh)
 
     def replace_by_period(self, table: Table, rows: DataFrame, period: Column) -> None:
         """Write one folder per value of `period`, replacing those periods and keeping the others.
 
         The rebalance hint gives a small period one file and splits a large one over many tasks.
         """
-        folder = self._new_folder(table)
-        by_period = rows.select(*table.columns, period.alias(PERIOD)).hint("rebalance", PERIOD)
-        by_period.write.partitionBy(PERIOD).parquet(folder)
-        names = FileSystem(self.spark, folder).names(folder)
-        fresh = [f"{folder}/{name}" for name in names if name.startswith(f"{PERIOD}=")]
+        fresh = self._write_periods(table, rows.select(*table.columns, period.alias(PERIOD)).hint("rebalance", PERIOD))
         newest = {_period_of(path): path for path in self.folders(table.name) + fresh}
         self.create(table, [newest[name] for name in sorted(newest)])
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, keep: bool) -> DataFrame:
         folder = self._new_folder(table)
         rows.write.parquet(folder)
-        self.create(table, [*kept, folder])
+        (self._add if keep else self.create)(table, [folder])
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
+    def _write_periods(self, table: Table, rows: DataFrame) -> list[str]:
+        folder = self._new_folder(table)
+        rows.write.partitionBy(PERIOD).parquet(folder)
+        names = FileSystem(self.spark, folder).names(folder)
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{PERIOD}=")]
+
+    def _add(self, table: Table, folders: Sequence[str]) -> None:
+        self.tables.setdefault(table.name, {"schema": table.ddl, "folders": []})["folders"].extend(folders)
+
     def _new_folder(self, table: Table) -> str:
         folder = f"{self._root}/{table.layer}/{table.name}/{uuid4().hex}"
         self.written.append(folder)
@@ -141,8 +160,8 @@ class Step(Version):
 class Warehouse:
     """The tables kept under one folder. `warehouse[name]` reads a table as last published.
 
-    Jobs in one application may run at the same time if they write different tables. So may several applications,
-    on a file system whose rename never overwrites, such as HDFS.
+    It has one writer at a time. Jobs that share this object, such as streams, take turns step by step. A step that
+    overlaps with any other writer's fails with `ConcurrentWrite`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -150,6 +169,7 @@ class Warehouse:
         self.files = FileSystem(spark, root)
         self.root = self.files.absolute(root)
         published = (re.fullmatch(r"(\d+)\.json", name) for name in self.files.names(f"{self.root}/manifests"))
+        self._turn = RLock()
         self._number = max((int(match[1]) for match in published if match), default=0)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -165,8 +185,9 @@ class Warehouse:
     @contextmanager
     def step(self) -> Iterator[Step]:
         """Publish everything done in the block, or on error nothing, removing the folders that the step made."""
-        base = self.current()
-        with Scratch(self.spark) as scratch:
+        with self._turn, Scratch(self.spark) as scratch:
+            number = self._newest()
+            base = self._version(number)
             step = Step(base, self.root, scratch)
             try:
                 yield step
@@ -174,23 +195,16 @@ class Warehouse:
                 self._discard(step)
                 raise
             if (step.tables, step.marks) != (base.tables, base.marks):
-                self._publish(base, step)
-
-    def _publish(self, base: Version, step: Step) -> None:
-        """Apply what the step changed to the newest manifest, and start over if another job publishes first."""
-        while True:
-            number = self._newest()
-            newest = self._version(number)
-            try:
-                tables = _rebased(base.tables, step.tables, newest.tables)
-                marks = _rebased(base.marks, step.marks, newest.marks)
-            except ConflictingChange:
-                self._discard(step)
-                raise
-            manifest = json.dumps({"tables": tables, "marks": marks}, indent=1, sort_keys=True)
-            with _PUBLISHING, suppress(FileExistsError):
-                self.files.publish_text(self._manifest_path(number + 1), manifest)
-                return
+                self._publish(step, number + 1)
+                layers.follow(self.spark, self.root, base.folders, step.folders)
+
+    def _publish(self, step: Step, number: int) -> None:
+        manifest = json.dumps({"tables": step.tables, "marks": step.marks}, indent=1, sort_keys=True)
+        try:
+            self.files.publish_text(self._manifest_path(number), manifest)
+        except FileExistsError:
+            self._discard(step)
+            raise ConcurrentWrite(self.root) from None
 
     def _discard(self, step: Step) -> None:
         for folder in step.written:
