@@ -2,12 +2,13 @@ import csv
 import gzip
 import io
 import random
+import time
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.builders import RUN_TIME, sale, staged
+from tests.builders import RUN_TIME, csv_text, sale, staged
 from tests.comparison import rows
 from tillhouse.loading.ingest import refresh_staging, refresh_staging_checked
 from tillhouse.loading.queries import csv_ingest_declared
@@ -15,6 +16,7 @@ from tillhouse.schema import SALES_FEED, STORE_FEED
 from tillhouse.session import literal_table
 from tillhouse.sources.archive import FEED_LINES, unpack
 from tillhouse.sources.delivery import Delivery
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.snapshot import Snapshot
 
 
@@ -22,7 +24,7 @@ from tillhouse.sources.snapshot import Snapshot
 def deliver(tmp_path):
     def write(files: dict[str, str]) -> str:
         for name, text in files.items():
-            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
         return str(tmp_path)
 
@@ -48,9 +50,9 @@ def test_each_file_is_read_by_its_own_header(warehouse, deliver):
         ("fact_sales.csv", "A", "Web"),
         ("fact_sales.csv", "B", None),
         ("fact_sales.csv", "C", "App"),
-        ("late.csv.gz", " ", None),
-        ("late.csv.gz", "NULL", None),
-        ("late.csv.gz", "sale_id", None),
+        ("sales/late.csv.gz", " ", None),
+        ("sales/late.csv.gz", "NULL", None),
+        ("sales/late.csv.gz", "sale_id", None),
         ("sales_2.csv", " E ", None),
         ("sales_2.csv", "D", 'a "b", c\\'),
     ]
@@ -81,10 +83,38 @@ def test_a_large_file_is_read_by_many_tasks(warehouse, deliver, configure):
     configure("spark.sql.files.maxPartitionBytes", 4096)
     folder = deliver({"sales.csv": "quantity,sale_id\n" + "".join(f"{n},T{n}\n" for n in range(3_000))})
     refresh_staging(warehouse, folder, [SALES_FEED])
-    assert rows(warehouse["stg_sales"], "sale_id", "quantity") == sorted((f"T{n}", str(n)) for n in range(3_000))
+    assert rows(warehouse["stg_sales"], "line_position", "sale_id") == [(n + 2, f"T{n}") for n in range(3_000)]
+    assert warehouse["stg_sales"].where("sale_id <> 'T' || quantity OR quantity IS NULL").isEmpty()
     assert len(warehouse["stg_sales"].inputFiles()) > 4
 
 
+def test_one_very_wide_file_does_not_slow_the_others(warehouse, deliver):
+    def seconds(folder: str) -> float:
+        start = time.perf_counter()
+        refresh_staging(warehouse, folder, [SALES_FEED])
+        return time.perf_counter() - start
+
+    folder = deliver({"sales.csv": csv_text(SALES_FEED, [staged(SALES_FEED, sale(1))] * 60_000)})
+    alone = seconds(folder)
+    deliver({"sales_wide.csv": "".join(f"c{n}," for n in range(2_000)) + "sale_id\n" + "," * 2_000 + "W\n"})
+    assert any(seconds(folder) < 2 * alone for _ in range(3))
+    assert rows(warehouse["stg_sales"].groupBy("sale_id").count()) == [("T1", 60_000), ("W", 1)]
+
+
+def test_only_a_row_per_split_goes_to_scratch(spark, deliver):
+    folder = deliver({"sales.csv": "sale_id\n" + "A\n" * 1_000})
+    with Scratch(spark) as scratch, Delivery.open(folder, [SALES_FEED], scratch) as delivery:
+        assert delivery.by_declared_names(SALES_FEED).count() == 1_000
+        assert spark.read.parquet(scratch.new_path().rpartition("/")[0] + "/*").count() == 1
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(warehouse, deliver):
+    folder = deliver({"sales/jul/s.csv": "sale_id\nA\nB\n", "sales/aug/s.csv": "sale_id,till\nC,1\n"})
+    assert refresh_staging_checked(warehouse, folder, [SALES_FEED]).file_counts == {"sales": 2}
+    verdicts = rows(warehouse["header_checks"], "file_name", "accepted")
+    assert verdicts == [("sales/aug/s.csv", False), ("sales/jul/s.csv", True)]
+
+
 def test_a_missing_feed_warns_and_leaves_its_table_empty(warehouse, deliver, caplog):
     refresh_staging(warehouse, deliver({"dim_store.csv": "store_id\nS1\n"}), [STORE_FEED, SALES_FEED])
     assert (warehouse["stg_store"].count(), warehouse["stg_sales"].count()) == (1, 0)
@@ -127,11 +157,12 @@ def test_defaults_fill_omitted_columns_but_not_empty_values(warehouse, deliver):
 
 def test_an_archived_file_is_restored_in_parts_that_read_as_one(spark, warehouse, tmp_path):
     texts = ["channel,sale_id", *(f"Web,T{n}" for n in range(9))]
-    lines = literal_table(spark, [("big 1%.csv", "sales", n, text) for n, text in enumerate(texts)], FEED_LINES.ddl)
-    unpack(lines, str(tmp_path / "delivery"), lines_per_part=4)
+    lines = [("jul/big 1%.csv", "sales", n, text) for n, text in enumerate(texts, 36)]
+    unpack(literal_table(spark, lines, FEED_LINES.ddl), str(tmp_path / "delivery"), lines_per_part=4)
     result = refresh_staging(warehouse, str(tmp_path / "delivery"), [SALES_FEED])
     assert len(list(tmp_path.rglob("*.txt"))) == 3 and result.file_counts == {"sales": 1}
-    assert rows(warehouse["stg_sales"], "file_name", "sale_id") == [("big 1%.csv", f"T{n}") for n in range(9)]
+    restored = rows(warehouse["stg_sales"], "file_name", "line_position", "sale_id")
+    assert restored == [("jul/big 1%.csv", n + 2, f"T{n}") for n in range(9)]
 
 
 def test_restored_files_are_removed_after_use_but_a_delivery_folder_is_not(spark, awkward_dir, deliver):

@@ -1,11 +1,14 @@
+import re
 from datetime import date, timedelta
 
 import pytest
 
 from tests.builders import ARRIVAL, EARLIER, RUN_TIME, day, dimensions, product, sale, staged, store, supplier
-from tests.comparison import assert_matches_sql, rows
+from tests.comparison import assert_matches_sql, final_plan, rows
+from tillhouse.loading import known_ids
 from tillhouse.loading.batch import Load, load_staged
 from tillhouse.loading.calendar import calendar
+from tillhouse.loading.screening import screen
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.operators.numbering import highest_key
 from tillhouse.plans.upkeep import compact
@@ -21,6 +24,17 @@ def load(warehouse: Warehouse, feed: Feed) -> Load:
         return load_staged(step, feed, RUN_TIME)
 
 
+@pytest.fixture
+def stage(snapshot_of):
+    """Replace a warehouse's staged sales."""
+
+    def replace(warehouse: Warehouse, sales: list[dict]) -> None:
+        with warehouse.step() as step:
+            step.create(SALES_FEED.staging, snapshot_of(stg_sales=sales).folders("stg_sales"))
+
+    return replace
+
+
 def test_a_known_product_takes_a_new_price_but_keeps_its_category_key_and_stamp(warehouse_of):
     resent = staged(PRODUCT_FEED, product(7), product_id="p7 ", unit_price_aud="12", category="Games", is_active=None)
     new = staged(PRODUCT_FEED, product(1))
@@ -95,16 +109,15 @@ def test_loading_the_same_sales_again_changes_nothing(warehouse_of):
     assert warehouse.current().tables == once
 
 
-def test_later_loads_continue_the_keys_and_spellings_of_all_earlier_ones(warehouse_of, snapshot_of):
+def test_later_loads_continue_the_keys_and_spellings_of_all_earlier_ones(warehouse_of, stage):
     warehouse = warehouse_of(**dimensions(), fact_sales=[sale(7, channel="Web"), sale(3, payment_method=None)])
     for number, channel in enumerate(["app", "WEB", "APP"], start=20):
-        sent = snapshot_of(stg_sales=[staged(SALES_FEED, sale(number, channel=channel))])
-        with warehouse.step() as step:
-            step.create(SALES_FEED.staging, sent.folders("stg_sales"))
+        stage(warehouse, [staged(SALES_FEED, sale(number, channel=channel))])
         load(warehouse, SALES_FEED)
         compact(warehouse, FACT_SALES)
     assert rows(warehouse["fact_sales"], "sale_key", "channel")[2:] == [(8, "app"), (9, "Web"), (10, "app")]
-    assert rows(warehouse["outline_fact_sales"]) == [("Counter", None, 3), ("Web", "Cash", 9), ("app", "Cash", 8)]
+    outline = rows(warehouse["outline_fact_sales"], "channel", "payment_method", "sale_key")
+    assert outline == [("Counter", None, 3), ("Web", "Cash", 9), ("app", "Cash", 8)]
 
 
 @pytest.mark.parametrize(("area", "is_rewritten"), [("100", False), (None, True)])
@@ -117,6 +130,38 @@ def test_a_dimension_is_rewritten_only_if_a_value_changes(warehouse_of, area, is
     assert rows(warehouse["rejected_store"]) == []
 
 
+def test_a_new_product_never_takes_the_key_of_an_orphaned_sale(warehouse_of):
+    new = staged(PRODUCT_FEED, product(77))
+    warehouse = warehouse_of(**dimensions(), fact_sales=[sale(1, product_key=2)], stg_product=[new])
+    assert rows(load(warehouse, PRODUCT_FEED).written, "product_key", "product_id") == [(1, "P1"), (3, "P77")]
+
+
+def test_batches_that_differ_only_in_where_a_null_stands_both_keep_their_rejects(warehouse_of, stage):
+    warehouse = warehouse_of(**dimensions())
+    for ids in ({"product_id": "P1", "store_id": None}, {"product_id": None, "store_id": "P1"}):
+        stage(warehouse, [staged(SALES_FEED, sale(1), **ids)])
+        load(warehouse, SALES_FEED)
+    assert rows(warehouse["rejected_sales"], "reason") == [("unknown_product",), ("unknown_store",)]
+
+
+def test_large_loads_find_stored_ids_without_shuffling_them(snapshot_of, stage, tmp_path, no_broadcast, monkeypatch):
+    monkeypatch.setattr(known_ids, "MAX_FOLDERS", 2)
+    warehouse = snapshot_of(**dimensions(), fact_sales=[sale(1, sale_id="t1 ")]).working_copy(str(tmp_path / "a [b]"))
+    for number in (2, 3, 4):
+        stage(warehouse, [staged(SALES_FEED, sale(key)) for key in range(1, number + 1)])
+        assert load(warehouse, SALES_FEED).outcomes == {"already_loaded": number - 1, "inserted": 1}
+
+    plan = final_plan(screen(SALES_FEED, warehouse["stg_sales"], warehouse.current())).splitlines()
+    (scan,) = (number for number, line in enumerate(plan) if "Bucketed: true" in line)
+    above = next(line for line in reversed(plan[:scan]) if re.search("Join|Exchange|Sort", line))
+    assert "ShuffledHashJoin" in above and not any("sale_key" in line for line in plan)
+
+    with warehouse.step() as step:
+        step.append(FACT_SALES, snapshot_of(fact_sales=[sale(9)])["fact_sales"])
+    stage(warehouse, [staged(SALES_FEED, sale(9))])
+    assert rows(screen(SALES_FEED, warehouse["stg_sales"], warehouse.current()), "outcome") == [("already_loaded",)]
+
+
 def test_a_dimension_with_repeated_ids_is_not_written(warehouse_of):
     warehouse = warehouse_of(dim_store=[store(1), store(2, store_id="s1")], stg_store=[staged(STORE_FEED, store(3))])
     before = warehouse.current().tables

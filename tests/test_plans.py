@@ -150,10 +150,12 @@ def test_quarantined_sales_load_once_their_dimensions_have_arrived(warehouse_of,
         step.create(SALES_FEED.staging)
     transform(warehouse)
 
+    settled = warehouse.current().periods("rejected_sales", {"settled"}).inputFiles()
     assert rows(retry_quarantine(warehouse), "sale_id", "first_reason") == [("T1", "unknown_store")]
     assert rows(retry_quarantine(warehouse)) == []
     assert rows(warehouse["fact_sales"], "sale_id", "store_key") == [("T1", 2)]
     assert rows(warehouse["rejected_sales"], "sale_id", "reason") == [("T2", "unknown_date"), ("T3", "invalid_value")]
+    assert settled and set(settled) <= set(warehouse["rejected_sales"].inputFiles())
 
 
 def test_the_summary_rewrites_only_the_months_that_gain_sales(warehouse_of):
@@ -181,3 +183,25 @@ def test_the_summary_rewrites_only_the_months_that_gain_sales(warehouse_of):
     assert warehouse.current().tables == after.tables
     refresh_summary(warehouse, rebuild=True)
     assert rows(warehouse["monthly_summary"]) == rows(after["monthly_summary"])
+
+
+def test_the_summary_gains_old_sales_whose_dimension_rows_have_arrived(spark, sample_dir):
+    warehouse = Snapshot(spark, sample_dir).working_copy()
+    refresh_summary(warehouse)
+    waiting = warehouse["unmatched_sales"].count()
+    transform(warehouse)
+    refresh_summary(warehouse)
+    refreshed = rows(warehouse["monthly_summary"])
+    assert warehouse["unmatched_sales"].count() < waiting
+    refresh_summary(warehouse, rebuild=True)
+    assert rows(warehouse["monthly_summary"]) == refreshed
+
+
+def test_a_load_of_small_tables_starts_few_jobs(spark, sample_dir):
+    warehouse, context = Snapshot(spark, sample_dir).working_copy(), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "counted load")
+    try:
+        transform(warehouse)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 5 < len(context.statusTracker().getJobIdsForGroup("counted load")) <= 55

@@ -88,17 +88,38 @@ def test_totals_do_not_depend_on_order_batching_or_failures(spark, stream_in_wav
 
 
 @pytest.mark.parametrize("empty", ["dim_date", "dim_store"])
-def test_entries_reach_the_state_even_if_an_empty_dimension_drops_them_all(spark, warehouse_of, inbox, empty):
+def test_entries_count_as_seen_even_if_an_empty_dimension_drops_them_all(spark, warehouse_of, inbox, empty):
     warehouse = warehouse_of(**dimensions())
     with warehouse.step() as step:
         step.create(TABLES[empty])
     write_table(inbox / "1.parquet", SALES_FEED.staging, [staged(SALES_FEED, sale(1))])
     query = revenue.rolling_state_revenue(warehouse, read_staged(spark, SALES_FEED, str(inbox)))
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert query.lastProgress.stateOperators == [] and warehouse["seen_rolling_state_revenue"].count() == 1
     assert rows(warehouse["rolling_state_revenue"]) == []
 
 
+def test_seen_entries_are_kept_by_month_and_crowded_months_merged(spark, warehouse_of, inbox, monkeypatch):
+    monkeypatch.setattr(revenue, "MAX_FOLDERS_PER_MONTH", 2)
+    warehouse = warehouse_of()
+    waves = [[sale(1), sale(9, date_key=20230505)], [sale(1), sale(2)], [sale(1), sale(2), sale(3)]]
+    for number, wave in enumerate(waves):
+        write_table(inbox / f"{number}.parquet", SALES_FEED.staging, [staged(SALES_FEED, row) for row in wave])
+    revenue.daily_store_revenue(warehouse, read_staged(spark, SALES_FEED, str(inbox), 1)).awaitTermination()
+    assert rows(warehouse["daily_store_revenue"], "date_key", "entries") == [(20230505, 1), (20240101, 3)]
+    assert max(warehouse.current().folders_by_period("seen_daily_store_revenue").values()) <= 2
+    assert warehouse.current().periods("seen_daily_store_revenue", {"2401"}).count() == 3
+
+
+def test_a_batch_older_than_what_is_loaded_is_reported_and_still_loaded(stream_in_waves, warehouse, caplog):
+    newer, older = staged(SALES_FEED, sale(9_001)), staged(SALES_FEED, sale(9_002), load_datetime=EARLIER)
+    before = warehouse["fact_sales"].count()
+    stream_in_waves(loads.load_sales, SALES_FEED, [[newer], [older]])
+    assert rows(warehouse["late_batches"].drop("loaded_at")) == [(1, EARLIER, newer["load_datetime"])]
+    assert "came after sales" in caplog.text
+    assert warehouse["fact_sales"].count() + warehouse["rejected_sales"].count() == before + 2
+
+
 def test_products_end_as_if_merged_in_order_however_they_arrive(stream_in_waves, warehouse, awkward_dir):
     stored = warehouse["dim_product"]
     stream_in_waves(loads.upsert_products, PRODUCT_FEED, shuffled_waves(PRODUCT_FEED))
@@ -115,9 +136,10 @@ def test_products_end_as_if_merged_in_order_however_they_arrive(stream_in_waves,
 def test_a_late_first_row_revises_a_new_product_but_not_its_key(stream_in_waves, warehouse):
     newer = staged(PRODUCT_FEED, product(700, product_name="Newer", category="Games"))
     older = newer | {"product_name": "Older", "category": "GAMES", "weight_kg": "9", "load_datetime": EARLIER}
+    next_key = 1 + max(highest_key(warehouse[name], "product_key") for name in ("dim_product", "fact_sales"))
     stream_in_waves(loads.upsert_products, PRODUCT_FEED, [[newer], [staged(PRODUCT_FEED, product(600)), older]])
     found = warehouse["dim_product"].where("product_id = 'P700'")
-    assert rows(found, "product_key", "product_name", "category", "weight_kg") == [(50, "Newer", "Games", "9.00")]
+    assert rows(found, "product_key", "product_name", "category", "weight_kg") == [(next_key, "Newer", "Games", "9.00")]
 
 
 def test_each_sale_loads_once_and_every_other_row_is_quarantined(stream_in_waves, warehouse, awkward_dir):
@@ -130,7 +152,7 @@ def test_each_sale_loads_once_and_every_other_row_is_quarantined(stream_in_waves
     unstated = ["sale_key", "channel", "unit_price_aud", "net_unit_price", "payment_method", "dw_insert_datetime"]
     assert_matches_sql(appended, "streamed_sales", awkward_dir, unstated)
     assert rows(appended, "sale_key") == [(last_key + 1 + n,) for n in range(appended.count())]
-    assert appended.count() + warehouse["rejected_sales"].count() == len(sent)
+    assert appended.count() + warehouse["rejected_sales"].count() == len(sent) and "late_batches" not in warehouse
 
 
 def test_each_file_lands_once_by_its_own_header_however_old(warehouse, inbox, run_with_failures):

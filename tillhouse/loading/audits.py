@@ -14,6 +14,9 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import first_per_key, union_all
 from tillhouse.schema import ARRIVED_AT, FEEDS, SALES_FEED, Feed, Field, Tables
 
+# What a correction of a sale can change: its day and its amounts.
+SALE_FIGURES = [field.stored_name for field in SALES_FEED.fields if field.type != "string"]
+
 
 def cast_profile(staged: DataFrame, feed: Feed) -> DataFrame:
     """For each column of a feed, how many values are blank, unreadable or too long. One pass over the table."""
@@ -94,8 +97,7 @@ def ignored_changes(tables: Tables, feed: Feed) -> DataFrame:
 
 def ignored_corrections(tables: Tables) -> DataFrame:
     """Stored sales that were sent again with another date or other amounts, which an append-only load ignores."""
-    figures = [field.stored_name for field in SALES_FEED.fields if field.type != "string"]
-    differing = [F.when(F.col(f"sent.{name}") != F.col(f"stored.{name}"), name) for name in figures]
+    differing = [F.when(F.col(f"sent.{name}") != F.col(f"stored.{name}"), name) for name in SALE_FIGURES]
     compared = resent_rows(tables, SALES_FEED).select(
         "stored.sale_key",
         "stored.sale_id",

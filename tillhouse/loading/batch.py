@@ -4,26 +4,32 @@ import logging
 from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import stamp
+from tillhouse.loading.known_ids import ID, refresh_ids
+from tillhouse.loading.lineage import LINEAGE, trace
 from tillhouse.loading.outline import refresh_outline
 from tillhouse.loading.reading import typed
-from tillhouse.loading.screening import ID, INSERTED, KEPT, OUTCOME, STORED_KEY, UPDATED, rejects, screen
+from tillhouse.loading.screening import INSERTED, KEPT, OUTCOME, STORED_KEY, UPDATED, quarantine_part, rejects, screen
 from tillhouse.operators.constraints import refuse, repeated_keys
 from tillhouse.operators.labels import fold_labels, vocabulary
 from tillhouse.operators.merge import overwrite_columns, union_all, would_change
-from tillhouse.operators.numbering import highest_key, number_places, with_places
-from tillhouse.schema import INSERTED_AT, Feed
-from tillhouse.session import side_by_side
+from tillhouse.operators.numbering import highest_key, number_places, count_places, with_places
+from tillhouse.schema import FACT_SALES, INSERTED_AT, SOURCE_LINE, Feed, Tables
+from tillhouse.session import literal_table, side_by_side
 from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.size import gathered, is_small
 from tillhouse.sources.warehouse import Step
 
 log = logging.getLogger(__name__)
 
+# A batch within this share of the broadcast limit is screened in one task.
+ONE_TASK_SHARE = 0.03
+
 
 @dataclass(frozen=True)
 class Load:
@@ -62,11 +68,18 @@ class Batch:
     def __init__(self, step: Step, feed: Feed, staged: DataFrame):
         self.step = step
         self.feed = feed
-        screened = with_places(screen(feed, staged, step), [OUTCOME, *feed.target.clustering, ID])
-        self._rows = step.scratch.store(screened.withColumn("_digest", F.xxhash64(*feed.columns)))
-        tally = self._rows.groupBy(OUTCOME).agg(F.count("*"), F.sum(F.col("_digest").cast("decimal(20,0)"))).collect()
-        self.outcomes = Counter({outcome: count for outcome, count, _ in tally})
-        self.fingerprint = f"{self.outcomes.total()}:{sum(int(part) for _, _, part in tally)}"
+        target = feed.target
+        self._keeps_ids = bool(target.parents) and not (is_small(staged) or is_small(step[target.name]))
+        if self._keeps_ids:
+            refresh_ids(step, target, staged)
+        screened = screen(feed, gathered(staged, ONE_TASK_SHARE), step)
+        # A hash passes over nulls, so it is also told where they are.
+        digest = F.expr(f"xxhash64({', '.join(f'`{name}`, `{name}` IS NULL' for name in feed.columns)})")
+        placed = with_places(screened, [OUTCOME, *target.clustering, ID])
+        self._rows = step.scratch.store(placed.withColumn("_digest", digest.cast("decimal(20,0)")))
+        self._blocks = count_places(self._rows, [OUTCOME], [F.sum("_digest").alias("digest")])
+        self.outcomes = sum((Counter({block[OUTCOME]: block.size}) for block in self._blocks), Counter())
+        self.fingerprint = f"{self.outcomes.total()}:{sum(int(block.digest) for block in self._blocks)}"
 
     def rows(self, outcome: str) -> DataFrame:
         """The raw rows with one outcome."""
@@ -76,40 +89,50 @@ class Batch:
         """The rows left out, each with its `reason`."""
         return rejects(self._rows, self.feed)
 
-    def load(self, at: datetime, quarantine: bool = True) -> Load:
+    def load(self, at: datetime, quarantine: bool = True, revised: DataFrame | None = None) -> Load:
         """Apply the batch to its table, and append the rejects to the feed's quarantine.
 
         Screening has dealt with required columns and lengths. Keys are checked for repeats before anything is
-        written to the table, and raise `ConstraintViolation`.
+        written to the table, and raise `ConstraintViolation`. A dimension may be given in a `revised` form, with the
+        same keys and ids, to be written along with the batch.
         """
         target = self.feed.target
-        jobs = [partial(self._append if target.parents else self._merge, at)]
+        jobs = [partial(self._append, at) if target.parents else partial(self._merge, at, revised)]
         has_rejects = bool(self.outcomes.keys() - {INSERTED, UPDATED})
         if quarantine and (has_rejects or self.feed.quarantine.name not in self.step):
-            jobs.append(lambda: self.step.append(self.feed.quarantine, self.rejects()))
+            jobs.append(lambda: self.step.append_by_period(self.feed.quarantine, self.rejects(), quarantine_part()))
         load = Load(self.feed, self.outcomes, side_by_side(self.step.spark, jobs)[0])
         log.info("%s: %d inserted, %d updated, %d skipped", target.name, load.inserted, load.updated, load.skipped)
         return load
 
+    def lineage(self) -> DataFrame:
+        """What `load` made of each record, which must have come with its file and line."""
+        return trace(self._keyed(self._rows), self.feed)
+
     def _append(self, at: datetime) -> DataFrame:
         """The fact table only gains files. New keys lie above the stored ones, and screening excluded stored ids."""
         target = self.feed.target
-        nothing = self.step[target.name].limit(0)
+        nothing = literal_table(self.step.spark, [], target.ddl)
         if not self.outcomes[INSERTED]:
             return nothing
-        return self.step.append(target, self._new_rows(at, refresh_outline(self.step, target), unique_among=nothing))
+        rows = self._new_rows(at, refresh_outline(self.step, target).rows, unique_among=nothing)
+        written = self.step.append(target, rows if is_small(rows) else _by_month(rows))
+        if self._keeps_ids:
+            refresh_ids(self.step, target, nothing)
+        return written
 
-    def _merge(self, at: datetime) -> DataFrame:
+    def _merge(self, at: datetime, revised: DataFrame | None) -> DataFrame:
         """A dimension is rewritten, unless the batch holds nothing but the values that it already has."""
         target = self.feed.target
-        stored = self.step[target.name]
+        stored = self.step[target.name] if revised is None else revised
         merged = stored.withColumn("action", F.lit(KEPT))
-        if not (self.outcomes[INSERTED] or self.outcomes[UPDATED]):
+        must_write = self.outcomes[INSERTED] or revised is not None
+        if not (must_write or self.outcomes[UPDATED]):
             return merged
         if self.outcomes[UPDATED]:
             key, columns = target.key, self.feed.overwrites
             resent = typed(self.rows(UPDATED), self.feed).withColumnsRenamed({STORED_KEY: key, OUTCOME: "action"})
-            if not self.outcomes[INSERTED] and not would_change(stored, resent, key, columns):
+            if not must_write and not would_change(stored, resent, key, columns):
                 # The result outlives the step, and with it the screened rows.
                 return overwrite_columns(merged, checkpoint(resent.select(key, "action")), key, ["action"])
             merged = overwrite_columns(merged, resent, key, [*columns, "action"])
@@ -119,15 +142,13 @@ class Batch:
         return self.step.replace(target, merged)
 
     def _new_rows(self, at: datetime, stored: DataFrame, unique_among: DataFrame) -> DataFrame:
-        """The rows to insert: typed, stamped, keyed above the `stored` rows and with their labels spelt as there."""
+        """The rows to insert: typed, stamped, keyed and with their labels spelt as in the `stored` rows."""
         target = self.feed.target
         inserted = typed(self.rows(INSERTED), self.feed)
 
         def with_keys() -> DataFrame:
-            rows = inserted
-            if target.has_surrogate_key:
-                rows = number_places(rows, target.key, after=highest_key(stored, target.key))
-            refuse(repeated_keys(union_all([rows, unique_among], fill_missing=True), target), target)
+            rows = self._keyed(inserted)
+            refuse(repeated_keys(gathered(union_all([rows, unique_among], fill_missing=True)), target), target)
             return rows
 
         def spellings() -> DataFrame:
@@ -136,12 +157,42 @@ class Batch:
         keyed, words = side_by_side(self.step.spark, [with_keys, spellings])
         return fold_labels(keyed, words, target.labels).withColumn(INSERTED_AT, stamp(at)).select(target.columns)
 
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Add the surrogate key, where the table has one. It means something only in the rows to insert."""
+        target = self.feed.target
+        if not target.has_surrogate_key:
+            return rows
+        blocks = [block for block in self._blocks if block[OUTCOME] == INSERTED]
+        return number_places(rows, target.key, self._last_used_key, blocks)
+
+    @cached_property
+    def _last_used_key(self) -> int:
+        """The key above which new ones start. Orphaned sales count too, or a new row would be credited with them."""
+        target, used = self.feed.target, []
+        if target != FACT_SALES:
+            used.append(highest_key(self.step[target.name], target.key))
+        if target in (FACT_SALES, *FACT_SALES.parents):
+            used.append(refresh_outline(self.step, FACT_SALES).highest[target.key] or 0)
+        return max(used)
 
-def load_staged(step: Step, feed: Feed, at: datetime) -> Load:
-    """Load a feed's staging table. Loading the same text again changes no table, not even the quarantine."""
-    batch = Batch(step, feed, step[feed.staging.name].select(feed.staging.columns))
+
+def _by_month(sales: DataFrame) -> DataFrame:
+    """Lay sales out so that each file holds few months, in the order of their days."""
+    months = sales.withColumn("_month", F.expr("date_key div 100")).hint("rebalance", "_month")
+    return months.drop("_month").sortWithinPartitions("date_key")
+
+
+def load_staged(step: Step, feed: Feed, at: datetime, staging: Tables | None = None, lineage: bool = False) -> Load:
+    """Load a feed's staging table, or the one in `staging`. With `lineage`, record what became of each record.
+
+    Loading the same text again changes no table, not even the quarantine or the lineage.
+    """
+    staged = (staging or step)[feed.staging.name]
+    batch = Batch(step, feed, staged.select(*feed.staging.columns, *(SOURCE_LINE if lineage else ())))
     is_rerun = step.marks.get(_mark(feed), {}).get("fingerprint") == batch.fingerprint
     load = batch.load(at, quarantine=not is_rerun)
+    if lineage and (load.inserted or not is_rerun):
+        step.append(LINEAGE, batch.lineage())
     step.marks[_mark(feed)] = {"fingerprint": batch.fingerprint, "staging": step.folders(feed.staging.name)}
     return load
 

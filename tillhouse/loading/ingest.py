@@ -14,6 +14,7 @@ from tillhouse.operators.merge import union_all
 from tillhouse.schema import ARRIVED_AT, FEEDS, STAGING, Feed, Table
 from tillhouse.session import side_by_side
 from tillhouse.sources.delivery import Delivery
+from tillhouse.sources.size import gathered
 from tillhouse.sources.warehouse import Step, Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,10 +55,10 @@ def refresh_staging(
 ) -> Staged:
     """Replace the staging tables of `feeds`, all at once. A feed without files gets a warning and an empty table.
 
-    All rows are stamped with one load time, and keep the name of their file.
+    All rows are stamped with one load time, and keep their file and line.
     """
-    with warehouse.step() as step:
-        staged = _stage(step, Delivery.open(folder, feeds, step.scratch, line_end), feeds, binding, at)
+    with warehouse.step() as step, Delivery.open(folder, feeds, step.scratch, line_end) as delivery:
+        staged = _stage(step, delivery, feeds, binding, at)
     for name in staged.missing_feeds:
         log.warning("No file of feed %s in %s; its staging table is now empty", name, folder)
     return staged
@@ -70,8 +71,7 @@ def refresh_staging_checked(
 
     The verdict on every file is kept in the table `header_checks`.
     """
-    with warehouse.step() as step:
-        delivery = Delivery.open(folder, feeds, step.scratch)
+    with warehouse.step() as step, Delivery.open(folder, feeds, step.scratch) as delivery:
         per_file = (
             union_all(delivery.header_verdicts(feed).select(HEADER_CHECKS.columns) for feed in feeds)
             .groupBy("feed", "file_name")
@@ -92,7 +92,7 @@ def _stage(step: Step, delivery: Delivery, feeds: Sequence[Feed], binding: Bindi
 
     def write(feed: Feed) -> tuple[str, int]:
         records = binding(delivery, feed).withColumn(ARRIVED_AT, arrived)
-        count = step.replace(Table.shaped_like(records, feed.staging.name, STAGING), records).count()
+        count = gathered(step.replace(Table.shaped_like(records, feed.staging.name, STAGING), records)).count()
         log.info("%s: %d rows staged", feed.staging.name, count)
         return feed.name, count
 

@@ -1,22 +1,38 @@
 """A few rows that stand in for a large append-only table when a load picks keys and spellings."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.numbering import highest_key
 from tillhouse.schema import STAGING, Table
+from tillhouse.sources.size import gathered
 from tillhouse.sources.warehouse import Step
 
 
-def refresh_outline(step: Step, table: Table) -> DataFrame:
-    """Each combination of labels that `table` holds, with its highest key. They are kept as `outline_<table>`.
+class Outline(NamedTuple):
+    """Each combination of labels that a table holds, and the `highest` of its keys and its parents' that it uses."""
+
+    rows: DataFrame
+    highest: dict[str, int | None]
+
+
+def refresh_outline(step: Step, table: Table) -> Outline:
+    """The outline of `table` as it is now. It is kept as `outline_<table>`.
 
     Only the first call reads the whole table. New rows have higher keys than old ones, so later calls leave it to
     Parquet's statistics to skip the rest.
     """
-    name = f"outline_{table.name}"
-    rows = step[table.name].select(*table.labels, table.key)
-    if name in step:
-        rows = rows.where(F.col(table.key) > highest_key(step[name], table.key)).unionByName(step[name])
-    outline = rows.groupBy(*table.labels).agg(F.max(table.key).alias(table.key))
-    return step.replace(Table.shaped_like(outline, name, STAGING), outline)
+    name, keys = f"outline_{table.name}", [table.key, *(parent.key for parent in table.parents)]
+    with step.lock:
+        mark = step.marks.get(name)
+        if mark is None or mark["of"] != step.edition(table.name):
+            rows = step[table.name].select(*table.labels, *keys)
+            if mark and (outlined_up_to := mark["highest"][table.key]) is not None:
+                rows = rows.where(F.col(table.key) > outlined_up_to).unionByName(step[name])
+            maxima = [F.max(key).alias(key) for key in keys]
+            outline = gathered(rows).groupBy(*table.labels).agg(*maxima)
+            written = step.replace(Table.shaped_like(outline, name, STAGING), outline)
+            mark = {"of": step.edition(table.name), "highest": gathered(written).agg(*maxima).first().asDict()}
+            step.marks[name] = mark
+        return Outline(step[name], mark["highest"])

@@ -49,7 +49,8 @@ def _staged_sales(spark: SparkSession, data_dir: str, binding: Binding) -> DataF
     warehouse = snapshot.working_copy()
     with snapshot.delivery([SALES_FEED]) as folder:
         refresh_staging(warehouse, folder, [SALES_FEED], binding)
-    return warehouse["stg_sales"].drop(ARRIVED_AT)
+    without_folders = F.substring_index("file_name", "/", -1).alias("file_name")
+    return warehouse["stg_sales"].select(without_folders, *SALES_FEED.columns)
 
 
 def csv_ingest_declared(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import read_as, read_sql
 from tillhouse.operators.constraints import RowConstraint, row_constraints
-from tillhouse.schema import Feed
+from tillhouse.schema import ARRIVED_AT, Feed, Field
 
 
 def staged_value(feed: Feed, name: str) -> Column:
@@ -39,6 +39,16 @@ def typed(staged: DataFrame, feed: Feed) -> DataFrame:
     return staged.selectExpr(*values, *(f"`{name}`" for name in staged.columns if name not in replaced))
 
 
+def untyped(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Typed rows as staged text that reads as the same values."""
+
+    def as_text(field: Field) -> str:
+        value = f"if({field.stored_name}, 'Y', 'N')" if field.type == "boolean" else f"string({field.stored_name})"
+        return f"{value} AS `{field.name}`"
+
+    return rows.selectExpr(*map(as_text, feed.fields), ARRIVED_AT)
+
+
 def latest_first(feed: Feed) -> list[Column]:
     """The reverse of the feed's arrival order."""
     return [F.desc(name) for name in feed.arrival_order]

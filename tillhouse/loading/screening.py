@@ -1,29 +1,40 @@
 """Deciding what becomes of each staged row. The same rules serve all five feeds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import first_match
+from tillhouse.loading.known_ids import ID, stored_among
 from tillhouse.loading.reading import is_valid, latest_first, staged_id
 from tillhouse.operators.constraints import stored_id
 from tillhouse.operators.lookup import KeySpread, lookup
-from tillhouse.schema import Feed, Table, Tables
+from tillhouse.schema import SOURCE_LINE, Feed, Table, Tables
+from tillhouse.sources.size import is_small
+from tillhouse.sources.warehouse import Step
 
-ID, STORED_KEY, OUTCOME = "match_id", "stored_key", "outcome"
+STORED_KEY, OUTCOME = "stored_key", "outcome"
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 MISSING_ID, ALREADY_LOADED, INVALID_VALUE, DUPLICATE = "missing_id", "already_loaded", "invalid_value", "duplicate"
 
+# The part of a quarantine with the rows that wait for a dimension row, and the part with all others.
+WAITING, SETTLED = "waiting", "settled"
+
 
 def unknown(parent: Table) -> str:
     """The reason given to a row that names something `parent` lacks, such as `unknown_store`."""
     return "unknown_" + parent.name.removeprefix("dim_")
 
 
+def preference(feed: Feed) -> list[Column | str]:
+    """The order in which the rows of one id are preferred: an insert-only feed takes the first, an upsert the last."""
+    return latest_first(feed) if feed.overwrites else feed.arrival_order
+
+
 def screen(feed: Feed, staged: DataFrame, tables: Tables) -> DataFrame:
     """Return every staged row with its `outcome`: inserted, updated, or the first reason to leave it out.
 
-    Of the loadable rows of an id, an insert-only feed takes the first to arrive and an upsert the last; the others
+    One loadable row of an id is taken, by `preference` and then by file and line where these are known; the others
     are duplicates. Also added are the `match_id`, the keys of the row's parents and, for an upsert, the `stored_key`.
 
     The batch is shuffled once by id, which serves both the search for stored ids and the choice among repeats.
@@ -36,8 +47,7 @@ def screen(feed: Feed, staged: DataFrame, tables: Tables) -> DataFrame:
         rows = lookup(rows, tables[parent.name].select(stored_id(parent).alias(name), parent.key), name, "left", origin)
 
     ids = KeySpread(origin, ID)
-    stored_key = [F.col(target.key).alias(STORED_KEY)] if feed.overwrites else []
-    stored = tables[target.name].select(stored_id(target).alias(ID), F.lit(True).alias("_stored"), *stored_key)
+    stored = _stored_ids(feed, origin, tables).withColumn("_stored", F.lit(True))
     is_stored = F.col("_stored").isNotNull()
     problem = first_match(
         {
@@ -48,8 +58,8 @@ def screen(feed: Feed, staged: DataFrame, tables: Tables) -> DataFrame:
         }
     )
     rows = ids.join(rows, stored, "left").withColumn("_problem", problem)
-    preference = latest_first(feed) if feed.overwrites else feed.arrival_order
-    rows = ids.mark_first(rows, [F.asc_nulls_first("_problem"), *preference], "_chosen")
+    source_line = [name for name in SOURCE_LINE if name in staged.columns]
+    rows = ids.mark_first(rows, [F.asc_nulls_first("_problem"), *preference(feed), *source_line], "_chosen")
     outcome = F.coalesce("_problem", first_match({DUPLICATE: ~F.col("_chosen"), UPDATED: is_stored}, INSERTED))
     return rows.withColumn(OUTCOME, outcome).drop("_valid", "_stored", "_problem", "_chosen", *links)
 
@@ -58,3 +68,18 @@ def rejects(screened: DataFrame, feed: Feed) -> DataFrame:
     """The screened rows that are left out, as rows of the feed's quarantine: untouched, each with its `reason`."""
     left_out = screened.where(~F.col(OUTCOME).isin(INSERTED, UPDATED))
     return left_out.select(F.col(OUTCOME).alias("reason"), *feed.staging.columns)
+
+
+def quarantine_part() -> Column:
+    """The part of the quarantine that a reject belongs to. A retry reads and rewrites only those that are waiting."""
+    return F.when(F.col("reason").startswith("unknown_"), WAITING).otherwise(SETTLED)
+
+
+def _stored_ids(feed: Feed, batch: DataFrame, tables: Tables) -> DataFrame:
+    """The stored ids, or at least those that the batch has, with their keys if the feed overwrites rows."""
+    target = feed.target
+    found = None if is_small(batch) else stored_among(tables, target, batch)
+    if found is not None:
+        return tables.scratch.store(found) if isinstance(tables, Step) else found
+    stored_key = [F.col(target.key).alias(STORED_KEY)] if feed.overwrites else []
+    return tables[target.name].select(stored_id(target).alias(ID), *stored_key)

@@ -1,5 +1,6 @@
 """Folding the spellings of a label into one, so that reports can group plain strings."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import match_key
 from tillhouse.operators.lookup import lookup
+from tillhouse.sources.size import gathered
 
 
 def spellings(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -26,7 +28,7 @@ def vocabulary(stored: DataFrame, incoming: DataFrame, labels: Sequence[str]) ->
     offered = incoming.select(*labels, F.lit(False).alias("is_known"))
     # Few combinations of labels occur, so it pays to drop the repeats before anything else touches the rows.
     return (
-        spellings(known.union(offered).distinct(), labels)
+        spellings(gathered(known.union(offered)).distinct(), labels)
         .groupBy(label_key("column_name", "spelling").alias("label_key"))
         .agg(
             F.expr("coalesce(min(spelling) FILTER (WHERE is_known), min(spelling)) AS folded"),
@@ -41,6 +43,9 @@ def vocabulary(stored: DataFrame, incoming: DataFrame, labels: Sequence[str]) ->
 def fold_labels(rows: DataFrame, words: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Respell the label columns by a `vocabulary`. Compute that first, so that its size can be checked."""
     origin, folded = rows, words.select("label_key", "folded")
+    if words.isLocal():
+        spelling_of = F.from_json(F.lit(json.dumps(dict(folded.collect()))), "map<string, string>")
+        return rows.withColumns({name: spelling_of[label_key(F.lit(name), name)] for name in labels})
     for name in labels:
         key = label_key(F.lit(name), name).alias("label_key")
         rows = lookup(rows.select("*", key), folded, "label_key", "left", origin.select(key))

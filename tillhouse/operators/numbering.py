@@ -4,20 +4,21 @@ Rows are stamped with their place in their partition and stored, which fixes the
 A row's key is then its place plus the number of rows in the partitions before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.vectors import array_literal
 from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.size import gathered
 
 _BLOCK, _PLACE = "_block", "_place"
 
 
 def highest_key(table: DataFrame, key: str) -> int:
     """The greatest key in `table`; 0 if it is empty."""
-    return table.agg(F.max(key)).first()[0] or 0
+    return gathered(table).agg(F.max(key)).first()[0] or 0
 
 
 def with_places(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -26,13 +27,19 @@ def with_places(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.sortWithinPartitions(*order).withColumns(stamps)
 
 
-def number_places(stored: DataFrame, name: str, after: int) -> DataFrame:
-    """Add consecutive numbers from `after` + 1 to stored rows of `with_places`.
+def count_places(stored: DataFrame, by: Sequence[str] = (), extras: Sequence[Column] = ()) -> list[Row]:
+    """A row for each partition of `with_places` and value of `by`, with its `size` and any further aggregates."""
+    figures = [F.min(_PLACE).alias(_PLACE), F.count("*").alias("size"), *extras]
+    return gathered(stored).groupBy(_BLOCK, *by).agg(*figures).collect()
 
-    The rows may have been filtered on the first sort column, which leaves them adjacent. Two figures per partition
-    are collected.
+
+def number_places(stored: DataFrame, name: str, after: int, counted: Iterable[Row] | None = None) -> DataFrame:
+    """Add consecutive numbers from `after` + 1 to stored rows of `with_places`, which may already be `counted`.
+
+    The rows may have been filtered on the first sort column, which leaves them adjacent.
     """
-    blocks = sorted(stored.groupBy(_BLOCK).agg(F.min(_PLACE), F.count("*")).collect())
+    counted = count_places(stored) if counted is None else counted
+    blocks = sorted((row[_BLOCK], row[_PLACE], row.size) for row in counted)
     shifts = [0] * (blocks[-1][0] + 1 if blocks else 0)
     numbered = after
     for block, first_place, size in blocks:

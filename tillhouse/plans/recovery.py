@@ -11,7 +11,7 @@ from tillhouse.functions.text import match_key
 from tillhouse.functions.times import now
 from tillhouse.loading.batch import Batch
 from tillhouse.loading.reading import typed
-from tillhouse.loading.screening import INSERTED, unknown
+from tillhouse.loading.screening import INSERTED, SETTLED, quarantine_part, unknown
 from tillhouse.operators.lookup import mark_orphans
 from tillhouse.operators.merge import union_all
 from tillhouse.operators.numbering import highest_key
@@ -33,7 +33,8 @@ def retry_quarantine(warehouse: Warehouse, at: datetime | None = None) -> DataFr
     with warehouse.step() as step:
         if quarantine.name not in step:
             step.create(quarantine)
-        waiting = step[quarantine.name]
+        open_parts = step.folders_by_period(quarantine.name).keys() - {SETTLED}
+        waiting = step.periods(quarantine.name, open_parts)
         is_retried = F.col("reason").isin(RETRIED_REASONS)
         batch = Batch(step, SALES_FEED, waiting.where(is_retried).withColumnRenamed("reason", "first_reason"))
         recovered = typed(batch.rows(INSERTED), SALES_FEED).select(
@@ -45,9 +46,10 @@ def retry_quarantine(warehouse: Warehouse, at: datetime | None = None) -> DataFr
             "quantity",
             "revenue_aud",
         )
+        left = waiting.where(~is_retried).unionByName(batch.rejects())
         writes = [
             lambda: step.append(Table.shaped_like(recovered, "recovered_sales", STAGING), recovered),
-            lambda: step.replace(quarantine, waiting.where(~is_retried).unionByName(batch.rejects())),
+            lambda: step.append_by_period(quarantine, left, quarantine_part(), replacing=open_parts),
             lambda: batch.load(at, quarantine=False),
         ]
         return side_by_side(warehouse.spark, writes)[0]

@@ -14,7 +14,7 @@ from tillhouse.operators.constraints import RowConstraint, offending_rows, store
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.deploy import row_counts
 from tillhouse.plans.transform import load_feeds
-from tillhouse.schema import DIMENSION_FEEDS, FEEDS, PRODUCT_FEED, SALES_FEED, Feed
+from tillhouse.schema import DIMENSION_FEEDS, FEEDS, PRODUCT_FEED, SALES_FEED, Feed, Tables
 from tillhouse.session import literal_table, side_by_side
 from tillhouse.sources.warehouse import Step, Warehouse
 
@@ -26,31 +26,32 @@ _PASSED_OVER_WITHOUT = {PRODUCT_FEED.name: ("unit_cost_aud", "unit_price_aud")}
 _FINDINGS = "table_name string, candidate_rows bigint, invalid_rows bigint, repeated_ids bigint, committed boolean"
 
 
-def strict_load(warehouse: Warehouse, at: datetime | None = None) -> DataFrame:
+def strict_load(warehouse: Warehouse, at: datetime | None = None, staging: Tables | None = None) -> DataFrame:
     """Load all five feeds in one step if no row is invalid and no id repeated; otherwise change none of the tables.
 
-    Returns the findings per table either way. The offending rows of a feed are kept in `violations_<feed>`.
+    Returns the findings per table either way. The offending rows of a feed are kept in `violations_<feed>`. The
+    batch is the warehouse's own staging tables unless others are given.
     """
     spark = warehouse.spark
     at = at or now(spark)
     with warehouse.step() as step:
-        findings = side_by_side(spark, [partial(_inspect, step, feed) for feed in FEEDS])
+        findings = side_by_side(spark, [partial(_inspect, step, staging or step, feed) for feed in FEEDS])
         refused = [name for name, _, invalid, repeated in findings if invalid or repeated]
         if refused:
             log.error("The staged batch breaks constraints of %s; nothing was loaded", ", ".join(refused))
         else:
-            load_feeds(step, DIMENSION_FEEDS, at)
-            load_feeds(step, [SALES_FEED], at)
+            load_feeds(step, DIMENSION_FEEDS, at, staging)
+            load_feeds(step, [SALES_FEED], at, staging)
     counts = row_counts(warehouse.current(), [feed.target.name for feed in FEEDS])
     return literal_table(spark, [(*finding, not refused) for finding in findings], _FINDINGS).join(
         counts.withColumnRenamed("row_count", "rows_after"), "table_name"
     )
 
 
-def _inspect(step: Step, feed: Feed) -> tuple[str, int, int, int]:
+def _inspect(step: Step, staging: Tables, feed: Feed) -> tuple[str, int, int, int]:
     """Count a feed's candidate rows, the invalid ones and the repeated ids, and keep the rows at fault."""
     target = feed.target
-    offered = step[feed.staging.name].withColumn(ID, staged_id(feed)).where(F.col(ID).isNotNull())
+    offered = staging[feed.staging.name].withColumn(ID, staged_id(feed)).where(F.col(ID).isNotNull())
     for name in _PASSED_OVER_WITHOUT.get(feed.name, ()):
         offered = offered.where(staged_value(feed, name).isNotNull())
     per_id = offered.groupBy(ID).agg(F.count("*").alias("copies"), F.count_if(~is_valid(feed)).alias("invalid"))

@@ -1,14 +1,19 @@
 """A stored monthly sales summary, kept up to date without summing the whole fact table again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.logic import any_of
 from tillhouse.functions.money import MONEY
 from tillhouse.functions.times import year_month
+from tillhouse.operators.lookup import mark_orphans
 from tillhouse.operators.merge import add_totals
-from tillhouse.reports.star import sales_with
-from tillhouse.schema import FACT_SALES, REPORT, Table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.reports.star import sales_totals, totals
+from tillhouse.schema import FACT_SALES, REPORT, STAGING, Table
+from tillhouse.session import side_by_side
+from tillhouse.sources.warehouse import Step, Warehouse
 
 MONTHLY_SUMMARY = Table.plain(
     "monthly_summary",
@@ -22,34 +27,60 @@ MONTHLY_SUMMARY = Table.plain(
 )
 _KEYS = MONTHLY_SUMMARY.columns[:4]
 
+# The sums of the sales that lack a dimension row, and so are not in the summary yet.
+UNMATCHED_SALES = Table.plain(
+    "unmatched_sales",
+    STAGING,
+    **{parent.key: "bigint" for parent in FACT_SALES.parents},
+    transactions="bigint",
+    revenue_aud=MONEY,
+)
+
 
 def refresh_summary(warehouse: Warehouse, rebuild: bool = False) -> None:
-    """Add the sales loaded since the last refresh, rewriting only the months that gain any.
+    """Bring the summary to what a rebuild would give, rewriting only the months that gain sales.
 
-    New sales have higher keys than old ones, so the highest key summed so far is all the state that is needed, and
-    Parquet's statistics skip the old files. Use `rebuild` after adding dimension rows that old sales were lacking.
+    These are the sales loaded since the last refresh, and older ones whose day, product or store has arrived since.
+    New sales have higher keys than old ones, so Parquet's statistics skip the old files.
     """
     with warehouse.step() as step:
-        summed_up_to = None if rebuild else step.marks.get(MONTHLY_SUMMARY.name)
-        sales = step[FACT_SALES.name]
-        if summed_up_to is not None:
-            sales = sales.where(F.col("sale_key") > summed_up_to)
-        newest = sales.agg(F.max("sale_key")).first()[0]
-        totals = (
-            sales_with(step, date=["year", "month"], store=["store_id"], product=["category"], sales=sales)
-            .groupBy(*_KEYS)
-            .agg(F.count("*").alias("transactions"), F.sum("revenue_aud").alias("revenue_aud"))
-        )
-        if summed_up_to is None:
+        mark = None if rebuild else step.marks.get(MONTHLY_SUMMARY.name)
+        editions = [step.edition(table.name) for table in (FACT_SALES, *FACT_SALES.parents)]
+        if mark is None or UNMATCHED_SALES.name not in step:
+            mark = {"highest": None}
             step.create(MONTHLY_SUMMARY)
-        elif newest is None:
+            step.create(UNMATCHED_SALES)
+        elif mark["of"] == editions:
             return
-        else:
-            deltas = step.scratch.store(totals)
-            months = {month for (month,) in deltas.select(year_month()).distinct().collect()}
-            totals = add_totals(step.periods(MONTHLY_SUMMARY.name, months), deltas, _KEYS)
-        step.replace_by_period(MONTHLY_SUMMARY, totals, year_month())
-        step.marks[MONTHLY_SUMMARY.name] = newest
+        new = step[FACT_SALES.name]
+        if mark["highest"] is not None:
+            new = new.where(F.col("sale_key") > mark["highest"])
+        offered = new.withColumn("transactions", F.lit(1)).select(UNMATCHED_SALES.columns)
+        offered = offered.union(step[UNMATCHED_SALES.name])
+        newest = new.agg(F.coalesce(F.max("sale_key"), F.lit(mark["highest"])))
+        jobs = [newest.first, partial(_add_matched, step, offered), partial(_keep_unmatched, step, offered)]
+        step.marks[MONTHLY_SUMMARY.name] = {"of": editions, "highest": side_by_side(step.spark, jobs)[0][0]}
+
+
+def outdate_summary(step: Step) -> None:
+    """Have the next refresh rebuild the summary, because labels that it groups by have changed."""
+    step.marks.pop(MONTHLY_SUMMARY.name, None)
+
+
+def _add_matched(step: Step, sales: DataFrame) -> None:
+    sums = sales_totals(step, date=["year", "month"], store=["store_id"], product=["category"], sales=sales)
+    deltas = step.scratch.store(sums)
+    if months := {month for (month,) in deltas.select(year_month()).distinct().collect()}:
+        updated = add_totals(step.periods(MONTHLY_SUMMARY.name, months), deltas, _KEYS)
+        step.replace_by_period(MONTHLY_SUMMARY, updated, year_month())
+
+
+def _keep_unmatched(step: Step, sales: DataFrame) -> None:
+    marked = sales
+    for parent in FACT_SALES.parents:
+        marked = mark_orphans(marked, step[parent.name], parent.key, f"not_in_{parent.name}", sales)
+    unmatched = marked.where(any_of(F.col(f"not_in_{parent.name}") for parent in FACT_SALES.parents))
+    step.replace(UNMATCHED_SALES, totals(unmatched, [parent.key for parent in FACT_SALES.parents]))
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:

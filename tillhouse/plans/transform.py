@@ -5,11 +5,14 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.times import now
 from tillhouse.loading.batch import Load, is_loaded, load_staged
-from tillhouse.schema import DIMENSION_FEEDS, SALES_FEED, Feed
+from tillhouse.operators.merge import union_all
+from tillhouse.schema import DIMENSION_FEEDS, SALES_FEED, STAR_TABLES, Feed, Tables
 from tillhouse.session import literal_table, side_by_side
+from tillhouse.sources.size import gathered
 from tillhouse.sources.warehouse import Step, Warehouse
 
 _REPORT = (
@@ -18,34 +21,47 @@ _REPORT = (
 )
 
 
-def load_feeds(step: Step, feeds: Sequence[Feed], at: datetime) -> list[Load]:
-    """Load feeds that don't depend on each other, all at once."""
-    return side_by_side(step.spark, [partial(load_staged, step, feed, at) for feed in feeds])
+def load_feeds(
+    step: Step, feeds: Sequence[Feed], at: datetime, staging: Tables | None = None, lineage: bool = False
+) -> list[Load]:
+    """Load feeds that don't depend on each other, all at once. See `load_staged`."""
+    return side_by_side(step.spark, [partial(load_staged, step, feed, at, staging, lineage) for feed in feeds])
 
 
-def load_all(warehouse: Warehouse, at: datetime | None = None, resume: bool = False) -> list[Load]:
+def load_all(
+    warehouse: Warehouse, at: datetime | None = None, resume: bool = False, lineage: bool = False
+) -> list[Load]:
     """Load the four dimensions as one step, and then the sales as another.
 
     A run that was stopped can simply be repeated: keys once published stay, and no sale loads twice. With `resume`,
-    the loads that already finished on the current staging tables are left out.
+    the loads that already finished on the current staging tables are left out. With `lineage`, the table of that name
+    gains a row for each staged record; they must have been staged from a delivery.
     """
     at = at or now(warehouse.spark)
     loads: list[Load] = []
     for feeds in (DIMENSION_FEEDS, [SALES_FEED]):
         with warehouse.step() as step:
-            loads += load_feeds(step, [feed for feed in feeds if not (resume and is_loaded(step, feed))], at)
+            due = [feed for feed in feeds if not (resume and is_loaded(step, feed))]
+            loads += load_feeds(step, due, at, lineage=lineage)
     return loads
 
 
-def transform(warehouse: Warehouse, at: datetime | None = None, resume: bool = False) -> DataFrame:
+def transform(
+    warehouse: Warehouse, at: datetime | None = None, resume: bool = False, lineage: bool = False
+) -> DataFrame:
     """Run `load_all`, and report the rows that each load affected beside its table's counted size."""
-    spark = warehouse.spark
-    before = warehouse.current()
-    loads = load_all(warehouse, at, resume)
-    after = warehouse.current()
+    versions = {"before": warehouse.current()}
+    loads = load_all(warehouse, at, resume, lineage)
+    versions["after"] = warehouse.current()
+    counts = union_all(
+        gathered(tables[table.name]).agg(F.lit(table.name).alias("name"), F.lit(when).alias("when"), F.count("*"))
+        for when, tables in versions.items()
+        for table in STAR_TABLES
+    )
+    size = {(name, when): count for name, when, count in counts.collect()}
 
     def figures(load: Load) -> tuple:
         name = load.feed.target.name
-        return name, before[name].count(), load.staged, load.inserted, load.updated, load.skipped, after[name].count()
+        return name, size[name, "before"], load.staged, load.inserted, load.updated, load.skipped, size[name, "after"]
 
-    return literal_table(spark, side_by_side(spark, [partial(figures, load) for load in loads]), _REPORT)
+    return literal_table(warehouse.spark, map(figures, loads), _REPORT)

@@ -1,18 +1,21 @@
 """Reading a folder of CSV files whose layouts differ from file to file.
 
 Spark's CSV source applies one header to every file, and drops lines of blanks. So the files are read as lines
-instead, which also splits large ones over many tasks, and each line is joined to its own file's header. One plan
-serves any number of files and layouts. No field may span lines.
+instead, which also splits large ones over many tasks. A first scan notes each split's first line and its length. The
+second joins each line to its own file's header, and cuts it into as many fields as it has itself. One plan serves any
+number of files and layouts. No field may span lines.
 
 The files of the feed `sales`, whose table is `fact_sales`, are `sales.csv`, `sales_*.csv`, `fact_sales.csv`,
-`fact_sales_*.csv` and everything below `sales/` or `feed=sales/`. The parts below a folder `file_name=…` count as
-one file of that name.
+`fact_sales_*.csv` and everything below `sales/` or `feed=sales/`. A file's name is its path within the delivery. The
+numbered parts below a folder `file_name=…` count as one file of that name.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -20,19 +23,16 @@ from tillhouse.functions.text import match_key
 from tillhouse.functions.vectors import array_literal
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import union_all
-from tillhouse.schema import Feed
-from tillhouse.session import literal_table
+from tillhouse.schema import SOURCE_LINE, Feed
+from tillhouse.session import default_settings, literal_table
 from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.size import gathered
 
-_LINES_SCHEMA = "feed string, path string, in_first_split boolean, line string"
+_LINES_SCHEMA = "split struct<path: string, start: bigint>, line string"
 
-# A quote is escaped by doubling it. Left unset, the second option would give NUL a meaning; no line holds a line feed.
-_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
-
-# The CSV parser fails the whole job on a line with more fields than this.
-_PARSER_MAX_FIELDS = 20_480
-_ONE_FIELD = '(?:(?:"[^"]*+")*+[^,]*+,?+)'
+# A field with its comma. Commas between quotes belong to it, and a doubled quote reads as a closing and an opening one.
+_FIELD = '((?:"[^"]*+")*+[^,]*+),'
 
 
 def file_pattern(folder: str, feed: Feed) -> str:
@@ -41,57 +41,47 @@ def file_pattern(folder: str, feed: Feed) -> str:
     return escape_glob(folder) + "/{" + ",".join([*files, feed.name, f"feed={feed.name}"]) + "}"
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, pattern: str, feed: Feed) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
     """The lines of a feed's files, as a batch or a stream, in the form that `Delivery` takes."""
-    return reader.text(pattern, recursiveFileLookup=True).select(
-        F.lit(feed.name).alias("feed"),
-        F.col("_metadata.file_path").alias("path"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.col("value").alias("line"),
-    )
+    split = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    return reader.text(pattern, recursiveFileLookup=True).select(split.alias("split"), F.col("value").alias("line"))
 
 
 class Delivery:
     """The lines of a delivery, with three ways to bind their fields to a feed's columns.
 
-    Each returns `file_name` and the feed's columns as untrimmed text. Empty lines are skipped and surplus fields
-    ignored; absent and empty fields are null.
+    Each returns `file_name`, the `line_position` in that file from 1, and the feed's columns as untrimmed text. Empty
+    lines are skipped and surplus fields ignored; absent and empty fields are null.
     """
 
-    def __init__(self, lines: DataFrame, scratch: Scratch):
-        # Only the order of a scan tells a header from a record, and two scans may cut the files differently.
-        self._lines = scratch.store(lines.withColumn("place", F.monotonically_increasing_id()))
-        self._headers = scratch.hold(
-            self._lines.where("in_first_split")
-            .groupBy("feed", "path")
-            .agg(F.min("place").alias("header_place"), F.min_by("line", "place").alias("header"))
-            .withColumn("file_name", _file_name(F.col("path")))
-        )
-        per_feed = self._headers.groupBy("feed").agg(
-            F.count_distinct("file_name"), F.max(F.size(F.split("header", ",")))
-        )
-        self._shapes = {feed: (files, width) for feed, files, width in per_feed.collect()}
+    def __init__(self, folder: str, lines: Mapping[Feed, DataFrame], scratch: Scratch):
+        self._lines = {feed: rows.withColumn("place", F.monotonically_increasing_id()) for feed, rows in lines.items()}
+        every_line = union_all(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in self._lines.items())
+        self._splits = scratch.store(_describe_splits(every_line, FileSystem(scratch.spark, folder).absolute(folder)))
 
     @classmethod
-    def open(cls, folder: str, feeds: Iterable[Feed], scratch: Scratch, line_end: str | None = None) -> Self:
-        """Read the files of `feeds` in `folder`. Lines end in LF, CR LF or CR unless `line_end` says otherwise."""
+    @contextmanager
+    def open(cls, folder: str, feeds: Iterable[Feed], scratch: Scratch, line_end: str | None = None) -> Iterator[Self]:
+        """Read the files of `feeds` within the block. Lines end in LF, CR LF or CR unless `line_end` says otherwise."""
         spark = scratch.spark
         files = FileSystem(spark, folder)
         reader = spark.read.option("lineSep", line_end) if line_end else spark.read
-        patterns = {feed: file_pattern(folder, feed) for feed in feeds}
-        found = [read_lines(reader, pattern, feed) for feed, pattern in patterns.items() if files.has_match(pattern)]
-        return cls(union_all(found or [literal_table(spark, [], _LINES_SCHEMA)]), scratch)
+
+        def lines(pattern: str) -> DataFrame:
+            return read_lines(reader, pattern) if files.has_match(pattern) else literal_table(spark, [], _LINES_SCHEMA)
+
+        # Both scans must cut the files alike, even if executors come or go between them.
+        with default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+            yield cls(folder, {feed: lines(file_pattern(folder, feed)) for feed in feeds}, scratch)
 
     def file_count(self, feed: Feed) -> int:
         """How many files the feed has, including those with only a header."""
-        return self._shapes[feed.name][0] if feed.name in self._shapes else 0
+        return self._file_counts.get(feed.name, 0)
 
     def layouts(self, feed: Feed) -> DataFrame:
-        """Each file's header `names`, and the `positions` from 1 of the feed's columns among them, 0 if absent."""
-        # Parsing pads the fields to the widest header, so they are counted by the commas outside quotes.
-        field_count = F.size(F.split(F.regexp_replace("header", '"[^"]*"', ""), ","))
-        headers = self._with_fields(self._headers.where(F.col("feed") == feed.name), "header", feed)
-        named = headers.withColumn("names", F.slice("fields", 1, field_count)).drop("fields")
+        """For each split, its header's `names` and the `positions` from 1 of the feed's columns there, 0 if absent."""
+        splits = self._splits.where(F.col("feed") == feed.name).withColumn("fields", _fields("header"))
+        named = splits.withColumn("names", F.expr(f"transform(fields, field -> {_unquoted('field')})"))
         return named.withColumn("positions", _positions(feed.columns))
 
     def header_verdicts(self, feed: Feed) -> DataFrame:
@@ -125,52 +115,80 @@ class Delivery:
     def by_position(self, feed: Feed, separator: str = ",") -> DataFrame:
         """Take the fields in the feed's declared order, whatever the header says. Quotes have no meaning."""
         pattern = separator if separator in ",;\t" else rf"\Q{separator}\E"
-        records = self._records(feed, self._headers.select("path", "file_name", "header_place"))
-        values = [f"{_field(str(index))} AS {name}" for index, name in enumerate(feed.columns)]
-        return records.withColumn("fields", F.split("line", pattern)).selectExpr("file_name", *values)
+        values = [f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(feed.columns)]
+        records = self._records(feed, self._splits).withColumn("fields", F.split("line", pattern))
+        return records.selectExpr(*SOURCE_LINE, *values)
 
     def _bind(self, feed: Feed, layouts: DataFrame, defaults: bool) -> DataFrame:
-        # Indexes are worked out per file. Per line, they make the generated code too long for the JVM to compile.
+        # Indexes are worked out per split. Per line, they make the generated code too long for the JVM to compile.
         indexes = [f"positions[{index}] - 1 AS {name}_index" for index, name in enumerate(feed.columns)]
-        records = self._records(feed, layouts.selectExpr("path", "file_name", "header_place", *indexes))
+        records = self._records(feed, layouts, *indexes).withColumn("fields", _fields("line"))
         values, defaulted = [], []
         for field in feed.fields:
-            value, is_absent = _field(f"{field.name}_index"), f"{field.name}_index < 0"
+            value, is_absent = f"get(texts, {field.name}_index)", f"{field.name}_index < 0"
             if defaults and field.default is not None:
                 value = f"if({is_absent}, '{field.default}', {value})"
                 defaulted.append(f"if({is_absent}, '{field.name}', NULL)")
             values.append(f"{value} AS {field.name}")
         if defaulted:
             values.append(f"array_compact(array({', '.join(defaulted)})) AS defaulted_columns")
-        return self._with_fields(records, "line", feed).selectExpr("file_name", *values)
+        unquoted = records.withColumn("texts", F.expr(f"transform(fields, field -> {_unquoted('field')})"))
+        return unquoted.selectExpr(*SOURCE_LINE, *values)
+
+    def _records(self, feed: Feed, splits: DataFrame, *extras: str) -> DataFrame:
+        """The lines of `splits` that are neither empty nor a header, with their positions and the SQL `extras`."""
+        facts = splits.selectExpr("split", "file_name", "first_place", "last_place", "first_position", *extras)
+        lines = lookup(self._lines[feed].where("line <> ''"), facts, "split")
+        offset = """if(
+            place BETWEEN first_place AND last_place, place - first_place,
+            raise_error(file_name || ' changed while it was being read')
+        )"""
+        records = lines.where(f"{offset} > 0 OR split.start > 0")
+        return records.withColumn("line_position", F.expr("first_position + place - first_place"))
+
+    @cached_property
+    def _file_counts(self) -> dict[str, int]:
+        return dict(gathered(self._splits).groupBy("feed").agg(F.count_distinct("file_name")).collect())
+
+
+def _describe_splits(lines: DataFrame, folder: str) -> DataFrame:
+    """A row per split: its `file_name` and `header`, the places of its lines in the scan, and the first's position."""
+    path, start = F.col("split.path"), F.col("split.start")
+    splits = lines.groupBy("feed", "split").agg(
+        F.min("place").alias("first_place"),
+        F.max("place").alias("last_place"),
+        F.min_by("line", "place").alias("first_line"),
+    )
+    part = F.regexp_extract(path, "/part=(-?[0-9]+)/[^/]+$", 1).try_cast("bigint")
+    so_far = Window.partitionBy("feed", "file_name").orderBy(part, path, start)
+    # Every part of a file repeats the header, which counts only once.
+    further_lines = F.col("last_place") - F.col("first_place")
+    last_position = 1 + F.sum(further_lines + (start > 0).cast("int")).over(so_far)
+    header = F.last(F.when(start == 0, F.col("first_line")), ignorenulls=True).over(so_far)
+    named = splits.withColumn("file_name", _file_name(path, folder))
+    return named.withColumns({"header": header, "first_position": last_position - further_lines}).drop("first_line")
 
-    def _records(self, feed: Feed, files: DataFrame) -> DataFrame:
-        lines = self._lines.where((F.col("feed") == feed.name) & (F.col("line") != ""))
-        return lookup(lines, files, "path").where(F.col("place") != F.col("header_place"))
 
-    def _with_fields(self, rows: DataFrame, line: str, feed: Feed) -> DataFrame:
-        """Add the array `fields`, which is as long as the feed's widest header."""
-        width = self._shapes[feed.name][1] if feed.name in self._shapes else 1
-        schema = ", ".join(f"f{index} string" for index in range(width))
-        without_surplus = F.regexp_extract(line, f"^{_ONE_FIELD}{{{width}}}", 0)
-        parsable = F.when(F.octet_length(line) < _PARSER_MAX_FIELDS, F.col(line)).otherwise(without_surplus)
-        parsed = rows.withColumn("fields", F.from_csv(parsable, schema, _CSV_OPTIONS))
-        return parsed.withColumn("fields", F.array("fields.*"))
+def _fields(line: str) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
 
 
-def _positions(wanted: list[str]) -> Column:
-    return F.transform(array_literal(wanted, "string"), lambda name: F.array_position("names", name).cast("int"))
+def _unquoted(field: str) -> str:
+    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%"' THEN {inside} ELSE {field} END"""
 
 
-def _field(index: str) -> str:
-    return f"if(get(fields, {index}) <> '', get(fields, {index}), NULL)"
+def _positions(wanted: list[str]) -> Column:
+    return F.transform(array_literal(wanted, "string"), lambda name: F.array_position("names", name).cast("int"))
 
 
-def _file_name(path: Column) -> Column:
-    """A file's own name, or the one on its `file_name=` folder. Both paths and folder values are percent-encoded."""
+def _file_name(path: Column, folder: str) -> Column:
+    """A file's path below `folder`, or the name on its `file_name=` folder. Both are percent-encoded."""
 
     def decoded(text: Column) -> Column:
         return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    on_folder = F.regexp_extract(path, "/file_name=([^/]+)/", 1)
-    return F.substring_index(F.when(on_folder != "", decoded(decoded(on_folder))).otherwise(decoded(path)), "/", -1)
+    depth = sum(map(bool, folder.split("/")))
+    within = F.regexp_replace(path, f"^([^/]+/+){{{depth}}}", "")
+    on_folder = F.regexp_extract(within, "/file_name=([^/]+)/", 1)
+    return F.when(on_folder != "", decoded(decoded(on_folder))).otherwise(decoded(within))

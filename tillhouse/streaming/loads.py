@@ -1,5 +1,8 @@
 """Continuous loads: CSV files into the raw layer, sales into the fact table and products into their dimension."""
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,18 +14,44 @@ from tillhouse.loading.screening import ID, STORED_KEY, UPDATED
 from tillhouse.operators.labels import fold_labels, vocabulary
 from tillhouse.operators.merge import overwrite_columns
 from tillhouse.operators.numbering import highest_key
-from tillhouse.schema import ARRIVED_AT, DIM_PRODUCT, FACT_SALES, PRODUCT_FEED, SALES_FEED, STAGING, Feed, Field, Table
+from tillhouse.plans.summary import outdate_summary
+from tillhouse.schema import (
+    ARRIVED_AT,
+    DIM_PRODUCT,
+    FACT_SALES,
+    PRODUCT_FEED,
+    SALES_FEED,
+    SOURCE_LINE,
+    STAGING,
+    Feed,
+    Field,
+    Table,
+)
+from tillhouse.session import literal_table
 from tillhouse.sources.delivery import Delivery, file_pattern, read_lines
 from tillhouse.sources.filesystem import escape_glob
 from tillhouse.sources.warehouse import Step, Warehouse
 from tillhouse.streaming.runner import deliver_in_order, file_reader, maintain, read_staged
 
+log = logging.getLogger(__name__)
+
+LATE_BATCHES = Table.plain(
+    "late_batches",
+    STAGING,
+    loaded_at="timestamp_ntz",
+    late_rows="bigint",
+    oldest_arrival="timestamp_ntz",
+    newest_loaded_before="timestamp_ntz",
+)
+
+_NEWEST_SALE = "newest_streamed_sale"
 _PRODUCT_VERSIONS = "product_versions"
 
 
 def raw_table(feed: Feed) -> Table:
-    """The table in which a feed's records land as text, with their file's name and the load time."""
-    return Table(f"raw_{feed.name}", STAGING, (Field("file_name", "string"), *feed.staging.fields))
+    """The table in which a feed's records land as text, with their file, their line and the load time."""
+    source_line = map(Field, SOURCE_LINE, ("string", "bigint"))
+    return Table(f"raw_{feed.name}", STAGING, (*source_line, *feed.staging.fields))
 
 
 def land_files(
@@ -36,23 +65,27 @@ def land_files(
 
     def land(step: Step, batch: DataFrame) -> None:
         at = now(step.spark)
-        records = Delivery(batch, step.scratch).by_declared_names(feed)
+        records = Delivery(folder, {feed: batch}, step.scratch).by_declared_names(feed)
         landed = step.append(table, records.withColumn(ARRIVED_AT, stamp(at)))
         if load:
             Batch(step, feed, landed.select(feed.staging.columns)).load(at)
 
-    lines = read_lines(file_reader(warehouse.spark), file_pattern(folder, feed), feed)
+    lines = read_lines(file_reader(warehouse.spark), file_pattern(folder, feed))
     return maintain(warehouse, table, lines, land, every=every)
 
 
 def load_sales(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
     """Load each micro-batch of staged sales by the rules of the batch load, so an id's first loadable row wins.
 
-    The fact table itself is the record of the ids seen, so a copy is recognised however late it comes.
+    The fact table itself is the record of the ids seen, so a copy is recognised however late it comes. Stored sales
+    never change, so a row can lose to a later one that an earlier batch brought. A batch with rows no newer than those
+    already loaded is therefore logged as a warning, and noted in `late_batches`.
     """
 
     def load(step: Step, batch: DataFrame) -> None:
-        Batch(step, SALES_FEED, batch).load(now(step.spark))
+        at = now(step.spark)
+        _check_order(step, batch, at)
+        Batch(step, SALES_FEED, batch).load(at)
 
     return maintain(warehouse, FACT_SALES, staged, load, every=every)
 
@@ -67,7 +100,7 @@ def backfill_sales(warehouse: Warehouse, backlog: DataFrame, inbox: str, slices:
 def upsert_products(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the product dimension as if every row had been merged in the order of its stamp, however they arrive.
 
-    Each id's first and last valid row so far are kept in `product_versions`. The last gives the columns that an
+    Each id's first and last valid row are appended to `product_versions`. The last gives the columns that an
     upsert overwrites. The first gives the others, for products that this stream has inserted.
     """
     feed = PRODUCT_FEED
@@ -75,42 +108,62 @@ def upsert_products(warehouse: Warehouse, staged: DataFrame, every: str | None =
     def upsert(step: Step, batch: DataFrame) -> None:
         if _PRODUCT_VERSIONS not in step.marks:
             step.marks[_PRODUCT_VERSIONS] = highest_key(step[DIM_PRODUCT.name], DIM_PRODUCT.key)
-        versions = _update_versions(step, batch.where(is_valid(feed))).where("is_touched")
+        versions = _update_versions(step, batch.where(is_valid(feed)))
         merged_rows = versions.select(
             *(f"last.{name}" if name in feed.overwrites else f"first.{name}" for name in feed.staging.columns),
             "has_new_first",
         )
         invalid_rows = batch.where(~is_valid(feed))
         screened = Batch(step, feed, merged_rows.unionByName(invalid_rows, allowMissingColumns=True))
-        screened.load(now(step.spark))
         was_streamed_in = F.col(STORED_KEY) > step.marks[_PRODUCT_VERSIONS]
-        _revise(step, screened.rows(UPDATED).where(F.col("has_new_first") & was_streamed_in))
+        revised = _revised(step, screened.rows(UPDATED).where(F.col("has_new_first") & was_streamed_in))
+        screened.load(now(step.spark), revised=revised)
 
     return maintain(warehouse, DIM_PRODUCT, staged, upsert, every=every)
 
 
+def _check_order(step: Step, batch: DataFrame, at: datetime) -> None:
+    """Report the batch if it has rows no newer than those of earlier batches."""
+    loaded_up_to = datetime.fromisoformat(step.marks.get(_NEWEST_SALE, datetime.min.isoformat()))
+    is_late = F.col(ARRIVED_AT) <= stamp(loaded_up_to)
+    oldest, newest, late_rows = batch.agg(F.min(ARRIVED_AT), F.max(ARRIVED_AT), F.count_if(is_late)).first()
+    if late_rows:
+        log.warning("%d sales stamped from %s came after sales stamped up to %s", late_rows, oldest, loaded_up_to)
+        step.append(LATE_BATCHES, literal_table(step.spark, [(at, late_rows, oldest, loaded_up_to)], LATE_BATCHES.ddl))
+    step.marks[_NEWEST_SALE] = max(loaded_up_to, newest or loaded_up_to).isoformat()
+
+
 def _update_versions(step: Step, valid: DataFrame) -> DataFrame:
-    """Fold valid rows into each id's `first` and `last`, and tell which ids they touched and gave a new first row."""
+    """The `first` and `last` row so far of each id that valid rows touch, and whether it `has_new_first`.
+
+    Only the ids for which either has changed add a row to the table.
+    """
     row = F.struct(*PRODUCT_FEED.arrival_order)
     offers = valid.select(staged_id(PRODUCT_FEED), row, row, F.lit(True)).toDF(ID, "first", "last", "is_new")
     if _PRODUCT_VERSIONS in step:
-        offers = offers.union(step[_PRODUCT_VERSIONS].select(ID, "first", "last", F.lit(False)))
-    earliest = F.min(F.struct("first", "is_new"))
-    versions = offers.groupBy(ID).agg(
-        earliest["first"].alias("first"),
-        F.max("last").alias("last"),
-        F.max("is_new").alias("is_touched"),
-        earliest["is_new"].alias("has_new_first"),
+        touched = step[_PRODUCT_VERSIONS].join(offers.select(ID).distinct(), ID, "left_semi")
+        offers = offers.union(touched.select(ID, "first", "last", F.lit(False)))
+    earliest, latest = F.min(F.struct("first", "is_new")), F.max(F.struct("last", F.expr("NOT is_new AS is_known")))
+    versions = step.scratch.store(
+        offers.groupBy(ID).agg(
+            earliest["first"].alias("first"),
+            latest["last"].alias("last"),
+            earliest["is_new"].alias("has_new_first"),
+            (~latest["is_known"]).alias("has_new_last"),
+        )
     )
-    return step.replace(Table.shaped_like(versions, _PRODUCT_VERSIONS, STAGING), versions)
+    changed = versions.where("has_new_first OR has_new_last").select(ID, "first", "last")
+    step.append(Table.shaped_like(changed, _PRODUCT_VERSIONS, STAGING), changed)
+    return versions
 
 
-def _revise(step: Step, earlier_rows: DataFrame) -> None:
-    """Give products the fixed columns of a row that came late but is older than the one they were inserted from."""
+def _revised(step: Step, earlier_rows: DataFrame) -> DataFrame | None:
+    """The products with the fixed columns of any rows that came late but are older than those they were made from."""
     if earlier_rows.isEmpty():
-        return
+        return None
+    outdate_summary(step)
     products = step[DIM_PRODUCT.name]
     changes = typed(earlier_rows, PRODUCT_FEED).withColumnRenamed(STORED_KEY, DIM_PRODUCT.key)
     words = step.scratch.hold(vocabulary(products, changes, DIM_PRODUCT.labels))
     changes = fold_labels(changes, words, DIM_PRODUCT.labels)
-    step.replace(DIM_PRODUCT, overwrite_columns(products, changes, DIM_PRODUCT.key, PRODUCT_FEED.columns[1:]))
+    return overwrite_columns(products, changes, DIM_PRODUCT.key, PRODUCT_FEED.columns[1:])

@@ -9,13 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.money import MONEY
 from tillhouse.loading.reading import is_valid, staged_id
 from tillhouse.operators.constraints import stored_id
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import add_totals
-from tillhouse.schema import DIM_STORE, REPORT, SALES_FEED, Table
+from tillhouse.schema import DIM_STORE, REPORT, SALES_FEED, STAGING, Table
 from tillhouse.sources.warehouse import Step, Warehouse
 from tillhouse.streaming.runner import maintain
 
 SPAN_DAYS = 30
 
+# Each batch adds a folder to the months that it touches. So many of one month are merged.
+MAX_FOLDERS_PER_MONTH = 32
+
 DAILY_STORE_REVENUE = Table.plain(
     "daily_store_revenue",
     REPORT,
@@ -49,9 +53,9 @@ def rolling_state_revenue(warehouse: Warehouse, staged: DataFrame, every: str |
     def deltas(step: Step, entries: DataFrame) -> DataFrame:
         calendar = step["dim_date"]
         sums = [F.count("*").alias("entries"), F.sum("revenue_aud").alias("revenue")]
-        # Spark would skip a batch that is joined to an empty dimension, and so not save its state. Storing computes it.
         return (
-            step.scratch.store(entries.groupBy("store_id", "date_key").agg(*sums))
+            entries.groupBy("store_id", "date_key")
+            .agg(*sums)
             .join(step[DIM_STORE.name].select(stored_id(DIM_STORE).alias("store_id"), "state"), "store_id")
             .join(calendar.select("date_key", "full_date"), "date_key")
             .groupBy("state", "full_date")
@@ -75,20 +79,32 @@ def _accumulate(
 ) -> StreamingQuery:
     """Add the `deltas` of each batch's new entries to `table`, which has two keys followed by sums.
 
-    Valid rows that agree in the `identity` columns, as read, are one entry. `dropDuplicates` would send every copy
-    of an entry to one task, whereas an aggregation merges them before the shuffle. `current_timestamp` is fixed for
-    a micro-batch and differs between them, so an entry is new if it was only ever seen at one such time.
+    Valid rows that agree in the `identity` columns, as read, are one entry. The stream has no state of its own: the
+    entries seen so far are in `seen_<table>`, which is published together with the sums.
     """
-    sightings = (
-        staged.where(is_valid(SALES_FEED))
-        .select(*(staged_id(SALES_FEED, name).alias(name) for name in identity), F.current_timestamp().alias("seen"))
-        .where(F.col("store_id").isNotNull())
-        .groupBy(*identity)
-        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
-    )
 
     def add(step: Step, batch: DataFrame) -> None:
-        additions = deltas(step, batch.where("is_new")).toDF(*table.columns)
+        additions = deltas(step, _record_new(step, f"seen_{table.name}", batch)).toDF(*table.columns)
         step.replace(table, add_totals(step[table.name], additions, table.columns[:2]))
 
-    return maintain(warehouse, table, sightings, add, "update", every)
+    entries = staged.where(is_valid(SALES_FEED)).select(*(staged_id(SALES_FEED, name).alias(name) for name in identity))
+    return maintain(warehouse, table, entries.where(F.col("store_id").isNotNull()), add, every=every)
+
+
+def _record_new(step: Step, name: str, batch: DataFrame) -> DataFrame:
+    """Return the batch's entries that the table `name` lacks, and add them. Only their months are read."""
+    # Two digits of the year keep the number of folders bounded, whatever numbers are sent as days.
+    month = F.expr("format_string('%04d', pmod(date_key div 100, 10000))")
+    entries = step.scratch.store(batch.distinct())
+    seen = Table.shaped_like(entries, name, STAGING)
+    folders = step.folders_by_period(name)
+    months = {each for (each,) in entries.select(month).distinct().collect() if each in folders} if folders else set()
+    if months:
+        entry = F.struct(*seen.columns).alias("entry")
+        known = step.periods(name, months).select(entry, F.lit(True).alias("is_known"))
+        unknown = lookup(entries.select(entry), known, "entry", "left").where("is_known IS NULL")
+        entries = step.scratch.store(unknown.select("entry.*"))
+    crowded = {each for each in months if folders[each] >= MAX_FOLDERS_PER_MONTH}
+    kept = entries.union(step.periods(name, crowded)) if crowded else entries
+    step.append_by_period(seen, kept.withColumn("month", month).hint("rebalance", "month"), F.col("month"), crowded)
+    return entries

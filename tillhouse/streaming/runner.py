@@ -1,7 +1,6 @@
 """Reading staged files as a stream, and applying its micro-batches to a warehouse exactly once."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.functions.times import stamp
 from tillhouse.schema import ARRIVED_AT, Feed, Table
+from tillhouse.session import default_settings
 from tillhouse.sources.warehouse import Step, Warehouse
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -74,7 +74,8 @@ def maintain(
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{table.name}/{checkpoint}")
     )
-    with _stream_settings(stream.sparkSession):
+    # A query copies the session's settings when it starts, so they need to hold only for that moment.
+    with default_settings(stream.sparkSession, STREAM_SETTINGS):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
@@ -92,16 +93,3 @@ def deliver_in_order(staged: DataFrame, inbox: str, slices: int) -> Iterator[Non
         remaining.where(is_due).write.parquet(f"{inbox}/{uuid4().hex}")
         remaining = staged.where(~is_due)
         yield
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
-    unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STREAM_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
