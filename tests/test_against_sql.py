@@ -16,6 +16,7 @@ PARTLY_STATED = {
     "load_dim_product": ("merged_products", ["product_key", "dw_insert_datetime"]),
     "load_dim_store": ("merged_stores", ["store_key", "dw_insert_datetime"]),
     "load_fact_sales": ("inserted_sales", ["sale_key", "dw_insert_datetime"]),
+    "apply_sale_corrections": ("correcting_entries", ["sale_key", "sale_id"]),
     "stream_load_fact_sales": ("streamed_sales", ["sale_key"]),
     "stream_product_upsert": ("upserted_products", ["product_key"]),
     "data_dictionary": ("column_ranges", ["data_type", "role", "required", "max_length"]),

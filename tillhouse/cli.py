@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.catalog import QUERIES
 from tillhouse.loading.ingest import refresh_staging, refresh_staging_checked
+from tillhouse.plans.cleansing import cleanse_and_load
+from tillhouse.plans.corrections import apply_corrections
 from tillhouse.plans.deploy import deploy, row_counts
 from tillhouse.plans.end_to_end import run_end_to_end
 from tillhouse.plans.recovery import retry_quarantine
@@ -17,7 +19,7 @@ from tillhouse.plans.summary import refresh_summary
 from tillhouse.plans.transform import transform
 from tillhouse.plans.upkeep import compact, superseded_folders
 from tillhouse.quality.suite import run_checks
-from tillhouse.reports.publishing import export_sales, publish_tables, publish_views
+from tillhouse.reports.publishing import export_sales, layer_totals, publish_layers, publish_tables, publish_views
 from tillhouse.schema import FEEDS, PRODUCT_FEED, SALES_FEED, STAGING_TABLES, TABLES
 from tillhouse.session import build_session, literal_table
 from tillhouse.sources.delivery import Delivery
@@ -76,9 +78,9 @@ def _stage(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load the staging tables into the star schema."""
-    if not args.strict:
-        return transform(warehouse, resume=args.resume)
-    findings = strict_load(warehouse)
+    if not (args.strict or args.cleanse):
+        return transform(warehouse, resume=args.resume, lineage=args.lineage)
+    findings = cleanse_and_load(warehouse) if args.cleanse else strict_load(warehouse)
     if not findings.first().committed:
         raise Refused(findings)
     return findings
@@ -89,6 +91,11 @@ def _retry(warehouse: Warehouse, _: Namespace) -> DataFrame:
     return retry_quarantine(warehouse)
 
 
+def _correct(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """Post reversing and replacing sales for the stored ones that were staged again with other figures."""
+    return apply_corrections(warehouse)
+
+
 def _check(warehouse: Warehouse, _: Namespace) -> DataFrame:
     """Run the quality checks and log them."""
     return run_checks(warehouse)
@@ -110,8 +117,15 @@ def _compact(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return literal_table(warehouse.spark, zip(superseded_folders(warehouse)), "superseded_folder string")
 
 
+def _publish(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """Name the tables and reports in Spark's catalog, in the layers staging, dw and report."""
+    publish_layers(warehouse.spark, warehouse.root)
+    return layer_totals(warehouse.spark)
+
+
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Run Spark SQL on the tables and the report views."""
+    """Run Spark SQL on the tables and the report views, with or without the names of their layers."""
+    publish_layers(warehouse.spark, warehouse.root)
     tables = Snapshot(warehouse.spark, warehouse.root)
     publish_tables(tables)
     publish_views(tables)
@@ -123,10 +137,12 @@ def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return QUERIES[args.name](warehouse.spark, warehouse.root)
 
 
-def _stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Follow a folder of staged Parquet files, and keep one table current."""
+def _stream(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
+    """Follow a folder of staged Parquet files, keep one table current, and list any sales batches out of order."""
     feed, start = STREAMS[args.job]
     start(warehouse, read_staged(warehouse.spark, feed, args.source), args.every).awaitTermination()
+    has_late_batches = start is loads.load_sales and loads.LATE_BATCHES.name in warehouse
+    return warehouse[loads.LATE_BATCHES.name] if has_late_batches else None
 
 
 def _land(warehouse: Warehouse, args: Namespace) -> None:
@@ -157,11 +173,15 @@ def _parser() -> ArgumentParser:
     manner = command(_load).add_mutually_exclusive_group()
     manner.add_argument("--strict", action="store_true", help="load nothing if any row breaks a constraint")
     manner.add_argument("--resume", action="store_true", help="leave out the loads that already finished")
+    manner.add_argument("--cleanse", action="store_true", help="build the clean layer, and load that strictly")
+    manner.add_argument("--lineage", action="store_true", help="record the outcome of each line of the delivery")
     command(_retry)
+    command(_correct)
     command(_check)
     command(_summarise).add_argument("--rebuild", action="store_true", help="sum all sales again")
     command(_export)
     command(_compact).add_argument("table", choices=COMPACTABLE)
+    command(_publish)
     command(_sql).add_argument("statement")
     command(_query).add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
     stream, land = command(_stream), command(_land)

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import now
+from tillhouse.loading.ingest import refresh_staging
+from tillhouse.loading.lineage import LINEAGE
+from tillhouse.plans.cleansing import cleanse_and_load
+from tillhouse.plans.corrections import apply_corrections
 from tillhouse.plans.deploy import rebuild, row_counts
 from tillhouse.plans.end_to_end import run_end_to_end
 from tillhouse.plans.recovery import rehearse_restart, retry_quarantine
 from tillhouse.plans.strict import strict_load
 from tillhouse.plans.summary import MONTHLY_SUMMARY, refresh_summary, restatements
-from tillhouse.plans.transform import load_feeds, transform
-from tillhouse.schema import DATE_FEED, FEEDS, PRODUCT_FEED, SALES_FEED, STORE_FEED
+from tillhouse.plans.transform import load_all, load_feeds, transform
+from tillhouse.reports.publishing import layer_totals, publish_layers
+from tillhouse.schema import ARRIVED_AT, DATE_FEED, FEEDS, INSERTED_AT, PRODUCT_FEED, SALES_FEED, STORE_FEED
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.warehouse import Warehouse
@@ -42,6 +47,38 @@ def warehouse_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict_load(Snapshot(spark, data_dir).working_copy())
 
 
+def cleanse_staged_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce staging to a typed layer with one valid row per id, and commit that by the strict load."""
+    return cleanse_and_load(Snapshot(spark, data_dir).working_copy())
+
+
+def delivery_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery, and trace each of its records from its file and line to its outcome and warehouse row."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.working_copy()
+    with snapshot.delivery(FEEDS) as folder:
+        refresh_staging(warehouse, folder)
+    load_all(warehouse, lineage=True)
+    return warehouse[LINEAGE.name].drop(ARRIVED_AT)
+
+
+def live_sql_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three layers in SQL once, load the delivery, and show what each name holds before and after."""
+    snapshot = Snapshot(spark, data_dir)
+    location = snapshot.working_copy().root
+    publish_layers(spark, location)
+    before = layer_totals(spark).toDF("sql_name", "rows_before", "total_before")
+    with snapshot.delivery(FEEDS) as folder:
+        run_end_to_end(spark, folder, location)
+    after = layer_totals(spark).toDF("sql_name", "rows_after", "total_after")
+    return before.join(after, "sql_name").select("sql_name", "rows_before", "rows_after", "total_before", "total_after")
+
+
+def apply_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post a reversing and a replacing sale for each stored one that was resent with other figures."""
+    return apply_corrections(Snapshot(spark, data_dir).working_copy()).drop(INSERTED_AT)
+
+
 def replay_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales ahead of their dimensions, then recover from quarantine those that came too early."""
     warehouse = Snapshot(spark, data_dir).working_copy()
