@@ -80,12 +80,12 @@ class GroupedJoin:
         self._members = scratch.store(self._grouped(self._profiles))
 
     def likely_links(self) -> DataFrame:
-        """The links from each member to its group's first, and from that to each prefix token's most typical holder."""
+        """The links from each member to the first of its group, and to each prefix token's most typical holder."""
         members = self._members
-        postings = members.where("doc_id = group").select("doc_id", "size", F.inline("prefix"))
+        postings = members.select("doc_id", "size", F.inline("prefix"))
         position = (F.col("size") - F.col("rest")).alias("position")
         typical = postings.groupBy("token").agg(F.min(F.struct(position, "size", "rest", "doc_id")).alias("b"))
-        beside = lookup(postings.select("token", F.struct("*").alias("a")), typical, "token")
+        beside = lookup(postings.select("token", F.struct("*").alias("a")), self._scratch.store(typical), "token")
         pairs = beside.where(self._may_link()).select("a.doc_id", "b.doc_id").union(members.select("doc_id", "group"))
         pairs = pairs.toDF("a_part", "b_part").where("a_part != b_part").distinct()
         return self._verified(pairs, members.withColumn("part", members.doc_id)).select("doc_id", "other_id")
@@ -155,7 +155,7 @@ class GroupedJoin:
             )
             .where("a_tiles > 0")
         )
-        contested = lookup(postings, tokens, "token")
+        contested = lookup(postings, self._scratch.store(tokens), "token")
         viable = self._scratch.store(contested.where(self._links(rest, size, F.col("least_size"))))
 
         def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
