@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import as_lists, map_slabs, offsets_of, places_in
 from tillhouse.llm.bin_completion import fewest_bins
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import checkpoint
 
 SLAB_BYTES = 16 << 20
 
@@ -75,7 +75,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) ->
         pool = pool.append_column("sequence_id", pa.array(key[0].as_py() << 32 | sequence[by_length]))
         return pool.append_column("offset", pa.array(offset[by_length]))
 
-    listed = Scratch(pieces.sparkSession).store(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"))
+    listed = checkpoint(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"))
     pools = max(math.ceil(listed.count() / pool_pieces), 1)
     dealt = listed.withColumn("pool", F.pmod(F.xxhash64(*_IDENTITY), F.lit(pools)).cast("int"))
     return dealt.groupBy("pool").applyInArrow(pack_pool, f"{_PIECE}, sequence_id long, offset long")

@@ -17,7 +17,7 @@ from pyspark.sql.types import NumericType
 
 from tillhouse.functions.vectors import array_literal
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, checkpoint
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -102,7 +102,7 @@ def assign_shards(
         total, largest = rows.agg(F.sum("size"), F.max("size")).fillna(0).first()
         shards = shards or max(math.ceil(total / target_bytes), 1)
         group_limit = max(largest, GROUP_SHARE * total / shards)
-        keyed = Scratch(spark).store(_with_keys(rows, len(dimensions) + 1, group_limit))
+        keyed = checkpoint(_with_keys(rows, len(dimensions) + 1, group_limit))
         points = scratch.store(keyed.groupBy("keys").agg(F.sum("size").alias("bytes")))
         levels = _grow(points, len(dimensions) + 1, shards, total)
     return _with_slots(keyed.select("doc_id", "size", "text_crc32", _descend(levels).alias("shard")), shards)
