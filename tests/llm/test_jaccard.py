@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import rows
 from tests.llm.corpora import Document, corpus, edited, in_order, odd_documents, prose
-from tillhouse.llm import jaccard
+from tillhouse.llm import jaccard, overlap
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.queries import near_duplicates
 from tillhouse.session import literal_table
@@ -65,6 +65,7 @@ def test_components_of_the_sample_equal_those_of_all_pairs(spark, sample_dir, sa
 def test_splitting_hot_shingles_groups_and_tokens_loses_no_link(spark, hard_documents, monkeypatch, no_broadcast):
     monkeypatch.setattr(jaccard, "GROUP_MEMBERS", 3)
     monkeypatch.setattr(jaccard, "TILE_GROUPS", 8)
+    monkeypatch.setattr(overlap, "MAX_TASKS", 4)
     found = jaccard.duplicate_classes(corpus(spark, hard_documents), bucket_shingles=2_500)
     assert rows(found) == brute_force(hard_documents)
 

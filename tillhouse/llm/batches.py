@@ -1,7 +1,7 @@
 """Handing texts to NumPy in portions of bounded size."""
 
-from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,16 @@ def map_slabs(
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(over_slabs, schema)
 
 
+def groups_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Like `itertools.groupby` for the rows of batches that are sorted by an integer column, without joining them."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        changes = np.flatnonzero(np.diff(batch[column].to_numpy())) + 1
+        return (batch[start:end] for start, end in pairwise([0, *changes.tolist(), len(batch)]))
+
+    return groupby(chain.from_iterable(map(cut, batches)), lambda part: part[column][0].as_py())
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -16,6 +16,7 @@ from tillhouse.llm.components import connected_components
 from tillhouse.llm.expressions import bind, running_totals
 from tillhouse.llm.overlap import BUCKET_SHINGLES, overlap_profiles
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.merge import first_per_key
 from tillhouse.sources.scratch import Scratch, checkpoint
 
 # A larger group is split, and so is a longer list of the groups that share a token. This bounds the work on one key.
@@ -61,8 +62,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     """
     firsts = duplicate_classes(docs, percent, width).where("doc_id = component_id").select("doc_id")
     packed = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    kept = packed.join(firsts, "doc_id", "left_semi").withColumn("place", place).where("place = 1")
+    kept = first_per_key(packed, ["doc_id"], ["row.text"]).join(firsts, "doc_id", "left_semi")
     return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 

@@ -9,15 +9,13 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.words import starts_run
+from tillhouse.llm.batches import groups_of
 
 TILE_CELLS = 1 << 20
 
@@ -106,29 +104,25 @@ def _parts(vectors: DataFrame, max_values: int) -> int:
 
 def _search(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Search one lane for one panel. For each vector length, the queries arrive before the candidates."""
-    for _, runs in groupby(_runs(batches), itemgetter(0)):
+    for _, of_length in groups_of(batches, "length"):
         queries, heaps = None, []
-        for side, parts in groupby(runs, itemgetter(1)):
+        for side, parts in groups_of(of_length, "side"):
             if side == 0:
-                queries = Block(*map(np.concatenate, zip(*(part[2:] for part in parts))))
+                queries = _block(pa.concat_batches(list(parts)))
                 heaps = [[] for _ in queries.ids]
             elif queries is not None:
                 height = max(TILE_CELLS // len(heaps), k)
-                for _, _, ids, vectors in parts:
-                    for start in range(0, len(ids), height):
-                        _offer(heaps, k, queries, Block(ids[start : start + height], vectors[start : start + height]))
+                for part in parts:
+                    for start in range(0, len(part), height):
+                        _offer(heaps, k, queries, _block(part[start : start + height]))
         found = [(queries.ids[row], ~inverted, score) for row, heap in enumerate(heaps) for score, inverted in heap]
         if found:
             yield pa.record_batch(list(map(pa.array, zip(*found))), ["query_id", "vec_id", "score"])
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut batches where the vector length or the side changes, and give these two, the ids and the vectors."""
-    for batch in batches:
-        lengths, sides = batch["length"].to_numpy(), batch["side"].to_numpy()
-        for start, end in pairwise([*np.flatnonzero(starts_run(lengths, sides)).tolist(), len(batch)]):
-            vectors = batch["embedding"][start:end].flatten().to_numpy().astype(np.float64).reshape(end - start, -1)
-            yield lengths[start], sides[start], batch["vec_id"][start:end].to_numpy(), vectors
+def _block(rows: pa.RecordBatch) -> Block:
+    values = rows["embedding"].flatten().to_numpy().astype(np.float64)
+    return Block(rows["vec_id"].to_numpy(), values.reshape(len(rows), -1))
 
 
 def _offer(heaps: list[list[tuple[float, int]]], k: int, queries: Block, tile: Block) -> None:

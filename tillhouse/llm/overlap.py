@@ -16,12 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import as_lists, map_slabs
+from tillhouse.llm.batches import as_lists, groups_of, map_slabs
 from tillhouse.llm.words import scramble, shingle_sets, starts_run
 from tillhouse.sources.scratch import Scratch
 
 BUCKET_SHINGLES = 2_000_000
 SLAB_BYTES = 4 << 20
+MAX_TASKS = 100_000
 
 # A shingle is hot if it would fill this share of a bucket. The sample is large enough to show it so many times.
 HOT_SHARE = 0.05
@@ -135,12 +136,12 @@ def _parcels(address: np.ndarray, buckets: int, **columns: np.ndarray) -> Column
 
 
 def _per_bucket(parcels: DataFrame, buckets: int, function: Callable[..., Columns], schema: str) -> DataFrame:
-    """Call `function` on the entries of each bucket, in a task of its own."""
+    """Call `function` on the entries of each bucket. Buckets are dealt to tasks in turn, which a hash would not do."""
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := [[pc.list_flatten(column).to_numpy() for column in batch.columns] for batch in batches]:
-            columns = list(map(np.concatenate, zip(*parts)))
-            del parts
-            yield pa.record_batch(function(*columns))
+        for _, parts in groups_of(batches, "bucket"):
+            lists = pa.Table.from_batches(parts).drop_columns("bucket").columns
+            yield pa.record_batch(function(*(pc.list_flatten(column).to_numpy() for column in lists)))
 
-    return parcels.repartitionById(buckets, "bucket").drop("bucket").mapInArrow(unpack, schema)
+    dealt = parcels.repartitionById(min(buckets, MAX_TASKS), F.col("bucket") % MAX_TASKS)
+    return dealt.sortWithinPartitions("bucket").mapInArrow(unpack, schema)
