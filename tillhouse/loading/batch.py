@@ -98,8 +98,9 @@ class Batch:
         """
         target = self.feed.target
         jobs = [partial(self._append, at) if target.parents else partial(self._merge, at, revised)]
-        has_rejects = bool(self.outcomes.keys() - {INSERTED, UPDATED})
-        if quarantine and (has_rejects or self.feed.quarantine.name not in self.step):
+        if quarantine and self.feed.quarantine.name not in self.step:
+            self.step.create(self.feed.quarantine)
+        if quarantine and self.outcomes.keys() - {INSERTED, UPDATED}:
             jobs.append(lambda: self.step.append_by_period(self.feed.quarantine, self.rejects(), quarantine_part()))
         load = Load(self.feed, self.outcomes, side_by_side(self.step.spark, jobs)[0])
         log.info("%s: %d inserted, %d updated, %d skipped", target.name, load.inserted, load.updated, load.skipped)

@@ -154,7 +154,9 @@ class Delivery:
 def _describe_splits(lines: DataFrame, folder: str) -> DataFrame:
     """A row per split: its `file_name` and `header`, the places of its lines in the scan, and the first's position."""
     path, start = F.col("split.path"), F.col("split.start")
-    splits = lines.groupBy("feed", "split").agg(
+    splits = lines.groupBy("split").agg(
+        # With a set among the aggregates, Spark hashes the splits instead of sorting all lines.
+        F.collect_set("feed")[0].alias("feed"),
         F.min("place").alias("first_place"),
         F.max("place").alias("last_place"),
         F.min_by("line", "place").alias("first_line"),
