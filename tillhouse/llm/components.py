@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.size import gathered
 
 EDGES_PER_TASK = 2_000_000
 
@@ -20,34 +22,37 @@ def connected_components(links: DataFrame, scratch: Scratch, edges_per_task: int
     """Given pairs of ids, each `node` with the smallest id that it reaches, its `root`. Roots themselves have no row.
 
     Edges always point to the smaller id. In each round, every task replaces its edges by stars, and then every edge
-    skips a step. Edges are dealt by the node they leave, so the many that point at one root never meet in a task.
+    skips a step. The first round takes the edges where they lie. Later ones deal them by the node they leave, so the
+    many that point at one root never meet in a task.
     """
-    edges = scratch.store(links.toDF("node", "root").mapInArrow(_contract_each, _EDGES))
+    edges = scratch.store(links.toDF("node", "root"))
     tasks = max(math.ceil(edges.count() / edges_per_task), 1)
-    while True:
-        edges = scratch.store(edges.repartition(tasks, "node").mapInArrow(_contract_all, _EDGES))
-        if _are_stars(edges):
-            return edges
+    edges = scratch.store(edges.coalesce(tasks).mapInArrow(partial(_contract, max_edges=edges_per_task), _EDGES))
+    while not _are_stars(edges):
         onward = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next"))
-        edges = lookup(edges, onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+        skipped = lookup(edges, onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+        edges = scratch.store(skipped.repartition(tasks, "node").mapInArrow(_contract, _EDGES))
+    return edges
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node leaves by two edges, and none that leaves is pointed at."""
     ends = edges.select("node").union(edges.select("root").distinct())
-    return ends.groupBy("node").count().where(F.col("count") > 1).count() == 0
+    return gathered(ends).groupBy("node").count().where(F.col("count") > 1).count() == 0
 
 
-def _contract_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_stars, batches)
+def _contract(batches: Iterable[pa.RecordBatch], max_edges: float = math.inf) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= max_edges:
+            yield _stars(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.Table.from_batches(held))
 
 
-def _contract_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        yield _stars(pa.Table.from_batches(batches))
-
-
-def _stars(edges: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+def _stars(edges: pa.Table) -> pa.RecordBatch:
     """Join the same nodes as `edges` do, each directly to the smallest."""
     ids, ends = np.unique(np.stack([edges["node"].to_numpy(), edges["root"].to_numpy()]), return_inverse=True)
     parent = np.arange(len(ids))
