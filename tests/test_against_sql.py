@@ -1,14 +1,15 @@
 """Every query with an exact result against its SQL statement: on sample data, on awkward rows and on no rows."""
 
-from functools import partial
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.comparison import assert_matches_sql
 from tillhouse import crosscheck
 from tillhouse.catalog import QUERIES
-from tillhouse.session import side_by_side
+
+AT_ONCE = 6
 
 # Queries with new keys, stamps or declarations that SQL can't know: the statement for the rest, and those columns.
 PARTLY_STATED = {
@@ -25,16 +26,21 @@ STATED = {name: (name, []) for name in QUERIES if name in crosscheck.names()} |
 
 
 @pytest.fixture(scope="module")
-def sessions(spark, sample_dir, awkward_dir, empty_dir) -> dict[str, SparkSession]:
-    """A session for each snapshot, so that they can run at once without sharing views."""
-    return {folder: spark.newSession() for folder in (sample_dir, awkward_dir, empty_dir)}
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[str, list[Future]]]:
+    """The comparisons of all selected queries, several at a time. Each has its own session, and so its own views."""
 
+    def compare(name: str, folder: str) -> None:
+        sql, unstated = STATED[name]
+        assert_matches_sql(QUERIES[name](spark.newSession(), folder), sql, folder, unstated)
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, sessions, name):
-    sql, unstated = STATED[name]
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    folders = (sample_dir, awkward_dir, empty_dir)
+    pool = ThreadPoolExecutor(AT_ONCE)
+    yield {name: [pool.submit(compare, name, folder) for folder in folders] for name in selected}
+    pool.shutdown(cancel_futures=True)
 
-    def compare(folder: str) -> None:
-        assert_matches_sql(QUERIES[name](sessions[folder], folder), sql, folder, unstated)
 
-    side_by_side(spark, [partial(compare, folder) for folder in sessions])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()
