@@ -29,8 +29,8 @@ STEM_BYTES = (4, 5, 6, 7)
 FULL_WEIGHT_WORDS = 200
 
 # To be a feature, a term needs this log-likelihood ratio for occurring at another rate in toxic text. The toxic share
-# of the documents that hold it must also lie this far from the prior. While toxic text is rare, every feature therefore
-# speaks for toxicity, and harmless words cannot offset abuse.
+# of the documents that hold it must also lie this far from the prior, towards the rarer class. While that is the toxic
+# one, harmless words therefore cannot offset abuse.
 MIN_EVIDENCE = 3.0
 MIN_SHIFT = 0.3
 
@@ -166,7 +166,7 @@ def _telling_terms(sample: DataFrame, size_ratio: float, prior: float, max_terms
     listed = sample.select("label", per_text(term_lists, "array<long>").alias("terms"))
     held = listed.select("label", F.explode(F.array_distinct("terms")).alias("term"))
     seen, expected = F.sum("label"), F.greatest(F.count_if(held.label == 0), F.lit(0.5)) * size_ratio
-    shift = F.abs(F.least(prior * seen / expected, F.lit(1)) - prior)
+    shift = (prior * seen / expected - prior) * (1 if prior <= 0.5 else -1)
     evidence = F.zeroifnull(seen * F.log(seen / expected)) - seen + expected
     rated = held.groupBy("term").agg(shift.alias("shift"), evidence.alias("evidence"))
     telling = rated.where((rated.shift >= MIN_SHIFT) & (rated.evidence >= MIN_EVIDENCE))
