@@ -6,17 +6,20 @@ from itertools import chain, groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import whole_text
 
 SLAB_BYTES = 1 << 20
 
+# Spark's batches of texts would reach 64 MB, and both the JVM and Python hold several copies of one outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
-def slabs(texts: pa.Array, max_bytes: int = SLAB_BYTES) -> Iterator[slice]:
-    """Divide a batch into runs of whole texts. Without its last text, a run is shorter than `max_bytes`."""
-    slab = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // max_bytes
+
+def slabs(texts: pa.Array) -> Iterator[slice]:
+    """Divide a batch into runs of whole texts. Without its last text, a run is shorter than `SLAB_BYTES`."""
+    slab = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // SLAB_BYTES
     cuts = np.flatnonzero(np.diff(slab)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
@@ -28,6 +31,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
     def over_slabs(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part].cast(pa.string())) for part in slabs(texts)])
 
+    _limit_batches(SparkSession.active())
     # Otherwise the optimiser may copy the call into filters, and send each text to Python more than once.
     return over_slabs.asNondeterministic()(whole_text())
 
@@ -41,13 +45,31 @@ def map_slabs(
     """Turn the ids and texts of each slab into any number of rows, which `function` returns as columns by name."""
 
     def over_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in (batch.columns for batch in batches):
-            for part in slabs(texts, max_bytes):
-                yield pa.record_batch(function(ids[part], texts[part].cast(pa.string())))
-
+        parts = (batch[part] for batch in batches for part in slabs(batch["text"]))
+        for slab in regrouped(parts, max_bytes):
+            rows = pa.record_batch(function(slab["doc_id"], slab["text"].cast(pa.string())))
+            step = len(rows) * BATCH_BYTES // max(rows.nbytes, BATCH_BYTES) + 1
+            yield from (rows[start : start + step] for start in range(0, len(rows), step))
+            del slab, rows
+        # The worker lives on, and its next task may need the memory for something other than Arrow.
+        pa.default_memory_pool().release_unused()
+
+    _limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(over_slabs, schema)
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], min_bytes: float) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have `min_bytes`, or there are no more."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= min_bytes:
+            held = [pa.concat_batches(held)]
+            yield held.pop()
+    if held:
+        yield pa.concat_batches(held)
+
+
 def groups_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """Like `itertools.groupby` for the rows of batches that are sorted by an integer column, without joining them."""
 
@@ -85,3 +107,9 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Cut values into lists at the given offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Results are lazy, so the limit has to stay on the session. One that the session already has is respected."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import regrouped
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.size import gathered
 
 EDGES_PER_TASK = 2_000_000
 
-_EDGES = "node long, root long"
+_EDGES, _EDGE_BYTES = "node long, root long", 16
 
 
 def connected_components(links: DataFrame, scratch: Scratch, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -42,17 +43,10 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _contract(batches: Iterable[pa.RecordBatch], max_edges: float = math.inf) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= max_edges:
-            yield _stars(pa.Table.from_batches(held))
-            held = []
-    if held:
-        yield _stars(pa.Table.from_batches(held))
+    return map(_stars, regrouped(batches, _EDGE_BYTES * max_edges))
 
 
-def _stars(edges: pa.Table) -> pa.RecordBatch:
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Join the same nodes as `edges` do, each directly to the smallest."""
     ids, ends = np.unique(np.stack([edges["node"].to_numpy(), edges["root"].to_numpy()]), return_inverse=True)
     parent = np.arange(len(ids))
