@@ -1,6 +1,7 @@
 import random
 import struct
 import zlib
+from collections import Counter
 from itertools import chain
 
 import pyarrow as pa
@@ -66,6 +67,16 @@ def test_sequences_from_several_pools_hold_exactly_the_pieces(spark, tokenizer,
     assert sorted(found) == sorted(expected) and max(len(ids) for ids, _ in sequences) == 16
 
 
+def test_a_flood_of_one_row_is_spread_over_the_pools(spark, tokenizer):
+    documents = [(None, "one two")] * 403 + [(n, "one") for n in range(97)]
+    pieces = cut_pieces(corpus(spark, documents), tokenizer.encode, capacity=16, end_id=2)
+    found = rows(pack_pieces(pieces, 16, pool_pieces=50), "doc_id", "sequence_id", "offset")
+    assert [row[:1] for row in found] == in_order(document[:1] for document in documents)
+    assert len({row[1:] for row in found}) == len(documents)
+    pools = Counter(sequence >> 32 for _, sequence, _ in found)
+    assert len(pools) == 10 and max(pools.values()) <= 60
+
+
 def test_tokenizing_each_word_once_changes_no_id(tokenizer, library_ids):
     rng = random.Random(1)
     parts = [*"   \n\t\xa0\u2003\u3000\x85'aé7€", "'s", "<|endoftext|>"]

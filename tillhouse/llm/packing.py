@@ -25,6 +25,7 @@ STEPS_PER_PIECE = 40
 STEPS_PER_POOL = 200_000
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
 _IDENTITY = ["doc_id", "piece", "length", "ids_crc32"]
 
 
@@ -62,11 +63,13 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) -> DataFrame:
     """The result of `cut_pieces` without its `ids`, and with each piece's `sequence_id` and its `offset` there.
 
-    The result does not depend on how the pieces are partitioned. Sequence ids are unique, but have gaps.
+    The result does not depend on how the pieces are partitioned. Sequence ids are unique, but have gaps. The repeats
+    of a piece go to the pools in turn, so that a pool has about `pool_pieces` however often one row is repeated.
     """
 
     def pack_pool(key: tuple[pa.Scalar], pool: pa.Table) -> pa.Table:
-        pool = pool.drop_columns("pool").sort_by([(name, "ascending") for name in ["length", *_IDENTITY, "start"]])
+        pool = pool.sort_by([(name, "ascending") for name in ["length", *_IDENTITY, "start"]])
+        pool = pool.select(_COLUMNS).take(np.repeat(np.arange(len(pool)), pool["count"].to_numpy()))
         bins = fewest_bins(pool["length"].to_pylist(), capacity, STEPS_PER_POOL + STEPS_PER_PIECE * len(pool))
         counts, lengths = list(map(len, bins)), np.fromiter(chain.from_iterable(bins), np.int64)
         sequence, before = np.repeat(np.arange(len(bins)), counts), offsets_of(lengths)
@@ -75,10 +78,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) ->
         pool = pool.append_column("sequence_id", pa.array(key[0].as_py() << 32 | sequence[by_length]))
         return pool.append_column("offset", pa.array(offset[by_length]))
 
-    listed = checkpoint(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"))
-    pools = max(math.ceil(listed.count() / pool_pieces), 1)
-    dealt = listed.withColumn("pool", F.pmod(F.xxhash64(*_IDENTITY), F.lit(pools)).cast("int"))
-    return dealt.groupBy("pool").applyInArrow(pack_pool, f"{_PIECE}, sequence_id long, offset long")
+    tallied = checkpoint(pieces.groupBy(*_COLUMNS).count())
+    pools = math.ceil((tallied.agg(F.sum("count")).first()[0] or 1) / pool_pieces)
+    return _dealt(tallied, pools).groupBy("pool").applyInArrow(pack_pool, f"{_PIECE}, sequence_id long, offset long")
 
 
 def assemble_sequences(pieces: DataFrame, packed: DataFrame) -> DataFrame:
@@ -88,3 +90,10 @@ def assemble_sequences(pieces: DataFrame, packed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
     return sequences.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.offset").alias("offsets"))
+
+
+def _dealt(tallied: DataFrame, pools: int) -> DataFrame:
+    """A row for each distinct piece and each `pool` that gets some of its repeats, with their `count` there."""
+    turns = tallied.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(pools)) - 1)))
+    pool = (F.pmod(F.xxhash64(*_IDENTITY), F.lit(pools)) + F.col("turn")) % pools
+    return turns.withColumns({"pool": pool.cast("int"), "count": F.expr(f"(count - turn - 1) div {pools} + 1")})
