@@ -39,6 +39,13 @@ def test_a_hot_text_and_a_hot_source_are_split_alike_under_any_partitioning(spar
     assert rows(assign_shards(docs.repartition(5), ["source"], shards=3)) == rows(manifest)
 
 
+def test_floods_of_one_row_are_split_with_or_without_an_id(spark):
+    documents = [*((n, prose(n, 20)) for n in range(300)), *[(7, prose(7, 20)), (None, prose(-1, 20))] * 300]
+    manifest = assign_shards(corpus(spark, documents), shards=8).toArrow().to_pandas()
+    assert len(manifest) == len(documents)
+    assert_balanced_and_gapless(manifest, 8)
+
+
 def test_each_node_is_cut_along_its_widest_dimension(spark):
     grid = spark.range(256).selectExpr("id AS doc_id", "lpad(id, 3, '0') AS text", "id % 16 AS x", "id div 16 AS y")
     placed = assign_shards(grid, ["x", "y"], shards=4).join(grid, "doc_id")

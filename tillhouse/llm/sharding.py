@@ -93,8 +93,9 @@ def assign_shards(
     There are `shards` shards, or else as few as have at most `target_bytes` on average. A row's size is the UTF-8
     bytes of its text plus 16. The tree's dimensions are the size and the named columns: numbers on a logarithmic
     scale, with null lowest, and anything else as categories. A shard's bytes differ from the average by about the
-    largest document or `GROUP_SHARE` at most. Null and repeated ids are rows like any other, but exact repeats of a
-    row share a shard. With fewer points than shards, the last shards stay empty.
+    largest document or `GROUP_SHARE` at most. Null and repeated ids are rows like any other. The result depends on
+    the order of the rows only where the repeats of one row are too many to stay together. With fewer points than
+    shards, the last shards stay empty.
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
@@ -105,7 +106,8 @@ def assign_shards(
         keyed = checkpoint(_with_keys(rows, len(dimensions) + 1, group_limit))
         points = scratch.store(keyed.groupBy("keys").agg(F.sum("size").alias("bytes")))
         levels = _grow(points, len(dimensions) + 1, shards, total)
-    return _with_slots(keyed.select("doc_id", "size", "text_crc32", _descend(levels).alias("shard")), shards)
+    placed = keyed.withColumn("shard", _descend(levels))
+    return _with_slots(placed, shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
@@ -132,21 +134,36 @@ def _describe(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
     place = F.array(F.asinh(size), *map(coordinate, dimensions)).alias("place")
-    return docs.select("doc_id", size.alias("size"), _checksum(), F.xxhash64(text).alias("digest"), place)
+    digest, serial = F.xxhash64(text).alias("digest"), F.monotonically_increasing_id().alias("serial")
+    return docs.select("doc_id", size.alias("size"), _checksum(), digest, serial, place)
 
 
 def _with_keys(rows: DataFrame, dimensions: int, group_limit: float) -> DataFrame:
-    """Give each row a key per dimension. The rows of a small group of equal texts get the same keys."""
-    groups = rows.groupBy("digest").agg(F.sum("size").alias("bytes"), F.count("*"), F.min("place").alias("shared"))
-    small = groups.where((F.col("count(1)") > 1) & (groups.bytes <= group_limit)).select("digest", "shared")
-    tie = F.pmod(F.xxhash64("digest", F.when(F.col("shared").isNull(), F.col("doc_id"))), F.lit(1 << _BITS))
+    """Give each row a key per dimension. The rows of a small group of equal texts get the same keys.
+
+    A larger group is split by id, and row by row if even one id's part of it is too large.
+    """
+    size, count, place = F.sum("size"), F.count("*").alias("count"), F.min("place")
+    groups = (
+        rows.groupBy("digest", "doc_id")
+        .agg(size.alias("size"), count, place.alias("place"))
+        .groupBy("digest")
+        .agg(
+            F.sum("count").alias("count"),
+            F.when(size <= group_limit, place).alias("shared"),
+            (F.max("size") > group_limit).alias("flooded"),
+        )
+        .where("count > 1")
+    )
+    part = F.when(F.col("flooded"), F.col("serial")).when(F.col("shared").isNull(), F.col("doc_id"))
+    tie = F.pmod(F.xxhash64("digest", part), F.lit(1 << _BITS))
 
     def key(dimension: int, low: float | None, high: float | None) -> Column:
         share = F.try_divide(F.coalesce("shared", "place")[dimension] - low, F.lit(high) - low)
         return F.shiftleft(F.floor(F.coalesce(share, F.lit(0)) * ((1 << _BITS) - 1)), _BITS) + tie
 
     keys = F.array(*map(key, range(dimensions), *rows.agg(*_extent("place", dimensions)).first()))
-    return lookup(rows, small, "digest", "left").select("doc_id", "size", "text_crc32", keys.alias("keys"))
+    return lookup(rows, groups, "digest", "left").select("doc_id", "size", "text_crc32", keys.alias("keys"))
 
 
 def _extent(vector: str, dimensions: int) -> list[Column]:
@@ -210,7 +227,7 @@ def _descend(levels: list[list[dict | None]]) -> Column:
 def _with_slots(rows: DataFrame, shards: int) -> DataFrame:
     """Number each shard's rows in several runs side by side. There are some eight runs per shuffle partition."""
     runs = math.ceil(8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
-    dealt = rows.withColumn("run", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(runs)))
+    dealt = rows.withColumn("run", F.pmod(F.xxhash64("doc_id", "keys"), F.lit(runs)))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
     starts = dealt.groupBy("shard", "run").count().select("shard", "run", before.alias("start"))
     place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("doc_id", "text_crc32", "size"))
