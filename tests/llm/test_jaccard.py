@@ -1,13 +1,17 @@
 import random
 from collections import defaultdict
 from collections.abc import Iterable
-from itertools import combinations
+from itertools import chain, combinations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.comparison import rows
 from tests.llm.corpora import Document, corpus, edited, in_order, odd_documents, prose
 from tillhouse.llm import jaccard, overlap
+from tillhouse.llm.batches import as_steps, from_steps, offsets_of
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.queries import near_duplicates
 from tillhouse.session import literal_table
@@ -86,6 +90,14 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     assert rows(kept, "doc_id", "text") == in_order(unique)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(-200, 200) | st.sampled_from([-(2**63), 2**63 - 1]), min_size=1)))
+def test_ids_come_back_from_their_steps_whichever_parcel_arrives_first(parcels):
+    coded = as_steps(np.fromiter(chain(*parcels), np.int64), offsets_of(list(map(len, parcels))))
+    steps, jumps = (lists[::-1].flatten().to_numpy() for lists in coded)
+    assert from_steps(steps, jumps).tolist() == list(chain(*parcels[::-1]))
+
+
 def test_components_are_found_across_many_tasks(spark):
     nodes = random.Random(5).sample(range(-300, 300), 600)
     links = [*zip(nodes[:199], nodes[1:200]), *((node, nodes[200]) for node in nodes[201:500]), (nodes[0], nodes[0])]

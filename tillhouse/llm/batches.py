@@ -109,6 +109,26 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_steps(values: np.ndarray, offsets: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+    """Cut 64-bit integers into non-empty lists that take a byte for each, as long as they rise slowly.
+
+    The first result has the step up to each value. Where that does not fit a byte, or a list begins, it has -1, and
+    the value itself is in the second: a jump.
+    """
+    steps = np.diff(values, prepend=0)
+    steps[offsets[:-1]] = -1
+    jumps = np.flatnonzero((steps < 0) | (steps > np.iinfo(np.int8).max))
+    steps[jumps] = -1
+    return as_lists(steps.astype(np.int8), offsets), as_lists(values[jumps], np.searchsorted(jumps, offsets))
+
+
+def from_steps(steps: np.ndarray, jumps: np.ndarray) -> np.ndarray:
+    """The inverse of `as_steps`, for the contents of any of its lists in any order."""
+    values, places = np.cumsum(steps, dtype=np.int64), np.flatnonzero(steps < 0)
+    values += np.repeat(jumps - values[places], np.diff(places, append=len(steps)))
+    return values
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Results are lazy, so the limit has to stay on the session. One that the session already has is respected."""
     if spark.conf.get(BATCH_SETTING, None) is None:

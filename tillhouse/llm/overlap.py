@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import as_lists, groups_of, map_slabs
+from tillhouse.llm.batches import as_lists, as_steps, from_steps, groups_of, map_slabs
 from tillhouse.llm.words import scramble, shingle_sets, starts_run
 from tillhouse.sources.scratch import Scratch
 
@@ -49,8 +49,8 @@ def overlap_profiles(
     hot = _hot_shingles(docs, width, HOT_SHARE * bucket_shingles)
 
     post = partial(_post, width=width, buckets=buckets, hot=hot)
-    postings = map_slabs(docs, post, _parcel_schema("doc_id", "shingle"), SLAB_BYTES)
-    reply_schema = _parcel_schema("doc_id", "holders", "token", "weight")
+    postings = map_slabs(docs, post, _parcel_schema("shingle"), SLAB_BYTES)
+    reply_schema = _parcel_schema("holders", "token", "weight")
     replies = _per_bucket(postings, buckets, partial(_reply, buckets=buckets, hot=hot), reply_schema)
     shared = _per_bucket(replies, buckets, _gather, _PROFILE)
     return (
@@ -123,16 +123,18 @@ def _tally(keys: list[np.ndarray], weights: np.ndarray) -> tuple[list[np.ndarray
 
 
 def _parcel_schema(*names: str) -> str:
-    return ", ".join(["bucket int", *(f"{name} array<long>" for name in names)])
+    return ", ".join(["bucket int", "steps array<byte>", *(f"{name} array<long>" for name in ("jumps", *names))])
 
 
-def _parcels(address: np.ndarray, buckets: int, **columns: np.ndarray) -> Columns:
+def _parcels(address: np.ndarray, buckets: int, doc_id: np.ndarray, **columns: np.ndarray) -> Columns:
     """Pack entries into a row of arrays for each bucket, which shuffles far faster than a row for each entry."""
     bucket = (address % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     firsts = np.flatnonzero(starts_run(bucket[order]))
-    lists = {name: as_lists(values[order], np.append(firsts, len(order))) for name, values in columns.items()}
-    return {"bucket": bucket[order[firsts]].astype(np.int32), **lists}
+    offsets = np.append(firsts, len(order))
+    steps, jumps = as_steps(doc_id[order], offsets)
+    lists = {name: as_lists(values[order], offsets) for name, values in columns.items()}
+    return {"bucket": bucket[order[firsts]].astype(np.int32), "steps": steps, "jumps": jumps, **lists}
 
 
 def _per_bucket(parcels: DataFrame, buckets: int, function: Callable[..., Columns], schema: str) -> DataFrame:
@@ -141,7 +143,9 @@ def _per_bucket(parcels: DataFrame, buckets: int, function: Callable[..., Column
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in groups_of(batches, "bucket"):
             lists = pa.Table.from_batches(parts).drop_columns("bucket").columns
-            yield pa.record_batch(function(*(pc.list_flatten(column).to_numpy() for column in lists)))
+            steps, jumps, *columns = (pc.list_flatten(column).to_numpy() for column in lists)
+            del lists
+            yield pa.record_batch(function(from_steps(steps, jumps), *columns))
 
     dealt = parcels.repartitionById(min(buckets, MAX_TASKS), F.col("bucket") % MAX_TASKS)
     return dealt.sortWithinPartitions("bucket").mapInArrow(unpack, schema)
