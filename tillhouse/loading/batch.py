@@ -18,7 +18,7 @@ from tillhouse.loading.screening import INSERTED, KEPT, OUTCOME, STORED_KEY, UPD
 from tillhouse.operators.constraints import refuse, repeated_keys
 from tillhouse.operators.labels import fold_labels, vocabulary
 from tillhouse.operators.merge import overwrite_columns, union_all, would_change
-from tillhouse.operators.numbering import highest_key, number_places, count_places, with_places
+from tillhouse.operators.numbering import count_places, highest_key, number_places, with_places
 from tillhouse.schema import FACT_SALES, INSERTED_AT, SOURCE_LINE, Feed, Tables
 from tillhouse.session import literal_table, side_by_side
 from tillhouse.sources.scratch import checkpoint
