@@ -102,8 +102,9 @@ def assign_shards(
         rows = scratch.store(_describe(docs, dimensions))
         total, largest = rows.agg(F.sum("size"), F.max("size")).fillna(0).first()
         shards = shards or max(math.ceil(total / target_bytes), 1)
-        group_limit = max(largest, GROUP_SHARE * total / shards)
-        keyed = checkpoint(_with_keys(rows, len(dimensions) + 1, group_limit))
+        # Once stored, the groups have a known size, and adaptive execution can split the join to them.
+        groups = scratch.store(_equal_texts(rows, max(largest, GROUP_SHARE * total / shards)))
+        keyed = checkpoint(_with_keys(rows, groups, len(dimensions) + 1))
         points = scratch.store(keyed.groupBy("keys").agg(F.sum("size").alias("bytes")))
         levels = _grow(points, len(dimensions) + 1, shards, total)
     placed = keyed.withColumn("shard", _descend(levels))
@@ -138,13 +139,10 @@ def _describe(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return docs.select("doc_id", size.alias("size"), _checksum(), digest, serial, place)
 
 
-def _with_keys(rows: DataFrame, dimensions: int, group_limit: float) -> DataFrame:
-    """Give each row a key per dimension. The rows of a small group of equal texts get the same keys.
-
-    A larger group is split by id, and row by row if even one id's part of it is too large.
-    """
+def _equal_texts(rows: DataFrame, group_limit: float) -> DataFrame:
+    """The groups of equal texts. One within the limit has a `shared` place; one is `flooded` if an id exceeds it."""
     size, count, place = F.sum("size"), F.count("*").alias("count"), F.min("place")
-    groups = (
+    return (
         rows.groupBy("digest", "doc_id")
         .agg(size.alias("size"), count, place.alias("place"))
         .groupBy("digest")
@@ -154,7 +152,12 @@ def _with_keys(rows: DataFrame, dimensions: int, group_limit: float) -> DataFram
             (F.max("size") > group_limit).alias("flooded"),
         )
         .where("count > 1")
+        .drop("count")
     )
+
+
+def _with_keys(rows: DataFrame, groups: DataFrame, dimensions: int) -> DataFrame:
+    """Give each row a key per dimension. A small group shares its keys; a larger is split by id, or by row."""
     part = F.when(F.col("flooded"), F.col("serial")).when(F.col("shared").isNull(), F.col("doc_id"))
     tie = F.pmod(F.xxhash64("digest", part), F.lit(1 << _BITS))
 
