@@ -79,7 +79,7 @@ def test_a_flood_of_one_row_is_spread_over_the_pools(spark, tokenizer):
 
 def test_tokenizing_each_word_once_changes_no_id(tokenizer, library_ids):
     rng = random.Random(1)
-    parts = [*"   \n\t\xa0\u2003\u3000\x85'aé7€", "'s", "<|endoftext|>"]
+    parts = [*"   \n\t\xa0\u2003\u3000\x85'aé7€.,", "'s", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=n % 12)) for n in range(6_000)]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
     assert tokenizer.encode(pa.array(["", ""])).to_pylist() == [[], []]

@@ -18,8 +18,8 @@ _WORDS_PER_RUN = 1_000
 class ByteLevelTokenizer:
     """Gives the library's ids, without special tokens and reading their strings as ordinary text.
 
-    No byte-level token reaches across the space before a word. So each distinct word of a slab is tokenized only once.
-    The file is read here, and executors need no copy of it.
+    No byte-level token reaches across the space before a word, or from a letter to punctuation. So each distinct word
+    of a slab is tokenized only once. The file is read here, and executors need no copy of it.
     """
 
     def __init__(self, path: str | Path):
@@ -34,7 +34,7 @@ class ByteLevelTokenizer:
         """The token ids of each text."""
         data, text_offsets = bytes_of(texts)
         is_cut = _word_starts(data)
-        is_cut[text_offsets] = True
+        is_cut[text_offsets] = is_cut[_marks_after_letters(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
@@ -66,6 +66,13 @@ class ByteLevelTokenizer:
         return np.array([len(self._library.id_to_token(i) or "") for i in range(self._library.get_vocab_size())])
 
 
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    """The positions of the full stops and commas that follow an ASCII letter in lower case."""
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    before = data[marks - 1]
+    return marks[(before >= ord("a")) & (before <= ord("z"))]
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each position up to and including the end, whether it has a space that no more white space follows."""
     spaces = np.flatnonzero(data[:-1] == ord(" "))
