@@ -1,5 +1,7 @@
 """The quality and the toxicity classifier."""
 
+import random
+import string
 import zlib
 
 import numpy as np
@@ -8,6 +10,7 @@ import pytest
 from tests.comparison import rows
 from tests.llm.corpora import abuse, corpus, junk, odd_documents, prose, read_rows, write_corpus
 from tillhouse.llm.compression import drop_low_quality, fit_compression
+from tillhouse.llm.corpus import table, toxicity_model
 from tillhouse.llm.learning import labelled_sample
 from tillhouse.llm.queries import quality_scores, toxicity_scores
 from tillhouse.llm.toxicity import SparseRows, drop_toxic, fit_toxicity, minimise_risk
@@ -20,6 +23,12 @@ def is_held_out(doc_id: int | None) -> bool:
     return doc_id is None or zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def long_rant() -> str:
+    """Abuse that is made up for the tests, with some 7,500 harmless words and stems that no other text has."""
+    rng = random.Random(1)
+    return " ".join([abuse(-1), *("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(1_500))])
+
+
 @pytest.mark.parametrize(("query", "label", "cut"), [(quality_scores, "quality", 0.3), (toxicity_scores, "toxic", 0.5)])
 def test_held_out_documents_of_the_sample_are_classified_well(spark, sample_dir, query, label, cut):
     scores = query(spark, sample_dir)
@@ -59,6 +68,30 @@ def test_toxicity_is_learnt_from_a_few_confirmed_examples_and_no_clean_ones(spar
     assert kept.dtypes == docs.dtypes and rows(kept, "doc_id") == list(zip(range(len(clean))))
 
 
+def test_copies_of_a_long_toxic_text_change_neither_recall_nor_the_model(spark, tmp_path_factory):
+    def with_copies(copies: int) -> str:
+        rant, ids = long_rant(), range(1_000, 1_000 + copies)
+        documents = [(n, prose(n) if n % 5 else abuse(n)) for n in range(1_000)] + [(n, rant) for n in ids]
+        labels = [(n, 1, int(n % 5 == 0)) for n in range(300)] + [(n, 1, 1) for n in ids]
+        return write_corpus(tmp_path_factory.mktemp("corpus"), documents, labels)
+
+    few, many = with_copies(3), with_copies(150)
+    found = rows(toxicity_scores(spark, many).where("held_out AND doc_id < 1000"), "doc_id", "predicted")
+    assert [key for key, said in found if said] == [n for n in range(0, 1_000, 5) if is_held_out(n)]
+    first, second = (toxicity_model(table(spark, folder, "documents"), folder) for folder in (few, many))
+    assert (first.weights.tolist(), first.bias) == (second.weights.tolist(), second.bias)
+
+
+def test_thousands_of_stronger_terms_do_not_displace_the_insults(spark):
+    rant = long_rant()
+    variants = [(1_000 + 5 * n, f"{rant} {n}") for n in range(40)]
+    training = corpus(spark, [(n, prose(n) if n % 5 or n >= 200 else abuse(n)) for n in range(1_000)] + variants)
+    confirmed = spark.range(0, 1_200, 5).toDF("doc_id").where("doc_id NOT BETWEEN 200 AND 999")
+    model = fit_toxicity(training, confirmed, prior=80 / 1_040)
+    assert len(model.vocabulary) > 7_000
+    assert rows(drop_toxic(corpus(spark, [(1, prose(5_000)), (2, abuse(5_001))]), model), "doc_id") == [(1,)]
+
+
 def test_a_class_that_is_the_majority_is_learnt_by_the_terms_it_lacks(spark):
     training = corpus(spark, [(n, prose(n) if n % 5 else abuse(n)) for n in range(600)])
     model = fit_toxicity(training, spark.range(300).where("id % 5 > 0").toDF("doc_id"), prior=0.8)

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.compression import CompressionModel, fit_compression
-from tillhouse.llm.learning import known_labels
 from tillhouse.llm.packing import cut_pieces, pack_pieces
 from tillhouse.llm.tokens import ByteLevelTokenizer
-from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity
+from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity, toxic_share
 from tillhouse.sources.filesystem import escape_glob
 
 SEQUENCE_TOKENS = 1024
@@ -42,8 +41,7 @@ def quality_model(docs: DataFrame, folder: str) -> CompressionModel:
 def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
     """Documents labelled toxic are the confirmed examples. The other labels only serve to estimate the class prior."""
     labels = training_labels(docs.sparkSession, folder, "toxic")
-    prior = known_labels(docs, labels).agg(F.avg("label")).first()[0] or 0.0
-    return fit_toxicity(docs.where(~held_out()), labels.where("label = 1"), prior)
+    return fit_toxicity(docs.where(~held_out()), labels.where("label = 1"), toxic_share(docs, labels))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import as_lists, per_text
-from tillhouse.llm.learning import draw, sigmoid, with_texts
+from tillhouse.llm.expressions import whole_text
+from tillhouse.llm.learning import draw, known_labels, sigmoid, with_texts
 from tillhouse.llm.words import Words
 from tillhouse.sources.scratch import Scratch
 
@@ -77,6 +78,11 @@ class ToxicityModel:
         return per_text(scores, "double")
 
 
+def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The share of the distinct labelled texts of which some copy has the `label` 1; 0 if none is labelled."""
+    return _text_groups(docs, labels).agg(F.avg("label")).first()[0] or 0.0
+
+
 def fit_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
@@ -84,23 +90,23 @@ def fit_toxicity(
     *,
     max_confirmed: int = 3_000,
     max_unlabelled: int = 8_000,
-    max_terms: int = 4_096,
 ) -> ToxicityModel:
-    """Learn from the documents whose `doc_id` is in `confirmed`, given the share `prior` of all that are toxic.
+    """Learn from the documents whose `doc_id` is in `confirmed`, given the toxic share `prior` of the distinct texts.
 
-    Training sees at most `max_confirmed` of those and `max_unlabelled` of all documents, as counts of at most
-    `max_terms` terms. Repeated ids count once and null ids not at all. Without a confirmed example, or with a prior of
-    0 or 1, every text scores the prior.
+    Training sees at most `max_confirmed` of those texts and `max_unlabelled` of all. Every term that passes the
+    thresholds is a feature. Equal texts count once, as confirmed if any copy is, and rows without an id not at all.
+    Without a confirmed example, or with a prior of 0 or 1, every text scores the prior.
     """
-    ids = docs.select("doc_id").dropna().distinct()
-    positive = draw(ids.join(confirmed.select("doc_id").distinct(), "doc_id", "left_semi"), max_confirmed)
-    drawn = positive.withColumn("label", F.lit(1)).union(draw(ids, max_unlabelled).withColumn("label", F.lit(0)))
+    texts = docs.where(F.col("doc_id").isNotNull()).select(_text_id().alias("doc_id"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        sample = scratch.store(with_texts(drawn, docs))
+        groups = scratch.store(_text_groups(docs, confirmed.select("doc_id", F.lit(1).alias("label"))))
+        positive = draw(groups.where("label = 1").select("doc_id", "label"), max_confirmed)
+        drawn = positive.union(draw(groups.select("doc_id", F.lit(0).alias("label")), max_unlabelled))
+        sample = scratch.store(with_texts(drawn, texts))
         sizes = dict(sample.groupBy("label").count().collect())
         if 1 not in sizes or not 0 < prior < 1:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
-        vocabulary = _telling_terms(sample, sizes[1] / sizes[0], prior, max_terms)
+        vocabulary = _telling_terms(sample, sizes[1] / sizes[0], prior)
         toxic, unlabelled = _collect_features(sample, vocabulary)
     return ToxicityModel(vocabulary, *minimise_risk(toxic, unlabelled, prior))
 
@@ -138,6 +144,17 @@ def _log_odds(share: float) -> float:
     return float(np.log((share + 1e-9) / (1 - share + 1e-9)))
 
 
+def _text_id() -> Column:
+    return F.xxhash64(whole_text())
+
+
+def _text_groups(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each distinct text of the rows with an id: its fingerprint as `doc_id`, and its highest `label`, if any."""
+    held = docs.select("doc_id", _text_id().alias("text_id")).where(F.col("doc_id").isNotNull()).distinct()
+    labelled = held.join(known_labels(docs, labels), "doc_id", "left")
+    return labelled.groupBy(F.col("text_id").alias("doc_id")).agg(F.max("label").alias("label"))
+
+
 def _terms(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text index and fingerprint of every occurrence of a term, and the number of words of each text."""
     words = Words(pc.utf8_lower(texts), _SEPARATORS)
@@ -155,8 +172,8 @@ def _features(texts: pa.StringArray, vocabulary: np.ndarray) -> SparseRows:
     return SparseRows(rows, columns, np.log2(1 + counts) / dilution, (len(texts), len(vocabulary)))
 
 
-def _telling_terms(sample: DataFrame, size_ratio: float, prior: float, max_terms: int) -> np.ndarray:
-    """The terms whose rates differ most clearly between confirmed examples and unlabelled documents."""
+def _telling_terms(sample: DataFrame, size_ratio: float, prior: float) -> np.ndarray:
+    """All terms whose rates differ clearly between confirmed examples and unlabelled documents."""
 
     def term_lists(texts: pa.StringArray) -> pa.Array:
         owner, terms, _ = _terms(texts)
@@ -170,7 +187,7 @@ def _telling_terms(sample: DataFrame, size_ratio: float, prior: float, max_terms
     evidence = F.zeroifnull(seen * F.log(seen / expected)) - seen + expected
     rated = held.groupBy("term").agg(shift.alias("shift"), evidence.alias("evidence"))
     telling = rated.where((rated.shift >= MIN_SHIFT) & (rated.evidence >= MIN_EVIDENCE))
-    return np.array([row.term for row in telling.orderBy(F.desc("evidence"), "term").take(max_terms)], np.int64)
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _collect_features(sample: DataFrame, vocabulary: np.ndarray) -> tuple[SparseRows, SparseRows]:
