@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.comparison import rows
-from tests.llm.corpora import abuse, corpus, junk, odd_documents, prose, read_rows, write_corpus
+from tests.llm.corpora import INSULTS, abuse, corpus, junk, odd_documents, prose, read_rows, write_corpus
 from tillhouse.llm.compression import drop_low_quality, fit_compression
 from tillhouse.llm.corpus import table, toxicity_model
 from tillhouse.llm.learning import labelled_sample
@@ -92,6 +92,28 @@ def test_thousands_of_stronger_terms_do_not_displace_the_insults(spark):
     assert rows(drop_toxic(corpus(spark, [(1, prose(5_000)), (2, abuse(5_001))]), model), "doc_id") == [(1,)]
 
 
+def test_rare_insults_are_learnt_however_small_the_unlabelled_sample(spark):
+    # Made-up abuse: each insult is in a fifth of the toxic texts, which are a hundredth of all.
+    toxic = [(n, f"{prose(n, 30)} {INSULTS[n % 5]}") for n in range(30)]
+    training = corpus(spark, toxic + [(n, prose(n, 30)) for n in range(30, 3_000)])
+    model = fit_toxicity(training, spark.range(30).toDF("doc_id"), prior=0.01, max_unlabelled=50)
+    docs = corpus(spark, enumerate([prose(5_000, 30), *(f"{prose(5_000, 30)} {insult}" for insult in INSULTS)]))
+    assert rows(drop_toxic(docs, model), "doc_id") == [(0,)]
+
+
+def test_without_a_telling_term_no_text_is_toxic(spark):
+    docs = corpus(spark, [(1, "one"), (2, "two"), (3, None), (4, "!")])
+    model = fit_toxicity(docs, spark.range(1, 2).toDF("doc_id"), prior=0.25)
+    assert len(model.vocabulary) == 0 and drop_toxic(docs, model).count() == 4
+
+
+def test_a_term_that_the_confirmed_sample_lacks_never_offsets_abuse():
+    positive = SparseRows(np.arange(50), np.zeros(50, int), np.ones(50), (50, 2))
+    unlabelled = SparseRows(np.arange(340) % 300, np.arange(340) // 300, np.ones(340), (1_000, 2))
+    weights, _ = minimise_risk(positive, unlabelled, prior=0.25)
+    assert weights[0] > 0 and weights[1] == 0
+
+
 def test_a_class_that_is_the_majority_is_learnt_by_the_terms_it_lacks(spark):
     training = corpus(spark, [(n, prose(n) if n % 5 else abuse(n)) for n in range(600)])
     model = fit_toxicity(training, spark.range(300).where("id % 5 > 0").toDF("doc_id"), prior=0.8)

@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import as_lists, per_text
+from tillhouse.llm.batches import as_lists, map_slabs, per_text
 from tillhouse.llm.expressions import whole_text
 from tillhouse.llm.learning import draw, known_labels, sigmoid, with_texts
-from tillhouse.llm.words import Words
+from tillhouse.llm.words import Words, starts_run
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import Scratch
 
 THRESHOLD = 0.5
@@ -57,9 +58,6 @@ class SparseRows:
     def transposed_times(self, slopes: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * slopes[self.rows], self.shape[1])
 
-    def column_means(self) -> np.ndarray:
-        return np.bincount(self.columns, self.values, self.shape[1]) / self.shape[0]
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -93,22 +91,25 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` is in `confirmed`, given the toxic share `prior` of the distinct texts.
 
-    Training sees at most `max_confirmed` of those texts and `max_unlabelled` of all. Every term that passes the
-    thresholds is a feature. Equal texts count once, as confirmed if any copy is, and rows without an id not at all.
-    Without a confirmed example, or with a prior of 0 or 1, every text scores the prior.
+    Terms are counted in all texts, and every one that passes the thresholds is a feature. The weights are fitted on at
+    most `max_confirmed` confirmed texts and `max_unlabelled` of all that hold a feature. The rest look alike to the
+    model, so they are only counted. Equal texts count once, as confirmed if any copy is, and rows without an id not at
+    all. Without a confirmed example, or with a prior of 0 or 1, every text scores the prior.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(_text_id().alias("doc_id"), "text")
     with Scratch(docs.sparkSession) as scratch:
         groups = scratch.store(_text_groups(docs, confirmed.select("doc_id", F.lit(1).alias("label"))))
+        n_confirmed, n_texts = groups.agg(F.count("label"), F.count("*")).first()
+        if n_confirmed == 0 or not 0 < prior < 1:
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
+        vocabulary = _telling_terms(_term_counts(texts, groups, scratch), n_confirmed / n_texts, prior)
+        holders = scratch.store(texts.where(_holds_any(vocabulary)).select("doc_id").distinct())
+        holder_share = holders.count() / n_texts
         positive = draw(groups.where("label = 1").select("doc_id", "label"), max_confirmed)
-        drawn = positive.union(draw(groups.select("doc_id", F.lit(0).alias("label")), max_unlabelled))
+        drawn = positive.union(draw(holders, max_unlabelled).withColumn("label", F.lit(0)))
         sample = scratch.store(with_texts(drawn, texts))
-        sizes = dict(sample.groupBy("label").count().collect())
-        if 1 not in sizes or not 0 < prior < 1:
-            return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
-        vocabulary = _telling_terms(sample, sizes[1] / sizes[0], prior)
         toxic, unlabelled = _collect_features(sample, vocabulary)
-    return ToxicityModel(vocabulary, *minimise_risk(toxic, unlabelled, prior))
+    return ToxicityModel(vocabulary, *minimise_risk(toxic, unlabelled, prior, holder_share))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -116,27 +117,32 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
-def minimise_risk(positive: SparseRows, unlabelled: SparseRows, prior: float) -> tuple[np.ndarray, float]:
+def minimise_risk(
+    positive: SparseRows, unlabelled: SparseRows, prior: float, share: float = 1.0
+) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the non-negative risk under sigmoid loss, found by projected Adam steps.
 
-    A weight keeps the sign of its feature's difference between the confirmed examples and the unlabelled text.
+    The rows of `unlabelled` stand for `share` of the corpus, whose other texts have no feature.
+    Every weight points to the rarer class, as its term does in the corpus, even if these rows suggest otherwise.
     """
-    in_positive, in_unlabelled = (rows.column_means() for rows in (positive, unlabelled))
-    signs = np.sign(in_positive - in_unlabelled)
-    per_positive, per_unlabelled = prior / positive.shape[0], 1 / unlabelled.shape[0]
+    sign = _towards_rarer(prior)
+    per_positive, per_unlabelled = prior / positive.shape[0], share / max(unlabelled.shape[0], 1)
     fitted = np.append(np.zeros(positive.shape[1]), _log_odds(prior))
-    penalty, momentum, spread = SPARSITY * per_positive * signs, 0, 0
+    penalty, momentum, spread = SPARSITY * per_positive * sign, 0, 0
     for _ in range(EPOCHS):
         on_positive, on_unlabelled = (sigmoid(rows.times(fitted) + fitted[-1]) for rows in (positive, unlabelled))
-        clean_risk_counts = per_unlabelled * on_unlabelled.sum() > per_positive * on_positive.sum()
+        on_rest = sigmoid(fitted[-1])
+        predicted_share = per_unlabelled * on_unlabelled.sum() + (1 - share) * on_rest
+        clean_risk_counts = predicted_share > per_positive * on_positive.sum()
         pull = per_positive * on_positive * (1 - on_positive) * (1 + clean_risk_counts)
         push = per_unlabelled * on_unlabelled * (1 - on_unlabelled) * clean_risk_counts
+        push_of_rest = (1 - share) * on_rest * (1 - on_rest) * clean_risk_counts
         by_weight = unlabelled.transposed_times(push) - positive.transposed_times(pull) + penalty
-        gradient = np.append(by_weight, push.sum() - pull.sum())
+        gradient = np.append(by_weight, push.sum() + push_of_rest - pull.sum())
         momentum = 0.9 * momentum + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         fitted -= LEARNING_RATE * momentum / (np.sqrt(spread) + 1e-9)
-        fitted[:-1] = signs * np.maximum(signs * fitted[:-1], 0)
+        fitted[:-1] = sign * np.maximum(sign * fitted[:-1], 0)
     return fitted[:-1], float(fitted[-1])
 
 
@@ -144,15 +150,19 @@ def _log_odds(share: float) -> float:
     return float(np.log((share + 1e-9) / (1 - share + 1e-9)))
 
 
+def _towards_rarer(prior: float) -> int:
+    return 1 if prior <= 0.5 else -1
+
+
 def _text_id() -> Column:
     return F.xxhash64(whole_text())
 
 
 def _text_groups(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each distinct text of the rows with an id: its fingerprint as `doc_id`, and its highest `label`, if any."""
-    held = docs.select("doc_id", _text_id().alias("text_id")).where(F.col("doc_id").isNotNull()).distinct()
-    labelled = held.join(known_labels(docs, labels), "doc_id", "left")
-    return labelled.groupBy(F.col("text_id").alias("doc_id")).agg(F.max("label").alias("label"))
+    """For each distinct text of the rows with an id: its fingerprint as `doc_id`, its `copies` and highest `label`."""
+    held = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id", _text_id().alias("text_id")).count()
+    by_text = held.join(known_labels(docs, labels), "doc_id", "left").groupBy(F.col("text_id").alias("doc_id"))
+    return by_text.agg(F.sum("count").alias("copies"), F.max("label").alias("label"))
 
 
 def _terms(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,24 +182,43 @@ def _features(texts: pa.StringArray, vocabulary: np.ndarray) -> SparseRows:
     return SparseRows(rows, columns, np.log2(1 + counts) / dilution, (len(texts), len(vocabulary)))
 
 
-def _telling_terms(sample: DataFrame, size_ratio: float, prior: float) -> np.ndarray:
-    """All terms whose rates differ clearly between confirmed examples and unlabelled documents."""
+def _term_counts(texts: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each `term`, the number of distinct texts that are its `holders`, and how many of those are `confirmed`."""
 
-    def term_lists(texts: pa.StringArray) -> pa.Array:
-        owner, terms, _ = _terms(texts)
-        order = np.argsort(owner, kind="stable")
-        return as_lists(terms[order], np.searchsorted(owner[order], np.arange(len(texts) + 1)))
+    def count(labels: pa.Array, slab: pa.StringArray) -> dict[str, np.ndarray]:
+        owner, terms, _ = _terms(slab)
+        codes, distinct = pd.factorize(terms)
+        cells = np.sort(codes * len(slab) + owner)
+        codes, owner = np.divmod(cells[starts_run(cells)], len(slab))
+        confirmed = np.bincount(codes[labels.to_numpy()[owner] == 1], minlength=len(distinct))
+        return {"term": distinct, "holders": np.bincount(codes), "confirmed": confirmed}
 
-    listed = sample.select("label", per_text(term_lists, "array<long>").alias("terms"))
-    held = listed.select("label", F.explode(F.array_distinct("terms")).alias("term"))
-    seen, expected = F.sum("label"), F.greatest(F.count_if(held.label == 0), F.lit(0.5)) * size_ratio
-    shift = (prior * seen / expected - prior) * (1 if prior <= 0.5 else -1)
+    # Most texts are neither repeated nor confirmed. Leaving them out keeps the joined table small.
+    notable = scratch.store(groups.where("copies > 1 OR label = 1"))
+    marked = lookup(texts, notable, "doc_id", "left").fillna({"copies": 1, "label": 0})
+    once_each = marked.where("copies = 1").unionByName(marked.where("copies > 1").dropDuplicates(["doc_id"]))
+    by_label = once_each.select(F.col("label").alias("doc_id"), "text")
+    counts = map_slabs(by_label, count, "term long, holders long, confirmed long")
+    return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("holders", "confirmed")))
+
+
+def _telling_terms(counts: DataFrame, confirmed_share: float, prior: float) -> np.ndarray:
+    """All terms whose rates differ clearly between the confirmed examples and the corpus."""
+    seen, expected = F.col("confirmed"), F.col("holders") * confirmed_share
+    shift = (prior * seen / expected - prior) * _towards_rarer(prior)
     evidence = F.zeroifnull(seen * F.log(seen / expected)) - seen + expected
-    rated = held.groupBy("term").agg(shift.alias("shift"), evidence.alias("evidence"))
+    rated = counts.select("term", shift.alias("shift"), evidence.alias("evidence"))
     telling = rated.where((rated.shift >= MIN_SHIFT) & (rated.evidence >= MIN_EVIDENCE))
     return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
+def _holds_any(vocabulary: np.ndarray) -> Column:
+    def holds(texts: pa.StringArray) -> pa.Array:
+        return pa.array(np.bincount(_features(texts, vocabulary).rows, minlength=len(texts)) > 0)
+
+    return per_text(holds, "boolean")
+
+
 def _collect_features(sample: DataFrame, vocabulary: np.ndarray) -> tuple[SparseRows, SparseRows]:
     """The features of the confirmed examples and those of the unlabelled documents."""
 
