@@ -24,12 +24,18 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of these characters is a secret if some `window` of them has `min_bits` of entropy per character."""
+    """A run of these characters is a secret if some `window` of them has `min_bits` of entropy per character.
+
+    With a `short_window`, a run too short for `window` is one if it mixes upper and lower case, and some
+    `short_window` of its characters has `short_min_bits`.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    short_window: int | None = None
+    short_min_bits: float = math.inf
 
 
 SHAPES = (
@@ -42,7 +48,7 @@ SHAPES = (
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 2.8),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.35),
-    CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 24, 3.85),
+    CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 24, 3.85, 16, 3.4),
 )
 
 # Strings that look random and are harmless.
@@ -70,7 +76,8 @@ def find_secrets(
 
     A span has a `kind`, a `start` and an exclusive `end`, in code points. Those of one kind never overlap. They are
     sorted by start, with ties in the order in which the kinds are given. A string in which a pattern of `allow_list`
-    is found is not reported for its entropy, but still is for its shape.
+    is found is not reported for its entropy, but still is for its shape. By default, entropy finds mixed-case keys
+    from 16 characters, hexadecimal or upper-case ones from 20, and others from 24.
     """
 
     def spans_of(text: Column) -> Column:
@@ -117,9 +124,14 @@ def _shaped(text: Column, shape: Shape) -> Column:
 def _random(text: Column, kind: CharacterClass, allow_list: Sequence[str]) -> Column:
     def looks_random(run: Column) -> Column:
         allowed = F.exists(F.array(F.lit(False), *map(run.rlike, allow_list)), lambda found: found)
-        return ~allowed & (peak_entropy(run, kind.alphabet, kind.window) >= kind.min_bits)
-
-    return _spans(text, kind.kind, f"[{_ranges(kind.alphabet)}]{{{kind.window},}}", looks_random)
+        varied = peak_entropy(run, kind.alphabet, kind.window) >= kind.min_bits
+        if kind.short_window:
+            mixed_case = (run != F.lower(run)) & (run != F.upper(run))
+            short_key = mixed_case & (peak_entropy(run, kind.alphabet, kind.short_window) >= kind.short_min_bits)
+            varied = F.when(F.length(run) < kind.window, short_key).otherwise(varied)
+        return ~allowed & varied
+
+    return _spans(text, kind.kind, f"[{_ranges(kind.alphabet)}]{{{kind.short_window or kind.window},}}", looks_random)
 
 
 def _ranges(alphabet: str) -> str:
