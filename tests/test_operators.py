@@ -69,14 +69,22 @@ def test_lookup_of_a_small_batch_does_not_shuffle_the_large_table(spark, skewed,
     assert "Exchange hashpartitioning" not in final_plan(found)
 
 
-def test_lookup_of_a_middling_batch_thins_the_table_out_without_losing_a_match(spark, configure):
+def test_lookup_of_a_middling_batch_is_one_exact_join(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 4_000)
     table = spark.range(100_000).selectExpr("id AS key", "id * 2 AS double")
     batch = spark.range(-50, 950).selectExpr("int(nullif(id, 0) * 7) AS key")
     found = lookup(batch, table, "key", "left")
     assert rows(found) == rows(batch.join(table, "key", "left"))
-    assert "bit_or" in final_plan(found)
-    assert KeySpread(batch, "key")._likely_matches(table, 4_000).count() < 10_000
+    assert "LeftSemi" not in final_plan(found)
+
+
+def test_lookup_lets_spark_thin_the_table_out_without_losing_a_match(spark, skewed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 4_000)
+    configure("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", 0)
+    found = lookup(spark.range(2_000).where("id % 4 = 1"), skewed, "id", "left")
+    assert rows(found) == [(n, 1) for n in range(1, 2_000, 4)]
+    plan = final_plan(found)
+    assert "might_contain" in plan and "LeftSemi" not in plan
 
 
 @pytest.mark.parametrize("threshold", [2**20, 50_000, -1])

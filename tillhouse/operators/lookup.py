@@ -13,11 +13,6 @@ from tillhouse.sources.size import broadcast_limit, is_small, source_bytes
 SAMPLE_FRACTION = 0.01
 MIN_SIGHTINGS = 20
 
-# A bitmap as large as the broadcast limit stays sparse for a batch of this many times the limit. Building it pays
-# off if the table is this many times the size of the batch.
-BITMAP_REACH = 50
-BITMAP_MIN_RATIO = 10
-
 # A key and a group id take this many bytes. A table beyond so many times the broadcast limit has too many of them.
 KEY_AND_GROUP_BYTES = 16
 GROUPING_REACH = 50
@@ -49,8 +44,6 @@ class KeySpread:
             return rows.join(F.broadcast(matches), self._key, how)
         if table_bytes <= limit:
             return rows.join(F.broadcast(table), self._key, how)
-        if batch_bytes <= min(BITMAP_REACH * limit, table_bytes // BITMAP_MIN_RATIO):
-            table = self._likely_matches(table, limit)
         if self._hot_keys.num_rows == 0:
             return rows.join(table, self._key, how)
         copies = self._with_ways(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_WAYS) - 1)))
@@ -73,14 +66,6 @@ class KeySpread:
             marked = marked.withColumn(name, F.col(name) & leads(final_group))
         return marked.drop(_SALT)
 
-    def _likely_matches(self, table: DataFrame, max_bytes: int) -> DataFrame:
-        """Drop most rows of the table that no key asks for, and none that one does, by a bitmap of the keys' hashes."""
-        digest = F.xxhash64(F.col(self._key).try_cast(table.schema[self._key].dataType))
-        word, bit = F.pmod(F.shiftright(digest, 6), F.lit(max_bytes // 16 + 1)), F.pmod(digest, F.lit(64)).cast("int")
-        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        bitmap = self._origin.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        return table.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
-
     @cached_property
     def _hot_keys(self) -> pa.Table:
         """Hot keys and the number of tasks for each. There are fewer than twice as many as shuffle partitions."""
@@ -117,8 +102,8 @@ def lookup(
 
     - a small table is broadcast;
     - for a small batch of rows, its keys pick the matching rows out of the table, which is scanned but not shuffled;
-    - otherwise both sides are shuffled, with hot keys salted (see `KeySpread`, also for `origin`). A table that is
-      far larger than a middling batch is first thinned out by a bitmap of the batch's keys.
+    - otherwise both sides are shuffled, with hot keys salted (see `KeySpread`, also for `origin`). Thinning the
+      table out beforehand is left to Spark's runtime filters.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
