@@ -1,12 +1,13 @@
 """The layers staging, dw and report in SQL."""
 
+import re
 from decimal import Decimal
 from functools import partial
 
 import pytest
 
-from tests.builders import csv_text, day, dimensions, sale, staged
-from tests.comparison import assert_matches_sql, rows
+from tests.builders import csv_text, day, dimensions, product, sale, staged
+from tests.comparison import assert_matches_sql, final_plan, rows
 from tillhouse.plans.queries import live_sql_layers
 from tillhouse.reports.publishing import VIEWS, publish_layers
 from tillhouse.schema import DATE_FEED, FACT_SALES, SALES_FEED
@@ -21,6 +22,24 @@ def test_each_view_gives_the_rows_of_its_report(spark, request, tables):
     side_by_side(spark, [partial(assert_matches_sql, view, name, folder) for name, view in reports.items()])
 
 
+@pytest.mark.parametrize("name", ["sales_monthly", "sales_yoy", "seasonality"])
+def test_a_view_by_month_sums_the_sales_once_and_without_long_labels(spark, awkward_dir, no_broadcast, name):
+    publish_layers(spark, awkward_dir)
+    view = spark.table(f"report.vw_{name}")
+    (keys,) = re.findall(r"HashAggregate\(keys=\[([^\]]*)\], functions=\[partial_", final_plan(view))
+    assert not re.search("product_key|city|brand", keys)
+    assert_matches_sql(view, name, awkward_dir)
+
+
+def test_the_monthly_view_tells_apart_labels_that_run_together(spark, snapshot_of):
+    lines = [("a", None), (None, "a"), ("a", ""), ("a", "b"), ("ab", ""), ("A", "b"), ("a", "b")]
+    products = [product(key, subcategory=kind, brand=brand) for key, (kind, brand) in enumerate(lines)]
+    sales = [sale(key, product_key=key) for key in range(len(lines))]
+    publish_layers(spark, snapshot_of(**dimensions() | {"dim_product": products}, fact_sales=sales).folder)
+    found = rows(spark.table("report.vw_sales_monthly"), "subcategory", "brand", "transaction_count")
+    assert found == [(None, "a", 1), ("A", "b", 1), ("a", None, 1), ("a", "", 1), ("a", "b", 2), ("ab", "", 1)]
+
+
 def test_names_that_are_published_once_show_a_later_delivery(spark, snapshot_of):
     files = {DATE_FEED: [staged(DATE_FEED, day(20240202))], SALES_FEED: [staged(SALES_FEED, sale(3, quantity=0))] * 2}
     lines = [

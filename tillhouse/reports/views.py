@@ -16,39 +16,47 @@ def _mean(amount: str) -> str:
     return quotient_sql(_sum(amount), "count(*)")
 
 
+def _group(labels: str) -> str:
+    """One number for all rows with equal `labels`. A hash passes over nulls, so it is also told where they are."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in labels.split(', '))})"
+
+
 _REVENUE, _PROFIT = _sum("revenue_aud"), _sum("gross_profit_aud")
 _MARGIN = percent_sql(_PROFIT, _REVENUE)
-_DATED_SALES = "dw.fact_sales JOIN dw.dim_date USING (date_key)"
 _SAME_SUPPLIER = "upper(rtrim(p.supplier_id)) = upper(rtrim(s.supplier_id))"
 
-# Every view sums the sales by product before it joins the catalogue, so that no best seller can skew that join.
+# Sums by product and month are nearly as many as the sales, so the sales meet the catalogue as they are, before any
+# label widens them. If that join needs a shuffle, adaptive execution splits a best seller's rows over several tasks.
+_DESCRIBED_SALES = "dw.fact_sales JOIN dw.dim_product USING (product_key) JOIN dw.dim_date USING (date_key)"
+
+_PERIOD = "year, month, month_name, financial_year, quarter, season"
+_PLACE = "state, city, store_type"
+_LINE = "category, subcategory, brand"
+
+# Three numbers stand in for the twelve labels until the sales are summed.
 SALES_MONTHLY = f"""
-WITH sold AS (
-    SELECT year, month, month_name, financial_year, quarter, season, state, city, store_type, product_key, channel,
-        payment_method, count(*) AS sales, sum(quantity) AS quantity, {_REVENUE} AS revenue_aud,
-        {_sum("cost_aud")} AS cost_aud, {_PROFIT} AS gross_profit_aud, {_sum("gst_aud")} AS gst_aud,
-        {_sum("discount_pct")} AS discounts, {_sum("net_unit_price")} AS prices
-    FROM {_DATED_SALES} JOIN dw.dim_store USING (store_key)
+WITH cells AS (
+    SELECT period, place, line, channel, payment_method, count(*) AS transaction_count, sum(quantity) AS units_sold,
+        {_REVENUE} AS total_revenue_aud, {_sum("cost_aud")} AS total_cost_aud, {_PROFIT} AS total_gross_profit_aud,
+        {_sum("gst_aud")} AS total_gst_aud, {_mean("discount_pct")} AS avg_discount_pct,
+        {_mean("net_unit_price")} AS avg_selling_price, {_MARGIN} AS gross_margin_pct
+    FROM dw.fact_sales
+    JOIN (SELECT product_key, {_group(_LINE)} AS line FROM dw.dim_product) USING (product_key)
+    JOIN (SELECT date_key, {_group(_PERIOD)} AS period FROM dw.dim_date) USING (date_key)
+    JOIN (SELECT store_key, {_group(_PLACE)} AS place FROM dw.dim_store) USING (store_key)
     GROUP BY ALL
 )
-SELECT year, month, month_name, financial_year, quarter, season, state, city, store_type, category, subcategory, brand,
-    channel, payment_method, sum(sales) AS transaction_count, sum(quantity) AS units_sold,
-    {_REVENUE} AS total_revenue_aud, {_sum("cost_aud")} AS total_cost_aud, {_PROFIT} AS total_gross_profit_aud,
-    {_sum("gst_aud")} AS total_gst_aud, {quotient_sql("sum(discounts)", "sum(sales)")} AS avg_discount_pct,
-    {quotient_sql("sum(prices)", "sum(sales)")} AS avg_selling_price, {_MARGIN} AS gross_margin_pct
-FROM sold JOIN dw.dim_product USING (product_key)
-GROUP BY ALL
+SELECT {_PERIOD}, {_PLACE}, {_LINE}, cells.* EXCEPT (period, place, line)
+FROM cells
+JOIN (SELECT DISTINCT {_PERIOD} FROM dw.dim_date) ON period = {_group(_PERIOD)}
+JOIN (SELECT DISTINCT {_PLACE} FROM dw.dim_store) ON place = {_group(_PLACE)}
+JOIN (SELECT DISTINCT {_LINE} FROM dw.dim_product) ON line = {_group(_LINE)}
 """
 
 SALES_YOY = f"""
-WITH sold AS (
-    SELECT year, month, month_name, product_key, state, count(*) AS sales, {_REVENUE} AS revenue_aud,
-        {_PROFIT} AS gross_profit_aud
-    FROM {_DATED_SALES} JOIN dw.dim_store USING (store_key)
-    GROUP BY ALL
-), monthly AS (
-    SELECT year, month, month_name, category, state, sum(sales) AS sales, {_REVENUE} AS revenue, {_PROFIT} AS profit
-    FROM sold JOIN dw.dim_product USING (product_key)
+WITH monthly AS (
+    SELECT year, month, month_name, category, state, count(*) AS sales, {_REVENUE} AS revenue, {_PROFIT} AS profit
+    FROM {_DESCRIBED_SALES} JOIN dw.dim_store USING (store_key)
     GROUP BY ALL
 ), compared AS (
     SELECT *, CAST(sum(revenue) OVER last_year AS {MONEY}) AS prior
@@ -107,16 +115,11 @@ FROM dw.dim_store LEFT JOIN sold USING (store_key)
 """
 
 SEASONALITY = f"""
-WITH sold AS (
-    SELECT year, month, month_name, season, is_public_holiday, is_weekend, is_eofy_month, product_key, channel,
-        count(*) AS sales, sum(quantity) AS quantity, {_REVENUE} AS revenue_aud
-    FROM {_DATED_SALES}
-    GROUP BY ALL
-), cells AS (
+WITH cells AS (
     SELECT year, month, month_name, season, is_public_holiday, is_weekend, is_eofy_month, category, channel,
-        sum(sales) AS transactions, {_REVENUE} AS revenue_aud,
-        {quotient_sql(_REVENUE, "sum(sales)")} AS avg_basket_size, sum(quantity) AS units_sold
-    FROM sold JOIN dw.dim_product USING (product_key)
+        count(*) AS transactions, {_REVENUE} AS revenue_aud, {_mean("revenue_aud")} AS avg_basket_size,
+        sum(quantity) AS units_sold
+    FROM {_DESCRIBED_SALES}
     GROUP BY ALL
 )
 SELECT *, {quotient_sql("sum(revenue_aud) OVER last_three", "count(*) OVER last_three")} AS rolling_3m_avg_revenue
