@@ -1,4 +1,5 @@
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import dimensions, sale
 from tests.comparison import final_plan, rows
-from tillhouse.operators.constraints import ConstraintViolation, refuse, violations
+from tillhouse.operators.constraints import ConstraintViolation, refuse, repeated_keys, violations
 from tillhouse.operators.labels import fold_labels, vocabulary
 from tillhouse.operators.lookup import KeySpread, lookup, mark_orphans
 from tillhouse.operators.merge import add_totals, first_per_key, overwrite_columns
@@ -186,3 +187,15 @@ def test_every_kind_of_constraint_is_seen_to_break(snapshot_of):
     ]
     with pytest.raises(ConstraintViolation, match="2 rows break unique on sale_id"):
         refuse(found, FACT_SALES)
+
+
+def test_keys_are_counted_only_once_dealt_to_as_many_tasks_as_their_number_needs(skewed, no_broadcast, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.grouping.ROWS_PER_TASK", ROWS // 40)
+    sale_id = F.expr("if(id < 3, 't7 ', 'T' || id)").alias("sale_id")
+    found = repeated_keys(skewed.select(F.col("key").alias("sale_key"), sale_id), FACT_SALES)
+    counted = r"partial_count.*\n.*ShuffleQueryStage.*\n.*hashpartitioning\(value#\w+, (?:(_salt)#\w+, )?(\d+)\)"
+    tasks = str(max(40, skewed.sparkSession.sparkContext.defaultParallelism))
+    plan = final_plan(found)
+    assert re.findall(counted, plan) == [("_salt", tasks), ("", tasks)]
+    assert plan.count("partial_count") == 2
+    assert rows(found) == [("primary_key", "sale_key", ROWS * 3 // 4), ("unique", "sale_id", 4)]

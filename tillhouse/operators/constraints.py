@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import match_key
+from tillhouse.operators.grouping import tasks_for
+from tillhouse.operators.lookup import KeySpread
 from tillhouse.operators.merge import union_all
 from tillhouse.schema import Field, Table, Tables
 
@@ -53,17 +55,17 @@ def offending_rows(rows: DataFrame, constraints: Sequence[RowConstraint]) -> Dat
 
 
 def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
-    """Count the rows that share their primary key or their business id. One narrow shuffle serves both."""
-    cells = [F.lit("primary_key"), F.lit(table.key), F.col(table.key).cast("string")]
+    """Count the rows that share their primary key or their business id. Each shuffles only its own column."""
+    keys = {("primary_key", table.key): F.col(table.key)}
     if table.business_id not in (None, table.key):
-        cells += [F.lit("unique"), F.lit(table.business_id), stored_id(table)]
-    return (
-        rows.select(F.stack(F.lit(len(cells) // 3), *cells).alias("constraint", "column_name", "value"))
-        .groupBy("value", "constraint", "column_name")
-        .count()
-        .where("value IS NOT NULL AND count > 1")
-        .groupBy("constraint", "column_name")
+        keys["unique", table.business_id] = stored_id(table)
+    tasks = tasks_for(rows)
+    return union_all(
+        KeySpread(rows.select(value.alias("value")).where("value IS NOT NULL"), "value")
+        .repeats(tasks)
+        .groupBy(F.lit(kind).alias("constraint"), F.lit(column).alias("column_name"))
         .agg(F.sum("count").alias("row_count"))
+        for (kind, column), value in keys.items()
     )
 
 

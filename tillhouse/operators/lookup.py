@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.grouping import dealt
 from tillhouse.sources.scratch import settle
 from tillhouse.sources.size import broadcast_limit, is_small, source_bytes
 
@@ -66,6 +67,15 @@ class KeySpread:
             marked = marked.withColumn(name, F.col(name) & leads(final_group))
         return marked.drop(_SALT)
 
+    def repeats(self, tasks: int | None) -> DataFrame:
+        """The keys that `origin` holds more than once, each with its `count`. See `dealt` for `tasks`."""
+        keys, is_repeated = self._origin.select(self._key), F.col("count") > 1
+        if tasks is None or self._hot_keys.num_rows == 0:
+            return dealt(keys, [self._key], tasks).groupBy(self._key).count().where(is_repeated)
+        shares = dealt(self._salted(keys), [self._key, _SALT], tasks).groupBy(self._key, _SALT).count()
+        suspects = self._with_ways(shares).where(is_repeated | (F.col(_WAYS) > 1))
+        return suspects.groupBy(self._key).agg(F.sum("count").alias("count")).where(is_repeated)
+
     @cached_property
     def _hot_keys(self) -> pa.Table:
         """Hot keys and the number of tasks for each. There are fewer than twice as many as shuffle partitions."""
