@@ -70,6 +70,18 @@ def test_sales_are_summed_before_they_meet_a_still_larger_catalogue(spark, sampl
     assert re.search(r"(?s)Join \[product_key.*HashAggregate\(keys=\[[^\]]*product_key", plan)
 
 
+def test_the_monthly_report_sums_in_as_many_tasks_as_its_sales_need(spark, sample_dir, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    sales = Snapshot(spark, sample_dir)["fact_sales"].count()
+    monkeypatch.setattr("tillhouse.operators.grouping.ROWS_PER_TASK", sales // 20 + 1)
+    report = QUERIES["sales_monthly"](spark, sample_dir)
+    plan = final_plan(report)
+    tasks = str(max(20, spark.sparkContext.defaultParallelism))
+    assert re.findall(r"partial_sum.*\n.*ShuffleQueryStage.*\n.*, (\d+)\), REPARTITION_BY_NUM", plan) == [tasks] * 2
+    assert re.findall(r"hashpartitioning\(product_key#\w+, (\d+)\)", plan) == [tasks] * 2
+    assert_matches_sql(report, "sales_monthly", sample_dir)
+
+
 def test_best_sellers_are_cut_down_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(QUERIES["top_bottom_products"](spark, sample_dir)))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import first_match
 from tillhouse.functions.money import MONEY, derived_measures, growth_percent, percent, total
+from tillhouse.operators.grouping import tasks_for
 from tillhouse.operators.periods import prior_year
 from tillhouse.reports.star import by_grain, coarsened, gross_margin, per_sale, sales_totals, sales_with, totals
 from tillhouse.schema import DIM_DATE, DIM_STORE, Tables
@@ -21,7 +22,8 @@ def sales_monthly(tables: Tables) -> DataFrame:
     money = ["revenue_aud", "cost_aud", "gross_profit_aud", "gst_aud"]
     amounts = ["quantity", *money, "discount_pct", "net_unit_price"]
     sales = coarsened(coarsened(tables["fact_sales"], tables, DIM_DATE, date), tables, DIM_STORE, store)
-    cells = sales_totals(tables, amounts, product=product, by=["date_key", "store_key", *sale], sales=sales)
+    by, tasks = ["date_key", "store_key", *sale], tasks_for(tables["fact_sales"])
+    cells = sales_totals(tables, amounts, product=product, by=by, sales=sales, tasks=tasks)
     described = cells.join(tables["dim_date"], "date_key").join(tables["dim_store"], "store_key")
     return described.select(
         *date,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact_sum, percent, quotient
 from tillhouse.functions.text import match_key
+from tillhouse.operators.grouping import dealt
 from tillhouse.operators.lookup import lookup, lookup_in_place
 from tillhouse.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, Table, Tables
 
@@ -84,21 +85,25 @@ def sales_totals(
     product: Sequence[str] = (),
     by: Sequence[str] = (),
     sales: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The number of `transactions` and the sums of `amounts`, by the listed dimension columns and the sales' own `by`.
 
     A catalogue that is too large to broadcast is joined only after the sales are summed per product. However much
     one product sells, it then has one row per combination of the other keys.
+
+    Where the sums are nearly as many as the sales, give the number of `tasks` for each shuffle (see `tasks_for`).
     """
     other_keys = [*(tables[DIM_DATE.name].select(*date).columns if date else []), *store, *by]
     rows = sales_with(tables, date, store, sales=sales)
     if not product:
-        return totals(rows, other_keys, amounts)
+        return totals(rows, other_keys, amounts, tasks)
     labels = tables[DIM_PRODUCT.name].select(DIM_PRODUCT.key, *product)
     described = lookup_in_place(rows, labels, DIM_PRODUCT.key)
     if described is None:
-        described = totals(rows, [*other_keys, DIM_PRODUCT.key], amounts).join(labels, DIM_PRODUCT.key)
-    return totals(described, [*other_keys, *product], amounts)
+        per_product = totals(rows, [*other_keys, DIM_PRODUCT.key], amounts, tasks)
+        described = dealt(per_product, [DIM_PRODUCT.key], tasks).join(labels, DIM_PRODUCT.key)
+    return totals(described, [*other_keys, *product], amounts, tasks)
 
 
 def coarsened(sales: DataFrame, tables: Tables, dimension: Table, columns: Sequence[str]) -> DataFrame:
@@ -111,12 +116,14 @@ def coarsened(sales: DataFrame, tables: Tables, dimension: Table, columns: Seque
     return lookup(sales, lowest, key).drop(key).withColumnRenamed("_lowest", key)
 
 
-def totals(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ("revenue_aud",)) -> DataFrame:
+def totals(
+    rows: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ("revenue_aud",), tasks: int | None = None
+) -> DataFrame:
     """Sum sales, or earlier totals, by `keys` into `transactions` and `amounts`, which keep their names."""
     types = dict(rows.dtypes)
     count = F.sum("transactions") if "transactions" in types else F.count("*")
     sums = [(exact_sum if types[name].startswith("decimal") else F.sum)(name).alias(name) for name in amounts]
-    return rows.groupBy(*keys).agg(count.alias("transactions"), *sums)
+    return dealt(rows, keys, tasks).groupBy(*keys).agg(count.alias("transactions"), *sums)
 
 
 def with_supplier(rows: DataFrame, tables: Tables, columns: Columns, how: str = "left") -> DataFrame:
